@@ -1,0 +1,31 @@
+"""Runs of consecutive calendar weeks."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sectorwatch.functions.weeks import week_index
+
+
+def consecutive_weeks(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per unbroken run of weeks, with ``first_week``, ``last_week`` and ``weeks``.
+
+    ``rows`` must have at most one row per ``keys`` and ``year_week``. A missing week ends a run,
+    but a new year does not.
+    """
+    # Within a run the week and the row number rise together, so their difference names the run.
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy("year_week"))
+    return (
+        rows.withColumn("_run", week_index(F.col("year_week")) - nth)
+        .groupBy(*keys, "_run")
+        .agg(
+            F.min("year_week").alias("first_week"),
+            F.max("year_week").alias("last_week"),
+            F.count("*").alias("weeks"),
+            *aggregates,
+        )
+        .drop("_run")
+    )
