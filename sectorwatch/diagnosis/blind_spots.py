@@ -4,33 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import (
-    BASELINES,
-    CELL,
-    DELTAS,
-    FINDINGS,
-    MEASURES,
-    SECTOR,
-    SECTOR_WEEK,
-    TOTALS,
-)
+from sectorwatch.columns import BASELINES, CELL, DELTAS, FINDINGS, MEASURES, SECTOR, SECTOR_WEEK, TOTALS
 from sectorwatch.functions.numbers import round2
 from sectorwatch.functions.weeks import week_index
-from sectorwatch.operators.alerts import (
-    alert_label,
-    has_alert,
-    has_dropped,
-    is_available,
-    lost_volume,
-)
+from sectorwatch.functions.windows import per
+from sectorwatch.operators.alerts import alert_label, has_alert, has_dropped, is_available, lost_volume
 from sectorwatch.operators.baselines import in_latest_week, last_reported
 from sectorwatch.operators.joins import attach
 from sectorwatch.operators.ranking import with_position
 from sectorwatch.plans.analysis import SectorAnalysis
-from sectorwatch.session import checkpoint, materialize
+from sectorwatch.session import materialize
 
 LEVELS = ("node", "station_id", "municipality_code", "area_code")
 
@@ -41,7 +27,7 @@ def silent_sectors(analysis: SectorAnalysis) -> DataFrame:
     ``node_reporting`` tells a lone silent sector from a node that is down, gone or renamed.
     """
     # By now a node has one row per sector, so the window is tiny even for a pooled node.
-    any_sector_reports = F.bool_or(in_latest_week()).over(Window.partitionBy("tech", "node"))
+    any_sector_reports = F.bool_or(in_latest_week()).over(per("tech", "node"))
     weeks_silent = week_index(F.col("latest_week")) - week_index(F.col("last_week"))
     return (
         last_reported(analysis.deltas)
@@ -81,8 +67,8 @@ def load_surges(analysis: SectorAnalysis) -> DataFrame:
     surge = alert_label(lambda delta: delta >= -rule.max_delta).alias("surge")
     measures = (*TOTALS, *BASELINES, *DELTAS)
     available = analysis.latest_deltas.where(is_available(rule))
-    surges = checkpoint(available.select(*SECTOR_WEEK, *measures, surge).dropna(subset="surge"))
-    ranked = with_position(surges, descending=["volume_sum"])
+    surges = available.select(*SECTOR_WEEK, *measures, surge).dropna(subset="surge")
+    ranked = with_position(surges, by=["volume_sum"])
     return ranked.select(*SECTOR_WEEK, "position", *measures, "surge").orderBy("position", *SECTOR)
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import SECTOR, SECTOR_WEEK
 from sectorwatch.functions.numbers import hundredths, relative_change, round2
+from sectorwatch.functions.windows import per
 from sectorwatch.operators.alerts import has_volume_alert, judge_latest_week, lost_volume
 from sectorwatch.operators.baselines import in_history, in_latest_week
 from sectorwatch.operators.joins import attach
@@ -24,7 +25,7 @@ def alert_loss_by_band(analysis: SectorAnalysis) -> DataFrame:
 
     volume, zero = F.col("volume_sum"), F.lit(0.0)
     usual = round2(F.median(F.when(in_history(analysis.rule), volume)))
-    by_loss = Window.partitionBy(*SECTOR).orderBy(F.desc("lost_volume"))
+    by_loss = per(*SECTOR).orderBy(F.desc("lost_volume"))
     return (
         band_weeks.groupBy(*SECTOR, "band")
         .agg(
@@ -43,7 +44,7 @@ def node_load_shift(latest_deltas: DataFrame) -> DataFrame:
     An ``absorbed_share`` near 1 means that users were still served; a negative one points at a
     fault of the whole node.
     """
-    node = Window.partitionBy("tech", "node")
+    node = per("tech", "node")
 
     def over_siblings(value: Column) -> Column:
         return F.when(F.isnotnull("node"), F.sum(value).over(node) - value).otherwise(0)
@@ -73,7 +74,7 @@ def technology_fallback(analysis: SectorAnalysis) -> DataFrame:
     weeks = judge_latest_week(analysis.dated(totals), analysis.rule, layer).where(
         F.col("year_week").isin(list(analysis.latest_weeks.values())) & F.isnotnull("volume_baseline")
     )
-    same_ground = Window.partitionBy("station_id", "sector", "year_week")
+    same_ground = per("station_id", "sector", "year_week")
     layers = F.sort_array(F.collect_list(F.struct("lost_volume", "tech")).over(same_ground))
     alerted = (
         weeks.withColumn("lost_volume", lost_volume())
@@ -115,7 +116,7 @@ def swapped_sectors(
     sectors = latest_deltas.dropna(subset=["node", "sector"]).where(F.col("volume_baseline") > 0)
     summary = F.struct("sector", "volume_baseline", "volume_sum")
     return (
-        sectors.withColumn("mates", F.collect_list(summary).over(Window.partitionBy("tech", "node")))
+        sectors.withColumn("mates", F.collect_list(summary).over(per("tech", "node")))
         .withColumn("quiet", F.explode(F.filter("mates", is_swapped_with)))
         .select(
             "tech",

@@ -88,6 +88,12 @@ class Location:
         with closing(self._fs.open(self._hadoop_path)) as stream:
             return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
+    def read_first_line(self) -> str:
+        """The text of a UTF-8 file up to its first line feed."""
+        with closing(self._fs.open(self._hadoop_path)) as stream:
+            lines = self._java("java.util.Scanner")(stream, "UTF-8").useDelimiter("\n")
+            return lines.next() if lines.hasNext() else ""
+
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file, which appears with its whole content or not at all."""
         draft = self.parent / f".draft-{uuid.uuid4().hex}"

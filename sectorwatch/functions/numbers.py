@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from sectorwatch.config import DEFAULTS, Feed, NumberFormat
 from sectorwatch.functions.text import lookup
 
-# A cast alone would also accept "Infinity", "12d" and hexadecimal numbers.
-_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+# No double has more than 340 decimals in its shortest form.
+_EVERY_DIGIT = "0.0" + "#" * 339
 
 
 def hundredths(value: Column) -> Column:
@@ -25,8 +27,9 @@ def round2(value: Column) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """Null for NaN and the infinities, the only doubles for which ``value - value`` is not 0."""
-    return F.nanvl(value + (value - value), F.lit(None))
+    """Null for NaN and the infinities, and any other double as it is."""
+    # The remainder turns an infinity into NaN. A test would make Spark compute `value` twice.
+    return F.nanvl(value % math.inf, F.lit(None)) + 0.0
 
 
 def parse_number(
@@ -38,7 +41,9 @@ def parse_number(
     """
     plain = F.replace(text, F.lit(number_format.grouping), F.lit(""))
     plain = F.replace(plain, F.lit(number_format.decimal), F.lit("."))
-    number = finite(F.when(plain.rlike(_DECIMAL), plain.try_cast("double")))
+    # A cast alone would also accept "12d", hexadecimal numbers and control characters.
+    stray_character = f"[^0123456789{re.escape(number_format.decimal + number_format.grouping)}eE+ -]"
+    number = finite(F.when(~text.rlike(stray_character), plain.try_cast("double")))
     if not strict:
         return number
     failure = F.raise_error(F.concat(F.lit("not a number: "), text))
@@ -73,18 +78,6 @@ def clip(value: Column, low: float, high: float) -> Column:
 def format_number(value: Column, decimal: str = ",") -> Column:
     """Write a double with all its digits, at least one decimal, and no exponent or grouping."""
     text = (value + 0.0).cast("string")
-    size = F.abs(value)
-    # Spark writes these sizes with an exponent.
-    scientific = (size >= 1e7) | ((size > 0) & (size < 1e-3))
-    plain = F.when(scientific, _without_exponent(text)).otherwise(text)
-    return F.replace(plain, F.lit("."), F.lit(decimal))
-
-
-def _without_exponent(text: Column) -> Column:
-    """Move the point in a text like ``-1.25E7``. Unlike a cast to decimal, this loses no digit."""
-    exponent = F.substring_index(text, "E", -1).try_cast("int")
-    digits = F.regexp_replace(text, r"0*E.*|[-.]", "")
-    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
-    large = F.overlay(padded, F.lit("."), exponent + 2, 0)
-    small = F.concat(F.rpad(F.lit("0."), 1 - exponent, "0"), digits)
-    return F.concat(F.regexp_extract(text, "^-?", 0), F.when(exponent < 0, small).otherwise(large))
+    # The cast is much the faster way, but gives very large and very small numbers an exponent.
+    spelt_out = F.call_function("format_number", value, F.lit(_EVERY_DIGIT))
+    return F.replace(F.when(text.contains("E"), spelt_out).otherwise(text), F.lit("."), F.lit(decimal))

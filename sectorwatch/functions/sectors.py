@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sectorwatch.config import SECTOR_ENDINGS
+from sectorwatch.functions.text import text_map
 
 
 def cell_ending(cell: Column) -> Column:
@@ -17,8 +18,8 @@ def cell_ending(cell: Column) -> Column:
 
 def sector_of(cell: Column, endings: Mapping[str, str] = SECTOR_ENDINGS) -> Column:
     """The physical sector of a cell, or null if its ending names none. Case matters."""
-    ending = cell_ending(cell)
-    return F.coalesce(*(F.when(ending.isin(*known), sector) for sector, known in endings.items()))
+    sectors = {ending: sector for sector, known in endings.items() for ending in known}
+    return F.try_element_at(text_map(sectors), cell_ending(cell))
 
 
 def sector_key(node: Column, sector: Column) -> Column:

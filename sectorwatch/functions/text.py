@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +15,21 @@ SEPARATOR = ";"
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
 
 
-def null_if_missing(text: Column, marks: Iterable[str]) -> Column:
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts. It reaches Spark in one piece, not in one call per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def text_map(entries: Mapping[str, str]) -> Column:
+    """A constant map from text to text; see ``text_array``."""
+    return F.from_json(F.lit(json.dumps(dict(entries))), "map<string,string>")
+
+
+def null_if_missing(text: Column, marks: Collection[str]) -> Column:
     """Null where ``text`` is exactly one of the ``marks`` that stand for no value."""
-    return F.when(~text.isin(*marks), text)
+    longer_than_any = F.octet_length(text) > max((len(mark.encode()) for mark in marks), default=0)
+    # With `isin`, the code generated for all fields of a report is too long for the JVM to compile.
+    return F.when(longer_than_any | ~F.array_contains(text_array(marks), text), text)
 
 
 def lookup(key: Column, values: Mapping[str, object], data_type: str = "string") -> Column:
@@ -31,20 +44,19 @@ def join_labels(*labels: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as an array, still in their quotes; see ``unquote``.
+    """The fields of a line as an array, without their quotes and never trimmed.
 
     A separator inside quotes separates nothing, and a final one adds an empty field. A quote that
     is never closed counts as an ordinary character.
     """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, SEPARATOR))
+    unquoted = F.transform(_quoted_fields(line), _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, SEPARATOR))
 
 
-def unquote(field: Column) -> Column:
-    """The content of a field: without enclosing quotes, and with doubled inner quotes halved."""
-    length = F.length(field)
-    inner = F.replace(F.substring(field, 2, length - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def count_fields(line: Column) -> Column:
+    """The size of ``split_fields``, found for most lines without splitting them."""
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR)))
+    return F.when(line.contains('"'), F.size(_quoted_fields(line))).otherwise(separators + 1)
 
 
 def quote_if_needed(text: Column) -> Column:
@@ -52,3 +64,12 @@ def quote_if_needed(text: Column) -> Column:
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
     return F.when(text.rlike(r'[;"\r\n]'), quoted).otherwise(text)
+
+
+def _quoted_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)

@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WEEK_OF_ANY_YEAR = r"\A(?!0000)[0-9]{4}W(?:0[1-9]|[1-4][0-9]|5[0-2])\z"
-_WEEK_53 = r"\A(?!0000)[0-9]{4}W53\z"
+
+def _long_years() -> str:
+    """A pattern for the years that have 53 weeks. The calendar repeats every four centuries."""
+    patterns = []
+    for century in range(20, 24):
+        like_it = (f"{other:02d}" for other in range(century % 4, 100, 4))
+        ends = (date(century * 100 + year, 12, 28) for year in range(100))
+        years = (f"{end:%y}" for end in ends if end.isocalendar().week == 53)
+        patterns.append(f"(?:{'|'.join(like_it)})(?:{'|'.join(years)})")
+    return "|".join(patterns)
+
+
+# Every report row is tested against this, and one pattern costs far less than date arithmetic.
+_ISO_WEEK = rf"\A(?!0000)(?:\d{{4}}W(?:0[1-9]|[1-4]\d|5[0-2])|(?:{_long_years()})W53)\z"
 
 
 def week_key(label: Column) -> Column:
@@ -19,8 +33,7 @@ def week_key(label: Column) -> Column:
 
 def is_iso_week(week: Column) -> Column:
     """Whether ``week`` is in the ISO calendar, in which only some years have a week 53."""
-    long_year = F.weekofyear(_day_of(week, month=12, day=28)) == 53
-    return F.when(week.rlike(_WEEK_OF_ANY_YEAR), True).otherwise(week.rlike(_WEEK_53) & long_year)
+    return week.rlike(_ISO_WEEK)
 
 
 def parse_week(label: Column) -> Column:
@@ -32,7 +45,8 @@ def parse_week(label: Column) -> Column:
 def week_index(week: Column) -> Column:
     """The number of weeks since ``1970W01``, so that neighbours differ by 1 across any new year."""
     # 4 January always lies in week 1, and day 0 is the Thursday of 1970W01.
-    first_week = F.floor((F.unix_date(_day_of(week, month=1, day=4)) + 3) / 7)
+    january_4 = F.make_date(F.substring(week, 1, 4).try_cast("int"), F.lit(1), F.lit(4))
+    first_week = F.floor((F.unix_date(january_4) + 3) / 7)
     return first_week + F.substring(week, 6, 2).try_cast("int") - 1
 
 
@@ -45,7 +59,3 @@ def week_at(index: Column) -> Column:
 def week_end(week: Column) -> Column:
     """The Sunday that ends ``week``."""
     return F.date_from_unix_date((week_index(week) * 7 + 3).cast("int"))
-
-
-def _day_of(week: Column, month: int, day: int) -> Column:
-    return F.make_date(F.substring(week, 1, 4).try_cast("int"), F.lit(month), F.lit(day))

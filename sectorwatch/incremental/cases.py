@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import DELTAS, SECTOR, SECTOR_WEEK
 from sectorwatch.filesystem import Location
+from sectorwatch.functions.windows import per
 from sectorwatch.operators.alerts import has_alert
 from sectorwatch.sinks.versioned import VersionedTable
 
@@ -39,9 +40,9 @@ class CaseRegister:
 def find_cases(weeks: DataFrame) -> DataFrame:
     """One case per unbroken run of a sector's reported weeks that have an alert."""
     # The weeks of one run are those that share the next quiet week.
-    latest_first = Window.partitionBy(*SECTOR).orderBy(F.desc("year_week"))
+    latest_first = per(*SECTOR).orderBy(F.desc("year_week"))
     next_quiet_week = F.min(F.when(~has_alert(), F.col("year_week"))).over(latest_first)
-    case_no = F.row_number().over(Window.partitionBy(*SECTOR).orderBy("opened_week"))
+    case_no = F.row_number().over(per(*SECTOR).orderBy("opened_week"))
     return (
         weeks.withColumn("closed_week", next_quiet_week)
         .where(has_alert())
@@ -60,7 +61,7 @@ def find_cases(weeks: DataFrame) -> DataFrame:
 
 def advance_cases(cases: DataFrame, week: DataFrame) -> DataFrame:
     """``cases`` after one more ``week``. A week that they already reflect changes nothing."""
-    newest_case = F.max("case_no").over(Window.partitionBy(*SECTOR))
+    newest_case = F.max("case_no").over(per(*SECTOR))
     joined = cases.withColumn("newest_case", newest_case).join(week.select(*JUDGED_WEEK), list(SECTOR), "full")
 
     year_week = F.col("year_week")

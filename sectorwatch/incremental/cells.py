@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import ARRIVAL, CELL_ROW, LINE
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
+from sectorwatch.functions.windows import per
 from sectorwatch.operators.cleaning import clean_text, newest_versions, type_rows
 from sectorwatch.sinks.versioned import VersionedTable
 
@@ -32,11 +33,10 @@ class CellWeekTable:
     def backfill(self, landed: DataFrame) -> None:
         """Merge a long history in one load per calendar month of arrival."""
         typed = self._typed(landed)
-        month = F.trunc(F.to_date("received_at"), "month")
-        spans = landed.groupBy(month).agg(F.min("received_at"), F.max("received_at"))
-        for _, first, last in sorted(spans.collect()):
-            bounds = (F.lit(str(moment)).cast("timestamp_ntz") for moment in (first, last))
-            self._merge_typed(typed.where(F.col("received_at").between(*bounds)))
+        arrival = F.col("received_at")
+        for (month,) in sorted(landed.select(F.trunc(F.to_date(arrival), "month")).distinct().collect()):
+            start, end = (F.add_months(F.lit(month), step).cast("timestamp_ntz") for step in (0, 1))
+            self._merge_typed(typed.where((start <= arrival) & (arrival < end)))
         if not self.table.loads():
             self._merge_typed(typed)
 
@@ -49,7 +49,7 @@ class CellWeekTable:
 
     def _merge_typed(self, rows: DataFrame) -> None:
         if self.table.loads():
-            rows = rows.unionByName(self.table.read(self.table.partitions_of(rows)))
+            rows = rows.unionByName(self.table.read_touched_by(rows))
         self.table.write(newest_versions(rows))
 
 
@@ -61,13 +61,13 @@ def cell_history(rows: DataFrame) -> DataFrame:
     """
     cell = ("tech", "cell")
     weeks = newest_versions(rows.where(F.isnotnull("cell")), (*cell, "year_week"))
-    by_week = Window.partitionBy(*cell).orderBy("year_week")
+    by_week = per(*cell).orderBy("year_week")
     identity = F.struct(*_IDENTITY)
     return (
         weeks.withColumn("changed", ~identity.eqNullSafe(F.lag(identity).over(by_week)))
         .withColumn("version", F.count_if("changed").over(by_week))
         .groupBy(*cell, "version", *_IDENTITY)
         .agg(F.min("year_week").alias("valid_from"), F.count("*").alias("weeks"))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*cell).orderBy("version")))
+        .withColumn("valid_to", F.lead("valid_from").over(per(*cell).orderBy("version")))
         .select(*cell, "version", *_IDENTITY, "valid_from", "valid_to", "weeks")
     )

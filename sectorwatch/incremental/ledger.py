@@ -28,10 +28,10 @@ class RowLedger:
 
     def append(self, texts: DataFrame) -> None:
         """Store those of the cleaned raw rows ``texts`` that are new, as one load."""
-        rows = _with_week(texts.select(*RAW_ROW)).withColumn("known", F.lit(False))
+        year_week = F.coalesce(parse_week(F.col("week_label")), F.lit(NO_WEEK)).alias("year_week")
+        rows = texts.select(*RAW_ROW, year_week, F.lit(False).alias("known"))
         if self.table.loads():
-            weeks = self.table.partitions_of(_with_week(texts.select("week_label").distinct()))
-            rows = rows.unionByName(self.table.read(weeks).withColumn("known", F.lit(True)))
+            rows = rows.unionByName(self.table.read_touched_by(rows).withColumn("known", F.lit(True)))
         # One aggregation removes both the load's own repeats and the rows that are known.
         distinct = rows.groupBy(*RAW_ROW, "year_week").agg(F.bool_or("known").alias("known"))
         self.table.write(distinct.where(~F.col("known")).drop("known"))
@@ -46,7 +46,3 @@ class RowLedger:
         for load in self.table.loads():
             if load > done:
                 target.write(derive(self.table.read(loads=[load])), load)
-
-
-def _with_week(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("year_week", F.coalesce(parse_week(F.col("week_label")), F.lit(NO_WEEK)))

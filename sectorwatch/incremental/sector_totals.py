@@ -10,12 +10,7 @@ from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
 from sectorwatch.incremental.ledger import NO_WEEK, RowLedger
 from sectorwatch.operators.cleaning import clean_text, type_rows, with_sector_key
-from sectorwatch.operators.totals import (
-    SECTOR_WEEK_PARTS,
-    combine_partials,
-    finish_totals,
-    partial_totals,
-)
+from sectorwatch.operators.totals import SECTOR_WEEK_PARTS, combine_partials, finish_totals, partial_totals
 from sectorwatch.sinks.versioned import VersionedTable
 
 
@@ -52,7 +47,7 @@ class SectorTotalsTable:
         added_rows = F.count("*").alias("added_rows")
         partials = partial_totals(type_rows(dated, self.settings), SECTOR_WEEK_PARTS, added_rows)
         if self.table.loads():
-            stored = self.table.read(self.table.partitions_of(dated)).drop("load")
+            stored = self.table.read_touched_by(dated).drop("load")
             both = partials.unionByName(stored.withColumn("added_rows", F.lit(0)))
             partials = combine_partials(both, SECTOR_WEEK_PARTS, F.sum("added_rows").alias("added_rows"))
         return partials.withColumn("load", F.lit(self.table.last_load() + 1))

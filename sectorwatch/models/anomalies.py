@@ -71,7 +71,7 @@ def unusual_sector_scores(analysis: SectorAnalysis, passes: int = 3) -> DataFram
         F.round(F.sqrt(F.abs("squared_distance")), 4).alias("score"),
         F.greatest(*parts)["name"].alias("main_signal"),
     )
-    return with_position(scored, descending=["score"]).orderBy("position", *SECTOR)
+    return with_position(scored, by=["score"]).orderBy("position", *SECTOR)
 
 
 def _shifts() -> list[Column]:

@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 
 from sectorwatch.columns import CELL, CELL_WEEK, DELTAS, SECTOR_WEEK
 from sectorwatch.functions.numbers import clip
+from sectorwatch.functions.windows import per
 from sectorwatch.operators.alerts import is_available, judge_every_week
 from sectorwatch.operators.cleaning import with_sector_key
-from sectorwatch.operators.totals import (
-    SECTOR_WEEK_PARTS,
-    combine_partials,
-    finish_totals,
-    partial_totals,
-)
+from sectorwatch.operators.totals import SECTOR_WEEK_PARTS, combine_partials, finish_totals, partial_totals
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import checkpoint, materialize
 from sectorwatch.tuning.verdicts import tally_verdicts
@@ -52,13 +48,13 @@ def fault_likelihood(
 
 def _weeks_with_evidence(analysis: SectorAnalysis) -> DataFrame:
     """The replayed rule, with the change of each sector's weakest cell and its node's best sector."""
-    earlier = Window.partitionBy(*CELL).orderBy("year_week").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per(*CELL).orderBy("year_week").rowsBetween(Window.unboundedPreceding, -1)
     cell_weeks = partial_totals(analysis.cells, (*CELL_WEEK, "sector")).withColumn(
         "cell_delta", F.try_divide("volume_hundredths", F.avg("volume_hundredths").over(earlier)) - 1
     )
     weakest = F.min("cell_delta").alias("weakest_cell_delta")
     totals = with_sector_key(finish_totals(combine_partials(cell_weeks, SECTOR_WEEK_PARTS, weakest)))
-    best = F.max("volume_delta").over(Window.partitionBy("tech", "node", "year_week"))
+    best = F.max("volume_delta").over(per("tech", "node", "year_week"))
     return judge_every_week(totals, analysis.rule).withColumn("best_sector_delta", best)
 
 

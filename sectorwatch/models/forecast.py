@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import SECTOR
 from sectorwatch.functions.numbers import clip
+from sectorwatch.functions.windows import per
 from sectorwatch.models import MIN_WEEKS
 from sectorwatch.models.fitting import RobustLinearModel, from_log_load, log_load
 from sectorwatch.operators.baselines import attach_baseline, history_rows, in_latest_week
@@ -39,7 +40,7 @@ def sector_volume_forecast(analysis: SectorAnalysis) -> DataFrame:
 
 def _examples(analysis: SectorAnalysis) -> DataFrame:
     """What was known after each history week, and how the next one turned out, if there is one."""
-    sector = Window.partitionBy(*SECTOR)
+    sector = per(*SECTOR)
     in_order = sector.orderBy("year_week")
     weeks = attach_baseline(analysis.dated(analysis.totals), analysis.rule).withColumns(
         {

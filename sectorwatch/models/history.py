@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import SECTOR, SECTOR_WEEK
 from sectorwatch.functions.weeks import week_index
+from sectorwatch.functions.windows import per
 from sectorwatch.models import MIN_WEEKS
 from sectorwatch.operators.baselines import history_rows
 from sectorwatch.plans.analysis import SectorAnalysis
@@ -20,7 +21,7 @@ def robust_volume_outliers(totals: DataFrame, max_score: float = 3.5) -> DataFra
 
     ``score`` is the modified z-score. A sector whose spread is 0 has no outliers.
     """
-    sector = Window.partitionBy(*SECTOR)
+    sector = per(*SECTOR)
     deviation = F.col("volume_sum") - F.col("volume_median")
     return (
         totals.withColumns(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import CELL, CELL_WEEK
+from sectorwatch.columns import CELL, CELL_WEEK, SECTOR, SECTOR_WEEK
 from sectorwatch.functions.arrays import median_of_sorted
-from sectorwatch.functions.numbers import clip
+from sectorwatch.functions.numbers import clip, relative_change, round2
 from sectorwatch.functions.text import lookup
+from sectorwatch.functions.windows import per
 from sectorwatch.models.fitting import RobustLinearModel, from_log_load, log_load
+from sectorwatch.operators.alerts import has_volume_alert
+from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import materialize
 
 _PRIOR = {"traffic_gap": 1.0, "previous_gap": 0.0, "next_gap": 0.0, "log_uptime": 0.0}
@@ -41,8 +44,36 @@ def missing_volume_estimates(newest_cells: DataFrame) -> DataFrame:
     return estimated.withColumn("filled_volume", F.coalesce("volume", "estimated_volume"))
 
 
+def alerts_from_missing_volumes(analysis: SectorAnalysis) -> DataFrame:
+    """The volume alerts of sectors in which some cell's volume is missing in the latest week.
+
+    ``filled_delta`` is the sector's change once the estimates of those ``missing_cells`` are added.
+    Where the drop no longer ``holds`` then, it is the report that needs a repair, not the sector.
+    """
+    estimates = analysis.latest(missing_volume_estimates(analysis.newest_cells))
+    # All versions of a cell-week count in the totals, so a cell is missing only if all lack a volume.
+    missing = analysis.latest_rows.groupBy(*CELL, "sector_key").agg(F.count("volume").alias("volumes"))
+    fills = (
+        missing.where(F.col("volumes") == 0)
+        .join(estimates, list(CELL))
+        .groupBy(*SECTOR)
+        .agg(
+            F.count("*").alias("missing_cells"),
+            round2(F.sum("estimated_volume")).alias("estimated_volume"),
+        )
+    )
+    filled = round2(F.col("volume_sum") + F.col("estimated_volume"))
+    return (
+        analysis.latest_deltas.where(has_volume_alert())
+        .join(fills, list(SECTOR))
+        .withColumn("filled_delta", relative_change(filled, F.col("volume_baseline")))
+        .select(*SECTOR_WEEK, "volume_delta", "missing_cells", "estimated_volume", "filled_delta")
+        .withColumn("holds", F.col("filled_delta") <= analysis.rule.max_delta)
+    )
+
+
 def _examples(cells: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*CELL).orderBy("year_week")
+    in_order = per(*CELL).orderBy("year_week")
 
     def around(name: str) -> Column:
         before = F.collect_list(name).over(in_order.rowsBetween(-_NEIGHBOUR_WEEKS, -1))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sectorwatch.columns import SECTOR
 from sectorwatch.functions.arrays import constant_array, euclidean_distance, median_of_sorted
 from sectorwatch.functions.numbers import clip
-from sectorwatch.functions.text import lookup
+from sectorwatch.functions.text import lookup, text_array
 from sectorwatch.models import MIN_WEEKS
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import materialize
@@ -37,7 +37,7 @@ def sector_profiles(analysis: SectorAnalysis) -> DataFrame:
         ratio = F.coalesce(F.try_element_at("volumes", week) / F.col("median"), F.lit(1.0))
         return clip(ratio, 0.0, _MAX_RELATIVE_VOLUME)
 
-    profile = F.transform(F.lit(analysis.weeks).cast("array<string>"), relative_volume)
+    profile = F.transform(text_array(analysis.weeks), relative_volume)
     return sectors.select(*SECTOR, "weeks", profile.alias("profile"))
 
 

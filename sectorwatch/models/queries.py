@@ -75,6 +75,13 @@ def missing_volume_estimates(
     return imputation.missing_volume_estimates(newest_cells)
 
 
+def alerts_from_missing_volumes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether the volume alerts that rest on missing values hold once those are estimated."""
+    return imputation.alerts_from_missing_volumes(SectorAnalysis.load(spark, data_dir, settings))
+
+
 def unusual_sector_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

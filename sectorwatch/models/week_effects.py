@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sectorwatch.columns import SECTOR, SECTOR_WEEK
 from sectorwatch.functions.arrays import constant_array, median_of_sorted
+from sectorwatch.functions.text import text_array
 from sectorwatch.operators.statistics import exact_medians
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import materialize
@@ -24,8 +25,8 @@ def sector_and_week_effects(analysis: SectorAnalysis, sweeps: int = 10) -> DataF
     Only the week effects, one number per technology and calendar week, pass from sweep to sweep.
     """
     weeks, techs = analysis.weeks, analysis.settings.techs
-    week_no = F.array_position(F.lit(weeks).cast("array<string>"), F.col("year_week")) - 1
-    tech_no = F.array_position(F.lit(techs), F.col("tech")) - 1
+    week_no = F.array_position(text_array(weeks), F.col("year_week")) - 1
+    tech_no = F.array_position(text_array(techs), F.col("tech")) - 1
     slot = (tech_no * len(weeks) + week_no).cast("int").alias("slot")
     week = F.struct("year_week", "volume_sum", slot, F.log("volume_sum").alias("log_volume"))
     positive = analysis.totals.where(F.col("volume_sum") > 0)

@@ -11,6 +11,7 @@ from sectorwatch.columns import ALERT_WORDS, DELTAS, FINDINGS, SECTOR, SECTOR_WE
 from sectorwatch.config import DEFAULTS, AlertRule
 from sectorwatch.functions.numbers import relative_change, round2
 from sectorwatch.functions.text import join_labels
+from sectorwatch.functions.windows import selective_first
 from sectorwatch.operators.baselines import attach_baseline, attach_running_baseline, in_latest_week
 
 
@@ -65,7 +66,7 @@ def attach_sector_totals(cells: DataFrame, judged: DataFrame) -> DataFrame:
     This is a join and not a window, because a pooled node can put a large share of all rows into
     one sector. Adaptive execution splits such a key over as many tasks as it needs.
     """
-    return cells.join(judged.select(*SECTOR_WEEK, *FINDINGS), list(SECTOR_WEEK), "left")
+    return cells.join(judged.select(*SECTOR_WEEK, *FINDINGS), selective_first(*SECTOR_WEEK), "left")
 
 
 def has_alert() -> Column:

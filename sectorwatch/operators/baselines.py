@@ -16,16 +16,15 @@ from sectorwatch.columns import BASELINES, SECTOR, TOTALS
 from sectorwatch.config import DEFAULTS, AlertRule
 from sectorwatch.functions.numbers import round2
 from sectorwatch.functions.text import lookup
-from sectorwatch.functions.weeks import parse_week, week_index
-from sectorwatch.operators.cleaning import has_valid_week
+from sectorwatch.functions.weeks import is_iso_week, week_index, week_key
+from sectorwatch.functions.windows import per
 
 
 def reported_weeks(texts: DataFrame) -> DataFrame:
     """One row per technology and valid ``year_week``, with its number of ``report_rows``."""
-    # Counting the labels first leaves a few dozen to parse instead of one per row.
-    labels = texts.groupBy("tech", "week_label").count()
-    weeks = labels.groupBy("tech", parse_week(F.col("week_label")).alias("year_week"))
-    valid_rows = F.sum(F.when(has_valid_week(), F.col("count"))).alias("report_rows")
+    weeks = texts.withColumn("year_week", week_key(F.col("week_label"))).groupBy("tech", "year_week")
+    # Tying the test to the count keeps it after the aggregation: once per week, not once per row.
+    valid_rows = F.when(is_iso_week(F.col("year_week")), F.count("*")).alias("report_rows")
     return weeks.agg(valid_rows).where(F.isnotnull("report_rows"))
 
 
@@ -60,7 +59,7 @@ def attach_baseline(
     ``totals`` has one row per unit and week, with ``latest_week``. Baselines are null for a unit
     with too little history, and weeks in which it did not report are not taken for zeros.
     """
-    unit = Window.partitionBy(*keys)
+    unit = per(*keys)
     baselines = _baselines(unit, in_history(rule), rule)
     return totals.withColumns({**baselines, "last_week": F.max("year_week").over(unit)})
 
@@ -68,7 +67,7 @@ def attach_baseline(
 def attach_running_baseline(totals: DataFrame, rule: AlertRule = DEFAULTS.rule) -> DataFrame:
     """Give every sector-week the baselines that it would have had as the latest week."""
     reach = Window.unboundedPreceding if rule.lookback_weeks is None else -rule.lookback_weeks
-    earlier = Window.partitionBy(*SECTOR).orderBy("week_index").rangeBetween(reach, -1)
+    earlier = per(*SECTOR).orderBy("week_index").rangeBetween(reach, -1)
     indexed = totals.withColumn("week_index", week_index(F.col("year_week")))
     return indexed.withColumns(_baselines(earlier, F.lit(True), rule))
 

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import ARRIVAL, CELL_WEEK, RAW_ROW, REPORT_FIELDS
 from sectorwatch.config import DEFAULTS, Settings
-from sectorwatch.functions.numbers import (
-    parse_number,
-    percent_to_fraction,
-    strip_percent,
-    volume_in_gb,
-)
+from sectorwatch.functions.numbers import parse_number, percent_to_fraction, strip_percent, volume_in_gb
 from sectorwatch.functions.sectors import sector_key, sector_of
 from sectorwatch.functions.text import null_if_missing
 from sectorwatch.functions.weeks import is_iso_week, week_key
+from sectorwatch.functions.windows import per
 from sectorwatch.operators.exclusions import mark_excluded
 
 
@@ -25,7 +21,10 @@ def clean_text(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         name: null_if_missing(F.col(name), settings.missing_marks)
         for name in (*REPORT_FIELDS, "extras")
     }
-    return raw.where(F.col("tech").isin(settings.techs)).withColumns(cleaned)
+    # Without the null test, a later join would add it to one branch only. Spark would then take two
+    # uses of the same rows for different ones, and read and shuffle them twice.
+    known_feed = F.isnotnull("tech") & F.col("tech").isin(settings.techs)
+    return raw.where(known_feed).withColumns(cleaned)
 
 
 def dedupe_rows(texts: DataFrame) -> DataFrame:
@@ -34,7 +33,8 @@ def dedupe_rows(texts: DataFrame) -> DataFrame:
     This comes before parsing, so a line that is sent again counts once, while a cell-week that is
     restated or merely respelt (``30`` and ``30,0``) counts once per version.
     """
-    return texts.select(*RAW_ROW).distinct()
+    # As one struct a row is hashed and copied in one piece, not field by field.
+    return texts.select(F.struct(*RAW_ROW).alias("row")).distinct().select("row.*")
 
 
 def has_valid_week() -> Column:
@@ -88,7 +88,7 @@ def newest_versions(rows: DataFrame, keys: tuple[str, ...] = CELL_WEEK) -> DataF
     Spark applies the filter on the row number in every input partition before it shuffles, so a
     key with very many versions sends only one row per partition.
     """
-    by_arrival = Window.partitionBy(*keys).orderBy(*map(F.desc, ARRIVAL))
+    by_arrival = per(*keys).orderBy(*map(F.desc, ARRIVAL))
     numbered = rows.withColumn("_version", F.row_number().over(by_arrival))
     return numbered.where(F.col("_version") == 1).drop("_version")
 

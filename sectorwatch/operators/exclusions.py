@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sectorwatch.config import Exclusion
 from sectorwatch.operators.joins import attach
 
-_SCOPE = ("tech", "area_code", "band")
+SCOPE = ("tech", "area_code", "band")
+RULE_KEYS = (*SCOPE, "year_week")
 
 
 def mark_excluded(cells: DataFrame, exclusions: Iterable[Exclusion]) -> DataFrame:
@@ -24,32 +25,31 @@ def mark_excluded(cells: DataFrame, exclusions: Iterable[Exclusion]) -> DataFram
     for exclusion in exclusions:
         matches = _in_force(F.lit(exclusion.first_week), F.lit(exclusion.last_week))
         for name, value in asdict(exclusion).items():
-            if name in _SCOPE and value is not None:
+            if name in SCOPE and value is not None:
                 matches &= F.col(name).eqNullSafe(value)
         excluded |= matches
     return cells.withColumn("excluded", excluded)
 
 
 def mark_excluded_by_table(cells: DataFrame, rules: DataFrame) -> DataFrame:
-    """Set ``excluded`` from a table whose columns are the attributes of ``Exclusion``.
+    """Set ``excluded`` from a table that has a ``rule_id`` and the attributes of ``Exclusion``."""
+    matched = match_rules(cells.select(*RULE_KEYS).distinct(), rules, "left_semi")
+    marks = matched.select(*RULE_KEYS, F.lit(True).alias("excluded")).distinct()
+    return attach(cells.drop("excluded"), marks, RULE_KEYS).fillna({"excluded": False})
 
-    Each combination of technology, area, band and week is looked up under its eight spellings with
-    wildcards. That makes the match an equi-join, so the table may have any size.
+
+def match_rules(groups: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``groups``, which have the columns ``RULE_KEYS``, to the ``rule_id`` of each matching rule.
+
+    Each group is looked up under its eight spellings with wildcards. That makes the match an
+    equi-join, so the table of rules may have any size.
     """
-    keys = (*_SCOPE, "year_week")
     wildcard = F.lit(None).cast("string")
-    spellings = [F.array(*scope) for scope in product(*((F.col(name), wildcard) for name in _SCOPE))]
-    periods = rules.select(F.array(*_SCOPE).alias("rule_scope"), "first_week", "last_week")
-    in_scope = F.col("scope") == F.col("rule_scope")
-    matched = (
-        cells.select(*keys)
-        .distinct()
-        .withColumn("scope", F.explode(F.array(*spellings)))
-        .join(periods, in_scope & _in_force(F.col("first_week"), F.col("last_week")), "left_semi")
-        .select(*keys, F.lit(True).alias("excluded"))
-        .distinct()
-    )
-    return attach(cells.drop("excluded"), matched, keys).fillna({"excluded": False})
+    spellings = [F.array(*scope) for scope in product(*((F.col(name), wildcard) for name in SCOPE))]
+    periods = rules.select("rule_id", F.array(*SCOPE).alias("rule_scope"), "first_week", "last_week")
+    matches = (F.col("scope") == F.col("rule_scope")) & _in_force(F.col("first_week"), F.col("last_week"))
+    probes = groups.withColumn("scope", F.explode(F.array(*spellings)))
+    return probes.join(periods, matches, how).drop("scope", "rule_scope", "first_week", "last_week")
 
 
 def _in_force(first_week: Column, last_week: Column) -> Column:

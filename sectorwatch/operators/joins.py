@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorwatch.functions.windows import selective_first
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
@@ -19,7 +21,7 @@ def attach(
     split a hot key over many tasks only if both sides of a join come straight out of a shuffle.
     Null-safe keys see to that, even when ``summary`` was just aggregated by the same columns.
     """
-    aliases = {key: f"_summary_{key}" for key in keys}
+    aliases = {key: f"_summary_{key}" for key in selective_first(*keys)}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(summary.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 

@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorwatch.functions.windows import per
 from sectorwatch.session import checkpoint
 
+SLICE_ROWS = 500_000
 
-def with_position(df: DataFrame, descending: Sequence[str]) -> DataFrame:
+
+def with_position(
+    df: DataFrame, by: Sequence[str], ascending: bool = False, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Add ``position``: 1 plus the number of rows strictly ahead, so that ties share it.
 
-    Rows are ordered by the ``descending`` columns, nulls last. They are cut into consecutive slices
-    and ranked within each; only one summary row per slice is collected. A hash of the whole row
-    takes part in the cut, so even a tie that covers most of the table spreads over many slices.
+    Rows are ordered ``by`` the given columns, nulls last. They are counted, cut into
+    consecutive slices of about ``slice_rows`` and ranked within each; only one summary row per
+    slice is collected. A hash of the whole row takes part in the cut, so even a tie that covers
+    most of the table spreads over many slices.
     """
-    order = [F.desc_nulls_last(name) for name in descending]
+    order = [F.asc_nulls_last(name) if ascending else F.desc_nulls_last(name) for name in by]
+    rank = F.rank().over(per("_slice").orderBy(*order)).cast("bigint")
+
+    def rank_slices(sliced: DataFrame) -> DataFrame:
+        return sliced.withColumn("_slice", F.spark_partition_id()).withColumn("_rank", rank)
+
+    rows = checkpoint(df)
+    slices = math.ceil(rows.count() / slice_rows)
+    if slices <= 1:
+        return rank_slices(rows.coalesce(1)).select(F.col("_rank").alias("position"), *df.columns)
+
     # The cut comes from a sample, so it has to be fixed before the slices are counted.
-    ranked = checkpoint(
-        df.repartitionByRange(*order, F.xxhash64(*df.columns))
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_rank", F.rank().over(Window.partitionBy("_slice").orderBy(*order)))
-    )
-    rows_ahead, leading_position = _place_slices(ranked, F.struct(*descending))
+    ranked = checkpoint(rank_slices(rows.repartitionByRange(slices, *order, F.xxhash64(*df.columns))))
+    rows_ahead, leading_position = _place_slices(ranked, F.struct(*by))
     position = F.when(F.col("_rank") == 1, _by_slice(leading_position)).otherwise(
         _by_slice(rows_ahead) + F.col("_rank")
     )

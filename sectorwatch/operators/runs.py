@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.functions.weeks import week_index
+from sectorwatch.functions.windows import per
 
 
 def consecutive_weeks(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -17,7 +18,7 @@ def consecutive_weeks(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     but a new year does not.
     """
     # Within a run the week and the row number rise together, so their difference names the run.
-    nth = F.row_number().over(Window.partitionBy(*keys).orderBy("year_week"))
+    nth = F.row_number().over(per(*keys).orderBy("year_week"))
     return (
         rows.withColumn("_run", week_index(F.col("year_week")) - nth)
         .groupBy(*keys, "_run")

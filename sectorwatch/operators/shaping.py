@@ -5,8 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+DETAIL_ORDER = ("tech", "year_week", "node", "cell")
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The filter lets Spark see that it is empty without running any task."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def tag_feed(rows: DataFrame, tech: str) -> DataFrame:
@@ -43,5 +51,5 @@ def order_detail(detail: DataFrame) -> DataFrame:
     """Sort each technology's cell rows by week, node and cell, with missing names last."""
     # The hash lets the sort split a mass of rows that all lack their names.
     tie_breaker = F.xxhash64("station_id", "band", "availability", "volume", "traffic")
-    names = map(F.asc_nulls_last, ("year_week", "node", "cell"))
-    return detail.orderBy("tech", *names, tie_breaker)
+    tech, *within = DETAIL_ORDER
+    return detail.orderBy(tech, *map(F.asc_nulls_last, within), tie_breaker)

@@ -46,8 +46,11 @@ def has_unreadable_number() -> Column:
     return F.lit("not_a_number").isin(*problems).eqNullSafe(True)
 
 
-def unusable_rows(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows that the analysis leaves out or reads only in part, each with its ``problem``."""
-    problem = F.when(has_bad_week(), "bad_week").when(has_unreadable_number(), "not_a_number")
-    checked = with_problems(raw, settings).select(problem.alias("problem"), *raw.columns)
-    return checked.where(F.isnotnull("problem"))
+def unusable_rows(texts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cleaned rows that the analysis leaves out or reads only in part, with their ``problem``."""
+    lenient = replace(settings, strict=False)
+    is_usable = has_valid_week()
+    for name in MEASURES:
+        is_usable &= F.isnull(name) | read_measure(name, F.col(name), lenient).isNotNull()
+    problem = F.when(has_valid_week(), "not_a_number").otherwise("bad_week")
+    return texts.where(~is_usable).select(problem.alias("problem"), *texts.columns)

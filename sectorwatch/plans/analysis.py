@@ -10,12 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorwatch.columns import DETAIL_ROW, SECTOR
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.operators.alerts import attach_sector_totals, judge_every_week, judge_latest_week
-from sectorwatch.operators.baselines import (
-    in_history,
-    in_latest_week,
-    reported_weeks,
-    with_latest_week,
-)
+from sectorwatch.operators.baselines import in_history, in_latest_week, reported_weeks, with_latest_week
 from sectorwatch.operators.cleaning import clean_text, dedupe_rows, newest_versions, type_rows
 from sectorwatch.operators.totals import sector_week_totals, total_by
 from sectorwatch.operators.worklist import alert_worklist

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from sectorwatch.columns import BASELINES, CELL, CELL_ROW, DELTAS, TOTALS_ROW, WORKLIST_ROW
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.functions.sectors import is_partner_site
+from sectorwatch.functions.weeks import week_index
 from sectorwatch.operators import worklist
 from sectorwatch.operators.alerts import attach_sector_totals
-from sectorwatch.operators.baselines import sector_baseline
+from sectorwatch.operators.baselines import reported_weeks, sector_baseline
 from sectorwatch.operators.exclusions import mark_excluded_by_table
+from sectorwatch.operators.ranking import with_position
+from sectorwatch.operators.shaping import DETAIL_ORDER, merge_results
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import output_folder
 from sectorwatch.sinks.export_folder import ExportFolder
@@ -41,6 +44,18 @@ def cell_sector_map(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
+def latest_week(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The week that is judged in each feed, its landed rows, and how far it lags the newest feed."""
+    weeks = reported_weeks(SectorAnalysis.load(spark, data_dir, settings).texts)
+    feeds = weeks.groupBy("tech").agg(
+        F.max("year_week").alias("latest_week"),
+        F.max_by("report_rows", "year_week").alias("report_rows"),
+        (F.count("*") - 1).alias("history_weeks"),
+    )
+    index = week_index(F.col("latest_week"))
+    return feeds.withColumn("weeks_behind", feeds.select(F.max(index)).scalar() - index)
+
+
 def sector_week_totals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -70,6 +85,12 @@ def sector_detail(
     return write_table(detail, output_folder(spark, work_dir) / "sector_detail", ["tech"])
 
 
+def ordered_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows that a merged report of the landed history has, each with its place in that report."""
+    merged = merge_results([SectorAnalysis.load(spark, data_dir, settings).detail])
+    return with_position(merged, DETAIL_ORDER, ascending=True)
+
+
 def alert_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ranked sectors to inspect: on the air, yet with most of their usual load gone."""
     return SectorAnalysis.load(spark, data_dir, settings).worklist()

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import WORKLIST_ROW
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.operators.alerts import has_alert
 from sectorwatch.operators.shaping import merge_results, union_reports
@@ -93,7 +92,7 @@ def write_merged_report(
 def control_totals(export: ExportFolder, run_date: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each technology's rows in the written outputs, to show that none was lost or doubled."""
     one = F.lit(1)
-    worklist = read_export(export.worklist_location(run_date), WORKLIST_ROW)
+    worklist = read_export(export.worklist_location(run_date))
     tallies = [
         export.spark.range(1).select(F.explode(F.lit(settings.techs)).alias("tech")),
         export.read_results(settings.techs).select("tech", "year_week", one.alias("result_rows")),

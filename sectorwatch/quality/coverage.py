@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import CELL, SECTOR
 from sectorwatch.functions.weeks import week_at, week_index
+from sectorwatch.functions.windows import per
 from sectorwatch.operators.runs import consecutive_weeks
 from sectorwatch.plans.analysis import SectorAnalysis
 
@@ -18,7 +19,7 @@ def feed_completeness(rows: DataFrame) -> DataFrame:
     yet. Such a week shows here by a ``coverage``, against the week before, well below 1.
     """
     index = F.col("week_index")
-    by_cell = Window.partitionBy(*CELL).orderBy(index)
+    by_cell = per(*CELL).orderBy(index)
     reported = (
         rows.select(*CELL, week_index(F.col("year_week")).alias("week_index"))
         .distinct()
@@ -28,7 +29,7 @@ def feed_completeness(rows: DataFrame) -> DataFrame:
     )
 
     # Each reported week brings along the empty weeks that follow it.
-    by_feed = Window.partitionBy("tech").orderBy(index)
+    by_feed = per("tech").orderBy(index)
     step = F.col("step")
     calendar = (
         reported.withColumn("empty_after", F.coalesce(F.lead(index).over(by_feed) - index - 1, F.lit(0)))
@@ -53,7 +54,7 @@ def feed_completeness(rows: DataFrame) -> DataFrame:
 
 def reporting_gaps(totals: DataFrame) -> DataFrame:
     """The runs of weeks in which a sector sent nothing before it reported again."""
-    in_order = Window.partitionBy(*SECTOR).orderBy("year_week")
+    in_order = per(*SECTOR).orderBy("year_week")
     index, before = F.col("week_index"), F.col("index_before")
     steps = totals.withColumn("week_index", week_index(F.col("year_week"))).withColumns(
         {

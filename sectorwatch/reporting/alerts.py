@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import SECTOR
+from sectorwatch.functions.numbers import hundredths
+from sectorwatch.functions.windows import per
 from sectorwatch.operators.alerts import has_alert, has_volume_alert, lost_volume
 from sectorwatch.operators.joins import attach
+from sectorwatch.operators.ranking import with_position
+from sectorwatch.operators.shaping import suffix_columns, union_reports
 from sectorwatch.operators.worklist import filter_actionable, is_actionable
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import checkpoint
@@ -24,7 +28,7 @@ def top_losses_per_area(analysis: SectorAnalysis, top: int = 5) -> DataFrame:
     losses = checkpoint(
         listed.select("area_code", *SECTOR, lost_volume().alias("lost_volume"), "alert").distinct()
     )
-    rank = F.rank().over(Window.partitionBy("area_code").orderBy(F.desc("lost_volume")))
+    rank = F.rank().over(per("area_code").orderBy(F.desc("lost_volume")))
     leaders = losses.withColumn("area_rank", rank).where(F.col("area_rank") <= top)
     sizes = losses.groupBy("area_code").agg(F.count("*").alias("area_sectors"))
     return attach(leaders, sizes, ["area_code"]).select(
@@ -37,6 +41,34 @@ def top_losses_per_area(analysis: SectorAnalysis, top: int = 5) -> DataFrame:
     )
 
 
+def station_visit_plan(analysis: SectorAnalysis) -> DataFrame:
+    """The stations with listed sectors, ranked by the volume that one visit could win back.
+
+    Each inspected technology's ``sectors`` and ``lost_volume`` stand side by side, in columns like
+    ``sectors_4g``. A sector that spans several stations counts at each, with its whole loss.
+    """
+    listed = filter_actionable(analysis.latest_detail, analysis.settings).dropna(subset="station_id")
+    loss = F.when(has_volume_alert(), hundredths(lost_volume())).otherwise(0.0).alias("loss")
+    by_tech = checkpoint(
+        listed.select("station_id", *SECTOR, loss)
+        .distinct()
+        .groupBy("station_id", "tech")
+        .agg(F.count("*").alias("sectors"), F.sum("loss").alias("lost_volume"))
+    )
+    layers = [
+        suffix_columns(by_tech.where(F.col("tech") == feed.tech), feed.tech.lower(), ("station_id", "tech"))
+        for feed in analysis.settings.feeds
+        if feed.inspected
+    ]
+    stacked = union_reports([by_tech, *layers]).drop("tech").fillna(0)
+    sums = [
+        (F.sum(name) / 100 if name.startswith("lost_volume") else F.sum(name)).alias(name)
+        for name in stacked.columns[1:]
+    ]
+    stations = stacked.groupBy("station_id").agg(*sums)
+    return with_position(stations, by=["lost_volume", "sectors"]).orderBy("position", "station_id")
+
+
 def alert_geography_rollup(analysis: SectorAnalysis) -> DataFrame:
     """Reporting, alerted and listed sectors by municipality, area, region and for the network.
 

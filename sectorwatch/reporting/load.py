@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import TOTALS
 from sectorwatch.functions.numbers import hundredths, relative_change
 from sectorwatch.functions.weeks import week_index
+from sectorwatch.functions.windows import per
 from sectorwatch.operators.totals import total_by
 
 _REGION_WEEK = ("region", "tech", "year_week")
@@ -46,7 +47,7 @@ def network_weekly_trend(cells: DataFrame) -> DataFrame:
     def change(total: str) -> Column:
         return relative_change(F.col(total), F.max(total).over(week_before))
 
-    all_techs = F.sum(hundredths(F.col("volume_sum"))).over(Window.partitionBy("region", "year_week"))
+    all_techs = F.sum(hundredths(F.col("volume_sum"))).over(per("region", "year_week"))
     return total_by(cells, _REGION_WEEK).withColumns(
         {
             "volume_change": change("volume_sum"),
@@ -89,4 +90,4 @@ def approx_cell_load_quantiles(cells: DataFrame) -> DataFrame:
 
 
 def _weeks_of_region_and_tech() -> WindowSpec:
-    return Window.partitionBy("region", "tech").orderBy(week_index(F.col("year_week")))
+    return per("region", "tech").orderBy(week_index(F.col("year_week")))

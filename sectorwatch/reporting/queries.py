@@ -16,6 +16,13 @@ def top_losses_per_area(
     return alerts.top_losses_per_area(SectorAnalysis.load(spark, data_dir, settings))
 
 
+def station_visit_plan(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The stations to drive to, ranked by the lost volume of all their listed sectors."""
+    return alerts.station_visit_plan(SectorAnalysis.load(spark, data_dir, settings))
+
+
 def alert_geography_rollup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

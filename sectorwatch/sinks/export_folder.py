@@ -15,16 +15,15 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sectorwatch.columns import DETAIL_ROW, WORKLIST_ROW
 from sectorwatch.filesystem import Location
-from sectorwatch.operators.shaping import order_detail, union_reports
+from sectorwatch.operators.shaping import no_rows, order_detail, union_reports
 from sectorwatch.operators.worklist import order_worklist, rank_worklist
 from sectorwatch.session import run_together
 from sectorwatch.sinks.publishing import draft_in, publish
-from sectorwatch.sinks.reports import part_files, write_by_tech, write_report, write_report_file
-from sectorwatch.sources.exports import cast_measures, read_export
+from sectorwatch.sinks.reports import write_by_tech, write_report, write_report_file
+from sectorwatch.sources.exports import cast_measures, part_files, read_export, read_results, text_schema
 
 _SEAL = "_COMPLETE.json"
 
@@ -90,21 +89,17 @@ class ExportFolder:
         Raises:
             IncompleteResultError: If one of them is only partly written.
         """
-        stored = [tech for tech in techs if part_files(self.result_location(tech))]
-        torn = [
-            tech
-            for tech in techs
-            if self.result_location(tech).exists() and self.result_source(tech) is None
-        ]
+        present = [tech for tech in techs if self.result_location(tech).exists()]
+        torn = [tech for tech in present if self.result_source(tech) is None]
         if torn:
             raise IncompleteResultError(
                 f"the result of {', '.join(torn)} in {self.root.path} is only partly written; "
                 "run again with the report files of that feed"
             )
-        if not stored:
-            no_text = (F.lit(None).cast("string").alias(name) for name in DETAIL_ROW)
-            return cast_measures(self.spark.range(0).select(*no_text))
-        return union_reports(read_export(self.result_location(tech), DETAIL_ROW) for tech in stored)
+        results = read_results(filter(part_files, map(self.result_location, present)))
+        if not results:
+            return cast_measures(no_rows(self.spark, text_schema(DETAIL_ROW)))
+        return union_reports(results)
 
     def write_merged(self, merged: DataFrame, run_date: str) -> None:
         """Replace the merged report of ``run_date``. Reports of other dates stay."""
@@ -112,7 +107,7 @@ class ExportFolder:
 
     def read_merged(self, run_date: str) -> DataFrame:
         """The merged report of ``run_date``."""
-        return read_export(self.merged_location(run_date), DETAIL_ROW)
+        return read_export(self.merged_location(run_date))
 
     def write_worklist(self, sectors: DataFrame, run_date: str) -> None:
         """Replace the worklist of ``run_date``, busiest sector first."""
@@ -126,7 +121,7 @@ class ExportFolder:
 
     def read_worklist(self, run_date: str) -> DataFrame:
         """The worklist of ``run_date``, in order and with each row's ``position``."""
-        return rank_worklist(read_export(self.worklist_location(run_date), WORKLIST_ROW))
+        return rank_worklist(read_export(self.worklist_location(run_date)))
 
 
 def check_run_date(run_date: str) -> str:

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import EXPORT_HEADERS, NUMBERS
-from sectorwatch.filesystem import Entry, Location
+from sectorwatch.filesystem import Location
 from sectorwatch.functions.numbers import format_number
 from sectorwatch.functions.text import SEPARATOR, quote_if_needed
 from sectorwatch.session import shared_folder
 from sectorwatch.sinks.publishing import replacing
-from sectorwatch.sources.exports import CSV_OPTIONS
+from sectorwatch.sources.exports import CSV_OPTIONS, part_files
 
 
 def write_report(df: DataFrame, target: Location) -> None:
@@ -56,12 +56,6 @@ def record_line(columns: Sequence[str]) -> Column:
     return F.array_join(F.array(*fields), SEPARATOR, null_replacement="")
 
 
-def part_files(folder: Location) -> list[Entry]:
-    """The data files that Spark wrote into ``folder``, in the order of their partitions."""
-    parts = [entry for entry in folder.entries() if entry.name.startswith("part-")]
-    return sorted(parts, key=lambda entry: int(entry.name.split("-")[1]))
-
-
 def _text_columns(columns: Sequence[str], decimal: str) -> list[Column]:
     return [_text(name, decimal).alias(EXPORT_HEADERS.get(name, name)) for name in columns]
 

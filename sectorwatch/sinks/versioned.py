@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from sectorwatch.filesystem import Location
+from sectorwatch.operators.shaping import no_rows, union_reports
 
 Partition = tuple[str, ...]
 
@@ -45,10 +46,6 @@ class VersionedTable:
         """The number of the newest complete load, or -1 for a table without any."""
         return max(self.loads(), default=-1)
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions into which ``rows`` would fall."""
-        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
-
     def partitions(self) -> set[Partition]:
         """The partitions that have rows."""
         return {_partition(path) for load in self.loads() for path in self._mark(load)["partitions"]}
@@ -80,14 +77,18 @@ class VersionedTable:
         if not complete:
             raise FileNotFoundError(f"no complete load in {self.root.path}")
         schema = StructType.fromJson(self._mark(complete[-1])["schema"])
-        rows = self.root.spark.read.schema(schema).parquet()
+        scans = []
         for number, paths in self._live_paths(complete if loads is None else loads).items():
             folder = self.root / self._mark(number)["folder"]
             wanted = [path for path in paths if partitions is None or _partition(path) in partitions]
             if wanted:
                 reader = self.root.spark.read.schema(schema).option("basePath", folder.path)
-                rows = rows.unionByName(reader.parquet(*((folder / path).pattern for path in wanted)))
-        return rows
+                scans.append(reader.parquet(*((folder / path).pattern for path in wanted)))
+        return union_reports(scans or [no_rows(self.root.spark, schema)]).select(schema.names)
+
+    def read_touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions into which ``rows`` would fall."""
+        return self.read({tuple(row) for row in rows.select(self.partition_by).distinct().collect()})
 
     def _live_paths(self, loads: Iterable[int]) -> dict[int, list[str]]:
         live, replaced = {}, set()

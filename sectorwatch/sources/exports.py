@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sectorwatch.columns import EXPORT_HEADERS, NUMBERS
-from sectorwatch.filesystem import Location
+from sectorwatch.filesystem import Entry, Location
 from sectorwatch.functions.numbers import finite
+from sectorwatch.functions.text import SEPARATOR
 
 CSV_OPTIONS = {
     "header": True,
-    "sep": ";",
+    "sep": SEPARATOR,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -23,19 +26,33 @@ CSV_OPTIONS = {
 _COLUMN_NAMES = {header: name for name, header in EXPORT_HEADERS.items()}
 
 
-def read_export(source: Location, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read an exported file or folder, with our column names and types restored.
+def read_results(sources: Iterable[Location]) -> list[DataFrame]:
+    """Read exported files, or folders of part files, as one table per header found among them.
 
-    Columns go by their headers, and a part file whose header differs fails the read. Passing the
-    ``columns`` that this library wrote there saves the job that looks at the first header.
+    Columns go by their headers, and come back under our names and with their types. A part file
+    whose header differs from the first one in its folder fails the read.
     """
-    reader = source.spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
-    if columns:
-        fields = [StructField(EXPORT_HEADERS.get(name, name), StringType()) for name in columns]
-        # In our own files only a line feed ends a record; a carriage return is part of a value.
-        reader = reader.schema(StructType(fields)).option("lineSep", "\n")
-    text = reader.csv(source.pattern)
-    return cast_measures(text.toDF(*(_COLUMN_NAMES.get(header, header) for header in text.columns)))
+    by_header = defaultdict(list)
+    for source in sources:
+        parts = part_files(source)
+        by_header[(source / parts[0].name if parts else source).read_first_line()].append(source)
+    return [_read_alike(header, alike) for header, alike in by_header.items()]
+
+
+def read_export(source: Location) -> DataFrame:
+    """Read one exported file or folder; see ``read_results``."""
+    return read_results([source])[0]
+
+
+def part_files(folder: Location) -> list[Entry]:
+    """The data files that Spark wrote into ``folder``, in the order of their partitions."""
+    parts = [entry for entry in folder.entries() if entry.name.startswith("part-")]
+    return sorted(parts, key=lambda entry: int(entry.name.split("-")[1]))
+
+
+def text_schema(names: Iterable[str]) -> StructType:
+    """A schema in which all columns are text."""
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def cast_measures(text: DataFrame) -> DataFrame:
@@ -48,3 +65,16 @@ def cast_measures(text: DataFrame) -> DataFrame:
     if "excluded" in text.columns:
         restored["excluded"] = F.coalesce(F.col("excluded").cast("boolean"), F.lit(False))
     return text.withColumns(restored)
+
+
+def _read_alike(header_line: str, sources: list[Location]) -> DataFrame:
+    headers = next(csv.reader([header_line.removeprefix("\ufeff")], delimiter=SEPARATOR))
+    spark = sources[0].spark
+    text = (
+        spark.read.schema(text_schema(headers))
+        .options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
+        # Left to itself, Spark would also end a record at a carriage return inside a value.
+        .option("lineSep", "\r\n" if header_line.endswith("\r") else "\n")
+        .csv([source.pattern for source in sources])
+    )
+    return cast_measures(text.toDF(*(_COLUMN_NAMES.get(header, header) for header in headers)))

@@ -12,10 +12,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Entry, Location
+from sectorwatch.operators.shaping import no_rows
 from sectorwatch.session import shared_folder
 
-LINES_SCHEMA = "file string, block bigint, line string"
-
 _LISTING = pa.schema({"path": pa.string(), "tech": pa.string(), "modified_ms": pa.int64()})
 _COPY_PREFIX = "copy"
 
@@ -67,7 +66,7 @@ class ImportFolder:
     def lines(self) -> DataFrame:
         """All lines of all report files. A large file is read by many tasks."""
         if not self.files:
-            return self.spark.createDataFrame([], LINES_SCHEMA)
+            return no_rows(self.spark, "file string, block bigint, line string")
         folders = [(self.root / tech).pattern for tech in self.files]
         lines = self._scan(self.spark.read, self.root, folders)
         hidden = self.hidden_lines()
@@ -116,7 +115,7 @@ class ImportFolder:
         return text.where(in_a_feed_folder).select(
             file.alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line).alias("line"),
+            F.when(line.endswith("\r"), F.regexp_replace(line, r"\r+\z", "")).otherwise(line).alias("line"),
         )
 
 

@@ -11,12 +11,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import RAW_ROW, REPORT_FIELDS
 from sectorwatch.config import DEFAULTS, Settings
-from sectorwatch.functions.text import join_labels, lookup, null_if_missing, split_fields, unquote
+from sectorwatch.functions.text import (
+    count_fields,
+    join_labels,
+    null_if_missing,
+    split_fields,
+    text_array,
+    text_map,
+)
+from sectorwatch.functions.windows import per
 from sectorwatch.operators.joins import attach, broadcast_if_small
 from sectorwatch.session import checkpoint
 from sectorwatch.sources.import_folder import ImportFolder, file_path, file_tech
@@ -54,7 +62,7 @@ class ReportParser:
         titles = self.settings.title_lines
         # The head is among the first few empty and the first few non-empty lines. Spark cuts every
         # partition down to those before it shuffles.
-        from_top = Window.partitionBy("file", "empty").orderBy("block", "order")
+        from_top = per("file", "empty").orderBy("block", "order")
         tops = (
             self._ordered_lines()
             .withColumn("empty", F.col("line") == "")
@@ -90,14 +98,12 @@ class ReportParser:
             "file", F.explode("head_lines").alias("line"), F.lit(-1).alias("copies")
         )
         lines = self.lines.select("file", "line", F.lit(1).alias("copies")).unionByName(cancelled)
-        values = F.transform(
-            split_fields(F.col("line")),
-            lambda field: null_if_missing(unquote(field), self.settings.missing_marks),
-        )
-        parsed = lines.where(F.col("line") != "").join(self._layouts(), "file")
-        aligned = reject_overlong_rows(parsed.withColumn("values", values)).withColumns(
-            self._aligned_columns(default_traffic)
+        parsed = (
+            lines.where(F.col("line") != "")
+            .join(self._layouts, "file")
+            .withColumn("values", split_fields(F.col("line")))
         )
+        aligned = reject_overlong_rows(parsed).withColumns(self._aligned_columns(default_traffic))
         counted = aligned.groupBy(*by, *RAW_ROW).agg(F.sum("copies").alias("copies"))
         return counted.where(F.col("copies") > 0)
 
@@ -106,17 +112,17 @@ class ReportParser:
 
         ``outcome`` is ``rejected`` for a line with too many fields and ``padded`` for too few.
         """
-        line_fields = F.size(split_fields(F.col("line")))
+        line_fields = count_fields(F.col("line"))
         is_ragged = (F.col("line") != "") & (line_fields != F.col("header_fields"))
         # A block's regular lines shrink to one count, which is enough to number the ragged ones.
         groups = checkpoint(
             self._ordered_lines()
-            .join(self._layouts(), "file")
+            .join(self._layouts, "file")
             .withColumn("ragged", F.when(is_ragged, F.struct("order", "line", "header_fields")))
             .groupBy("file", "block", "ragged")
             .agg(F.count("*").alias("lines"), F.min("order").alias("first_order"))
         )
-        lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("block"))
+        lines_so_far = F.sum("lines").over(per("file").orderBy("block"))
         blocks = (
             groups.groupBy("file", "block")
             .agg(F.sum("lines").alias("lines"), F.min("first_order").alias("first_order"))
@@ -159,10 +165,11 @@ class ReportParser:
             .collect()
         )
 
+    @cached_property
     def _layouts(self) -> DataFrame:
         """Where each file keeps its columns: the ``places`` of ours, or -1, and its ``others``."""
         places = F.transform(
-            F.lit(list(REPORT_FIELDS)), lambda name: F.array_position("header.column", name) - 1
+            text_array(REPORT_FIELDS), lambda name: F.array_position("header.column", name) - 1
         )
         others = F.filter("header", lambda field: ~F.array_contains("places", field["place"]))
         layouts = self.headers.withColumn("places", places.cast("array<int>")).select(
@@ -171,13 +178,14 @@ class ReportParser:
         return broadcast_if_small(layouts, sum(feed.layout_bytes for feed in self._feeds))
 
     def _aligned_columns(self, default_traffic: bool) -> dict[str, Column]:
+        def value_at(place: Column) -> Column:
+            return null_if_missing(F.get("values", place), self.settings.missing_marks)
+
         def extra(field: Column) -> Column:
             name = _header_name(field["text"], field["place"])
-            return F.concat(name, F.lit("="), F.get("values", field["place"]))
+            return F.concat(name, F.lit("="), value_at(field["place"]))
 
-        columns = {
-            name: F.get("values", F.col("places")[index]) for index, name in enumerate(REPORT_FIELDS)
-        }
+        columns = {name: value_at(F.get("places", index)) for index, name in enumerate(REPORT_FIELDS)}
         columns["tech"] = file_tech(F.col("file"))
         columns["extras"] = join_labels(F.sort_array(F.transform("others", extra)))
         if default_traffic:
@@ -196,9 +204,8 @@ def reject_overlong_rows(parsed: DataFrame) -> DataFrame:
 
 
 def _describe_header(line: Column, known: Mapping[str, str]) -> Column:
-    def describe(field: Column, place: Column) -> Column:
-        text = unquote(field)
-        column = lookup(_header_name(text, place), known)
+    def describe(text: Column, place: Column) -> Column:
+        column = F.try_element_at(text_map(known), _header_name(text, place))
         return F.struct(place.alias("place"), text.alias("text"), column.alias("column"))
 
     return F.transform(split_fields(line), describe)

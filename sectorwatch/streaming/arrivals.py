@@ -46,10 +46,10 @@ class ArrivalMonitor(StreamingJob):
         # A batch must be computed exactly once, because computing it is what saves the state.
         stretches = checkpoint(batch)
         if self._stretches.loads():
-            stored = self._stretches.read(self._stretches.partitions_of(stretches))
+            stored = self._stretches.read_touched_by(stretches)
             # A stretch's figures only ever grow, so its newest are its greatest.
             newest = (F.max(name).alias(name) for name in (*_COUNTS, *_EXTREMES))
-            stretches = stretches.unionByName(stored).groupBy(*_STRETCH).agg(*newest)
+            stretches = stored.unionByName(stretches).groupBy(*_STRETCH).agg(*newest)
         months = self._stretches.read(loads=[self._stretches.write(stretches)])
         self._days.write(
             months.groupBy(*_DAY).agg(

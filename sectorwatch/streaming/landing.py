@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sectorwatch.columns import CELL_ROW, RAW_ROW
 from sectorwatch.incremental.ledger import NO_WEEK, RowLedger
 from sectorwatch.operators.cleaning import clean_text, type_rows
+from sectorwatch.session import materialize
 from sectorwatch.sinks.versioned import VersionedTable
 from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser
@@ -48,7 +49,9 @@ class ReportFileStream(StreamingJob):
         return ImportFolder(self.spark, self.source.path, self.settings)
 
     def _land(self, lines: DataFrame) -> None:
-        self._ledger.append(ReportParser(lines, self.settings).distinct_rows(default_traffic=False))
+        rows = ReportParser(lines, self.settings).distinct_rows(default_traffic=False)
+        # The ledger looks at a load twice, and parsing is too dear to repeat.
+        self._ledger.append(materialize(rows))
 
 
 class CellWeekStream(StreamingJob):

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import SECTOR
 from sectorwatch.functions.numbers import relative_change, round2
+from sectorwatch.functions.windows import per
 from sectorwatch.operators.baselines import in_history, in_latest_week, week_weight
 from sectorwatch.plans.analysis import SectorAnalysis
 
@@ -22,7 +23,7 @@ def fault_free_baselines(analysis: SectorAnalysis) -> DataFrame:
     weeks = analysis.dated(analysis.totals).withColumn(
         "past_volume", F.when(in_history(rule), F.col("volume_sum"))
     )
-    this_and_higher = Window.partitionBy(*SECTOR).orderBy(F.desc("past_volume"))
+    this_and_higher = per(*SECTOR).orderBy(F.desc("past_volume"))
     median = F.percentile("past_volume", 0.5, week_weight(rule)).over(this_and_higher)
     past_week = F.when(F.isnotnull("past_volume"), F.struct("past_volume", "median_from_here"))
     sectors = (

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorwatch.columns import BASELINES, DELTAS, TOTALS_ROW
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.plans.analysis import SectorAnalysis
-from sectorwatch.sources.tables import read_inspections
-from sectorwatch.tuning import fault_free, thresholds, variants, verdicts
+from sectorwatch.sources.tables import read_exclusion_rules, read_inspections
+from sectorwatch.tuning import fault_free, rule_table, thresholds, variants, verdicts
 
 
 def alert_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,6 +56,14 @@ def worklist_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return thresholds.worklist_funnel(SectorAnalysis.load(spark, data_dir, settings))
 
 
+def exclusion_rule_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Which exclusion rules are reversed, repeated, unmatched or lapsed, and the alerts each touches."""
+    analysis = SectorAnalysis.load(spark, data_dir, settings)
+    return rule_table.exclusion_rule_audit(analysis, read_exclusion_rules(spark, data_dir))
+
+
 def fault_free_baselines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import DELTAS, SECTOR
 from sectorwatch.functions.numbers import hundredths
 from sectorwatch.functions.sectors import is_partner_site
+from sectorwatch.functions.windows import per
 from sectorwatch.operators.alerts import has_alert, has_dropped
 from sectorwatch.operators.baselines import in_latest_week, last_reported
 from sectorwatch.operators.worklist import in_inspected_feed, is_actionable
@@ -59,7 +60,7 @@ def worklist_funnel(analysis: SectorAnalysis) -> DataFrame:
     )
     sectors = _with_excluded(last_reported(analysis.deltas), analysis)
     counts = sectors.groupBy("tech", outcome.alias("outcome")).agg(F.count("*").alias("sectors"))
-    all_sectors = F.sum("sectors").over(Window.partitionBy("tech"))
+    all_sectors = F.sum("sectors").over(per("tech"))
     return counts.withColumn("share", F.col("sectors") / all_sectors)
 
 

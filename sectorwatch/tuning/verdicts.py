@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import SECTOR, SECTOR_WEEK
 from sectorwatch.functions.numbers import round2
 from sectorwatch.functions.weeks import week_index
+from sectorwatch.functions.windows import per, selective_first
 from sectorwatch.operators.alerts import has_alert, judge_every_week
 from sectorwatch.operators.totals import SECTOR_WEEK_PARTS
 from sectorwatch.plans.analysis import SectorAnalysis
 
-_VISITED = list(SECTOR_WEEK_PARTS)
+_VISITED = selective_first(*SECTOR_WEEK_PARTS)
 
 
 def tally_verdicts(inspections: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def repair_recovery(
     faults = inspections.where("fault_found").select("inspection_id", *_VISITED)
     fault_weeks = faults.select(_VISITED).distinct().withColumn("had_fault", F.lit(True))
     weeks = judge_every_week(analysis.totals.join(fault_weeks, _VISITED, "left"), analysis.rule)
-    series = F.collect_list(F.struct("year_week", "volume_sum")).over(Window.partitionBy(*SECTOR))
+    series = F.collect_list(F.struct("year_week", "volume_sum")).over(per(*SECTOR))
     recoveries = F.filter(
         "series",
         lambda week: (week["year_week"] > F.col("year_week"))
