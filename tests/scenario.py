@@ -93,4 +93,3 @@ WORKLIST = [
     for row in csv.DictReader(_WORKLIST.splitlines(), delimiter=";")
 ]
 DETAIL_ROWS = 43
-MERGED_ROWS = 42

@@ -8,12 +8,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from sectorwatch.columns import RAW_ROW
+from sectorwatch.filesystem import Location
 from sectorwatch.statements import statement
 
 LANDED = pa.schema(
@@ -140,6 +142,20 @@ def spark_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_marking(table_name: str) -> Iterator[None]:
+    """Stop whatever job has written a load of the named table, just before it marks it complete."""
+    write_text = Location.write_text
+
+    def write_unless_marking(location: Location, text: str) -> None:
+        if f"/{table_name}/_complete/" in location.path:
+            raise InterruptedError
+        write_text(location, text)
+
+    with mock.patch.object(Location, "write_text", write_unless_marking):
+        yield
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB that knows the tables in ``data_dir`` by their names."""
     connection = duckdb.connect()
