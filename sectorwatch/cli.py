@@ -77,10 +77,15 @@ def _check_files(spark: SparkSession, settings: Settings, args: argparse.Namespa
 
 
 def _job(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
-    """Run a job over the landed tables and store its result as Parquet."""
-    target = Location(spark, args.output_dir) / args.name
-    write_table(table_jobs()[args.name](spark, args.data_dir, settings), target).show()
-    log.info("wrote %s", target.path)
+    """Run a job over the landed tables and store its result."""
+    job = table_jobs()[args.name]
+    stores_its_own_output = "work_dir" in inspect.signature(job).parameters
+    if stores_its_own_output:
+        result = job(spark, args.data_dir, settings, work_dir=args.output_dir)
+    else:
+        target = Location(spark, args.output_dir) / args.name
+        result = write_table(job(spark, args.data_dir, settings), target)
+    result.show()
     return 0
 
 

@@ -94,9 +94,7 @@ def technology_fallback(analysis: SectorAnalysis) -> DataFrame:
     )
 
 
-def swapped_sectors(
-    latest_deltas: DataFrame, min_ratio: float = 2.0, tolerance: float = 0.3
-) -> DataFrame:
+def swapped_sectors(latest_deltas: DataFrame, min_ratio: float = 2.0, tolerance: float = 0.3) -> DataFrame:
     """Pairs of sectors on one node that carry each other's usual volume, a sign of crossed cables.
 
     The busy sector's baseline is at least ``min_ratio`` times the quiet one's, and each volume lies

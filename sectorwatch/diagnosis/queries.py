@@ -29,16 +29,12 @@ def sleeping_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return blind_spots.sleeping_cells(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def multi_level_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def multi_level_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alert rule applied to whole nodes, stations, municipalities and area codes."""
     return blind_spots.multi_level_alerts(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def alert_loss_by_band(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def alert_loss_by_band(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each volume alert, the frequency bands that lost the load."""
     return load_shifts.alert_loss_by_band(SectorAnalysis.load(spark, data_dir, settings))
 
@@ -48,9 +44,7 @@ def node_load_shift(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return load_shifts.node_load_shift(SectorAnalysis.load(spark, data_dir, settings).latest_deltas)
 
 
-def technology_fallback(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def technology_fallback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether load lost by one technology moved to the others at the same station."""
     return load_shifts.technology_fallback(SectorAnalysis.load(spark, data_dir, settings))
 
@@ -60,9 +54,7 @@ def swapped_sectors(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return load_shifts.swapped_sectors(SectorAnalysis.load(spark, data_dir, settings).latest_deltas)
 
 
-def peer_adjusted_drops(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def peer_adjusted_drops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each volume alert against its area, to tell a local fault from a general fall in demand."""
     return common_causes.peer_adjusted_drops(SectorAnalysis.load(spark, data_dir, settings))
 

@@ -5,7 +5,8 @@ WITH cells AS {{sector_detail}},
      ),
      totals AS (FROM {{unit_totals}} JOIN {{latest_weeks}} USING (tech)),
      history AS (SELECT *, 1 AS weight FROM totals WHERE year_week < latest_week),
-     bands AS (SELECT tech, unit, max(volume_sum) FILTER (year_week = latest_week) AS now FROM totals GROUP BY ALL)
+     bands AS (SELECT tech, unit, max(volume_sum) FILTER (year_week = latest_week) AS now
+               FROM totals GROUP BY ALL)
 SELECT *, rank() OVER (PARTITION BY tech, sector_key ORDER BY lost_volume DESC) AS loss_rank
 FROM (
     SELECT tech, unit.sector_key, unit.band, now IS NOT NULL AS reporting, coalesce(now, 0) AS band_volume,

@@ -13,6 +13,17 @@ from sectorwatch.sinks.versioned import VersionedTable
 
 JUDGED_WEEK = (*SECTOR_WEEK, *DELTAS, "alert")
 
+_CASE = (
+    "case_no",
+    "opened_week",
+    "last_alert_week",
+    "closed_week",
+    "alert_weeks",
+    "first_alert",
+    "worst_volume_delta",
+    "worst_traffic_delta",
+)
+
 
 class CaseRegister:
     """A stored register that is built from history once and then kept up week by week.
@@ -55,47 +66,45 @@ def find_cases(weeks: DataFrame) -> DataFrame:
             *(F.min(delta).alias(f"worst_{delta}") for delta in DELTAS),
         )
         .withColumn("case_no", case_no.cast("bigint"))
-        .select(*SECTOR, *_opened_case())
+        .select(*SECTOR, *_CASE)
     )
 
 
 def advance_cases(cases: DataFrame, week: DataFrame) -> DataFrame:
     """``cases`` after one more ``week``. A week that they already reflect changes nothing."""
     newest_case = F.max("case_no").over(per(*SECTOR))
-    joined = cases.withColumn("newest_case", newest_case).join(week.select(*JUDGED_WEEK), list(SECTOR), "full")
+    joined = cases.withColumn("newest_case", newest_case).join(
+        week.select(*JUDGED_WEEK), list(SECTOR), "full"
+    )
 
     year_week = F.col("year_week")
     is_news = F.col("case_no").eqNullSafe(F.col("newest_case")) & (
         year_week > F.coalesce("closed_week", "last_alert_week", F.lit(""))
     )
     is_open = F.isnotnull("case_no") & F.isnull("closed_week")
-    as_it_is = {name: F.col(name) for name in _opened_case()}
+    as_it_is = {name: F.col(name) for name in _CASE}
     extension = {
         "last_alert_week": year_week,
         "alert_weeks": F.col("alert_weeks") + 1,
         **{f"worst_{delta}": F.least(f"worst_{delta}", delta) for delta in DELTAS},
     }
-    known_case = (
-        F.when(is_news & is_open & has_alert(), _struct(as_it_is | extension))
-        .when(is_news & is_open, _struct(as_it_is | {"closed_week": year_week}))
-        .when(F.isnotnull("case_no"), _struct(as_it_is))
-    )
-    new_case = F.when(is_news & ~is_open & has_alert(), _struct(_opened_case()))
-    return joined.select(*SECTOR, F.inline(F.array_compact(F.array(known_case, new_case))))
-
-
-def _opened_case() -> dict[str, Column]:
-    """The columns of a case, as they are in the week that opens it."""
-    return {
+    opening = {
         "case_no": F.coalesce("case_no", F.lit(0)) + 1,
-        "opened_week": F.col("year_week"),
-        "last_alert_week": F.col("year_week"),
-        "closed_week": F.lit(None).cast("string"),
-        "alert_weeks": F.lit(1).cast("bigint"),
+        "opened_week": year_week,
+        "last_alert_week": year_week,
+        "closed_week": F.lit(None),
+        "alert_weeks": F.lit(1),
         "first_alert": F.col("alert"),
         **{f"worst_{delta}": F.col(delta) for delta in DELTAS},
     }
+    known_case = (
+        F.when(is_news & is_open & has_alert(), _case(as_it_is | extension))
+        .when(is_news & is_open, _case(as_it_is | {"closed_week": year_week}))
+        .when(F.isnotnull("case_no"), _case(as_it_is))
+    )
+    new_case = F.when(is_news & ~is_open & has_alert(), _case(opening))
+    return joined.select(*SECTOR, F.inline(F.array_compact(F.array(known_case, new_case))))
 
 
-def _struct(fields: dict[str, Column]) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _case(fields: dict[str, Column]) -> Column:
+    return F.struct(*(fields[name].alias(name) for name in _CASE))

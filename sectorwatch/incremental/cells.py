@@ -10,6 +10,7 @@ from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
 from sectorwatch.functions.windows import per
 from sectorwatch.operators.cleaning import clean_text, newest_versions, type_rows
+from sectorwatch.session import materialize
 from sectorwatch.sinks.versioned import VersionedTable
 
 _IDENTITY = ("node", "station_id", "band", "municipality_code")
@@ -32,13 +33,12 @@ class CellWeekTable:
 
     def backfill(self, landed: DataFrame) -> None:
         """Merge a long history in one load per calendar month of arrival."""
-        typed = self._typed(landed)
-        arrival = F.col("received_at")
-        for (month,) in sorted(landed.select(F.trunc(F.to_date(arrival), "month")).distinct().collect()):
-            start, end = (F.add_months(F.lit(month), step).cast("timestamp_ntz") for step in (0, 1))
-            self._merge_typed(typed.where((start <= arrival) & (arrival < end)))
-        if not self.table.loads():
-            self._merge_typed(typed)
+        month = F.trunc(F.to_date("received_at"), "month")
+        # Sorting the history into months first spares every load a scan of all of it.
+        typed = materialize(self._typed(landed).withColumn("month", month), partition_by=["month"])
+        months = sorted(row.month for row in typed.select("month").distinct().collect())
+        for load in [typed.where(F.col("month") == start) for start in months] or [typed]:
+            self._merge_typed(load.drop("month"))
 
     def read(self) -> DataFrame:
         """The current rows, each with the delivery and line that it came from."""

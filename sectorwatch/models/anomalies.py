@@ -65,7 +65,9 @@ def unusual_sector_scores(analysis: SectorAnalysis, passes: int = 3) -> DataFram
         for tech, moments in weighted_moments(history, _SIGNALS, weight, "tech").items():
             behaviours[tech] = _Behaviour.from_moments(moments)
 
-    parts = [F.struct(F.col(f"{name}_part").alias("part"), F.lit(name).alias("name")) for name in _LEAST_SPREAD]
+    parts = [
+        F.struct(F.col(f"{name}_part").alias("part"), F.lit(name).alias("name")) for name in _LEAST_SPREAD
+    ]
     scored = _with_distance(weeks.where(in_latest_week()), behaviours).select(
         *shown,
         F.round(F.sqrt(F.abs("squared_distance")), 4).alias("score"),
@@ -94,7 +96,9 @@ def _with_distance(weeks: DataFrame, behaviours: dict[str, _Behaviour]) -> DataF
     precisions = {tech: constant_array(known.precision.flat) for tech, known in behaviours.items()}
     gaps = [F.col(signal) - F.col("centre")[i] for i, signal in enumerate(_SIGNALS)]
     parts = {
-        f"{name}_part": gaps[i] * sum(F.col("precision")[i * len(gaps) + j] * gap for j, gap in enumerate(gaps))
+        f"{name}_part": gaps[i] * sum(
+            F.col("precision")[i * len(gaps) + j] * gap for j, gap in enumerate(gaps)
+        )
         for i, name in enumerate(_LEAST_SPREAD)
     }
     return (

@@ -21,9 +21,7 @@ from sectorwatch.tuning.verdicts import tally_verdicts
 _ORDINARY_FALL = 0.4
 
 
-def fault_likelihood(
-    analysis: SectorAnalysis, inspections: DataFrame, scored_weeks: int = 6
-) -> DataFrame:
+def fault_likelihood(analysis: SectorAnalysis, inspections: DataFrame, scored_weeks: int = 6) -> DataFrame:
     """The ``fault_probability`` of every sector in each of the last ``scored_weeks`` weeks.
 
     A logistic regression learns from the verdicts on earlier weeks only, and a week's signs draw on

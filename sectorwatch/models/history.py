@@ -31,9 +31,7 @@ def robust_volume_outliers(totals: DataFrame, max_score: float = 3.5) -> DataFra
         .withColumn("volume_spread", F.median(F.abs(deviation)).over(sector))
         .withColumn("score", F.try_divide(_NORMAL_QUARTILE * deviation, "volume_spread"))
         .where(F.abs("score") > max_score)
-        .select(
-            *SECTOR_WEEK, "volume_sum", "availability_mean", "volume_median", "volume_spread", "score"
-        )
+        .select(*SECTOR_WEEK, "volume_sum", "availability_mean", "volume_median", "volume_spread", "score")
     )
 
 

@@ -19,44 +19,32 @@ from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.sources.tables import read_inspections
 
 
-def robust_volume_outliers(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def robust_volume_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sector-weeks whose volume is far out for that sector's own spread."""
     return history.robust_volume_outliers(SectorAnalysis.load(spark, data_dir, settings).totals)
 
 
-def sector_volume_trends(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def sector_volume_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A straight line through every sector's history, to find slow growth or decay."""
     return history.sector_volume_trends(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def sector_level_shifts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def sector_level_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sector's history cut into periods of steady load, to date lasting steps."""
     return level_shifts.sector_level_shifts(SectorAnalysis.load(spark, data_dir, settings).totals)
 
 
-def sector_and_week_effects(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def sector_and_week_effects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Volumes split into a level for each sector and a network-wide factor for each week."""
     return week_effects.sector_and_week_effects(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def sector_volume_forecast(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def sector_volume_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sector's volume for the latest week, predicted from the weeks before it."""
     return forecast.sector_volume_forecast(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def sector_profile_clusters(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def sector_profile_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sectors grouped by the shape of their load, such as steady, holiday peak or term time."""
     return profiles.sector_profile_clusters(SectorAnalysis.load(spark, data_dir, settings))
 
@@ -67,9 +55,7 @@ def fault_likelihood(spark: SparkSession, data_dir: str, settings: Settings = DE
     return faults.fault_likelihood(analysis, read_inspections(spark, data_dir))
 
 
-def missing_volume_estimates(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def missing_volume_estimates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An estimate of every cell-week's volume, to stand in where the report has none."""
     newest_cells = SectorAnalysis.load(spark, data_dir, settings).newest_cells
     return imputation.missing_volume_estimates(newest_cells)
@@ -82,8 +68,6 @@ def alerts_from_missing_volumes(
     return imputation.alerts_from_missing_volumes(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def unusual_sector_scores(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def unusual_sector_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest week's sectors, ranked by how oddly volume, voice and availability moved."""
     return anomalies.unusual_sector_scores(SectorAnalysis.load(spark, data_dir, settings))

@@ -1,5 +1,6 @@
 WITH centred AS (
-         SELECT *, (quantile_disc(volume_sum, 0.5) OVER own - quantile_disc(-volume_sum, 0.5) OVER own) / 2 AS volume_median
+         SELECT *, (quantile_disc(volume_sum, 0.5) OVER own - quantile_disc(-volume_sum, 0.5) OVER own) / 2
+                    AS volume_median
          FROM {{sector_week_totals}}
          WINDOW own AS (PARTITION BY tech, sector_key)
          QUALIFY count(*) OVER own >= 8

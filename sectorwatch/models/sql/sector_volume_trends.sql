@@ -1,6 +1,7 @@
 WITH cells AS {{sector_week_totals}},
      weeks AS (
-         SELECT *, week_no - max(week_no) OVER (PARTITION BY tech) AS x FROM cells JOIN {{calendar}} USING (year_week)
+         SELECT *, week_no - max(week_no) OVER (PARTITION BY tech) AS x
+         FROM cells JOIN {{calendar}} USING (year_week)
      )
 SELECT tech, sector_key, count(*) AS history_weeks, regr_slope(volume_sum, x) AS slope,
        regr_intercept(volume_sum, x) AS latest_level,

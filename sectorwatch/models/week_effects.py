@@ -14,8 +14,10 @@ from sectorwatch.operators.statistics import exact_medians
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import materialize
 
+SWEEPS = 10
 
-def sector_and_week_effects(analysis: SectorAnalysis, sweeps: int = 10) -> DataFrame:
+
+def sector_and_week_effects(analysis: SectorAnalysis) -> DataFrame:
     """Write each positive volume as ``sector_level * week_factor * residual_ratio``.
 
     A holiday shows in its week's factor, so what remains in the residual is the sector's own doing.
@@ -34,13 +36,11 @@ def sector_and_week_effects(analysis: SectorAnalysis, sweeps: int = 10) -> DataF
     sectors = series.count()
 
     week_effects = [0.0] * (len(techs) * len(weeks))
-    fitted = _with_sector_effect(series, week_effects)
-    for sweep in range(1, sweeps + 1):
+    for _ in range(SWEEPS):
+        fitted = _with_sector_effect(series, week_effects)
         rests = fitted.withColumn("rest", F.col("log_volume") - F.col("sector_effect"))
         for row in exact_medians(rests, ["slot"], "rest", largest_group=sectors).collect():
             week_effects[row.slot] = row.median
-        if sweep < sweeps:
-            fitted = _with_sector_effect(series, week_effects)
 
     level, factor = F.exp("sector_effect"), F.exp(constant_array(week_effects)[F.col("slot")])
     return fitted.select(

@@ -11,8 +11,8 @@ from sectorwatch.columns import ALERT_WORDS, DELTAS, FINDINGS, SECTOR, SECTOR_WE
 from sectorwatch.config import DEFAULTS, AlertRule
 from sectorwatch.functions.numbers import relative_change, round2
 from sectorwatch.functions.text import join_labels
-from sectorwatch.functions.windows import selective_first
 from sectorwatch.operators.baselines import attach_baseline, attach_running_baseline, in_latest_week
+from sectorwatch.operators.joins import attach
 
 
 def with_deltas(with_baselines: DataFrame) -> DataFrame:
@@ -37,9 +37,7 @@ def has_dropped(rule: AlertRule) -> Column:
 
 def alert_label(applies: Callable[[Column], Column]) -> Column:
     """Name the measures to whose delta a test ``applies``, as in ``VOLUME|TRAFEGO``, or give null."""
-    return join_labels(
-        *(F.when(applies(F.col(f"{load}_delta")), word) for load, word in ALERT_WORDS.items())
-    )
+    return join_labels(*(F.when(applies(F.col(f"{load}_delta")), word) for load, word in ALERT_WORDS.items()))
 
 
 def flag_drops(deltas: DataFrame, rule: AlertRule, judged: Column) -> DataFrame:
@@ -66,7 +64,8 @@ def attach_sector_totals(cells: DataFrame, judged: DataFrame) -> DataFrame:
     This is a join and not a window, because a pooled node can put a large share of all rows into
     one sector. Adaptive execution splits such a key over as many tasks as it needs.
     """
-    return cells.join(judged.select(*SECTOR_WEEK, *FINDINGS), selective_first(*SECTOR_WEEK), "left")
+    findings = judged.select(*SECTOR_WEEK, *FINDINGS)
+    return attach(cells, findings, SECTOR_WEEK, never_null=("tech", "year_week"))
 
 
 def has_alert() -> Column:

@@ -13,16 +13,24 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def attach(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    never_null: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row the columns of the one ``summary`` row with its keys; nulls match each other.
 
-    This takes the place of a window where a group has no bound on its size. Adaptive execution can
-    split a hot key over many tasks only if both sides of a join come straight out of a shuffle.
-    Null-safe keys see to that, even when ``summary`` was just aggregated by the same columns.
+    This takes the place of a window where a group has no bound on its size. Adaptive execution
+    splits a hot key over many tasks, but only in a join that shares its shuffle with no aggregation
+    before or after it. A null-safe key sees to that, so at least one must remain. Keys named in
+    ``never_null`` are compared plainly, which lets a filter on them reach both sides.
     """
     aliases = {key: f"_summary_{key}" for key in selective_first(*keys)}
-    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_keys = [
+        F.col(key) == F.col(alias) if key in never_null else F.col(key).eqNullSafe(F.col(alias))
+        for key, alias in aliases.items()
+    ]
     return rows.join(summary.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 

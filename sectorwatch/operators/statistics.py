@@ -52,9 +52,7 @@ def exact_medians(
     return known.groupBy(*keys).agg(F.count("*").alias("values"), F.median(value).alias("median"))
 
 
-def _clamp_around_middle(
-    rows: DataFrame, keys: Sequence[str], value: str, accuracy: int
-) -> DataFrame:
+def _clamp_around_middle(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int) -> DataFrame:
     # The sketch misplaces a rank by at most 1/accuracy of the group. In a group of more than
     # `accuracy` rows, twice that again covers both middle ranks; smaller groups need no band.
     margin = 3 / accuracy

@@ -56,9 +56,7 @@ def latest_week(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return feeds.withColumn("weeks_behind", feeds.select(F.max(index)).scalar() - index)
 
 
-def sector_week_totals(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def sector_week_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each physical sector's weekly data volume, voice traffic and mean availability."""
     return SectorAnalysis.load(spark, data_dir, settings).totals
 
@@ -69,9 +67,7 @@ def sector_baselines(spark: SparkSession, data_dir: str, settings: Settings = DE
     return sector_baseline(analysis.dated(analysis.totals), settings.rule)
 
 
-def sector_week_deltas(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def sector_week_deltas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every sector-week against its sector's baseline, with the alerts of the latest week."""
     deltas = SectorAnalysis.load(spark, data_dir, settings).deltas
     return deltas.select(*TOTALS_ROW, *BASELINES, *DELTAS, "alert")
@@ -96,9 +92,7 @@ def alert_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return SectorAnalysis.load(spark, data_dir, settings).worklist()
 
 
-def worklist_with_rule_table(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def worklist_with_rule_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The worklist with the exclusions of the ``exclusion_rules`` table, not of the settings."""
     analysis = SectorAnalysis.load(spark, data_dir, settings)
     cells = mark_excluded_by_table(analysis.latest_rows, read_exclusion_rules(spark, data_dir))

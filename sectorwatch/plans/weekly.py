@@ -37,40 +37,36 @@ def run_weekly(
 
     A feed without files keeps its earlier result, so one technology can be refreshed alone. After
     a stop, call this again with the same arguments: finished results are kept and the rest redone.
+
+    Raises:
+        NoReportsError: If no feed has a report file.
+        IncompleteResultError: If a feed without files has a partly written result.
     """
-    export = store_results(spark, import_dir, export_dir, run_date, settings)
+    check_run_date(run_date)
+    reports, export = ImportFolder(spark, import_dir, settings), ExportFolder(spark, export_dir)
+    if not reports.files:
+        raise NoReportsError(f"no *.csv file in any of {', '.join(settings.techs)} in {import_dir}")
+    store_results(reports, export, run_date)
     merged = write_merged_report(export, run_date, settings)
     export.write_worklist(collapse_to_sectors(filter_actionable(merged, settings)), run_date)
     log.info("wrote %s", export.worklist_location(run_date).path)
     return export
 
 
-def store_results(
-    spark: SparkSession,
-    import_dir: str,
-    export_dir: str,
-    run_date: str,
-    settings: Settings = DEFAULTS,
-) -> ExportFolder:
+def store_results(reports: ImportFolder, export: ExportFolder, run_date: str) -> None:
     """Replace the stored result of every feed that has report files.
 
     A result is left alone only if this run date already completed it from the very same files and
     settings. The other feeds are analysed together, in one plan.
-
-    Raises:
-        NoReportsError: If no feed has a report file.
     """
-    check_run_date(run_date)
-    folder, export = ImportFolder(spark, import_dir, settings), ExportFolder(spark, export_dir)
-    if not folder.files:
-        raise NoReportsError(f"no *.csv file in any of {', '.join(settings.techs)} in {import_dir}")
-    sources = {tech: f"{run_date}:{folder.fingerprint(tech)}" for tech in folder.files}
+    sources = {tech: f"{run_date}:{reports.fingerprint(tech)}" for tech in reports.files}
     due = {tech: source for tech, source in sources.items() if export.result_source(tech) != source}
     log.info("feeds with report files: %s; to analyse: %s", list(sources), list(due))
     if not due:
-        return export
+        return
 
-    parser = ReportParser(folder.only(*due).lines(), settings)
+    spark, settings = reports.spark, reports.settings
+    parser = ReportParser(reports.only(*due).lines(), settings)
     distinct_rows = parser.distinct_rows()
     raw, ragged = run_together(spark, lambda: materialize(distinct_rows), parser.ragged_lines)
     detail = SectorAnalysis(raw, settings, distinct=True).detail
@@ -78,12 +74,9 @@ def store_results(
     for tech in due:
         if export.set_aside_location(tech).exists():
             log.warning("%s has unusable input, see %s", tech, export.set_aside_location(tech).path)
-    return export
 
 
-def write_merged_report(
-    export: ExportFolder, run_date: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def write_merged_report(export: ExportFolder, run_date: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge all stored results into the report of ``run_date``, and return it as read back."""
     export.write_merged(merge_results([export.read_results(settings.techs)]), run_date)
     return export.read_merged(run_date)

@@ -36,9 +36,7 @@ def sector_place_conflicts(analysis: SectorAnalysis) -> DataFrame:
     return value_counts_summary(fields, (*SECTOR, "field"), "value").where(F.col("variants") > 1)
 
 
-def oversized_nodes(
-    landed: DataFrame, settings: Settings = DEFAULTS, min_share: float = 0.0015
-) -> DataFrame:
+def oversized_nodes(landed: DataFrame, settings: Settings = DEFAULTS, min_share: float = 0.0015) -> DataFrame:
     """The pooled or missing node names that hold at least ``min_share`` of all landed rows.
 
     Their sectors add up so many cells that no single fault can move the total. Only two columns are

@@ -17,20 +17,19 @@ def invalid_report_values(
 ) -> DataFrame:
     """Quarantine bad weeks, unreadable numbers and impossible values, each with its line."""
     findings = values.invalid_values(read_cell_reports(spark, data_dir), settings)
-    return write_table(findings, output_folder(spark, work_dir) / "invalid_values")
+    return write_table(findings, output_folder(spark, work_dir) / "invalid_report_values")
 
 
 def delivery_validation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
 ) -> DataFrame:
     """Publish the deliveries that are wholly readable, and hold the others back whole."""
-    target = output_folder(spark, work_dir) / "deliveries"
-    return values.load_deliveries(read_cell_reports(spark, data_dir), target, settings)
+    folder = output_folder(spark, work_dir)
+    verdicts = values.load_deliveries(read_cell_reports(spark, data_dir), folder / "deliveries", settings)
+    return write_table(verdicts, folder / "delivery_validation")
 
 
-def feed_completeness(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def feed_completeness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many cells reported, appeared and vanished in each feed and week."""
     return coverage.feed_completeness(SectorAnalysis.load(spark, data_dir, settings).rows)
 
@@ -45,43 +44,31 @@ def frozen_counters(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return coverage.frozen_counters(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def repeated_row_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def repeated_row_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many landed rows are load retries, resent lines, respellings and restatements."""
     return repeats.repeated_row_audit(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def restated_cell_weeks(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def restated_cell_weeks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cell-weeks reported in several versions, which the sector totals count more than once."""
     return repeats.restated_cell_weeks(SectorAnalysis.load(spark, data_dir, settings).cells)
 
 
-def unmapped_cell_endings(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def unmapped_cell_endings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cell-name endings that name no sector, and how much load they pool."""
     return names.unmapped_cell_endings(SectorAnalysis.load(spark, data_dir, settings).cells)
 
 
-def sector_place_conflicts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def sector_place_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sectors whose cells disagree on their station or place in the latest week."""
     return names.sector_place_conflicts(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def approx_oversized_nodes(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def approx_oversized_nodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pooled or missing node names with so many rows that their totals hide any single fault."""
     return names.oversized_nodes(read_cell_reports(spark, data_dir), settings)
 
 
-def node_lineage_groups(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def node_lineage_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups of node names that are linked through renamings and moved cells."""
     return names.node_lineage_groups(SectorAnalysis.load(spark, data_dir, settings).rows)

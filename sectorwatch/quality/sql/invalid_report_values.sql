@@ -7,7 +7,8 @@ WITH texts AS (SELECT DISTINCT * FROM {{landed_lines}}),
          FROM lines
      )
 SELECT delivery_id, line_no, field, tech,
-       CASE WHEN number IS NULL THEN 'not_a_number' WHEN number < 0 THEN 'negative' ELSE 'over_100' END AS problem,
+       CASE WHEN number IS NULL THEN 'not_a_number' WHEN number < 0 THEN 'negative'
+           ELSE 'over_100' END AS problem,
        raw_value
 FROM measures
 WHERE raw_value IS NOT NULL AND (number IS NULL OR number < 0 OR field = 'availability' AND number > 100)

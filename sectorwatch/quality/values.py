@@ -30,9 +30,7 @@ def invalid_values(landed: DataFrame, settings: Settings = DEFAULTS) -> DataFram
             F.col(name).alias("raw_value"),
         )
 
-    fields = with_problems(landed, settings).select(
-        *LINE, F.inline(F.array(*map(finding, CHECKED_FIELDS)))
-    )
+    fields = with_problems(landed, settings).select(*LINE, F.inline(F.array(*map(finding, CHECKED_FIELDS))))
     return fields.where(F.isnotnull("problem")).distinct()
 
 

@@ -9,45 +9,33 @@ from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.reporting import alerts, availability, load
 
 
-def top_losses_per_area(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def top_losses_per_area(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each area's field team, the five listed sectors that lost the most data volume."""
     return alerts.top_losses_per_area(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def station_visit_plan(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def station_visit_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stations to drive to, ranked by the lost volume of all their listed sectors."""
     return alerts.station_visit_plan(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def alert_geography_rollup(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def alert_geography_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reporting, alerted and listed sectors by municipality, area, region and in all."""
     return alerts.alert_geography_rollup(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def technologies_side_by_side(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def technologies_side_by_side(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each station's weekly measures for all technologies in one row."""
     cells = SectorAnalysis.load(spark, data_dir, settings).cells
     return load.technologies_side_by_side(cells, settings.techs)
 
 
-def network_weekly_trend(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def network_weekly_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each region's weekly load by technology, with its change and the technology's share."""
     return load.network_weekly_trend(SectorAnalysis.load(spark, data_dir, settings).cells)
 
 
-def approx_active_cells(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def approx_active_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """About how many cells carried data in each region, per week and over four weeks."""
     return load.approx_active_cells(SectorAnalysis.load(spark, data_dir, settings).cells)
 
@@ -59,15 +47,11 @@ def approx_cell_load_quantiles(
     return load.approx_cell_load_quantiles(SectorAnalysis.load(spark, data_dir, settings).cells)
 
 
-def municipality_availability(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def municipality_availability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each municipality's weekly availability missed the target, by technology."""
     return availability.municipality_availability(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def low_availability_spells(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def low_availability_spells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Nodes that stayed below the availability target for weeks on end."""
     return availability.low_availability_spells(SectorAnalysis.load(spark, data_dir, settings))

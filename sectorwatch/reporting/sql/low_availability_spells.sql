@@ -1,7 +1,8 @@
 WITH cells AS {{landed_cells}},
      unit_rows AS (SELECT *, node AS unit FROM cells WHERE node IS NOT NULL),
      low AS (
-         SELECT *, lag(week_no) OVER (PARTITION BY tech, unit ORDER BY week_no) IS DISTINCT FROM week_no - 1 AS starts
+         SELECT *, lag(week_no) OVER (PARTITION BY tech, unit ORDER BY week_no)
+                    IS DISTINCT FROM week_no - 1 AS starts
          FROM {{unit_totals}} JOIN {{calendar}} USING (year_week) JOIN {{latest_weeks}} USING (tech)
          WHERE availability_mean < 0.98
      )

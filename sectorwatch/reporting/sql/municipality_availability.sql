@@ -1,4 +1,5 @@
-WITH unit_rows AS (SELECT *, municipality_code AS unit FROM {{landed_cells}} WHERE municipality_code IS NOT NULL),
+WITH unit_rows AS (SELECT *, municipality_code AS unit
+                   FROM {{landed_cells}} WHERE municipality_code IS NOT NULL),
      spellings AS (
          SELECT unit, first(municipality ORDER BY holders DESC, municipality) AS municipality
          FROM (SELECT unit, municipality, count(municipality) AS holders FROM unit_rows GROUP BY ALL)
@@ -6,7 +7,8 @@ WITH unit_rows AS (SELECT *, municipality_code AS unit FROM {{landed_cells}} WHE
      )
 SELECT unit AS municipality_code, tech, municipality, count(availability_mean) AS measured_weeks,
        count(*) FILTER (availability_mean < 0.98) AS weeks_below,
-       first(year_week ORDER BY availability_mean, year_week) FILTER (availability_mean IS NOT NULL) AS worst_week,
+       first(year_week ORDER BY availability_mean, year_week) FILTER (availability_mean IS NOT NULL)
+           AS worst_week,
        min(availability_mean) AS worst_availability
 FROM {{unit_totals}} JOIN spellings USING (unit)
 GROUP BY ALL

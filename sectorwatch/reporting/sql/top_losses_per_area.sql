@@ -1,4 +1,5 @@
-SELECT area_code, tech, sector_key, rank() OVER (PARTITION BY area_code ORDER BY lost_volume DESC) AS area_rank,
+SELECT area_code, tech, sector_key,
+       rank() OVER (PARTITION BY area_code ORDER BY lost_volume DESC) AS area_rank,
        lost_volume, alert, count(*) OVER (PARTITION BY area_code) AS area_sectors
 FROM (
     SELECT DISTINCT area_code, tech, sector_key, alert,

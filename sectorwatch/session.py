@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -22,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A run or a streaming batch needs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
@@ -66,11 +69,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later reads prune columns and know their size."""
     spark = df.sparkSession
     table = shared_folder(spark).make_temporary_folder("intermediate")
-    df.write.mode("append").parquet(table.path)
+    df.write.mode("append").parquet(table.path, partitionBy=list(partition_by))
     return spark.read.schema(df.schema).parquet(table.pattern)
 
 

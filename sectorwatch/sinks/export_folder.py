@@ -63,9 +63,7 @@ class ExportFolder:
         seal = json.loads((result / _SEAL).read_text())
         return seal["source"] if seal["parts"] == _part_sizes(result) else None
 
-    def write_results(
-        self, detail: DataFrame, set_aside: DataFrame, sources: Mapping[str, str]
-    ) -> None:
+    def write_results(self, detail: DataFrame, set_aside: DataFrame, sources: Mapping[str, str]) -> None:
         """Replace the result of each technology in ``sources``, also where it has no rows now.
 
         Each result is sealed with its source and the sizes of its files before it is published.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -14,7 +13,7 @@ from sectorwatch.filesystem import Location
 
 def draft_in(folder: Location) -> Location:
     """An unused name inside ``folder`` that readers of the folder overlook."""
-    return folder / "_drafts" / uuid.uuid4().hex
+    return (folder / "_drafts").make_temporary_folder("write") / "draft"
 
 
 def publish(draft: Location, target: Location) -> None:

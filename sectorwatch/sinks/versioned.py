@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from sectorwatch.filesystem import Location
-from sectorwatch.operators.shaping import no_rows, union_reports
+from sectorwatch.operators.shaping import no_rows
 
 Partition = tuple[str, ...]
 
@@ -53,7 +53,7 @@ class VersionedTable:
     def write(self, rows: DataFrame, load: int | None = None) -> int:
         """Store ``rows`` as the given or the next load, and return its number."""
         number = self.last_load() + 1 if load is None else load
-        folder = self.root / f"load-{number:06d}-{uuid.uuid4().hex[:12]}"
+        folder = self.root / f"written={number:06d}-{uuid.uuid4().hex[:12]}"
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         balanced.write.parquet(folder.path, partitionBy=self.partition_by)
@@ -77,27 +77,27 @@ class VersionedTable:
         if not complete:
             raise FileNotFoundError(f"no complete load in {self.root.path}")
         schema = StructType.fromJson(self._mark(complete[-1])["schema"])
-        scans = []
-        for number, paths in self._live_paths(complete if loads is None else loads).items():
-            folder = self.root / self._mark(number)["folder"]
-            wanted = [path for path in paths if partitions is None or _partition(path) in partitions]
-            if wanted:
-                reader = self.root.spark.read.schema(schema).option("basePath", folder.path)
-                scans.append(reader.parquet(*((folder / path).pattern for path in wanted)))
-        return union_reports(scans or [no_rows(self.root.spark, schema)]).select(schema.names)
+        folders = [
+            (self.root / self._mark(load)["folder"] / path).pattern
+            for load, path in self._live_paths(complete if loads is None else loads)
+            if partitions is None or _partition(path) in partitions
+        ]
+        if not folders:
+            return no_rows(self.root.spark, schema)
+        reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
+        return reader.parquet(*folders).select(schema.names)
 
     def read_touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which ``rows`` would fall."""
         return self.read({tuple(row) for row in rows.select(self.partition_by).distinct().collect()})
 
-    def _live_paths(self, loads: Iterable[int]) -> dict[int, list[str]]:
-        live, replaced = {}, set()
-        for number in sorted(loads, reverse=True):
-            paths = self._mark(number)["partitions"]
-            live[number] = [path for path in paths if path not in replaced]
+    def _live_paths(self, loads: Iterable[int]) -> Iterator[tuple[int, str]]:
+        replaced = set()
+        for load in sorted(loads, reverse=True):
+            paths = self._mark(load)["partitions"]
+            yield from ((load, path) for path in paths if path not in replaced)
             if self.replace:
                 replaced.update(paths)
-        return live
 
     def _mark(self, load: int) -> dict:
         if load not in self._marks:

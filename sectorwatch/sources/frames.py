@@ -15,9 +15,7 @@ from sectorwatch.functions.text import join_labels, null_if_missing
 from sectorwatch.operators.shaping import default_column, tag_feed, union_reports
 
 
-def stack_feeds(
-    feeds: Mapping[str, Iterable[DataFrame]], settings: Settings = DEFAULTS
-) -> DataFrame:
+def stack_feeds(feeds: Mapping[str, Iterable[DataFrame]], settings: Settings = DEFAULTS) -> DataFrame:
     """Turn each technology's reports, as tables of text, into raw rows for ``SectorAnalysis``.
 
     The rules are those for report files: an absent column is null, traffic is ``0`` if none of a

@@ -38,9 +38,7 @@ def read_feeds(spark: SparkSession, import_dir: str, settings: Settings = DEFAUL
     return ReportParser(ImportFolder(spark, import_dir, settings).lines(), settings).distinct_rows()
 
 
-def read_reports(
-    spark: SparkSession, import_dir: str, tech: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def read_reports(spark: SparkSession, import_dir: str, tech: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The distinct raw rows of one feed's report files."""
     return read_feeds(spark, import_dir, settings.only(tech))
 
@@ -98,11 +96,8 @@ class ReportParser:
             "file", F.explode("head_lines").alias("line"), F.lit(-1).alias("copies")
         )
         lines = self.lines.select("file", "line", F.lit(1).alias("copies")).unionByName(cancelled)
-        parsed = (
-            lines.where(F.col("line") != "")
-            .join(self._layouts, "file")
-            .withColumn("values", split_fields(F.col("line")))
-        )
+        with_layout = attach(lines.where(F.col("line") != ""), self._layouts, ["file"], "inner")
+        parsed = with_layout.withColumn("values", split_fields(F.col("line")))
         aligned = reject_overlong_rows(parsed).withColumns(self._aligned_columns(default_traffic))
         counted = aligned.groupBy(*by, *RAW_ROW).agg(F.sum("copies").alias("copies"))
         return counted.where(F.col("copies") > 0)
@@ -116,8 +111,7 @@ class ReportParser:
         is_ragged = (F.col("line") != "") & (line_fields != F.col("header_fields"))
         # A block's regular lines shrink to one count, which is enough to number the ragged ones.
         groups = checkpoint(
-            self._ordered_lines()
-            .join(self._layouts, "file")
+            attach(self._ordered_lines(), self._layouts, ["file"], "inner")
             .withColumn("ragged", F.when(is_ragged, F.struct("order", "line", "header_fields")))
             .groupBy("file", "block", "ragged")
             .agg(F.count("*").alias("lines"), F.min("order").alias("first_order"))

@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sectorwatch.columns import CELL_ROW, RAW_ROW
 from sectorwatch.incremental.ledger import NO_WEEK, RowLedger
 from sectorwatch.operators.cleaning import clean_text, type_rows
-from sectorwatch.session import materialize
+from sectorwatch.operators.shaping import no_rows
+from sectorwatch.session import checkpoint
 from sectorwatch.sinks.versioned import VersionedTable
 from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser
+from sectorwatch.sources.tables import RAW_ROW_SCHEMA
 from sectorwatch.streaming.base import StreamingJob
 
 
@@ -43,7 +45,8 @@ class ReportFileStream(StreamingJob):
         self._land(batch)
 
     def read(self) -> DataFrame:
-        return self._ledger.table.read().select(*RAW_ROW)
+        landed = self._ledger.table
+        return landed.read().select(*RAW_ROW) if landed.loads() else no_rows(self.spark, RAW_ROW_SCHEMA)
 
     def _folder(self) -> ImportFolder:
         return ImportFolder(self.spark, self.source.path, self.settings)
@@ -51,7 +54,7 @@ class ReportFileStream(StreamingJob):
     def _land(self, lines: DataFrame) -> None:
         rows = ReportParser(lines, self.settings).distinct_rows(default_traffic=False)
         # The ledger looks at a load twice, and parsing is too dear to repeat.
-        self._ledger.append(materialize(rows))
+        self._ledger.append(checkpoint(rows))
 
 
 class CellWeekStream(StreamingJob):

@@ -17,17 +17,13 @@ def alert_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return backtest.select(*TOTALS_ROW, "history_weeks", *BASELINES, *DELTAS, "alert")
 
 
-def recent_baseline_worklist(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def recent_baseline_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The worklist against the last eight weeks only, of which a sector must have reported four."""
     recent = settings.with_rule(lookback_weeks=8, min_history_weeks=4)
     return SectorAnalysis.load(spark, data_dir, recent).worklist()
 
 
-def week_weighted_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def week_weighted_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alerts from a plain median of weeks, beside those from the usual weighted one."""
     return variants.week_weighted_alerts(SectorAnalysis.load(spark, data_dir, settings))
 
@@ -39,9 +35,7 @@ def restatement_effect_on_alerts(
     return variants.restatement_effect(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def alerts_after_rehoming(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def alerts_after_rehoming(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The alerts when every cell takes its history along to its current node."""
     return variants.alerts_after_rehoming(SectorAnalysis.load(spark, data_dir, settings))
 
@@ -56,17 +50,13 @@ def worklist_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return thresholds.worklist_funnel(SectorAnalysis.load(spark, data_dir, settings))
 
 
-def exclusion_rule_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def exclusion_rule_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which exclusion rules are reversed, repeated, unmatched or lapsed, and the alerts each touches."""
     analysis = SectorAnalysis.load(spark, data_dir, settings)
     return rule_table.exclusion_rule_audit(analysis, read_exclusion_rules(spark, data_dir))
 
 
-def fault_free_baselines(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def fault_free_baselines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sector's volume baseline once its past falls are taken out of its history."""
     return fault_free.fault_free_baselines(SectorAnalysis.load(spark, data_dir, settings))
 

@@ -10,5 +10,6 @@ WITH reported AS {{landed_cells}},
      )
 SELECT tech, sector_key, volume_baseline, traffic_baseline, volume_delta, traffic_delta, alert, usual_alert
 FROM (FROM {{deltas_of_cells}} WHERE judged)
-FULL JOIN (SELECT tech, sector_key, alert AS usual_alert FROM {{landed_deltas}} WHERE judged) USING (tech, sector_key)
+FULL JOIN (SELECT tech, sector_key, alert AS usual_alert FROM {{landed_deltas}} WHERE judged)
+  USING (tech, sector_key)
 WHERE alert IS NOT NULL OR usual_alert IS NOT NULL

@@ -1,6 +1,7 @@
 WITH cells AS {{sector_detail}},
      rules AS (
-         SELECT *, min(rule_id) OVER (PARTITION BY tech, area_code, band, first_week, last_week) AS original_id
+         SELECT *, min(rule_id)
+                    OVER (PARTITION BY tech, area_code, band, first_week, last_week) AS original_id
          FROM exclusion_rules
      )
 SELECT rule_id,

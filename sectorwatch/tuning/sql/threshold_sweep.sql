@@ -7,6 +7,7 @@ WITH trials AS (
 SELECT tech, drop_percent, availability_percent,
        count(DISTINCT sector_key) FILTER (alerts) AS alerted_sectors,
        count(DISTINCT sector_key)
-           FILTER (alerts AND tech <> '2G' AND node[-3] IS DISTINCT FROM '_' AND NOT excluded) AS listed_sectors
+           FILTER (alerts AND tech <> '2G' AND node[-3] IS DISTINCT FROM '_' AND NOT excluded)
+               AS listed_sectors
 FROM trials
 GROUP BY ALL

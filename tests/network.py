@@ -85,7 +85,12 @@ def write_messy_tables(sample_dir: Path, folder: Path) -> None:
 
 
 def _clean_lines(rng: random.Random) -> Iterator[tuple[int, dict]]:
-    for tech, unit, weeks in (("2G", 1024**2, WEEKS), ("3G", 1024, WEEKS - 1), ("4G", 1, WEEKS), ("5G", 1, WEEKS)):
+    for tech, unit, weeks in (
+        ("2G", 1024**2, WEEKS),
+        ("3G", 1024, WEEKS - 1),
+        ("4G", 1, WEEKS),
+        ("5G", 1, WEEKS),
+    ):
         for number, node in enumerate(_NODES):
             place = {"station_id": f"S{number // 2}", "area_code": ("11", "24", "52")[number % 3]}
             for ending, band in (("A", "700"), ("E", "2600"), ("B", "700"), ("3", "850")):

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import csv
 
-from sectorwatch.columns import NUMBERS
+from sectorwatch.columns import FINDINGS, NUMBERS, SECTOR_WEEK
 from tests.support import line
 
 _REPORTS = """\
@@ -75,7 +75,6 @@ tech;area_code;node;cell;band;week_label;availability;volume;traffic
 """
 
 _WORKLIST = """\
-tech;sector_key;year_week;volume_sum;traffic_sum;availability_mean;volume_baseline;traffic_baseline;availability_baseline;volume_delta;traffic_delta;alert
 5G;N081;2024W04;120;0;1;1200;0;1;-0.9;;VOLUME
 4G;N011;2024W04;22;2.2;0.99;110;11;1;-0.8;-0.8;VOLUME|TRAFEGO
 3G;N103;2024W03;100;5;1;100;50;1;0;-0.9;TRAFEGO
@@ -87,9 +86,9 @@ tech;sector_key;year_week;volume_sum;traffic_sum;availability_mean;volume_baseli
 """
 
 LINES = [line(**row) for row in csv.DictReader(_REPORTS.splitlines(), delimiter=";")]
-WORKLIST_COLUMNS = _WORKLIST.splitlines()[0].split(";")
+WORKLIST_COLUMNS = (*SECTOR_WEEK, *FINDINGS)
 WORKLIST = [
     tuple(float(text) if text and name in NUMBERS else text or None for name, text in row.items())
-    for row in csv.DictReader(_WORKLIST.splitlines(), delimiter=";")
+    for row in csv.DictReader(_WORKLIST.splitlines(), WORKLIST_COLUMNS, delimiter=";")
 ]
 DETAIL_ROWS = 43

@@ -89,7 +89,9 @@ def test_limits_feeds_and_exclusions_can_be_configured(spark):
     settings = Settings(
         feeds=(Feed("2G", units_per_gb=1024**2), Feed("4G"), Feed("5G")),
         rule=AlertRule(max_delta=-0.9, min_availability=0.97),
-        exclusions=(Exclusion(band="3500"), Exclusion(tech="4G", last_week="2024W03"), Exclusion("5G", band="700")),
+        exclusions=(
+            Exclusion(band="3500"), Exclusion(tech="4G", last_week="2024W03"), Exclusion("5G", band="700")
+        ),
     )
     assert listed(spark, scenario.LINES, settings) == ["N041", "N134", "N14nan", "N091"]
 

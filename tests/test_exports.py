@@ -16,7 +16,23 @@ from sectorwatch.sources.exports import read_export, read_results
 from tests.support import assert_same_rows, rows_of, write_file
 
 # Made up to trip a CSV writer or reader.
-AWKWARD_TEXTS = [" a ", " ", "a;b", '"', '""', '"a"', 'a"', "\\", '\\"', "#a", "ação🗼", "a\rb", "\t", "null", None]
+AWKWARD_TEXTS = [
+    " a ",
+    " ",
+    "a;b",
+    '"',
+    '""',
+    '"a"',
+    'a"',
+    "\\",
+    '\\"',
+    "#a",
+    "ação🗼",
+    "a\rb",
+    "\t",
+    "null",
+    None,
+]
 
 
 def test_a_report_gives_back_exactly_what_was_written(spark, tmp_path):
@@ -36,7 +52,9 @@ def test_a_report_gives_back_exactly_what_was_written(spark, tmp_path):
 
 
 def test_result_files_from_elsewhere_are_aligned_by_their_headers(spark, tmp_path):
-    write_file(tmp_path / "a.csv", ["TEC;VOLUME;VOLUME%;DropAnalise;VERIFICAR", "4G;1.5;inf;;", "4G;1.50;inf;;"])
+    write_file(
+        tmp_path / "a.csv", ["TEC;VOLUME;VOLUME%;DropAnalise;VERIFICAR", "4G;1.5;inf;;", "4G;1.50;inf;;"]
+    )
     write_file(tmp_path / "b.csv", ["﻿VERIFICAR;DropAnalise;VOLUME;TEC", "VOLUME;TRUE;2,5;5G"], "\r\n")
     merged = merge_results(read_results(Location(spark, str(path)) for path in sorted(tmp_path.iterdir())))
     assert merged.columns == ["tech", "volume", "volume_delta", "excluded", "alert"]
@@ -50,8 +68,16 @@ def test_a_single_file_keeps_the_order_of_its_parts(spark, tmp_path):
 
 
 def test_the_worklist_file_holds_the_returned_records_in_order(spark, messy_dir, tmp_path):
-    records = dict(rows_of(worklist_report_lines(spark, messy_dir, work_dir=str(tmp_path), run_date="20210412"), "line", "position"))
-    positions = {tuple(next(csv.reader([text], delimiter=";"))): position for text, position in records.items()}
+    records = dict(
+        rows_of(
+            worklist_report_lines(spark, messy_dir, work_dir=str(tmp_path), run_date="20210412"),
+            "line",
+            "position",
+        )
+    )
+    positions = {
+        tuple(next(csv.reader([text], delimiter=";"))): position for text, position in records.items()
+    }
     with open(tmp_path / "20210412__MERGED_Consolidated.csv", encoding="utf-8", newline="") as file:
         written = [positions[tuple(record)] for record in csv.reader(file, delimiter=";")]
     assert written == sorted(records.values())

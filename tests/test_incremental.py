@@ -74,9 +74,21 @@ def test_a_merge_rewrites_only_the_weeks_that_got_new_rows(spark, root):
 
 def test_a_week_opens_extends_and_closes_cases_only_once(spark, root):
     # One letter per week: an alert, a quiet week, or no report.
-    stories = {"extended": "qA-A", "closed": "AAAq", "reopened": "AqqA", "new": "---A", "open": "qqA-", "calm": "qqqq"}
+    stories = {
+        "extended": "qA-A",
+        "closed": "AAAq",
+        "reopened": "AqqA",
+        "new": "---A",
+        "open": "qqA-",
+        "calm": "qqqq",
+    }
     weeks = [
-        dict(zip(JUDGED_WEEK, ("4G", key, f"2021W0{week}", -week / 10, -0.5, "VOLUME" if letter == "A" else None)))
+        dict(
+            zip(
+                JUDGED_WEEK,
+                ("4G", key, f"2021W0{week}", -week / 10, -0.5, "VOLUME" if letter == "A" else None),
+            )
+        )
         for key, story in stories.items()
         for week, letter in enumerate(story, 1)
         if letter != "-"

@@ -54,7 +54,8 @@ def test_the_forecast_beats_the_median(spark, sample_dir):
     )
     seen = forecast[forecast.volume_sum > 0]
     assert len(seen) >= 500
-    assert typical_error(seen.predicted_volume, seen.volume_sum) < 0.7 * typical_error(seen.volume_baseline, seen.volume_sum)
+    error_of_median = typical_error(seen.volume_baseline, seen.volume_sum)
+    assert typical_error(seen.predicted_volume, seen.volume_sum) < 0.7 * error_of_median
 
 
 def test_the_forecast_never_looks_at_the_latest_week(spark):
@@ -108,7 +109,8 @@ def test_clusters_are_tight_and_their_distances_right(spark, sample_dir):
     volumes = volumes[(volumes.count(axis=1) >= 8) & (volumes.median(axis=1) > 0)]
     profiles = volumes.div(volumes.median(axis=1), axis=0).clip(0, 3).fillna(1)
 
-    found = models.sector_profile_clusters(spark, sample_dir).toPandas().set_index(["tech", "sector_key"]).sort_index()
+    found = models.sector_profile_clusters(spark, sample_dir).toPandas()
+    found = found.set_index(["tech", "sector_key"]).sort_index()
     assert found.weeks.equals(volumes.count(axis=1))
     assert set(found.cluster) == set(range(6))
     means = profiles.groupby(found.cluster).mean().to_numpy()
@@ -128,7 +130,9 @@ def test_faults_of_the_scored_weeks_rank_above_sound_sectors(spark, sample_dir):
 
     visits = pd.read_parquet(f"{sample_dir}/inspections.parquet").dropna()
     visits = visits.assign(sector_key=visits.node + visits.sector).merge(scores)
-    faulty, sound = (visits.fault_probability[visits.fault_found == verdict].to_numpy() for verdict in (True, False))
+    faulty, sound = (
+        visits.fault_probability[visits.fault_found == verdict].to_numpy() for verdict in (True, False)
+    )
     assert min(len(faulty), len(sound)) >= 50
     assert (faulty[:, None] > sound).mean() >= 0.82
 
@@ -157,7 +161,10 @@ def test_measures_that_part_ways_are_more_unusual_than_a_larger_joint_move(spark
 
     rng = random.Random(8)
     demands = {(f"N{number}", week): rng.lognormvariate(0, 0.3) for number in range(30) for week in range(13)}
-    lines = [report(node, week, demand, demand * rng.uniform(0.97, 1.03)) for (node, week), demand in demands.items()]
+    lines = [
+        report(node, week, demand, demand * rng.uniform(0.97, 1.03))
+        for (node, week), demand in demands.items()
+    ]
     for node, factors in (("APART", (0.7, 1.0)), ("JOINT", (0.5, 0.5))):
         lines += [report(node, week, 1, 1) for week in range(12)] + [report(node, 12, *factors)]
     lines += series("ODD", [5, -3, 5], tech="5G", availability=None, traffic=None)

@@ -41,7 +41,18 @@ def test_labels_with_any_separator_give_sortable_weeks(spark):
 
 
 def test_labels_that_name_no_real_week_give_null(spark):
-    labels = ["W4/2021", "W53/2021", "W54/2020", "W00/2021", "w02/2021", "W02/21", "2021-W03", "Total", "", None]
+    labels = [
+        "W4/2021",
+        "W53/2021",
+        "W54/2020",
+        "W00/2021",
+        "w02/2021",
+        "W02/21",
+        "2021-W03",
+        "Total",
+        "",
+        None,
+    ]
     assert set(evaluate(spark, parse_week(F.col("x")), [*labels, "W01/0000", "W02/2021 "])) == {None}
 
 
@@ -66,7 +77,13 @@ def test_only_exact_missing_marks_become_null(spark):
 
 
 def test_fields_are_split_as_a_csv_reader_would(spark):
-    records = [["a", " b ", ""], ["", "", ""], ["x;y", 'say "hi"', '"', ';";'], ["\\", "#"], ['";' * 20_000, "z"]]
+    records = [
+        ["a", " b ", ""],
+        ["", "", ""],
+        ["x;y", 'say "hi"', '"', ';";'],
+        ["\\", "#"],
+        ['";' * 20_000, "z"],
+    ]
     text = io.StringIO()
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
         csv.writer(text, delimiter=";", quoting=quoting).writerows(records)

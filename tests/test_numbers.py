@@ -44,7 +44,11 @@ def test_anything_but_a_finite_decimal_is_null(spark):
 
 @pytest.mark.parametrize(
     ("number_format", "text"),
-    [(NumberFormat(".", ","), "1,000.5"), (NumberFormat(",", " "), "1 000,5"), (NumberFormat(".", ""), "1000.5")],
+    [
+        (NumberFormat(".", ","), "1,000.5"),
+        (NumberFormat(",", " "), "1 000,5"),
+        (NumberFormat(".", ""), "1000.5"),
+    ],
 )
 def test_other_separators_can_be_configured(spark, number_format, text):
     assert evaluate(spark, parse_number(F.col("x"), number_format), [text]) == [1000.5]

@@ -23,14 +23,20 @@ def frame(spark, **columns):
 @pytest.mark.parametrize("ascending", [False, True])
 def test_positions_are_right_however_ties_fall_across_slices(spark, slice_rows, ascending):
     rng = random.Random(2)
-    keys = [(5.0, 1)] * 120 + [(rng.choice([None, 1.5, 5.0, 7.0]), rng.choice([None, *range(30)])) for _ in range(180)]
+    keys = [(5.0, 1)] * 120 + [
+        (rng.choice([None, 1.5, 5.0, 7.0]), rng.choice([None, *range(30)])) for _ in range(180)
+    ]
     table = frame(spark, id=range(len(keys)), a=[a for a, _ in keys], b=[b for _, b in keys])
 
     def order(key):
         return [(1, 0) if value is None else (0, value if ascending else -value) for value in key]
 
-    expected = [(number, 1 + sum(order(other) < order(key) for other in keys)) for number, key in enumerate(keys)]
-    assert_same_rows(rows_of(with_position(table, ["a", "b"], ascending, slice_rows), "id", "position"), expected)
+    expected = [
+        (number, 1 + sum(order(other) < order(key) for other in keys)) for number, key in enumerate(keys)
+    ]
+    assert_same_rows(
+        rows_of(with_position(table, ["a", "b"], ascending, slice_rows), "id", "position"), expected
+    )
 
 
 def test_components_join_long_chains_stars_and_cycles(spark):
@@ -44,7 +50,9 @@ def test_components_join_long_chains_stars_and_cycles(spark):
     for tech, a, b in edges:
         merged = groups.get((tech, a), {a}) | groups.get((tech, b), {b})
         groups.update({(tech, vertex): merged for vertex in merged})
-    expected = [(tech, vertex, min(group)) for (tech, vertex), group in groups.items() if vertex != min(group)]
+    expected = [
+        (tech, vertex, min(group)) for (tech, vertex), group in groups.items() if vertex != min(group)
+    ]
 
     graph = frame(spark, **dict(zip(("tech", "a", "b"), zip(*edges))))
     assert_same_rows(rows_of(connected_components(graph, ["tech"])), expected)
@@ -80,8 +88,10 @@ def test_results_merge_by_column_name_without_repeats(spark):
 
 def test_a_default_fills_an_absent_column_but_no_nulls(spark):
     table = frame(spark, traffic=[None, "1"])
-    assert rows_of(default_column(default_column(table, "traffic", "0"), "volume", "0")) == [(None, "0"), ("1", "0")]
+    filled = default_column(default_column(table, "traffic", "0"), "volume", "0")
+    assert rows_of(filled) == [(None, "0"), ("1", "0")]
 
 
 def test_suffixes_spare_the_keys(spark):
-    assert suffix_columns(frame(spark, key=[1], volume=[2]), "4g", keep=["key"]).columns == ["key", "volume_4g"]
+    table = frame(spark, key=[1], volume=[2])
+    assert suffix_columns(table, "4g", keep=["key"]).columns == ["key", "volume_4g"]

@@ -33,7 +33,9 @@ VOLUME, TRAFFIC = HEADERS["4G"].split(";")[-2:]
 
 def test_every_field_lands_in_its_column(spark, tmp_path):
     write_reports(tmp_path, [line(metric="m")])
-    assert rows_of(read_feeds(spark, str(tmp_path))) == [tuple(line(metric="m").get(name) for name in RAW_ROW)]
+    assert rows_of(read_feeds(spark, str(tmp_path))) == [
+        tuple(line(metric="m").get(name) for name in RAW_ROW)
+    ]
 
 
 def test_lines_are_unquoted_padded_or_skipped(spark, tmp_path):
@@ -79,13 +81,22 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 def test_data_lines_that_look_like_the_head_are_data(spark, tmp_path):
     write_file(tmp_path / "4G" / "a.csv", ["Title", "Title", "Célula", "A", "Title", "Célula"])
     write_file(tmp_path / "4G" / "b.csv", ["A", "B;;", "Célula", "in\rside"])
-    assert sorted(rows_of(read_feeds(spark, str(tmp_path)), "cell")) == [("A",), ("Célula",), ("Title",), ("in\rside",)]
+    cells = sorted(row.cell for row in read_feeds(spark, str(tmp_path)).collect())
+    assert cells == ["A", "Célula", "Title", "in\rside"]
 
 
 def test_only_csv_files_directly_in_a_feed_folder_are_reports(spark, tmp_path):
     root = tmp_path / "import [1] {x} 100%"
     reports = ["4G/a b (1) [2].csv", "4G/50%+ação.csv", "4G/_first.csv", "4G/_a=b.csv", "3G/x=1.csv"]
-    others = ["4G/.a.csv", "4G/a.CSV", "4G/a.txt", "4G/old/4G/a.csv", "4G/y=1/a.csv", "4G/d.csv/a.csv", "6G/a.csv"]
+    others = [
+        "4G/.a.csv",
+        "4G/a.CSV",
+        "4G/a.txt",
+        "4G/old/4G/a.csv",
+        "4G/y=1/a.csv",
+        "4G/d.csv/a.csv",
+        "6G/a.csv",
+    ]
     for path in reports + others:
         write_file(root / path, [*TITLES, "Célula", path, "too;long"])
     write_file(root / "5G" / "empty.csv", [])
@@ -104,16 +115,22 @@ def test_a_folder_without_reports_gives_no_rows(spark, tmp_path):
 def test_titles_and_headers_can_be_configured(spark, tmp_path):
     write_file(tmp_path / "4G" / "a.csv", ["Cell name;GB", "A;-"])
     write_file(tmp_path / "3G" / "a.csv", ["Cell name;GB", "B;1"])
-    settings = replace(DEFAULTS, title_lines=0, headers={"Cell name": "cell", "GB": "volume"}, missing_marks=("-",))
+    settings = replace(
+        DEFAULTS, title_lines=0, headers={"Cell name": "cell", "GB": "volume"}, missing_marks=("-",)
+    )
     assert rows_of(read_reports(spark, str(tmp_path), "4G", settings), "cell", "volume") == [("A", None)]
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
-def test_a_file_read_by_many_tasks_keeps_its_rows_and_line_numbers(spark, tmp_path, monkeypatch, broadcast_limit):
+def test_a_file_read_by_many_tasks_keeps_its_rows_and_line_numbers(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     lines = {number: data_line(cell=f"C{number}") for number in range(4, 300)}
     lines |= {4: "short", 50: "", 117: lines[117] + ";x", 299: "short"}
-    write_file(tmp_path / "in" / "4G" / "a.csv", ["t" * 3000, ";" * 30, HEADERS["4G"], *lines.values()], "\r\n")
+    write_file(
+        tmp_path / "in" / "4G" / "a.csv", ["t" * 3000, ";" * 30, HEADERS["4G"], *lines.values()], "\r\n"
+    )
     folder = ImportFolder(spark, str(tmp_path / "in"))
     with spark_conf(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert folder.lines().select("block").distinct().count() > 10
@@ -188,7 +205,11 @@ def test_reports_that_are_already_tables_follow_the_rules_for_files(spark):
     }
     assert_same_rows(
         rows_of(stack_feeds(feeds), "tech", "cell", "municipality_code", "traffic", "extras"),
-        [("4G", "A", "9000001", "2", None), ("4G", "B", None, None, "Obs. `1`=x"), ("5G", "C", None, "0", None)],
+        [
+            ("4G", "A", "9000001", "2", None),
+            ("4G", "B", None, None, "Obs. `1`=x"),
+            ("5G", "C", None, "0", None),
+        ],
     )
     with pytest.raises(ValueError, match="same column: traffic"):
         harmonize_headers(report({TRAFFIC: "1", "TRAFEGO_VOZ_OP 3G": "2"}))

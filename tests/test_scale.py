@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sectorwatch import SectorAnalysis
 from sectorwatch.columns import RAW_ROW
 from sectorwatch.operators.joins import attach
+from sectorwatch.operators.worklist import collapse_to_sectors
 from sectorwatch.plans import queries
 from sectorwatch.session import materialize, shared_folder
 from tests.support import line, spark_conf
@@ -61,7 +62,8 @@ def test_the_detail_reads_and_dedupes_the_reports_once(spark, messy_dir):
 
 
 def test_a_job_that_is_blind_to_repeats_reads_only_its_own_columns(spark, messy_dir):
-    scanned = re.search(r"FileScan parquet \[(.*?)\]", final_plan(queries.cell_sector_map(spark, messy_dir)))[1]
+    plan = final_plan(queries.cell_sector_map(spark, messy_dir))
+    scanned = re.search(r"FileScan parquet \[(.*?)\]", plan)[1]
     assert re.findall(r"(\w+)#", scanned) == ["tech", "week_label", "node", "cell"]
 
 
@@ -70,6 +72,12 @@ def test_a_hot_sector_is_split_over_many_tasks(spark, skewed_reports):
         assert largest_task_share(SectorAnalysis(skewed_reports).detail) < 0.06
 
 
+def test_a_hot_sector_is_still_split_when_an_aggregation_follows(spark, skewed_reports):
+    with spark_conf(spark, AS_IF_HUGE):
+        sectors = collapse_to_sectors(SectorAnalysis(skewed_reports).detail)
+        assert "skew=true" in final_plan(sectors)
+
+
 def test_a_hot_key_is_split_when_its_own_summary_is_attached(spark, skewed_reports):
     with spark_conf(spark, AS_IF_HUGE):
         counted = attach(skewed_reports, skewed_reports.groupBy("node").count(), ["node"])

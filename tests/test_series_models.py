@@ -96,22 +96,30 @@ def test_level_shifts_equal_a_plain_recursion(spark, messy_dir, totals):
         segments = segments_by_brute_force([Fraction(str(week["volume_sum"])) for week in weeks])
         for number, segment in enumerate(segments, 1):
             own, weeks = weeks[: len(segment)], weeks[len(segment) :]
-            expected.append((*sector, number, own[0]["year_week"], own[-1]["year_week"], len(own), float(mean(segment))))
+            expected.append(
+                (*sector, number, own[0]["year_week"], own[-1]["year_week"], len(own), float(mean(segment)))
+            )
     assert_same_rows(rows_of(models.sector_level_shifts(spark, messy_dir)), expected)
 
 
 def test_sector_and_week_effects_equal_a_plain_median_polish(spark, messy_dir, totals):
     rows = [row | {"week_effect": 0.0} for row in totals if row["volume_sum"] > 0]
     for _ in range(10):
-        for effect, other, key in (("sector_effect", "week_effect", "sector_key"), ("week_effect", "sector_effect", "year_week")):
+        for effect, other, key in (
+            ("sector_effect", "week_effect", "sector_key"),
+            ("week_effect", "sector_effect", "year_week"),
+        ):
             for group in grouped(rows, "tech", key).values():
                 middle = median(math.log(row["volume_sum"]) - row[other] for row in group)
                 for row in group:
                     row[effect] = middle
     expected = []
     for row in rows:
-        volume, level, factor = row["volume_sum"], math.exp(row["sector_effect"]), math.exp(row["week_effect"])
-        expected.append((row["tech"], row["sector_key"], row["year_week"], volume, level, factor, volume / level / factor))
+        volume = row["volume_sum"]
+        level, factor = math.exp(row["sector_effect"]), math.exp(row["week_effect"])
+        expected.append(
+            (row["tech"], row["sector_key"], row["year_week"], volume, level, factor, volume / level / factor)
+        )
     assert_same_rows(rows_of(models.sector_and_week_effects(spark, messy_dir)), expected)
 
 
@@ -124,7 +132,9 @@ def test_active_cells_are_estimated_within_five_percent(spark, sample_dir, sampl
     estimates = reporting.approx_active_cells(spark, sample_dir).collect()
     assert {row[:3]: row.cell_rows for row in estimates} == {key: len(rows) for key, rows in weeks.items()}
     for row in estimates:
-        ages = {key: (monday(row.year_week) - monday(key[2])).days // 7 for key in weeks if key[:2] == row[:2]}
+        ages = {
+            key: (monday(row.year_week) - monday(key[2])).days // 7 for key in weeks if key[:2] == row[:2]
+        }
         for estimate, span in ((row.cells, 1), (row.cells_4_weeks, 4)):
             exact = len({cell["cell"] for key, age in ages.items() if 0 <= age < span for cell in weeks[key]})
             assert abs(estimate - exact) <= max(2, exact * 0.05)
@@ -137,4 +147,5 @@ def test_load_quantiles_are_within_one_percent_of_their_rank(spark, sample_dir,
     for row in estimates:
         volumes = sorted(cell["volume"] for cell in groups[row[:3]])
         for share, estimate in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
-            assert volumes[int((share - 0.01) * len(volumes))] <= estimate <= volumes[int((share + 0.01) * len(volumes))]
+            low, high = (volumes[int((share + slack) * len(volumes))] for slack in (-0.01, 0.01))
+            assert low <= estimate <= high

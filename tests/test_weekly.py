@@ -8,7 +8,7 @@ import pytest
 
 from sectorwatch import DEFAULTS, run_weekly
 from sectorwatch.operators.worklist import compare_worklists
-from sectorwatch.plans.weekly import NoReportsError, control_totals, store_results, write_merged_report
+from sectorwatch.plans.weekly import NoReportsError, control_totals, write_merged_report
 from sectorwatch.sinks import export_folder
 from sectorwatch.sinks.export_folder import ExportFolder, IncompleteResultError
 from tests import scenario
@@ -104,7 +104,9 @@ def test_one_feed_is_refreshed_while_the_others_and_the_old_reports_stay(spark,
     assert parts(export.result_location("3G").path) == stored_3g
     changes = compare_worklists(export.read_worklist(RUN_DATE), export.read_worklist(NEXT_RUN_DATE))
     gone = [(row[1], "gone", position, None) for position, row in enumerate(scenario.WORKLIST[3:], 4)]
-    still_listed = [(row[1], "still_listed", position, position) for position, row in enumerate(scenario.WORKLIST[:3], 1)]
+    still_listed = [
+        (row[1], "still_listed", position, position) for position, row in enumerate(scenario.WORKLIST[:3], 1)
+    ]
     assert_same_rows(
         rows_of(changes, "sector_key", "status", "earlier_position", "later_position"),
         [*gone, *still_listed, ("N11", "new", None, 4)],
@@ -143,7 +145,9 @@ def test_a_torn_result_is_never_merged_and_a_second_run_repairs_it(spark, finish
 def test_files_without_a_usable_row_replace_the_results_with_empty_ones(spark, export, tmp_path):
     write_reports(tmp_path / "import", [line(tech=tech, week_label="Total") for tech in DEFAULTS.techs])
     run_weekly(spark, str(tmp_path / "import"), export.root.path, RUN_DATE)
-    assert_same_rows(rows_of(control_totals(export, RUN_DATE)), [(tech, None, 0, 0, 0, 0) for tech in DEFAULTS.techs])
+    assert_same_rows(
+        rows_of(control_totals(export, RUN_DATE)), [(tech, None, 0, 0, 0, 0) for tech in DEFAULTS.techs]
+    )
 
 
 def test_a_run_without_any_report_file_fails_clearly(spark, tmp_path):
@@ -155,4 +159,4 @@ def test_a_run_without_any_report_file_fails_clearly(spark, tmp_path):
 @pytest.mark.parametrize("run_date", ["2024-01-29", "20240230", "2024129", "../x"])
 def test_a_run_date_must_be_a_date(spark, tmp_path, run_date):
     with pytest.raises(ValueError, match="run date"):
-        store_results(spark, str(tmp_path), str(tmp_path), run_date)
+        run_weekly(spark, str(tmp_path), str(tmp_path), run_date)
