@@ -31,7 +31,8 @@ def peer_adjusted_drops(analysis: SectorAnalysis, min_peers: int = 5) -> DataFra
             *SECTOR, F.col("common_value").alias("area_code"), "volume_delta", "alert"
         )
     )
-    peer_groups = exact_medians(sectors.dropna(subset="area_code"), _AREA, "volume_delta").select(
+    medians = exact_medians(sectors.dropna(subset="area_code"), _AREA, "volume_delta", sectors.count())
+    peer_groups = medians.select(
         *_AREA, F.col("values").alias("peers"), round2(F.col("median")).alias("peer_delta")
     )
     comparable = (F.col("peers") >= min_peers) & (F.col("peer_delta") > -1)

@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant_array(values: Iterable[float]) -> Column:
-    """``values`` as one literal, so that new values do not make Spark compile the plan anew."""
-    return F.lit(np.fromiter(values, dtype=np.float64))
-
-
 def median_of_sorted(values: Column) -> Column:
     """The median of a sorted array without nulls, or null for an empty one."""
     size = F.size(values)

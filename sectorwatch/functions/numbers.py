@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sectorwatch.config import DEFAULTS, Feed, NumberFormat
-from sectorwatch.functions.text import lookup
+from sectorwatch.functions.constants import lookup
 
 # No double has more than 340 decimals in its shortest form.
 _EVERY_DIGIT = "0.0" + "#" * 339

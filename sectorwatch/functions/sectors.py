@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sectorwatch.config import SECTOR_ENDINGS
-from sectorwatch.functions.text import text_map
+from sectorwatch.functions.constants import lookup
 
 
 def cell_ending(cell: Column) -> Column:
@@ -19,7 +19,7 @@ def cell_ending(cell: Column) -> Column:
 def sector_of(cell: Column, endings: Mapping[str, str] = SECTOR_ENDINGS) -> Column:
     """The physical sector of a cell, or null if its ending names none. Case matters."""
     sectors = {ending: sector for sector, known in endings.items() for ending in known}
-    return F.try_element_at(text_map(sectors), cell_ending(cell))
+    return lookup(cell_ending(cell), sectors)
 
 
 def sector_key(node: Column, sector: Column) -> Column:

@@ -1,13 +1,14 @@
-"""Expressions on report text: missing marks, lookups and ``;``-separated fields."""
+"""Expressions on report text: missing marks, labels and ``;``-separated fields."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sectorwatch.functions.constants import constant_array
+
 SEPARATOR = ";"
 
 # A quoted or a plain field, then its separator. The quantifiers are possessive, so a field of any
@@ -15,27 +16,11 @@ SEPARATOR = ";"
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^;]*+);'
 
 
-def text_array(texts: Iterable[str]) -> Column:
-    """A constant array of texts. It reaches Spark in one piece, not in one call per element."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
-
-
-def text_map(entries: Mapping[str, str]) -> Column:
-    """A constant map from text to text; see ``text_array``."""
-    return F.from_json(F.lit(json.dumps(dict(entries))), "map<string,string>")
-
-
 def null_if_missing(text: Column, marks: Collection[str]) -> Column:
     """Null where ``text`` is exactly one of the ``marks`` that stand for no value."""
     longer_than_any = F.octet_length(text) > max((len(mark.encode()) for mark in marks), default=0)
     # With `isin`, the code generated for all fields of a report is too long for the JVM to compile.
-    return F.when(longer_than_any | ~F.array_contains(text_array(marks), text), text)
-
-
-def lookup(key: Column, values: Mapping[str, object], data_type: str = "string") -> Column:
-    """The value that a small mapping has for ``key``, or null."""
-    matches = [F.when(key == name, value) for name, value in values.items()]
-    return F.coalesce(*matches, F.lit(None)).cast(data_type)
+    return F.when(longer_than_any | ~F.array_contains(constant_array(marks), text), text)
 
 
 def join_labels(*labels: Column) -> Column:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from sectorwatch.columns import RAW_ROW
 from sectorwatch.filesystem import Location
 from sectorwatch.functions.weeks import parse_week
+from sectorwatch.operators.shaping import no_rows
 from sectorwatch.sinks.versioned import VersionedTable
+from sectorwatch.sources.tables import RAW_ROW_SCHEMA
 
 NO_WEEK = "invalid"
 
@@ -36,6 +38,12 @@ class RowLedger:
         distinct = rows.groupBy(*RAW_ROW, "year_week").agg(F.bool_or("known").alias("known"))
         self.table.write(distinct.where(~F.col("known")).drop("known"))
 
+    def read(self) -> DataFrame:
+        """All distinct rows so far, each with its ``year_week`` or else ``NO_WEEK``."""
+        if not self.table.loads():
+            return no_rows(self.table.root.spark, f"{RAW_ROW_SCHEMA}, year_week string")
+        return self.table.read()
+
     def forward(self, target: VersionedTable, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Write ``derive(new rows)`` to ``target`` for each load that ``target`` does not have yet.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from sectorwatch.filesystem import Location
 from sectorwatch.incremental.ledger import NO_WEEK, RowLedger
 from sectorwatch.operators.cleaning import clean_text, type_rows, with_sector_key
 from sectorwatch.operators.totals import SECTOR_WEEK_PARTS, combine_partials, finish_totals, partial_totals
+from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.sinks.versioned import VersionedTable
 
 
@@ -51,3 +54,22 @@ class SectorTotalsTable:
             both = partials.unionByName(stored.withColumn("added_rows", F.lit(0)))
             partials = combine_partials(both, SECTOR_WEEK_PARTS, F.sum("added_rows").alias("added_rows"))
         return partials.withColumn("load", F.lit(self.table.last_load() + 1))
+
+
+class StoredAnalysis(SectorAnalysis):
+    """The analysis of all rows merged into a ``SectorTotalsTable`` so far.
+
+    Its alerts and its worklist take the stored totals and the cell rows of the latest weeks. The
+    history of cells is read only by the jobs that look below the sector.
+    """
+
+    def __init__(self, stored: SectorTotalsTable) -> None:
+        super().__init__(stored.ledger.read(), stored.settings, distinct=True)
+        self.calendar = sorted(stored.table.partitions())
+        self.totals = stored.read().select(*TOTALS_ROW)
+
+    @cached_property
+    def latest_rows(self) -> DataFrame:
+        # The ledger's own week column is its partitioning, so this filter spares the other files.
+        latest_texts = self.texts.where(F.col("year_week").isin(list(self.latest_weeks.values())))
+        return self.latest(type_rows(latest_texts, self.settings))

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import DELTAS, SECTOR, SECTOR_WEEK
-from sectorwatch.functions.arrays import constant_array
+from sectorwatch.functions.constants import lookup
 from sectorwatch.functions.numbers import clip
-from sectorwatch.functions.text import lookup
 from sectorwatch.models.fitting import weighted_moments
 from sectorwatch.operators.baselines import history_rows, in_latest_week
 from sectorwatch.operators.ranking import with_position
@@ -92,8 +91,8 @@ def _shifts() -> list[Column]:
 
 def _with_distance(weeks: DataFrame, behaviours: dict[str, _Behaviour]) -> DataFrame:
     """Add ``squared_distance``, and each measure's part in it as ``<measure>_part``."""
-    centres = {tech: constant_array(known.centre) for tech, known in behaviours.items()}
-    precisions = {tech: constant_array(known.precision.flat) for tech, known in behaviours.items()}
+    centres = {tech: known.centre for tech, known in behaviours.items()}
+    precisions = {tech: known.precision.ravel() for tech, known in behaviours.items()}
     gaps = [F.col(signal) - F.col("centre")[i] for i, signal in enumerate(_SIGNALS)]
     parts = {
         f"{name}_part": gaps[i] * sum(

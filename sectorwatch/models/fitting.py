@@ -14,9 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.functions.arrays import constant_array
+from sectorwatch.functions.constants import constant_array, lookup
 from sectorwatch.functions.numbers import clip, round2
-from sectorwatch.functions.text import lookup
 
 # The smallest volume that a report can show. Adding it gives zero a logarithm.
 _LOAD_FLOOR = 0.01
@@ -79,10 +78,9 @@ class RobustLinearModel:
 
     def predict(self, group: Column | None = None) -> Column:
         """The prediction of each row's own model, or of the one that ``group`` names."""
-        fitted = {name: constant_array(values) for name, values in self.coefficients.items()}
         weights = F.coalesce(
-            lookup(F.col(self.by) if group is None else group, fitted, "array<double>"),
-            constant_array(self._prior_vector()),
+            lookup(F.col(self.by) if group is None else group, self.coefficients, "array<double>"),
+            constant_array(self._prior_vector(), "double"),
         )
         return sum((weights[i] * F.col(name) for i, name in enumerate(self.prior, 1)), weights[0])
 

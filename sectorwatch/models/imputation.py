@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sectorwatch.columns import CELL, CELL_WEEK, SECTOR, SECTOR_WEEK
 from sectorwatch.functions.arrays import median_of_sorted
+from sectorwatch.functions.constants import lookup
 from sectorwatch.functions.numbers import clip, relative_change, round2
-from sectorwatch.functions.text import lookup
 from sectorwatch.functions.windows import per
 from sectorwatch.models.fitting import RobustLinearModel, from_log_load, log_load
 from sectorwatch.operators.alerts import has_volume_alert

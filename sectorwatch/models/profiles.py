@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import SECTOR
-from sectorwatch.functions.arrays import constant_array, euclidean_distance, median_of_sorted
+from sectorwatch.functions.arrays import euclidean_distance, median_of_sorted
+from sectorwatch.functions.constants import constant_array, lookup
 from sectorwatch.functions.numbers import clip
-from sectorwatch.functions.text import lookup, text_array
 from sectorwatch.models import MIN_WEEKS
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import materialize
@@ -37,7 +37,7 @@ def sector_profiles(analysis: SectorAnalysis) -> DataFrame:
         ratio = F.coalesce(F.try_element_at("volumes", week) / F.col("median"), F.lit(1.0))
         return clip(ratio, 0.0, _MAX_RELATIVE_VOLUME)
 
-    profile = F.transform(text_array(analysis.weeks), relative_volume)
+    profile = F.transform(constant_array(analysis.weeks), relative_volume)
     return sectors.select(*SECTOR, "weeks", profile.alias("profile"))
 
 
@@ -51,6 +51,6 @@ def sector_profile_clusters(analysis: SectorAnalysis, clusters: int = 6, seed: i
         assigned = k_means.fit(profiles).transform(profiles)
     # The model's centres are one step behind its last assignment, so the means are taken anew.
     means = assigned.groupBy("cluster").agg(Summarizer.mean(F.col("features"))).collect()
-    centres = {cluster: constant_array(mean.toArray()) for cluster, mean in means}
+    centres = {cluster: mean.toArray() for cluster, mean in means}
     distance = euclidean_distance(F.col("profile"), lookup(F.col("cluster"), centres, "array<double>"))
     return assigned.select(*SECTOR, "weeks", "cluster", distance.alias("distance"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import SECTOR, SECTOR_WEEK
-from sectorwatch.functions.arrays import constant_array, median_of_sorted
-from sectorwatch.functions.text import text_array
+from sectorwatch.functions.arrays import median_of_sorted
+from sectorwatch.functions.constants import constant_array
 from sectorwatch.operators.statistics import exact_medians
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import materialize
@@ -27,8 +27,8 @@ def sector_and_week_effects(analysis: SectorAnalysis) -> DataFrame:
     Only the week effects, one number per technology and calendar week, pass from sweep to sweep.
     """
     weeks, techs = analysis.weeks, analysis.settings.techs
-    week_no = F.array_position(text_array(weeks), F.col("year_week")) - 1
-    tech_no = F.array_position(text_array(techs), F.col("tech")) - 1
+    week_no = F.array_position(constant_array(weeks), F.col("year_week")) - 1
+    tech_no = F.array_position(constant_array(techs), F.col("tech")) - 1
     slot = (tech_no * len(weeks) + week_no).cast("int").alias("slot")
     week = F.struct("year_week", "volume_sum", slot, F.log("volume_sum").alias("log_volume"))
     positive = analysis.totals.where(F.col("volume_sum") > 0)
@@ -42,7 +42,7 @@ def sector_and_week_effects(analysis: SectorAnalysis) -> DataFrame:
         for row in exact_medians(rests, ["slot"], "rest", largest_group=sectors).collect():
             week_effects[row.slot] = row.median
 
-    level, factor = F.exp("sector_effect"), F.exp(constant_array(week_effects)[F.col("slot")])
+    level, factor = F.exp("sector_effect"), F.exp(constant_array(week_effects, "double")[F.col("slot")])
     return fitted.select(
         *SECTOR_WEEK,
         "volume_sum",
@@ -54,7 +54,7 @@ def sector_and_week_effects(analysis: SectorAnalysis) -> DataFrame:
 
 def _with_sector_effect(series: DataFrame, week_effects: Sequence[float]) -> DataFrame:
     """One row per sector-week, with the median of what the week effects leave of its series."""
-    effects = constant_array(week_effects)
+    effects = constant_array(week_effects, "double")
     rests = F.zip_with("series.log_volume", "series.slot", lambda value, slot: value - effects[slot])
     return (
         series.withColumn("rests", F.sort_array(rests))

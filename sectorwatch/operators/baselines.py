@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from sectorwatch.columns import BASELINES, SECTOR, TOTALS
 from sectorwatch.config import DEFAULTS, AlertRule
+from sectorwatch.functions.constants import lookup
 from sectorwatch.functions.numbers import round2
-from sectorwatch.functions.text import lookup
 from sectorwatch.functions.weeks import is_iso_week, week_index, week_key
 from sectorwatch.functions.windows import per
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorwatch.functions.constants import constant_array
 from sectorwatch.functions.windows import per
 from sectorwatch.session import checkpoint
 
@@ -65,4 +66,4 @@ def _place_slices(ranked: DataFrame, key: Column) -> tuple[dict[int, int], dict[
 
 def _by_slice(values: dict[int, int]) -> Column:
     dense = [values.get(number, 0) for number in range(max(values, default=0) + 1)]
-    return F.lit(dense).cast("array<bigint>")[F.col("_slice")]
+    return constant_array(dense, "bigint")[F.col("_slice")]

@@ -12,9 +12,6 @@ from sectorwatch.operators.joins import attach
 
 SMALL_GROUP_ROWS = 100_000
 
-# Suits groups of up to about ten billion rows when nothing is known about their size.
-_DEFAULT_ACCURACY = 100_000
-
 
 def value_counts_summary(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
@@ -35,20 +32,17 @@ def value_counts_summary(
     )
 
 
-def exact_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, largest_group: int | None = None
-) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, largest_group: int) -> DataFrame:
     """Each group's exact ``median`` of ``value``, and the number of its non-null ``values``.
 
     Spark's median holds all of a group's distinct values in one task. So a sketch first finds a
     narrow band that must contain the middle, and the values outside are clamped to its edges. That
     leaves the median as it is, and about the square root of the group's size in distinct values.
-    The sketch is skipped when ``largest_group`` is known to be small.
+    ``largest_group`` is an upper bound on the rows of a group; if it is small, no sketch is needed.
     """
     known = rows.where(F.isnotnull(value)).select(*keys, value)
-    if largest_group is None or largest_group > SMALL_GROUP_ROWS:
-        accuracy = math.isqrt(largest_group) if largest_group else _DEFAULT_ACCURACY
-        known = _clamp_around_middle(known, keys, value, accuracy)
+    if largest_group > SMALL_GROUP_ROWS:
+        known = _clamp_around_middle(known, keys, value, accuracy=math.isqrt(largest_group))
     return known.groupBy(*keys).agg(F.count("*").alias("values"), F.median(value).alias("median"))
 
 

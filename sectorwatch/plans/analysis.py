@@ -14,6 +14,7 @@ from sectorwatch.operators.baselines import in_history, in_latest_week, reported
 from sectorwatch.operators.cleaning import clean_text, dedupe_rows, newest_versions, type_rows
 from sectorwatch.operators.totals import sector_week_totals, total_by
 from sectorwatch.operators.worklist import alert_worklist
+from sectorwatch.session import materialize
 from sectorwatch.sources.tables import read_cell_reports
 
 
@@ -120,6 +121,15 @@ class SectorAnalysis:
         """The ranked sectors to inspect. Ranking runs the analysis."""
         return alert_worklist(self.latest_detail, self.settings)
 
+    def materialize(self) -> SectorAnalysis:
+        """Compute ``cells`` and ``totals`` now and store them, for several jobs to share.
+
+        Call this first. Steps that were taken earlier still start from the raw rows.
+        """
+        self.cells = materialize(self.cells)
+        self.totals = materialize(self.totals)
+        return self
+
     def dated(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``latest_week`` of their technology."""
         return with_latest_week(rows, self.latest_weeks)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sectorwatch.columns import RAW_ROW, REPORT_FIELDS
 from sectorwatch.filesystem import Location
-from sectorwatch.functions.text import join_labels, text_array
+from sectorwatch.functions.constants import constant_array
+from sectorwatch.functions.text import join_labels
 from sectorwatch.operators.joins import attach
 from sectorwatch.operators.ranking import with_position
 from sectorwatch.sinks.publishing import write_table
@@ -38,7 +39,7 @@ def check_headers(folder: ImportFolder) -> DataFrame:
         .withColumns({"layout": F.col("header.text"), "filled": F.array_compact("header.column")})
     )
     layouts = files.groupBy("tech", "layout").agg(F.count("*").alias("same_layout"))
-    missing = join_labels(F.array_except(text_array(_REQUIRED_COLUMNS), "filled"))
+    missing = join_labels(F.array_except(constant_array(_REQUIRED_COLUMNS), "filled"))
     unknown = F.filter("header", lambda field: field["column"].isNull() & (field["text"] != ""))
     doubled = F.size(F.array_distinct("filled")) < F.size("filled")
     return attach(files, layouts, ["tech", "layout"]).select(

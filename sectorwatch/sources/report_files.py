@@ -16,14 +16,8 @@ from pyspark.sql import functions as F
 
 from sectorwatch.columns import RAW_ROW, REPORT_FIELDS
 from sectorwatch.config import DEFAULTS, Settings
-from sectorwatch.functions.text import (
-    count_fields,
-    join_labels,
-    null_if_missing,
-    split_fields,
-    text_array,
-    text_map,
-)
+from sectorwatch.functions.constants import constant_array, lookup
+from sectorwatch.functions.text import count_fields, join_labels, null_if_missing, split_fields
 from sectorwatch.functions.windows import per
 from sectorwatch.operators.joins import attach, broadcast_if_small
 from sectorwatch.session import checkpoint
@@ -163,7 +157,7 @@ class ReportParser:
     def _layouts(self) -> DataFrame:
         """Where each file keeps its columns: the ``places`` of ours, or -1, and its ``others``."""
         places = F.transform(
-            text_array(REPORT_FIELDS), lambda name: F.array_position("header.column", name) - 1
+            constant_array(REPORT_FIELDS), lambda name: F.array_position("header.column", name) - 1
         )
         others = F.filter("header", lambda field: ~F.array_contains("places", field["place"]))
         layouts = self.headers.withColumn("places", places.cast("array<int>")).select(
@@ -199,7 +193,7 @@ def reject_overlong_rows(parsed: DataFrame) -> DataFrame:
 
 def _describe_header(line: Column, known: Mapping[str, str]) -> Column:
     def describe(text: Column, place: Column) -> Column:
-        column = F.try_element_at(text_map(known), _header_name(text, place))
+        column = lookup(_header_name(text, place), known)
         return F.struct(place.alias("place"), text.alias("text"), column.alias("column"))
 
     return F.transform(split_fields(line), describe)

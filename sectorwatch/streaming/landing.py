@@ -11,12 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sectorwatch.columns import CELL_ROW, RAW_ROW
 from sectorwatch.incremental.ledger import NO_WEEK, RowLedger
 from sectorwatch.operators.cleaning import clean_text, type_rows
-from sectorwatch.operators.shaping import no_rows
 from sectorwatch.session import checkpoint
 from sectorwatch.sinks.versioned import VersionedTable
 from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser
-from sectorwatch.sources.tables import RAW_ROW_SCHEMA
 from sectorwatch.streaming.base import StreamingJob
 
 
@@ -45,8 +43,7 @@ class ReportFileStream(StreamingJob):
         self._land(batch)
 
     def read(self) -> DataFrame:
-        landed = self._ledger.table
-        return landed.read().select(*RAW_ROW) if landed.loads() else no_rows(self.spark, RAW_ROW_SCHEMA)
+        return self._ledger.read().select(*RAW_ROW)
 
     def _folder(self) -> ImportFolder:
         return ImportFolder(self.spark, self.source.path, self.settings)

@@ -7,11 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from sectorwatch.columns import TOTALS_ROW
-from sectorwatch.incremental.sector_totals import SectorTotalsTable
-from sectorwatch.operators.alerts import attach_sector_totals, judge_latest_week
-from sectorwatch.operators.baselines import with_latest_week
-from sectorwatch.operators.cleaning import type_rows
-from sectorwatch.operators.worklist import alert_worklist, compare_worklists, order_worklist
+from sectorwatch.incremental.sector_totals import SectorTotalsTable, StoredAnalysis
+from sectorwatch.operators.worklist import compare_worklists, order_worklist
 from sectorwatch.sinks.versioned import VersionedTable
 from sectorwatch.streaming.base import StreamingJob
 
@@ -46,7 +43,7 @@ class WorklistStream(SectorTotalsStream):
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self._worklists.last_load():
             super().take_batch(batch, batch_id)
-            self._worklists.write(self._current_worklist(), batch_id)
+            self._worklists.write(StoredAnalysis(self.totals).worklist(), batch_id)
 
     def read(self) -> DataFrame:
         return order_worklist(self._worklists.read())
@@ -55,9 +52,3 @@ class WorklistStream(SectorTotalsStream):
         """The sectors that the last batch put on the list, left there or withdrew."""
         before = self._worklists.read(loads=self._worklists.loads()[:-1])
         return compare_worklists(before, self._worklists.read())
-
-    def _current_worklist(self) -> DataFrame:
-        latest_weeks = dict(sorted(self.totals.table.partitions()))
-        judged = judge_latest_week(with_latest_week(super().read(), latest_weeks), self.settings.rule)
-        texts = self.totals.ledger.table.read({(week,) for week in latest_weeks.values()})
-        return alert_worklist(attach_sector_totals(type_rows(texts, self.settings), judged), self.settings)

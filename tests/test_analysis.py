@@ -31,6 +31,12 @@ def test_the_full_detail_gives_the_same_worklist(analysis):
     assert rows_of(alert_worklist(analysis.detail), *scenario.WORKLIST_COLUMNS) == scenario.WORKLIST
 
 
+def test_a_materialized_analysis_gives_the_same_worklist(spark):
+    stored = SectorAnalysis(landed(spark, scenario.LINES)).materialize()
+    assert stored.deltas.inputFiles()
+    assert rows_of(stored.worklist(), *scenario.WORKLIST_COLUMNS) == scenario.WORKLIST
+
+
 def test_the_detail_keeps_every_row_and_the_alerts_that_are_not_listed(analysis):
     detail = analysis.detail.collect()
     assert len(detail) == scenario.DETAIL_ROWS

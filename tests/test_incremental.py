@@ -5,11 +5,13 @@ from datetime import datetime
 import pyarrow as pa
 import pytest
 
+from sectorwatch import SectorAnalysis
 from sectorwatch.filesystem import Location
 from sectorwatch.incremental.cases import JUDGED_WEEK, CaseRegister
 from sectorwatch.incremental.cells import CellWeekTable
-from sectorwatch.incremental.sector_totals import SectorTotalsTable
+from sectorwatch.incremental.sector_totals import SectorTotalsTable, StoredAnalysis
 from sectorwatch.sinks.versioned import VersionedTable
+from tests import scenario
 from tests.support import assert_same_rows, landed, line, rows_of, stop_before_marking
 
 
@@ -72,6 +74,15 @@ def test_a_merge_rewrites_only_the_weeks_that_got_new_rows(spark, root):
     assert_same_rows(rows_of(totals.read(), *shown), [(*row[:-1], "unchanged") for row in expected])
 
 
+def test_stored_totals_give_the_analysis_of_all_their_loads(spark, root):
+    totals = SectorTotalsTable(root)
+    totals.merge(landed(spark, [*scenario.LINES[::2], line(week_label="Total")]))
+    totals.merge(landed(spark, scenario.LINES))
+    stored, direct = StoredAnalysis(totals), SectorAnalysis(landed(spark, scenario.LINES))
+    assert rows_of(stored.worklist(), *scenario.WORKLIST_COLUMNS) == scenario.WORKLIST
+    assert_same_rows(rows_of(stored.detail), rows_of(direct.detail))
+
+
 def test_a_week_opens_extends_and_closes_cases_only_once(spark, root):
     # One letter per week: an alert, a quiet week, or no report.
     stories = {
