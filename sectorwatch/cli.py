@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.run(build_session(args.master), settings, args)
     except (NoReportsError, IncompleteResultError) as error:
         log.error("%s", error)
-        return 1
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        log.error("strict settings refuse the input: %s", error.getMessageParameters()["errorMessage"])
+    return 1
 
 
 def _weekly(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:

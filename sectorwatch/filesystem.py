@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
@@ -74,14 +74,13 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._hadoop_path)
 
-    def entries(self) -> list[Entry]:
-        """What lies directly in this folder, by name; nothing if the folder is missing."""
+    def entries(self, names: str = "*") -> Iterator[Entry]:
+        """What lies directly in this folder and matches the glob ``names``; nothing if it is missing."""
         if not self._fs.isDirectory(self._hadoop_path):
-            return []
-        return sorted(
-            Entry(item.getPath().getName(), item.isFile(), item.getLen(), item.getModificationTime())
-            for item in self._fs.listStatus(self._hadoop_path)
-        )
+            return
+        name_filter = self._java("org.apache.hadoop.fs.GlobFilter")(names)
+        for item in self._fs.listStatus(self._hadoop_path, name_filter):
+            yield Entry(item.getPath().getName(), item.isFile(), item.getLen(), item.getModificationTime())
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

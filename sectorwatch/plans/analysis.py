@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorwatch.columns import DETAIL_ROW, SECTOR
+from sectorwatch.columns import DETAIL_ROW, PLACE, SECTOR, SECTOR_WEEK
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.operators.alerts import attach_sector_totals, judge_every_week, judge_latest_week
 from sectorwatch.operators.baselines import in_history, in_latest_week, reported_weeks, with_latest_week
@@ -112,10 +112,19 @@ class SectorAnalysis:
         """The latest week of ``rows``."""
         return self.latest(self.rows)
 
+    @cached_property
+    def latest_places(self) -> DataFrame:
+        """Each sector's distinct stations, places and bands in the latest week.
+
+        A pooled node's many cells shrink to these few rows before anything is joined to them.
+        """
+        described = (*SECTOR_WEEK, "node", "station_id", *PLACE, "band", "excluded")
+        return self.latest_rows.select(*described).distinct()
+
     @cached_property
     def latest_detail(self) -> DataFrame:
-        """The latest week of ``detail``, but with resent lines included, as in ``rows``."""
-        return attach_sector_totals(self.latest_rows, self.latest_deltas)
+        """``latest_places`` with the totals, baselines, deltas and alert of their sector."""
+        return attach_sector_totals(self.latest_places, self.latest_deltas)
 
     def worklist(self) -> DataFrame:
         """The ranked sectors to inspect. Ranking runs the analysis."""

@@ -95,8 +95,8 @@ def alert_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def worklist_with_rule_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The worklist with the exclusions of the ``exclusion_rules`` table, not of the settings."""
     analysis = SectorAnalysis.load(spark, data_dir, settings)
-    cells = mark_excluded_by_table(analysis.latest_rows, read_exclusion_rules(spark, data_dir))
-    return worklist.alert_worklist(attach_sector_totals(cells, analysis.latest_deltas), settings)
+    places = mark_excluded_by_table(analysis.latest_places, read_exclusion_rules(spark, data_dir))
+    return worklist.alert_worklist(attach_sector_totals(places, analysis.latest_deltas), settings)
 
 
 def worklist_report_lines(

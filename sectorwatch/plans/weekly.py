@@ -44,7 +44,7 @@ def run_weekly(
     """
     check_run_date(run_date)
     reports, export = ImportFolder(spark, import_dir, settings), ExportFolder(spark, export_dir)
-    if not reports.files:
+    if not reports.techs:
         raise NoReportsError(f"no *.csv file in any of {', '.join(settings.techs)} in {import_dir}")
     store_results(reports, export, run_date)
     merged = write_merged_report(export, run_date, settings)
@@ -59,7 +59,7 @@ def store_results(reports: ImportFolder, export: ExportFolder, run_date: str) ->
     A result is left alone only if this run date already completed it from the very same files and
     settings. The other feeds are analysed together, in one plan.
     """
-    sources = {tech: f"{run_date}:{reports.fingerprint(tech)}" for tech in reports.files}
+    sources = {tech: f"{run_date}:{digest}" for tech, digest in reports.fingerprints().items()}
     due = {tech: source for tech, source in sources.items() if export.result_source(tech) != source}
     log.info("feeds with report files: %s; to analyse: %s", list(sources), list(due))
     if not due:

@@ -39,8 +39,8 @@ class VersionedTable:
 
     def loads(self) -> list[int]:
         """The numbers of the complete loads, in rising order."""
-        names = (entry.name for entry in (self.root / "_complete").entries())
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        marks = (self.root / "_complete").entries("*.json")
+        return sorted(int(mark.name.removesuffix(".json")) for mark in marks)
 
     def last_load(self) -> int:
         """The number of the newest complete load, or -1 for a table without any."""
@@ -111,12 +111,7 @@ class VersionedTable:
 def _subfolders(folder: Location, depth: int) -> list[str]:
     paths = [""]
     for _ in range(depth):
-        paths = [
-            f"{path}{entry.name}/"
-            for path in paths
-            for entry in (folder / path).entries()
-            if "=" in entry.name
-        ]
+        paths = [f"{path}{entry.name}/" for path in paths for entry in (folder / path).entries("*=*")]
     return paths
 
 

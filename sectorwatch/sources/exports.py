@@ -46,8 +46,7 @@ def read_export(source: Location) -> DataFrame:
 
 def part_files(folder: Location) -> list[Entry]:
     """The data files that Spark wrote into ``folder``, in the order of their partitions."""
-    parts = [entry for entry in folder.entries() if entry.name.startswith("part-")]
-    return sorted(parts, key=lambda entry: int(entry.name.split("-")[1]))
+    return sorted(folder.entries("part-*"), key=lambda entry: int(entry.name.split("-")[1]))
 
 
 def text_schema(names: Iterable[str]) -> StructType:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import cached_property
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Entry, Location
 from sectorwatch.operators.shaping import no_rows
 from sectorwatch.session import shared_folder
+from sectorwatch.sources.tables import follow_files
 
 _LISTING = pa.schema({"path": pa.string(), "tech": pa.string(), "modified_ms": pa.int64()})
 _COPY_PREFIX = "copy"
@@ -35,50 +37,52 @@ class ImportFolder:
         self.settings = settings
 
     @cached_property
-    def files(self) -> dict[str, list[Entry]]:
-        """The report files of each feed that has any, empty files included."""
-        found = {
-            tech: [entry for entry in (self.root / tech).entries() if _is_report(entry)]
-            for tech in self.settings.techs
-        }
-        return {tech: entries for tech, entries in found.items() if entries}
+    def techs(self) -> list[str]:
+        """The feeds that have at least one report file, even an empty one."""
+        return [tech for tech in self.settings.techs if any(self._files(tech))]
 
     def only(self, *techs: str) -> ImportFolder:
-        """The same folder, as it was listed, for some of the feeds."""
-        part = ImportFolder(self.spark, self.root.path, self.settings.only(*techs))
-        part.files = {tech: entries for tech, entries in self.files.items() if tech in techs}
-        return part
+        """The same folder for some of the feeds."""
+        return ImportFolder(self.spark, self.root.path, self.settings.only(*techs))
 
-    def fingerprint(self, tech: str) -> str:
-        """A digest that changes whenever the feed's files or the settings for reading them do."""
-        state = (self.files[tech], self.settings.only(tech))
-        return hashlib.sha256(repr(state).encode()).hexdigest()
+    def fingerprints(self) -> dict[str, str]:
+        """For each of ``techs``, a digest of its files' names, sizes and times, and of the settings."""
+        if not self.techs:
+            return {}
+        # This source opens no file as long as its content is not asked for.
+        files = self._scan(self.spark.read.format("binaryFile"), self.root, self._feed_folders())
+        hashed = F.bit_xor(F.xxhash64("file", "length", "modificationTime"))
+        hashes = dict(files.groupBy(file_tech(F.col("file"))).agg(hashed).collect())
+
+        def digest(tech: str) -> str:
+            state = (hashes.get(tech), sorted(self._hidden_files(tech)), self.settings.only(tech))
+            return hashlib.sha256(repr(state).encode()).hexdigest()
+
+        return {tech: digest(tech) for tech in self.techs}
 
     def listing(self) -> DataFrame:
-        """One row per report file: its ``path`` in the folder, ``tech`` and ``modified_ms``."""
+        """One row per report file: its ``path`` in the folder, ``tech`` and ``modified_ms``.
+
+        It comes from the file system itself, because Spark's sources leave out empty files.
+        """
         rows = [
             {"path": f"{tech}/{entry.name}", "tech": tech, "modified_ms": entry.modified_ms}
-            for tech, entries in self.files.items()
-            for entry in entries
+            for tech in self.techs
+            for entry in self._files(tech)
         ]
         return self.spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING))
 
     def lines(self) -> DataFrame:
         """All lines of all report files. A large file is read by many tasks."""
-        if not self.files:
+        if not self.techs:
             return no_rows(self.spark, "file string, block bigint, line string")
-        folders = [(self.root / tech).pattern for tech in self.files]
-        lines = self._scan(self.spark.read, self.root, folders)
+        lines = self._scan_lines(self.spark.read, self.root, self._feed_folders())
         hidden = self.hidden_lines()
         return lines if hidden is None else lines.unionByName(hidden)
 
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """``lines`` as a stream of whole files, oldest first, but without ``hidden_lines``."""
-        # By default Spark would drop a file that is dated a week before the newest one it has seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._scan(reader, self.root, self.root.pattern)
+        return self._scan_lines(follow_files(self.spark, files_per_batch), self.root, self.root.pattern)
 
     def hidden_lines(self) -> DataFrame | None:
         """The lines of the report files whose names start with ``_``, if there are any.
@@ -86,36 +90,43 @@ class ImportFolder:
         Spark takes such files for its own bookkeeping and never reads them, so they are read from
         copies under another name.
         """
-        hidden = [
-            (tech, entry.name)
-            for tech, entries in self.files.items()
-            for entry in entries
-            if entry.name.startswith("_")
-        ]
+        hidden = [(tech, entry.name) for tech in self.techs for entry in self._hidden_files(tech)]
         if not hidden:
             return None
         copies = shared_folder(self.spark).make_temporary_folder("hidden-reports")
         for tech, name in hidden:
             (copies / tech / f"{_COPY_PREFIX}{name}").write_joined([self.root / tech / name])
         own_name = F.replace("file", F.lit(f"/{_COPY_PREFIX}"), F.lit("/"))
-        return self._scan(self.spark.read, copies, copies.pattern).withColumn("file", own_name)
+        return self._scan_lines(self.spark.read, copies, copies.pattern).withColumn("file", own_name)
+
+    def _files(self, tech: str, names: str = "[!.]*.csv") -> Iterator[Entry]:
+        return (entry for entry in (self.root / tech).entries(names) if entry.is_file)
+
+    def _hidden_files(self, tech: str) -> Iterator[Entry]:
+        return self._files(tech, "_*.csv")
+
+    def _feed_folders(self) -> list[str]:
+        return [(self.root / tech).pattern for tech in self.techs]
 
     def _scan(
         self, reader: DataFrameReader | DataStreamReader, root: Location, paths: str | list[str]
     ) -> DataFrame:
         # The recursive lookup keeps Spark from taking a subfolder like "year=2021" for a partition.
         # Files in subfolders are then pruned by their path, before they are opened.
-        text = reader.text(paths, lineSep="\n", pathGlobFilter="[!_]*.csv", recursiveFileLookup=True)
+        found = reader.load(paths, pathGlobFilter="[!_]*.csv", recursiveFileLookup=True)
         uri = F.col("_metadata.file_path")
         file = F.substring_index(uri, "/", -2)
-        in_a_feed_folder = file_tech(file).isin(self.settings.techs) & uri.endswith(
-            F.concat(F.lit(f"{root.uri_path}/"), file)
-        )
-        line = F.col("value")
-        return text.where(in_a_feed_folder).select(
-            file.alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.when(line.endswith("\r"), F.regexp_replace(line, r"\r+\z", "")).otherwise(line).alias("line"),
+        one_folder_deep = uri.endswith(F.concat(F.lit(f"{root.uri_path}/"), file))
+        in_a_feed = file_tech(file).isin(self.settings.techs)
+        return found.where(one_folder_deep & in_a_feed).withColumn("file", file)
+
+    def _scan_lines(
+        self, reader: DataFrameReader | DataStreamReader, root: Location, paths: str | list[str]
+    ) -> DataFrame:
+        text = F.col("value")
+        line = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r+\z", "")).otherwise(text)
+        return self._scan(reader.format("text").option("lineSep", "\n"), root, paths).select(
+            "file", F.col("_metadata.file_block_start").alias("block"), line.alias("line")
         )
 
 
@@ -127,7 +138,3 @@ def file_tech(file: Column) -> Column:
 def file_path(file: Column) -> Column:
     """The path of a line's ``file`` within the import folder. ``file`` itself is percent-encoded."""
     return F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
-
-
-def _is_report(entry: Entry) -> bool:
-    return entry.is_file and entry.name.endswith(".csv") and not entry.name.startswith(".")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from sectorwatch.columns import RAW_ROW
 from sectorwatch.filesystem import Location
@@ -39,5 +40,12 @@ def read_exclusion_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "exclusion_rules", EXCLUSION_RULES_SCHEMA)
 
 
+def follow_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for a stream of files in which none is ever too old to count."""
+    # By default Spark would drop a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet((Location(spark, data_dir) / f"{name}.parquet").pattern)

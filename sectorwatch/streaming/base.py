@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
-from sectorwatch.sources.tables import CELL_REPORTS_SCHEMA
+from sectorwatch.sources.tables import CELL_REPORTS_SCHEMA, follow_files
 
 
 class StreamingJob(ABC):
@@ -50,10 +50,7 @@ class StreamingJob(ABC):
 
     def stream(self, files_per_batch: int | None) -> DataFrame:
         """The streaming DataFrame whose batches go to ``take_batch``."""
-        # By default Spark would drop a file that is dated a week before the newest one it has seen.
-        reader = self.spark.readStream.schema(CELL_REPORTS_SCHEMA).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = follow_files(self.spark, files_per_batch).schema(CELL_REPORTS_SCHEMA)
         return reader.parquet(self.source.pattern, recursiveFileLookup=True)
 
     @abstractmethod

@@ -14,6 +14,8 @@ from tests.network import write_messy_tables
 def spark() -> SparkSession:
     conf = {
         "spark.driver.memory": "6g",
+        # The tests run many short jobs, for which the JVM's optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

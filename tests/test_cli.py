@@ -8,7 +8,7 @@ import pytest
 from sectorwatch.cli import main
 from sectorwatch.jobs import table_jobs
 from sectorwatch.streaming.arrivals import ArrivalMonitor
-from tests.support import landed_table, series, write_file, write_reports
+from tests.support import landed_table, line, series, write_file, write_reports
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +43,15 @@ def test_an_empty_import_folder_is_an_error(tmp_path):
     assert run("weekly", "--import-dir", tmp_path, "--export-dir", tmp_path / "out") == 1
 
 
+def test_a_strict_run_names_the_bad_value_and_publishes_nothing(tmp_path, caplog):
+    write_reports(tmp_path / "in", [*LINES, line(volume="12 GB")])
+    (tmp_path / "settings.json").write_text(json.dumps({"strict": True}))
+    folders = ("--import-dir", tmp_path / "in", "--export-dir", tmp_path / "out")
+    assert run("--settings", tmp_path / "settings.json", "weekly", *folders) == 1
+    assert "not a number: 12 GB" in caplog.text
+    assert not (tmp_path / "out" / "results").exists()
+
+
 def test_the_file_check_fails_on_an_unusable_header(tmp_path):
     write_file(tmp_path / "in" / "4G" / "a.csv", ["", "", "Célula", "A"])
     assert run("check-files", "--import-dir", tmp_path / "in", "--output-dir", tmp_path / "out") == 1

@@ -107,6 +107,21 @@ def test_only_csv_files_directly_in_a_feed_folder_are_reports(spark, tmp_path):
     assert sorted(row.path for row in parser.ragged_lines().collect()) == sorted(reports)
 
 
+def test_a_fingerprint_changes_with_its_own_feed_only(spark, tmp_path):
+    def changed_feeds(settings=DEFAULTS):
+        now = ImportFolder(spark, str(tmp_path), settings).fingerprints()
+        return {tech for tech in now if now[tech] != before[tech]}
+
+    write_reports(tmp_path, [line(tech=tech) for tech in DEFAULTS.techs], modified="2021-01-04")
+    before = ImportFolder(spark, str(tmp_path)).fingerprints()
+    write_file(tmp_path / "2G" / "notes.txt", ["no report"])
+    write_reports(tmp_path, [line(tech="3G")], modified="2021-01-05")
+    write_reports(tmp_path, [line(tech="4G", volume="1")], modified="2021-01-04")
+    write_reports(tmp_path, [line(tech="5G")], "_new.csv")
+    assert changed_feeds() == {"3G", "4G", "5G"}
+    assert changed_feeds(DEFAULTS.with_rule(max_delta=-0.5)) == set(DEFAULTS.techs)
+
+
 def test_a_folder_without_reports_gives_no_rows(spark, tmp_path):
     rows = read_feeds(spark, str(tmp_path))
     assert (rows.columns, rows.count()) == (list(RAW_ROW), 0)

@@ -72,10 +72,15 @@ def test_a_hot_sector_is_split_over_many_tasks(spark, skewed_reports):
         assert largest_task_share(SectorAnalysis(skewed_reports).detail) < 0.06
 
 
-def test_a_hot_sector_is_still_split_when_an_aggregation_follows(spark, skewed_reports):
+def test_a_hot_sector_shrinks_to_its_places_before_the_worklist_joins_it(spark, skewed_reports):
+    # Spark spots a hot key by its compressed size, so it would overlook a mass of equal rows.
+    assert SectorAnalysis(skewed_reports).latest_places.where("node = 'POOL'").count() == 1
+
+
+def test_a_hot_sector_with_many_places_is_split_although_an_aggregation_follows(spark, skewed_reports):
+    analysis = SectorAnalysis(skewed_reports.withColumn("station_id", F.col("cell")))
     with spark_conf(spark, AS_IF_HUGE):
-        sectors = collapse_to_sectors(SectorAnalysis(skewed_reports).detail)
-        assert "skew=true" in final_plan(sectors)
+        assert "skew=true" in final_plan(collapse_to_sectors(analysis.latest_detail))
 
 
 def test_a_hot_key_is_split_when_its_own_summary_is_attached(spark, skewed_reports):
