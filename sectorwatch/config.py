@@ -132,9 +132,9 @@ class Settings:
     exclusions: tuple[Exclusion, ...] = (Exclusion(tech="5G", area_code="11", band="700"),)
     number_format: NumberFormat = NumberFormat()
     title_lines: int = 2
-    headers: Mapping[str, str] = field(default_factory=REPORT_HEADERS.copy)
+    headers: Mapping[str, str] = field(default_factory=REPORT_HEADERS.copy, hash=False)
     missing_marks: tuple[str, ...] = MISSING_MARKS
-    sector_endings: Mapping[str, str] = field(default_factory=SECTOR_ENDINGS.copy)
+    sector_endings: Mapping[str, str] = field(default_factory=SECTOR_ENDINGS.copy, hash=False)
     strict: bool = False
 
     @property

@@ -74,6 +74,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder; 0 if it is missing."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
+
     def entries(self, names: str = "*") -> Iterator[Entry]:
         """What lies directly in this folder and matches the glob ``names``; nothing if it is missing."""
         if not self._fs.isDirectory(self._hadoop_path):

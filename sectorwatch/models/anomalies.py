@@ -92,17 +92,14 @@ def _shifts() -> list[Column]:
 def _with_distance(weeks: DataFrame, behaviours: dict[str, _Behaviour]) -> DataFrame:
     """Add ``squared_distance``, and each measure's part in it as ``<measure>_part``."""
     centres = {tech: known.centre for tech, known in behaviours.items()}
-    precisions = {tech: known.precision.ravel() for tech, known in behaviours.items()}
+    precisions = {tech: known.precision for tech, known in behaviours.items()}
     gaps = [F.col(signal) - F.col("centre")[i] for i, signal in enumerate(_SIGNALS)]
-    parts = {
-        f"{name}_part": gaps[i] * sum(
-            F.col("precision")[i * len(gaps) + j] * gap for j, gap in enumerate(gaps)
-        )
-        for i, name in enumerate(_LEAST_SPREAD)
-    }
+    parts = {}
+    for i, name in enumerate(_LEAST_SPREAD):
+        parts[f"{name}_part"] = gaps[i] * sum(F.col("precision")[i][j] * gap for j, gap in enumerate(gaps))
     return (
         weeks.withColumn("centre", lookup(F.col("tech"), centres, "array<double>"))
-        .withColumn("precision", lookup(F.col("tech"), precisions, "array<double>"))
+        .withColumn("precision", lookup(F.col("tech"), precisions, "array<array<double>>"))
         .withColumns(parts)
         .withColumn("squared_distance", sum(map(F.col, parts)))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sectorwatch.columns import SECTOR
 from sectorwatch.functions.numbers import hundredths
+from sectorwatch.operators.series import sector_series
 
 # Sends this module's functions along with the task, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,10 +35,8 @@ def sector_level_shifts(totals: DataFrame) -> DataFrame:
     def bounds_of(series: pd.Series) -> pd.Series:
         return series.map(lambda volumes: segment_bounds([int(volume) for volume in volumes]))
 
-    week = F.struct("year_week", hundredths(F.col("volume_sum")).alias("volume"))
     segments = (
-        totals.groupBy(*SECTOR)
-        .agg(F.sort_array(F.collect_list(week)).alias("series"))
+        sector_series(totals, hundredths(F.col("volume_sum")).alias("volume"))
         .withColumn("bounds", bounds_of("series.volume"))
         .withColumn("segment_no", F.explode(F.sequence(F.lit(1), F.size("bounds") - 1)))
     )

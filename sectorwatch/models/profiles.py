@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import SECTOR
-from sectorwatch.functions.arrays import euclidean_distance, median_of_sorted
+from sectorwatch.functions.arrays import euclidean_distance
 from sectorwatch.functions.constants import constant_array, lookup
 from sectorwatch.functions.numbers import clip
+from sectorwatch.functions.windows import per
 from sectorwatch.models import MIN_WEEKS
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import materialize
@@ -25,20 +26,20 @@ def sector_profiles(analysis: SectorAnalysis) -> DataFrame:
 
     A week without a report counts as an ordinary one. Sectors with few weeks or no load are left out.
     """
-    volumes = F.map_from_entries(F.collect_list(F.struct("year_week", "volume_sum")))
+    sector = per(*SECTOR)
+    relative = clip(F.try_divide("volume_sum", "median"), 0.0, _MAX_RELATIVE_VOLUME)
     sectors = (
-        analysis.totals.groupBy(*SECTOR)
-        .agg(F.count("*").alias("weeks"), volumes.alias("volumes"))
-        .withColumn("median", median_of_sorted(F.sort_array(F.map_values("volumes"))))
-        .where((F.col("weeks") >= MIN_WEEKS) & (F.col("median") > 0))
+        analysis.totals.withColumn("median", F.median("volume_sum").over(sector))
+        .where(F.col("median") > 0)
+        .groupBy(*SECTOR)
+        .agg(F.collect_list(F.struct("year_week", relative)).alias("reported"))
+        .where(F.size("reported") >= MIN_WEEKS)
     )
-
-    def relative_volume(week: Column) -> Column:
-        ratio = F.coalesce(F.try_element_at("volumes", week) / F.col("median"), F.lit(1.0))
-        return clip(ratio, 0.0, _MAX_RELATIVE_VOLUME)
-
-    profile = F.transform(constant_array(analysis.weeks), relative_volume)
-    return sectors.select(*SECTOR, "weeks", profile.alias("profile"))
+    calendar = constant_array(analysis.weeks)
+    ordinary = F.map_from_arrays(calendar, F.array_repeat(F.lit(1.0), F.size(calendar)))
+    filled = F.map_zip_with(F.map_from_entries("reported"), ordinary, lambda _, x, y: F.coalesce(x, y))
+    profile = F.sort_array(F.map_entries(filled))["value"]
+    return sectors.select(*SECTOR, F.size("reported").cast("bigint").alias("weeks"), profile.alias("profile"))
 
 
 def sector_profile_clusters(analysis: SectorAnalysis, clusters: int = 6, seed: int = 7) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sectorwatch.columns import SECTOR, SECTOR_WEEK
 from sectorwatch.functions.arrays import median_of_sorted
 from sectorwatch.functions.constants import constant_array
+from sectorwatch.operators.series import sector_series
 from sectorwatch.operators.statistics import exact_medians
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import materialize
@@ -29,10 +30,10 @@ def sector_and_week_effects(analysis: SectorAnalysis) -> DataFrame:
     weeks, techs = analysis.weeks, analysis.settings.techs
     week_no = F.array_position(constant_array(weeks), F.col("year_week")) - 1
     tech_no = F.array_position(constant_array(techs), F.col("tech")) - 1
+    # A slot is the place of a technology and week in the list of week effects.
     slot = (tech_no * len(weeks) + week_no).cast("int").alias("slot")
-    week = F.struct("year_week", "volume_sum", slot, F.log("volume_sum").alias("log_volume"))
     positive = analysis.totals.where(F.col("volume_sum") > 0)
-    series = materialize(positive.groupBy(*SECTOR).agg(F.collect_list(week).alias("series")))
+    series = materialize(sector_series(positive, "volume_sum", slot, F.log("volume_sum").alias("log_volume")))
     sectors = series.count()
 
     week_effects = [0.0] * (len(techs) * len(weeks))

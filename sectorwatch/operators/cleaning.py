@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import ARRIVAL, CELL_WEEK, RAW_ROW, REPORT_FIELDS
+from sectorwatch.columns import ARRIVAL, CELL_WEEK, MEASURES, RAW_ROW, REPORT_FIELDS
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.functions.numbers import parse_number, percent_to_fraction, strip_percent, volume_in_gb
 from sectorwatch.functions.sectors import sector_key, sector_of
@@ -17,14 +20,10 @@ from sectorwatch.operators.exclusions import mark_excluded
 
 def clean_text(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the rows of the known feeds, with every missing mark turned into null."""
-    cleaned = {
-        name: null_if_missing(F.col(name), settings.missing_marks)
-        for name in (*REPORT_FIELDS, "extras")
-    }
     # Without the null test, a later join would add it to one branch only. Spark would then take two
     # uses of the same rows for different ones, and read and shuffle them twice.
     known_feed = F.isnotnull("tech") & F.col("tech").isin(settings.techs)
-    return raw.where(known_feed).withColumns(cleaned)
+    return raw.where(known_feed).withColumns(_cleaned_columns(settings, raw.sparkSession.sparkContext))
 
 
 def dedupe_rows(texts: DataFrame) -> DataFrame:
@@ -54,21 +53,8 @@ def type_rows(texts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     Availability becomes a fraction and volume gigabytes. ``year_week``, ``sector``, ``sector_key``
     and ``excluded`` are added, and columns that are no part of a report pass through.
     """
-    tech = F.col("tech")
-    voiceless = tech.isin([feed.tech for feed in settings.feeds if not feed.carries_voice])
-
-    def number(name: str) -> Column:
-        return read_measure(name, F.col(name), settings)
-
-    typed = _keep_valid_weeks(texts, settings.strict).withColumns(
-        {
-            "year_week": week_key(F.col("week_label")),
-            "availability": percent_to_fraction(number("availability")),
-            "volume": volume_in_gb(number("volume"), tech, settings.feeds),
-            "traffic": F.coalesce(number("traffic"), F.when(voiceless, 0.0)),
-            "sector": sector_of(F.col("cell"), settings.sector_endings),
-        }
-    )
+    parsed = _parsed_columns(settings, texts.sparkSession.sparkContext)
+    typed = _keep_valid_weeks(texts, settings.strict).withColumns(parsed)
     return drop_helpers(mark_excluded(with_sector_key(typed), settings.exclusions))
 
 
@@ -93,6 +79,27 @@ def newest_versions(rows: DataFrame, keys: tuple[str, ...] = CELL_WEEK) -> DataF
     return numbered.where(F.col("_version") == 1).drop("_version")
 
 
+# Every job and every streaming batch needs the next two sets of expressions, and building them takes
+# thousands of calls into the JVM. They live in that JVM, so its context is part of the cache key.
+@lru_cache(maxsize=16)
+def _cleaned_columns(settings: Settings, _context: SparkContext) -> dict[str, Column]:
+    return {name: null_if_missing(F.col(name), settings.missing_marks) for name in (*REPORT_FIELDS, "extras")}
+
+
+@lru_cache(maxsize=16)
+def _parsed_columns(settings: Settings, _context: SparkContext) -> dict[str, Column]:
+    tech = F.col("tech")
+    voiceless = tech.isin([feed.tech for feed in settings.feeds if not feed.carries_voice])
+    availability, volume, traffic = (read_measure(name, F.col(name), settings) for name in MEASURES)
+    return {
+        "year_week": week_key(F.col("week_label")),
+        "availability": percent_to_fraction(availability),
+        "volume": volume_in_gb(volume, tech, settings.feeds),
+        "traffic": F.coalesce(traffic, F.when(voiceless, 0.0)),
+        "sector": sector_of(F.col("cell"), settings.sector_endings),
+    }
+
+
 def _keep_valid_weeks(texts: DataFrame, strict: bool) -> DataFrame:
     if not strict:
         return texts.where(has_valid_week())

@@ -1,4 +1,4 @@
-"""Runs of consecutive calendar weeks."""
+"""Following a unit through the weeks. A series has at most one row per calendar week."""
 
 from __future__ import annotations
 
@@ -7,8 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorwatch.columns import SECTOR
 from sectorwatch.functions.weeks import week_index
-from sectorwatch.functions.windows import per
+from sectorwatch.functions.windows import per, selective_first
+
+
+def sector_series(totals: DataFrame, *fields: Column | str) -> DataFrame:
+    """One row per sector, whose ``series`` holds ``year_week`` and ``fields`` for each week, in order."""
+    series = F.sort_array(F.collect_list(F.struct("year_week", *fields))).alias("series")
+    keys = selective_first(*SECTOR)
+    # Shuffling first spares a partial aggregation that could not shrink anything.
+    return totals.repartition(*keys).groupBy(*keys).agg(series)
 
 
 def consecutive_weeks(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sectorwatch.columns import CELL, SECTOR
 from sectorwatch.functions.weeks import week_at, week_index
 from sectorwatch.functions.windows import per
-from sectorwatch.operators.runs import consecutive_weeks
+from sectorwatch.operators.series import consecutive_weeks
 from sectorwatch.plans.analysis import SectorAnalysis
 
 

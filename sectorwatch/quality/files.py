@@ -11,6 +11,7 @@ from sectorwatch.functions.constants import constant_array
 from sectorwatch.functions.text import join_labels
 from sectorwatch.operators.joins import attach
 from sectorwatch.operators.ranking import with_position
+from sectorwatch.session import materialize
 from sectorwatch.sinks.publishing import write_table
 from sectorwatch.sources.import_folder import ImportFolder, file_path
 from sectorwatch.sources.report_files import ReportParser
@@ -62,35 +63,41 @@ def file_lineage(folder: ImportFolder) -> DataFrame:
     Each distinct row is credited to the newest file that holds it, or to the first by path among
     equally new ones, so a file without ``rows_credited`` could go without changing any result.
     """
-    ranked = with_position(folder.listing(), by=["tech", "modified_ms"])
+    listing = folder.listing().withColumn("age", -F.col("modified_ms"))
+    ranked = with_position(listing, by=["tech", "age", "path"], ascending=True)
+    moments = ranked.groupBy("tech", "age").agg(F.min("position").alias("shared_position"))
     feeds = ranked.groupBy("tech").agg(
         F.min("position").alias("feed_position"), F.max("modified_ms").alias("feed_modified_ms")
     )
-    files = attach(ranked, feeds, ["tech"]).join(_rows_per_file(folder), "path", "left")
-    return files.select(
-        "path",
-        "tech",
-        _utc_date(F.col("modified_ms")).alias("file_date"),
-        _utc_date(F.col("feed_modified_ms")).alias("feed_date"),
-        (F.col("position") - F.col("feed_position") + 1).alias("recency"),
-        "rows_read",
-        "rows_credited",
-    ).fillna(0, ["rows_read", "rows_credited"])
-
-
-def _rows_per_file(folder: ImportFolder) -> DataFrame:
-    rows = ReportParser(folder.lines(), folder.settings).counted_rows(by=["file"])
-    rows = rows.withColumn("path", file_path(F.col("file")))
-    read = rows.groupBy("path").agg(F.sum("copies").alias("rows_read"))
-    newest_first = F.struct(-F.col("modified_ms"), "path")
+    files = attach(attach(ranked, moments, ["tech", "age"]), feeds, ["tech"])
+    return (
+        files.join(_rows_per_file(folder, ranked.select("path", "position")), "position", "left")
+        .select(
+            "path",
+            "tech",
+            _utc_date(F.col("modified_ms")).alias("file_date"),
+            _utc_date(F.col("feed_modified_ms")).alias("feed_date"),
+            (F.col("shared_position") - F.col("feed_position") + 1).alias("recency"),
+            "rows_read",
+            "rows_credited",
+        )
+        .fillna(0, ["rows_read", "rows_credited"])
+    )
+
+
+def _rows_per_file(folder: ImportFolder, positions: DataFrame) -> DataFrame:
+    """The row counts of the file at each ``position``. A row goes to the first file that holds it."""
+    counted = ReportParser(folder.lines(), folder.settings).counted_rows(by=["file"])
+    located = attach(counted.withColumn("path", file_path(F.col("file"))), positions, ["path"])
+    rows = materialize(located.drop("file", "path"))
+    read = rows.groupBy("position").agg(F.sum("copies").alias("rows_read"))
     credited = (
-        attach(rows, folder.listing().drop("tech"), ["path"])
-        .groupBy(*RAW_ROW)
-        .agg(F.min(newest_first)["path"].alias("path"))
-        .groupBy("path")
+        rows.groupBy(*RAW_ROW)
+        .agg(F.min("position").alias("position"))
+        .groupBy("position")
         .agg(F.count("*").alias("rows_credited"))
     )
-    return attach(read, credited, ["path"])
+    return read.join(credited, "position", "left")
 
 
 def _utc_date(epoch_ms: Column) -> Column:

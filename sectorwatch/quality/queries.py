@@ -29,6 +29,11 @@ def delivery_validation(
     return write_table(verdicts, folder / "delivery_validation")
 
 
+def number_shapes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How each feed spells its numbers, so that a change of format is noticed before it misleads."""
+    return values.number_shapes(SectorAnalysis.load(spark, data_dir, settings).texts, settings)
+
+
 def feed_completeness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many cells reported, appeared and vanished in each feed and week."""
     return coverage.feed_completeness(SectorAnalysis.load(spark, data_dir, settings).rows)

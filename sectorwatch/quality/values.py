@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import LINE
+from sectorwatch.columns import LINE, MEASURES
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
+from sectorwatch.functions.numbers import parse_number, strip_percent
 from sectorwatch.operators.joins import attach
 from sectorwatch.operators.validation import (
     CHECKED_FIELDS,
@@ -70,3 +73,21 @@ def load_deliveries(landed: DataFrame, target: Location, settings: Settings = DE
         .agg(F.count("*").alias("published_lines"))
     )
     return verdicts.join(published, "delivery_id", "left").fillna(0, ["published_lines"])
+
+
+def number_shapes(texts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How each feed spells each measure: one row per ``shape``, in which any run of digits is a 9.
+
+    ``misgrouped`` counts the values with a grouping mark that three digits do not follow. Those are
+    read without complaint, so a feed that switched to ``12.5`` would silently report 125.
+    """
+    value = F.col("value")
+    values = texts.unpivot("tech", list(MEASURES), "field", "value").where(value.isNotNull())
+    bare = F.when(F.col("field") == "availability", strip_percent(value)).otherwise(value)
+    grouping = settings.number_format.grouping
+    misgrouped = value.rlike(rf"{re.escape(grouping)}(?!\d{{3}}(?!\d))") if grouping else F.lit(False)
+    return values.groupBy("tech", "field", F.regexp_replace(value, r"\d+", "9").alias("shape")).agg(
+        F.count("*").alias("landed_values"),
+        F.count_if(parse_number(bare, settings.number_format).isNull()).alias("unreadable"),
+        F.count_if(misgrouped).alias("misgrouped"),
+    )

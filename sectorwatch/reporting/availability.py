@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.operators.alerts import is_available
-from sectorwatch.operators.runs import consecutive_weeks
+from sectorwatch.operators.series import consecutive_weeks
 from sectorwatch.operators.statistics import value_counts_summary
 from sectorwatch.operators.totals import combine_partials, finish_totals, partial_totals, total_by
 from sectorwatch.plans.analysis import SectorAnalysis

@@ -62,10 +62,12 @@ def approx_active_cells(cells: DataFrame) -> DataFrame:
 
     The cells are read once: the four-week figure merges the HyperLogLog sketches of the weeks.
     """
+    # Spark would move a filter on the volume ahead of the removal of repeats, and so parse it twice.
+    active = F.when(F.col("volume") > 0, F.col("cell"))
     weeks = (
-        cells.where(F.isnotnull("cell") & (F.col("volume") > 0))
-        .groupBy(*_REGION_WEEK)
-        .agg(F.count("*").alias("cell_rows"), F.hll_sketch_agg("cell", _SKETCH_BITS).alias("sketch"))
+        cells.groupBy(*_REGION_WEEK)
+        .agg(F.count(active).alias("cell_rows"), F.hll_sketch_agg(active, _SKETCH_BITS).alias("sketch"))
+        .where(F.col("cell_rows") > 0)
     )
     trailing = F.hll_union_agg("sketch").over(_weeks_of_region_and_tech().rangeBetween(-3, 0))
     return weeks.select(
@@ -80,12 +82,12 @@ def approx_cell_load_quantiles(cells: DataFrame) -> DataFrame:
     """Estimate the low, typical and high volume of a cell for each technology, band and week."""
     quantiles = F.percentile_approx("volume", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        cells.where(F.isnotnull("volume"))
-        .groupBy("tech", "band", "year_week")
+        cells.groupBy("tech", "band", "year_week")
         .agg(
-            F.count("*").alias("cell_rows"),
+            F.count("volume").alias("cell_rows"),
             *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
         )
+        .where(F.col("cell_rows") > 0)
     )
 
 

@@ -23,9 +23,11 @@ from sectorwatch.operators.worklist import order_worklist, rank_worklist
 from sectorwatch.session import run_together
 from sectorwatch.sinks.publishing import draft_in, publish
 from sectorwatch.sinks.reports import write_by_tech, write_report, write_report_file
-from sectorwatch.sources.exports import cast_measures, part_files, read_export, read_results, text_schema
+from sectorwatch.sources.exports import any_part, cast_measures, read_export, read_results, text_schema
 
 _SEAL = "_COMPLETE.json"
+# Spark skips the first of these names when it reads the result, and would not read it on request.
+_SET_ASIDE = "_set_aside/rows"
 
 
 class IncompleteResultError(RuntimeError):
@@ -45,7 +47,7 @@ class ExportFolder:
 
     def set_aside_location(self, tech: str) -> Location:
         """The Parquet table of what was set aside for a result. It is missing if nothing was."""
-        return self.result_location(tech) / "_set_aside" / "rows"
+        return self.result_location(tech) / _SET_ASIDE
 
     def merged_location(self, run_date: str) -> Location:
         """The folder of a run's merged report."""
@@ -61,12 +63,12 @@ class ExportFolder:
         if not (result / _SEAL).exists():
             return None
         seal = json.loads((result / _SEAL).read_text())
-        return seal["source"] if seal["parts"] == _part_sizes(result) else None
+        return seal["source"] if seal["bytes"] == _data_bytes(result) else None
 
     def write_results(self, detail: DataFrame, set_aside: DataFrame, sources: Mapping[str, str]) -> None:
         """Replace the result of each technology in ``sources``, also where it has no rows now.
 
-        Each result is sealed with its source and the sizes of its files before it is published.
+        Each result is sealed with its source and its size before it is published.
         """
         results, rejects = draft_in(self.root), draft_in(self.root)
         written, _ = run_together(
@@ -77,8 +79,8 @@ class ExportFolder:
         for tech, source in sources.items():
             draft = written.get(tech, results / tech)
             if (rejects / f"tech={tech}").exists():
-                (rejects / f"tech={tech}").move_to(draft / "_set_aside" / "rows")
-            (draft / _SEAL).write_text(json.dumps({"source": source, "parts": _part_sizes(draft)}))
+                (rejects / f"tech={tech}").move_to(draft / _SET_ASIDE)
+            (draft / _SEAL).write_text(json.dumps({"source": source, "bytes": _data_bytes(draft)}))
             publish(draft, self.result_location(tech))
 
     def read_results(self, techs: Iterable[str]) -> DataFrame:
@@ -94,7 +96,7 @@ class ExportFolder:
                 f"the result of {', '.join(torn)} in {self.root.path} is only partly written; "
                 "run again with the report files of that feed"
             )
-        results = read_results(filter(part_files, map(self.result_location, present)))
+        results = read_results(filter(any_part, map(self.result_location, present)))
         if not results:
             return cast_measures(no_rows(self.spark, text_schema(DETAIL_ROW)))
         return union_reports(results)
@@ -133,5 +135,5 @@ def check_run_date(run_date: str) -> str:
     return run_date
 
 
-def _part_sizes(folder: Location) -> dict[str, int]:
-    return {entry.name: entry.size for entry in part_files(folder)}
+def _data_bytes(result: Location) -> int:
+    return result.size() - (result / _SEAL).size() - (result / _SET_ASIDE).size()

@@ -13,7 +13,7 @@ from sectorwatch.functions.numbers import format_number
 from sectorwatch.functions.text import SEPARATOR, quote_if_needed
 from sectorwatch.session import shared_folder
 from sectorwatch.sinks.publishing import replacing
-from sectorwatch.sources.exports import CSV_OPTIONS, part_files
+from sectorwatch.sources.exports import CSV_OPTIONS
 
 
 def write_report(df: DataFrame, target: Location) -> None:
@@ -29,8 +29,7 @@ def write_by_tech(df: DataFrame, folder: Location) -> dict[str, Location]:
     """Write each technology's rows, with decimal points, to a subfolder of the new ``folder``."""
     text = df.select(F.col("tech").alias("feed"), *_text_columns(df.columns, "."))
     text.write.options(**CSV_OPTIONS).partitionBy("feed").csv(folder.path)
-    names = [entry.name for entry in folder.entries() if entry.name.startswith("feed=")]
-    return {name.removeprefix("feed="): folder / name for name in names}
+    return {entry.name.removeprefix("feed="): folder / entry.name for entry in folder.entries("feed=*")}
 
 
 def write_report_file(df: DataFrame, target: Location) -> None:
@@ -40,9 +39,9 @@ def write_report_file(df: DataFrame, target: Location) -> None:
     """
     parts = shared_folder(df.sparkSession).make_temporary_folder("report-parts")
     df.select(record_line(df.columns)).write.mode("append").text(parts.path, compression="none")
+    names = sorted((entry.name for entry in parts.entries("part-*")), key=_partition_number)
     with replacing(target) as draft:
-        in_order = (parts / entry.name for entry in part_files(parts))
-        draft.write_joined(in_order, prefix=f"{header_line(df.columns)}\n")
+        draft.write_joined((parts / name for name in names), prefix=f"{header_line(df.columns)}\n")
 
 
 def header_line(columns: Sequence[str]) -> str:
@@ -56,6 +55,10 @@ def record_line(columns: Sequence[str]) -> Column:
     return F.array_join(F.array(*fields), SEPARATOR, null_replacement="")
 
 
+def _partition_number(part_name: str) -> int:
+    return int(part_name.split("-")[1])
+
+
 def _text_columns(columns: Sequence[str], decimal: str) -> list[Column]:
     return [_text(name, decimal).alias(EXPORT_HEADERS.get(name, name)) for name in columns]
 

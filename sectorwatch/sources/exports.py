@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sectorwatch.columns import EXPORT_HEADERS, NUMBERS
-from sectorwatch.filesystem import Entry, Location
+from sectorwatch.filesystem import Location
 from sectorwatch.functions.numbers import finite
 from sectorwatch.functions.text import SEPARATOR
 
@@ -30,12 +30,11 @@ def read_results(sources: Iterable[Location]) -> list[DataFrame]:
     """Read exported files, or folders of part files, as one table per header found among them.
 
     Columns go by their headers, and come back under our names and with their types. A part file
-    whose header differs from the first one in its folder fails the read.
+    whose header differs from the others in its folder fails the read.
     """
     by_header = defaultdict(list)
     for source in sources:
-        parts = part_files(source)
-        by_header[(source / parts[0].name if parts else source).read_first_line()].append(source)
+        by_header[(any_part(source) or source).read_first_line()].append(source)
     return [_read_alike(header, alike) for header, alike in by_header.items()]
 
 
@@ -44,9 +43,9 @@ def read_export(source: Location) -> DataFrame:
     return read_results([source])[0]
 
 
-def part_files(folder: Location) -> list[Entry]:
-    """The data files that Spark wrote into ``folder``, in the order of their partitions."""
-    return sorted(folder.entries("part-*"), key=lambda entry: int(entry.name.split("-")[1]))
+def any_part(folder: Location) -> Location | None:
+    """One of the data files that Spark wrote into ``folder``, if there are any."""
+    return next((folder / entry.name for entry in folder.entries("part-*")), None)
 
 
 def text_schema(names: Iterable[str]) -> StructType:

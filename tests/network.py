@@ -116,6 +116,7 @@ def _planted_lines() -> list[dict]:
         *series("HUGE", [12_345_678_901.23] * history + [1]),
         *series("NEGATIVE", [-10] * history + [5]),
         *series("NAMELESS", [500] * history + [1], cell="Z", station_id=None),
+        line(node="POINT", volume="12.5", traffic="1.2345"),
         *series("FEED", [1, 2], tech="6G"),
         *series("FEED", [1, 2], tech="4g"),
         line(week_label="W37/2020"),
