@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     settings = Settings.from_dict(json.loads(args.settings.read_bytes())) if args.settings else DEFAULTS
     try:
-        return args.run(build_session(args.master), settings, args)
+        return args.run(build_session(args.master, dict(args.conf)), settings, args)
     except (NoReportsError, IncompleteResultError) as error:
         log.error("%s", error)
     except SparkRuntimeException as error:
@@ -101,13 +101,21 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     return 0
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sectorwatch")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", type=_key_and_value, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
     parser.add_argument("--settings", type=Path, help="a JSON file that overrides default settings")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[..., int], *folders: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for folder in folders:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ def sector_level_shifts(totals: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def bounds_of(series: pd.Series) -> pd.Series:
-        return series.map(lambda volumes: segment_bounds([int(volume) for volume in volumes]))
+        return series.map(_bounds_of_hundredths)
 
     segments = (
         sector_series(totals, hundredths(F.col("volume_sum")).alias("volume"))
@@ -66,6 +67,13 @@ def segment_bounds(values: Sequence[int]) -> list[int]:
     return bounds
 
 
+def _bounds_of_hundredths(volumes: np.ndarray) -> list[int]:
+    # A total beyond the range of doubles leaves nothing to compare, so its series stays whole.
+    if not np.isfinite(volumes).all():
+        return [0, len(volumes)]
+    return segment_bounds([int(volume) for volume in volumes.tolist()])
+
+
 def _accepted_cut(values: Sequence[int]) -> int | None:
     """The earliest cut that leaves the least squared error, if it marks a large enough step."""
     size = len(values)

@@ -1,7 +1,8 @@
 """Exact totals of cell rows.
 
-Totals are built from partial sums that combine in any order without rounding error. They shrink
-in each task before the shuffle, however many rows a group has, and a later load can add to them.
+Totals are built from partial sums that combine in any order without rounding error, up to 90
+trillion; beyond that they go on with the precision of doubles. They shrink in each task before the
+shuffle, however many rows a group has, and a later load can add to them.
 """
 
 from __future__ import annotations

@@ -26,7 +26,7 @@ from sectorwatch.sinks.reports import write_by_tech, write_report, write_report_
 from sectorwatch.sources.exports import any_part, cast_measures, read_export, read_results, text_schema
 
 _SEAL = "_COMPLETE.json"
-# Spark skips the first of these names when it reads the result, and would not read it on request.
+# The underscore hides the table from readers of the result; the inner folder can still be read itself.
 _SET_ASIDE = "_set_aside/rows"
 
 

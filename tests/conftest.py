@@ -32,7 +32,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root: Path) -> str:
-    """Sample tables with enough sectors to judge estimates and learned models."""
+    """Sample tables with enough sectors to measure estimates and learned models."""
     return str(data_root / "sf0.01")
 
 

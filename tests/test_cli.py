@@ -43,6 +43,11 @@ def test_an_empty_import_folder_is_an_error(tmp_path):
     assert run("weekly", "--import-dir", tmp_path, "--export-dir", tmp_path / "out") == 1
 
 
+def test_spark_settings_can_be_given(spark, tmp_path):
+    run("--conf", "spark.sectorwatch.note=a=b", "weekly", "--import-dir", tmp_path, "--export-dir", tmp_path)
+    assert spark.conf.get("spark.sectorwatch.note") == "a=b"
+
+
 def test_a_strict_run_names_the_bad_value_and_publishes_nothing(tmp_path, caplog):
     write_reports(tmp_path / "in", [*LINES, line(volume="12 GB")])
     (tmp_path / "settings.json").write_text(json.dumps({"strict": True}))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from sectorwatch.columns import RAW_ROW
 from sectorwatch.operators.joins import attach
 from sectorwatch.operators.worklist import collapse_to_sectors
 from sectorwatch.plans import queries
+from sectorwatch.quality.queries import frozen_counters
+from sectorwatch.reporting.queries import top_losses_per_area
 from sectorwatch.session import materialize, shared_folder
 from tests.support import line, spark_conf
 
@@ -89,6 +92,18 @@ def test_a_hot_key_is_split_when_its_own_summary_is_attached(spark, skewed_repor
         assert largest_task_share(counted) < 0.06
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+@pytest.mark.parametrize("job", [frozen_counters, top_losses_per_area])
+def test_a_window_over_an_unbounded_group_is_cut_down_before_its_shuffle(spark, messy_dir, job):
+    assert re.search(r"WindowGroupLimit .* Partial", final_plan(job(spark, messy_dir)))
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     shared_folder(spark)
     with spark_conf(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

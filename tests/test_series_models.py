@@ -13,7 +13,7 @@ import pytest
 
 from sectorwatch import SectorAnalysis
 from sectorwatch.models import queries as models
-from sectorwatch.models.level_shifts import segment_bounds
+from sectorwatch.models.level_shifts import sector_level_shifts, segment_bounds
 from sectorwatch.reporting import queries as reporting
 from sectorwatch.tuning.fault_free import fault_free_baselines
 from tests.network import messy_lines
@@ -102,6 +102,11 @@ def test_level_shifts_equal_a_plain_recursion(spark, messy_dir, totals):
     assert_same_rows(rows_of(models.sector_level_shifts(spark, messy_dir)), expected)
 
 
+def test_a_volume_that_overflows_does_not_stop_the_level_shifts(spark):
+    totals = SectorAnalysis(landed(spark, series("N1", [1, 1, 1, 1.7e308, 9, 9]))).totals
+    assert rows_of(sector_level_shifts(totals), "weeks") == [(6,)]
+
+
 def test_sector_and_week_effects_equal_a_plain_median_polish(spark, messy_dir, totals):
     rows = [row | {"week_effect": 0.0} for row in totals if row["volume_sum"] > 0]
     for _ in range(10):
