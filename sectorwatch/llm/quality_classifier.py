@@ -130,7 +130,9 @@ def fit_quality_model(examples: DataFrame, settings: KernelSettings = KernelSett
     spreads = examples.agg(*(F.stddev_pop(F.col("statistics")[i]) for i in range(len(STATISTICS)))).first()
     features = FourierMap.draw(np.array([max(spread or 0, MIN_SPREAD) for spread in spreads]), settings)
     equations = _normal_equations(examples, features)
-    inverse = np.linalg.inv(equations[:, :-1] + settings.ridge * np.eye(len(equations)))
+    # Not by LU decomposition: its threaded form in OpenBLAS can hang in a process that has forked.
+    eigenvalues, eigenvectors = np.linalg.eigh(equations[:, :-1])
+    inverse = (eigenvectors / (eigenvalues + settings.ridge)) @ eigenvectors.T
     weights = inverse @ equations[:, -1]
 
     @F.arrow_udf("double")
