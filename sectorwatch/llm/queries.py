@@ -7,6 +7,7 @@ The tables lie in one folder as ``<name>.parquet``: ``documents`` (doc_id, text,
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,27 @@ from pyspark.sql import functions as F
 from sectorwatch.filesystem import Location
 from sectorwatch.llm.bpe import decode_documents, encode_documents, read_ranks
 from sectorwatch.llm.frames import spread
+from sectorwatch.llm.jaccard.join import jaccard_classes
+from sectorwatch.llm.licenses.scan import scan_licenses
 from sectorwatch.llm.mixing import plan_mixture
+from sectorwatch.llm.neighbours import search_neighbours
 from sectorwatch.llm.pii.detectors import DETECTORS
 from sectorwatch.llm.pii.spans import find_personal_data
 from sectorwatch.llm.quality_classifier import score_documents
 from sectorwatch.llm.quality_rules import LINE_RULES, clean_documents
-
+from sectorwatch.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from sectorwatch.llm.warc.files import read_archives, response_records, write_archives
+from sectorwatch.llm.warc.revisits import deduplicate, resolve_revisits
+from sectorwatch.operators.joins import attach
+from sectorwatch.session import output_folder
+
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -34,6 +50,26 @@ def production_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
     return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page's URL.
+
+    A page whose path ends in the number of a labelled document takes that label: it is bad if the
+    document is of low quality or toxic. All other pages are unlabelled.
+    """
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = read_table(spark, data_dir, "labels").where(F.col("doc_id").isNotNull())
+    known = labels.groupBy("doc_id").agg(F.bool_or(bad).alias("bad"))
+    number = F.regexp_extract("url", r"^[^?#]*/([0-9]++)(?:\.\w++|/)?(?:[?#]|\z)", 1).try_cast("bigint")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
+    return judge_urls(attach(pages, known, ["doc_id"]), URL_RULES)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product, for every vector whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 5, 2, 1 in turn, for three epochs at most."""
     return plan_mixture(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).allocation()
@@ -66,6 +102,21 @@ def token_digests() -> list[Column]:
     ]
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages with each payload stored once, and list the records as they are read back."""
+    folder = output_folder(spark, output_dir).path
+    records = response_records(read_table(spark, data_dir, "pages"), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    write_archives(deduplicate(records), folder)
+    digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    resolved = resolve_revisits(read_archives(spark, folder))
+    return resolved.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 between five-word shingles."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, whether the quality rules keep it, and what cleaning takes from it."""
     return clean_documents(read_table(spark, data_dir, "documents")).select(
@@ -102,3 +153,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listing(certain), 256).alias("base_sha256"),
         listing(F.col("spans")).alias("spans"),
     )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with every statement as ``license:start:end``."""
+    licenses = F.array_sort(F.array_distinct(F.col("findings.license")))
+    spans = F.transform("findings", lambda found: F.concat_ws(":", found["license"], found["start"], found["end"]))
+    reworded = F.filter("findings", lambda found: F.size(F.concat(found["missing_words"], found["added_words"])) > 0)
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.array_join(licenses, ",").alias("licenses"),
+        F.size("findings").cast("bigint").alias("n_statements"),
+        F.size(reworded).cast("bigint").alias("n_reworded"),
+        F.array_join(spans, ",").alias("spans"),
+    )
