@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from sectorwatch.llm.expressions import or_empty
 from sectorwatch.llm.frames import with_fields
+from sectorwatch.session import ship_package
 
 Ranks = Mapping[bytes, int]
 
@@ -74,6 +75,7 @@ def encode_documents(
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     spark = docs.sparkSession
+    ship_package(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vocabulary = spark.sparkContext.broadcast(dict(ranks))
 
@@ -98,6 +100,7 @@ def decode_documents(tokens: DataFrame, ranks: Ranks) -> DataFrame:
     one row per token of the vocabulary, and an id is its row number. No ids give no bytes. Null
     ``ids``, or a null or unknown id among them, give null.
     """
+    ship_package(tokens.sparkSession)
     by_id = {rank: token for token, rank in ranks.items()}
     token_bytes = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
     table = tokens.sparkSession.sparkContext.broadcast(token_bytes)

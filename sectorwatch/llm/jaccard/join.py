@@ -14,7 +14,7 @@ from sectorwatch.llm.jaccard.shingles import shingle_sets, signature
 from sectorwatch.llm.jaccard.verification import exact_links
 from sectorwatch.operators.components import connected_components
 from sectorwatch.operators.joins import attach
-from sectorwatch.session import materialize
+from sectorwatch.session import materialize, ship_package
 
 
 def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -51,6 +51,7 @@ def _text_key() -> Column:
 
 def _linked_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each distinct text that has links, with its class and whether it ``leads`` that class."""
+    ship_package(docs.sparkSession)
     sets = _distinct_sets(docs, settings)
     groups = connected_components(candidate_links(sets.select("set_id", "signature"), settings))
     links = exact_links(_candidate_texts(docs, sets, groups), settings)

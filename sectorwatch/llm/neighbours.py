@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorwatch.session import materialize
+from sectorwatch.session import materialize, ship_package
 
 HASH_BITS = 64
 # The bits that are left free when a prefix of 0, 1, ... 64 bits is fixed.
@@ -117,6 +117,7 @@ def search_neighbours(
     component, or is not of the commonest length. Of rows with one id, the least vector counts. Other
     columns are dropped, and an empty table gives an empty one.
     """
+    ship_package(vectors.sparkSession)
     vectors = materialize(_usable(vectors))
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     length, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sectorwatch.llm.expressions import or_empty
 from sectorwatch.operators.joins import attach
-from sectorwatch.session import materialize
+from sectorwatch.session import materialize, ship_package
 
 CHARACTER_CLASSES = ("lower_case", "upper_case", "digits", "spaces", "sentence_marks", "symbols")
 STATISTICS = (
@@ -106,6 +106,7 @@ def score_documents(
     several for one id are averaged. Each of several equal rows is scored and learnt from. Without
     any label every score is 0.5. Other columns are dropped, and an empty table gives an empty one.
     """
+    ship_package(docs.sparkSession)
     measured = materialize(docs.select("doc_id", text_statistics(F.col("text")).alias("statistics")))
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     known = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
@@ -126,6 +127,7 @@ def text_statistics(text: Column) -> Column:
 
 def fit_quality_model(examples: DataFrame, settings: KernelSettings = KernelSettings()) -> QualityModel:
     """Fit the model to all ``examples``, which have ``statistics`` and a ``label`` between 0 and 1."""
+    ship_package(examples.sparkSession)
     examples = materialize(examples.select("statistics", F.col("label").cast("double")))
     spreads = examples.agg(*(F.stddev_pop(F.col("statistics")[i]) for i in range(len(STATISTICS)))).first()
     features = FourierMap.draw(np.array([max(spread or 0, MIN_SPREAD) for spread in spreads]), settings)

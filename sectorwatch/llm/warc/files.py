@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sectorwatch.filesystem import Location
 from sectorwatch.llm.expressions import let, or_empty
+from sectorwatch.session import ship_package
 
 FIELDS = {
     "record_type": "WARC-Type",
@@ -88,6 +89,7 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = RECO
 
     Headers are made afresh from the columns, with the length of the block as it is written.
     """
+    ship_package(records.sparkSession)
     block = F.concat(*(F.coalesce(part, F.lit(b"")) for part in ("http_head", "payload")))
     fields = [F.concat(F.lit(f"{header}: "), F.col(name).cast("string")) for name, header in FIELDS.items()]
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *fields, F.format_string("Content-Length: %s", F.length(block)))
@@ -110,6 +112,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Header fields besides ``FIELDS`` are left out. A broken file raises ``BrokenArchiveError``.
     """
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     contents = files.load(Location(spark, folder).pattern).select("path", "content")
     return contents.mapInArrow(_parse_files, _PARSED_COLUMNS).withColumn("page_id", F.col("page_id").try_cast("bigint"))
