@@ -25,8 +25,8 @@ from sectorwatch.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# The wildcards for a segment that few pages have, and for branches that were merged.
-RARE, MERGED = "<any>", "<alike>"
+# The wildcard for a segment that few pages have. Merged branches go by their first, as "<news|...>".
+RARE = "<any>"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?<![\w-])(?=[\p{XDigit}-]*[a-fA-F])(?=[\p{XDigit}-]*\d)[\p{XDigit}-]{8,}+(?![\w-])"
 _COUNTS = ("pages", "labelled", "bad")
@@ -45,14 +45,16 @@ class UrlRule:
 class TemplateSettings:
     """How the tree is grown and judged.
 
-    A segment with fewer than ``min_pages`` pages is a variable. A branch stays apart from its siblings
-    if its share of bad pages differs from theirs by ``min_z`` standard errors. That share is smoothed
-    by ``prior_pages`` imagined pages like those around the branch, and rejected from ``max_purity`` on.
-    The rest of a path with more than ``max_depth`` segments counts as one segment.
+    A segment with fewer than ``min_pages`` pages is a variable. Siblings are merged unless their
+    share of bad pages differs from the family's by ``min_z`` standard errors. Those that do differ are
+    merged with each other within bands of ``band_width``. A share is smoothed by ``prior_pages`` imagined
+    pages like those around the branch, and rejected from ``max_purity`` on. The rest of a path with
+    more than ``max_depth`` segments counts as one segment.
     """
 
     min_pages: int = 5
     min_z: float = 2.58
+    band_width: float = 0.15
     prior_pages: float = 5.0
     max_purity: float = 0.7
     max_depth: int = 6
@@ -126,15 +128,18 @@ def _branches(placed: DataFrame, settings: TemplateSettings) -> DataFrame:
     name = (
         F.when(segment == "", segment)
         .when(F.col("pages") < F.least("family_pages", F.lit(settings.min_pages)), RARE)
-        .when(stands_out, segment)
-        .otherwise(MERGED)
+        .when(stands_out, F.format_string("band %d", F.floor(F.try_divide(bad, labelled) / settings.band_width)))
+        .otherwise("like the family")
     )
     named = attach(children, families, ["template"]).withColumn("name", name)
     merged = named.groupBy("template", "name", "family_labelled", "family_bad").agg(
         *_sums(), F.min("segment").alias("first_segment"), F.count("*").alias("segments")
     )
-    merged_alone = (F.col("name") == MERGED) & (F.col("segments") == 1)
-    label = F.when(merged_alone, F.col("first_segment")).otherwise(F.col("name"))
+    label = (
+        F.when(F.col("name") == RARE, RARE)
+        .when(F.col("segments") == 1, F.col("first_segment"))
+        .otherwise(F.format_string("<%s|...>", "first_segment"))
+    )
     branches = merged.select(
         "template",
         "name",

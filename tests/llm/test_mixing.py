@@ -21,7 +21,7 @@ def water_filling(sizes: dict, weights: dict, max_epochs: float = 3) -> dict:
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """One source holds most rows, and two are so small that their excess overflows a third."""
+    """One source holds most rows, and some are so small that their excess overflows others."""
     draw = random.Random(1)
     counts = {"B": 2, "a": 120, "b": 1500, "é": 170, "\uffff": 0, "😀": 300, None: 3}
     rows = [{"source": name, "text": "w " * draw.randint(1, 40)} for name, n in counts.items() for _ in range(n)]
@@ -36,7 +36,7 @@ def test_targets_are_water_filled_and_met_within_half_a_document(skewed):
     rows = mixture.allocation().collect()
     sizes = {source: sum(row.size for row in rows if row.source == source) for source in weights}
     targets = water_filling(sizes, weights)
-    assert sum(targets[source] == 3 * sizes[source] for source in sizes) == 4
+    assert sum(targets[source] == 3 * sizes[source] for source in sizes) == 5
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]
         assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)

@@ -39,8 +39,8 @@ def test_templates_generalise_merge_and_reject(spark):
     expected = {
         "http://a.org/ads/never-seen": ("a.org/ads/<any>/", "block"),
         "http://b.org/ads/never-seen": ("b.org/ads/<any>/", "allow"),
-        "http://a.org/news/777?x": ("a.org/<alike>/<n>/", "allow"),
-        "http://a.org//sport/778/": ("a.org/<alike>/<n>/", "allow"),
+        "http://a.org/news/777?x": ("a.org/<news|...>/<n>/", "allow"),
+        "http://a.org//sport/778/": ("a.org/<news|...>/<n>/", "allow"),
         "http://c.org/x/y": ("c.org/x/y/", "allow"),
         "http://a.org": ("a.org/", "allow"),
     }
