@@ -47,8 +47,9 @@ def fault_likelihood(analysis: SectorAnalysis, inspections: DataFrame, scored_we
 def _weeks_with_evidence(analysis: SectorAnalysis) -> DataFrame:
     """The replayed rule, with the change of each sector's weakest cell and its node's best sector."""
     earlier = per(*CELL).orderBy("year_week").rowsBetween(Window.unboundedPreceding, -1)
+    volume = F.col("volume_exact").cast("double")
     cell_weeks = partial_totals(analysis.cells, (*CELL_WEEK, "sector")).withColumn(
-        "cell_delta", F.try_divide("volume_hundredths", F.avg("volume_hundredths").over(earlier)) - 1
+        "cell_delta", F.try_divide(volume, F.avg(volume).over(earlier)) - 1
     )
     weakest = F.min("cell_delta").alias("weakest_cell_delta")
     totals = with_sector_key(finish_totals(combine_partials(cell_weeks, SECTOR_WEEK_PARTS, weakest)))

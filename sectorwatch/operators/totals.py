@@ -1,8 +1,10 @@
 """Exact totals of cell rows.
 
-Totals are built from partial sums that combine in any order without rounding error, up to 90
-trillion; beyond that they go on with the precision of doubles. They shrink in each task before the
-shuffle, however many rows a group has, and a later load can add to them.
+Totals are built from decimal partial sums, which combine in any order without rounding error. They
+shrink in each task before the shuffle, however many rows a group has, and a later load can add to them.
+
+A decimal holds values below 1e24, to 21 places. A greater value still counts, with the precision of
+a double.
 """
 
 from __future__ import annotations
@@ -12,17 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import TOTALS_ROW
+from sectorwatch.columns import MEASURES, TOTALS_ROW
 from sectorwatch.functions.numbers import hundredths, round2
 from sectorwatch.operators.cleaning import with_sector_key
 
 SECTOR_WEEK_PARTS = ("tech", "node", "sector", "year_week")
 
+_BEYOND_DECIMALS = 1e24
 _PARTIAL_SUMS = {
-    "volume_hundredths": "double",
-    "traffic_hundredths": "double",
-    "traffic_fine": "decimal(37,14)",
-    "availability_hundredths": "double",
+    **{f"{name}_exact": "decimal(38,2)" for name in MEASURES},
+    **{f"{name}_beyond": "double" for name in MEASURES},
+    "traffic_rest": "decimal(37,21)",
     "availability_count": "bigint",
 }
 
@@ -30,20 +32,19 @@ _PARTIAL_SUMS = {
 def partial_totals(cells: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
     """``cell_rows``, the partial sums and ``also`` further aggregates of each group of cell rows.
 
-    Volume and availability are whole hundredths by now. Traffic is not rounded per cell, so the
-    rare values with further decimals are summed apart, in slower decimal arithmetic.
+    Volume and availability have two places by now. Traffic is not rounded per cell, and no one
+    decimal type is both wide and fine enough for it, so its further places are summed apart.
     """
-    traffic = F.col("traffic")
-    is_fine = (round2(traffic) != traffic) & (F.abs(traffic) < 1e13)
-    return cells.groupBy(*keys).agg(
-        F.count("*").alias("cell_rows"),
-        F.sum(hundredths(F.col("volume"))).alias("volume_hundredths"),
-        F.sum(F.when(~is_fine, hundredths(traffic))).alias("traffic_hundredths"),
-        F.sum(F.when(is_fine, traffic).cast("decimal(27,14)")).alias("traffic_fine"),
-        F.sum(hundredths(F.col("availability"))).alias("availability_hundredths"),
-        F.count("availability").alias("availability_count"),
-        *also,
-    )
+    parts = {}
+    for name in MEASURES:
+        value = F.col(name)
+        parts[f"{name}_exact"] = F.when(F.abs(value) < _BEYOND_DECIMALS, value)
+        parts[f"{name}_beyond"] = F.when(F.abs(value) >= _BEYOND_DECIMALS, value)
+    finer = F.when(round2(F.col("traffic")) != F.col("traffic"), F.col("traffic"))
+    parts["traffic_rest"] = finer.try_cast("decimal(37,21)") - finer.try_cast("decimal(18,2)")
+    parts["availability_count"] = F.isnotnull("availability")
+    sums = [F.sum(parts[name].cast(kind)).cast(kind).alias(name) for name, kind in _PARTIAL_SUMS.items()]
+    return cells.groupBy(*keys).agg(F.count("*").alias("cell_rows"), *sums, *also)
 
 
 def combine_partials(partials: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
@@ -53,20 +54,27 @@ def combine_partials(partials: DataFrame, keys: Sequence[str], *also: Column) ->
     return partials.groupBy(*keys).agg(*sums, *also)
 
 
+def negate_partials(partials: DataFrame, where: Column) -> DataFrame:
+    """Turn the partial totals ``where`` a condition holds into ones that take their cell rows out again."""
+    signed = ("cell_rows", *_PARTIAL_SUMS)
+    return partials.withColumns({name: F.when(where, -F.col(name)).otherwise(F.col(name)) for name in signed})
+
+
 def finish_totals(partials: DataFrame) -> DataFrame:
     """Turn partial sums into ``volume_sum``, ``traffic_sum`` and ``availability_mean``.
 
     Without any value, a sum is 0 and the mean is null.
     """
     zero = F.lit(0.0)
-    traffic = F.coalesce("traffic_hundredths", zero) / 100
-    with_fine = (traffic.try_cast("decimal(25,2)") + F.col("traffic_fine")).cast("double")
-    mean = F.try_divide("availability_hundredths", "availability_count")
+    exact = {name: F.col(f"{name}_exact").cast("double") for name in MEASURES}
+    # A sum that is too wide to take the rest has no places left as a double anyway.
+    with_rest = F.col("traffic_exact").try_cast("decimal(18,2)") + F.col("traffic_rest")
+    exact["traffic"] = F.coalesce(with_rest.cast("double"), exact["traffic"])
+    sums = {name: F.coalesce(exact[name], zero) + F.coalesce(f"{name}_beyond", zero) for name in MEASURES}
+    mean = F.try_divide(hundredths(sums["availability"]), "availability_count")
     totals = {
-        "volume_sum": F.coalesce("volume_hundredths", zero) / 100,
-        "traffic_sum": F.when(F.isnull("traffic_fine"), traffic).otherwise(
-            F.coalesce(round2(with_fine), traffic)
-        ),
+        "volume_sum": round2(sums["volume"]),
+        "traffic_sum": round2(sums["traffic"]),
         "availability_mean": F.rint(mean) / 100 + 0.0,
     }
     return partials.withColumns(totals).drop(*_PARTIAL_SUMS)
