@@ -18,7 +18,7 @@ from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
 from sectorwatch.jobs import STREAMS, table_jobs
 from sectorwatch.operators.worklist import compare_worklists
-from sectorwatch.plans.weekly import NoReportsError, control_totals, run_weekly
+from sectorwatch.plans.weekly import MissingColumnsError, NoReportsError, control_totals, run_weekly
 from sectorwatch.quality import files
 from sectorwatch.session import build_session
 from sectorwatch.sinks.export_folder import ExportFolder, IncompleteResultError, check_run_date
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = Settings.from_dict(json.loads(args.settings.read_bytes())) if args.settings else DEFAULTS
     try:
         return args.run(build_session(args.master, dict(args.conf)), settings, args)
-    except (NoReportsError, IncompleteResultError) as error:
+    except (NoReportsError, MissingColumnsError, IncompleteResultError) as error:
         log.error("%s", error)
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _weekly(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> int:
     """Run the weekly job, from report files to the dated reports."""
-    export = run_weekly(spark, args.import_dir, args.export_dir, args.run_date, settings)
+    export = run_weekly(spark, args.import_dir, args.export_dir, args.run_date, settings, args.guarded)
     if args.single_file:
         export.write_worklist_file(export.read_worklist(args.run_date), args.run_date)
     if args.control_totals:
@@ -124,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
     weekly = command("weekly", _weekly, "--import-dir", "--export-dir")
     weekly.add_argument("--run-date", type=check_run_date, default=f"{date.today():%Y%m%d}")
+    weekly.add_argument("--guarded", action="store_true", help="publish nothing if a needed column is absent")
     weekly.add_argument("--single-file", action="store_true", help="also write the worklist as one file")
     weekly.add_argument("--control-totals", action="store_true", help="count the written rows")
 

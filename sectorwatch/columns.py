@@ -1,8 +1,13 @@
 """Names of the column groups that the jobs pass to each other."""
 
+from __future__ import annotations
+
+from collections.abc import Iterable
+
 # Technologies may share node and cell names, so every key starts with the technology.
 SECTOR = ("tech", "sector_key")
 SECTOR_WEEK = (*SECTOR, "year_week")
+FEED_WEEK = ("tech", "year_week")
 CELL = ("tech", "node", "cell")
 CELL_WEEK = (*CELL, "year_week")
 
@@ -57,6 +62,7 @@ EXPORT_HEADERS = {
     "node": "RAN Node",
     "band": "Banda",
     "cell": "Celula",
+    "extras": "extras",
     "availability": "DISP",
     "volume": "VOLUME",
     "traffic": "TRAFEGO",
@@ -76,3 +82,38 @@ EXPORT_HEADERS = {
 
 # The words with which an alert names the measure that moved.
 ALERT_WORDS = {"volume": "VOLUME", "traffic": "TRAFEGO"}
+
+_NAMES_BY_HEADER = {header: name for name, header in EXPORT_HEADERS.items()}
+_UNKNOWN_PREFIX = "unknown_"
+_CLASH_SUFFIX = " (extra)"
+
+
+def unknown_column(header: str) -> str:
+    """Our name for a report column that we do not know. Its header is in hex, because Spark ignores case."""
+    return _UNKNOWN_PREFIX + header.encode().hex()
+
+
+def unknown_headers(names: Iterable[str]) -> dict[str, str]:
+    """The report's own header for each ``unknown_column`` among ``names``, in the order of the headers."""
+    unknown = sorted(name for name in names if name.startswith(_UNKNOWN_PREFIX))
+    return {name: bytes.fromhex(name.removeprefix(_UNKNOWN_PREFIX)).decode() for name in unknown}
+
+
+def export_header(name: str) -> str:
+    """The header of a column in an export. An unknown column keeps its own, with a suffix if that is taken."""
+    if not name.startswith(_UNKNOWN_PREFIX):
+        return EXPORT_HEADERS.get(name, name)
+    header = unknown_headers([name])[name]
+    return header + _CLASH_SUFFIX if _is_taken(header) else header
+
+
+def exported_column(header: str) -> str:
+    """The column that has this header in an export."""
+    if header in _NAMES_BY_HEADER:
+        return _NAMES_BY_HEADER[header]
+    return unknown_column(header.removesuffix(_CLASH_SUFFIX) if _is_taken(header) else header)
+
+
+def _is_taken(header: str) -> bool:
+    shorter = header.removesuffix(_CLASH_SUFFIX)
+    return header in _NAMES_BY_HEADER or (shorter != header and _is_taken(shorter))

@@ -18,13 +18,11 @@ SECTOR_ENDINGS = {
 # Field texts that stand for "no value" in a report.
 MISSING_MARKS = ("", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan")
 
-# Headers of the weekly reports and the column that each one fills, in any feed. The reports leave
-# the fourth header blank; a blank header goes by its place, as "column 4".
+# Headers of the weekly reports and the column that each one fills, in any feed.
 REPORT_HEADERS = {
     "Regional": "region",
     "ANF": "area_code",
     "Município": "municipality",
-    "column 4": "municipality_code",
     "Classificação Pop Urbana Anatel": "urban_class",
     "Semana do Ano": "week_label",
     "Station ID": "station_id",
@@ -46,6 +44,9 @@ REPORT_HEADERS = {
     "VOLUME_TOTAL_DLUL_OP 5G - Gbyte": "volume",
 }
 
+# The column that a blank header fills, by its place from 1.
+BLANK_HEADERS = {4: "municipality_code"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -119,7 +120,8 @@ class Settings:
     """Everything that a network operator may want to change without touching the jobs.
 
     With ``strict``, an unreadable number or week fails the job. Otherwise the number becomes null
-    and the row without a week is left out.
+    and the row without a week is left out. With ``keep_unknown_columns``, the weekly run exports each
+    unknown report column as a column of its own, instead of all of them in ``extras``.
     """
 
     feeds: tuple[Feed, ...] = (
@@ -133,9 +135,11 @@ class Settings:
     number_format: NumberFormat = NumberFormat()
     title_lines: int = 2
     headers: Mapping[str, str] = field(default_factory=REPORT_HEADERS.copy, hash=False)
+    blank_headers: Mapping[int, str] = field(default_factory=BLANK_HEADERS.copy, hash=False)
     missing_marks: tuple[str, ...] = MISSING_MARKS
     sector_endings: Mapping[str, str] = field(default_factory=SECTOR_ENDINGS.copy, hash=False)
     strict: bool = False
+    keep_unknown_columns: bool = False
 
     @property
     def techs(self) -> list[str]:
@@ -158,6 +162,7 @@ class Settings:
             "rule": lambda item: AlertRule(**item),
             "exclusions": lambda items: tuple(Exclusion(**item) for item in items),
             "number_format": lambda item: NumberFormat(**item),
+            "blank_headers": lambda items: {int(place): name for place, name in items.items()},
             "missing_marks": tuple,
         }
         built = {name: builders[name](values[name]) for name in builders if name in values}

@@ -66,9 +66,9 @@ class Location:
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
     @property
-    def uri_path(self) -> str:
-        """The absolute, percent-encoded path, as it appears in ``_metadata.file_path``."""
-        return self._fs.makeQualified(self._hadoop_path).toUri().getRawPath().rstrip("/")
+    def uri(self) -> str:
+        """The absolute, percent-encoded address."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toString().rstrip("/")
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -121,9 +121,26 @@ class Location:
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def make_folder(self) -> None:
+        """Create this folder and those above it, as far as they are missing."""
+        self._fs.mkdirs(self._hadoop_path)
+
+    def make_own_folder(self, label: str) -> OwnFolder:
+        """Create a subfolder with a new name, which its maker may remove again."""
+        folder = OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
+        folder.make_folder()
+        return folder
+
     def make_temporary_folder(self, label: str) -> Location:
         """Create a new subfolder that is removed again when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._hadoop_path)
+        folder = self.make_own_folder(label)
         self._fs.deleteOnExit(folder._hadoop_path)
         return folder
+
+
+class OwnFolder(Location):
+    """A folder from ``make_own_folder``. No other kind of location can be removed."""
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._fs.delete(self._hadoop_path, True)

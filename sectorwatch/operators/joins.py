@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sectorwatch.functions.windows import selective_first
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+_BYTES_PER_DIGEST = 32
 
 
 def attach(
@@ -37,3 +38,15 @@ def attach(
 def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark ``df`` for a broadcast join if its measured size allows it, else for a shuffle join."""
     return F.broadcast(df) if measured_bytes <= BROADCAST_LIMIT_BYTES else df.hint("merge")
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
+    """Without a shuffle, drop ``rows`` whose keys are not among the counted ``wanted_rows`` of ``wanted``.
+
+    This only thins out the input of an exact step: rows are compared by a digest, and all stay if
+    the digests are too many to broadcast.
+    """
+    if wanted_rows * _BYTES_PER_DIGEST > BROADCAST_LIMIT_BYTES:
+        return rows
+    digests = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_digest")))
+    return rows.join(digests, F.xxhash64(*keys) == F.col("_digest"), "left_semi")

@@ -48,8 +48,12 @@ def merge_results(results: Iterable[DataFrame]) -> DataFrame:
 
 
 def order_detail(detail: DataFrame) -> DataFrame:
-    """Sort each technology's cell rows by week, node and cell, with missing names last."""
-    # The hash lets the sort split a mass of rows that all lack their names.
+    """Sort cell rows by ``detail_order``."""
+    return detail.orderBy(*detail_order())
+
+
+def detail_order() -> list[Column]:
+    """By technology, week, node and cell, with missing names last."""
+    # The hash lets a sort split a mass of rows that all lack their names.
     tie_breaker = F.xxhash64("station_id", "band", "availability", "volume", "traffic")
-    tech, *within = DETAIL_ORDER
-    return detail.orderBy(tech, *map(F.asc_nulls_last, within), tie_breaker)
+    return [*map(F.asc_nulls_last, DETAIL_ORDER), tie_breaker]

@@ -3,49 +3,68 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorwatch.columns import MEASURES, unknown_headers
 from sectorwatch.config import DEFAULTS, Settings
+from sectorwatch.functions.constants import constant_array
+from sectorwatch.functions.extras import unpack_extras
+from sectorwatch.functions.text import join_labels
 from sectorwatch.operators.alerts import has_alert
-from sectorwatch.operators.shaping import merge_results, union_reports
+from sectorwatch.operators.shaping import merge_results, no_rows, union_reports
 from sectorwatch.operators.validation import unusable_rows
 from sectorwatch.operators.worklist import collapse_to_sectors, filter_actionable
 from sectorwatch.plans.analysis import SectorAnalysis
-from sectorwatch.session import materialize, run_together
+from sectorwatch.session import run_together
 from sectorwatch.sinks.export_folder import ExportFolder, check_run_date
+from sectorwatch.sinks.publishing import write_table
 from sectorwatch.sources.exports import read_export
 from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser
 
 log = logging.getLogger(__name__)
 
+# Messages name this many faulty files; the table of header faults has them all.
+NAMED_FAULTS = 200
+
 
 class NoReportsError(FileNotFoundError):
     """No feed in the import folder has a report file."""
 
 
+class MissingColumnsError(ValueError):
+    """A guarded run found report files that lack a needed column."""
+
+
 def run_weekly(
     spark: SparkSession,
     import_dir: str,
     export_dir: str,
     run_date: str,
     settings: Settings = DEFAULTS,
+    guarded: bool = False,
 ) -> ExportFolder:
     """Analyse every feed that has report files, then write both reports from all stored results.
 
     A feed without files keeps its earlier result, so one technology can be refreshed alone. After
     a stop, call this again with the same arguments: finished results are kept and the rest redone.
 
+    A respelt header can make every healthy sector look dead. Files that lack a needed column are
+    therefore logged and recorded, and a ``guarded`` or strict run then changes no result or report.
+
     Raises:
         NoReportsError: If no feed has a report file.
+        MissingColumnsError: If the run is guarded or strict and a file lacks a needed column.
         IncompleteResultError: If a feed without files has a partly written result.
     """
     check_run_date(run_date)
     reports, export = ImportFolder(spark, import_dir, settings), ExportFolder(spark, export_dir)
     if not reports.techs:
         raise NoReportsError(f"no *.csv file in any of {', '.join(settings.techs)} in {import_dir}")
+    _check_headers(reports, export.header_faults_location(run_date), refuse=guarded or settings.strict)
     store_results(reports, export, run_date)
     merged = write_merged_report(export, run_date, settings)
     export.write_worklist(collapse_to_sectors(filter_actionable(merged, settings)), run_date)
@@ -57,24 +76,37 @@ def store_results(reports: ImportFolder, export: ExportFolder, run_date: str) ->
     """Replace the stored result of every feed that has report files.
 
     A result is left alone only if this run date already completed it from the very same files and
-    settings. The other feeds are analysed together, in one plan.
+    settings. The other feeds are read together, once. Each is then written and committed on its own.
     """
     sources = {tech: f"{run_date}:{digest}" for tech, digest in reports.fingerprints().items()}
-    due = {tech: source for tech, source in sources.items() if export.result_source(tech) != source}
-    log.info("feeds with report files: %s; to analyse: %s", list(sources), list(due))
+    due = [tech for tech, source in sources.items() if export.result_source(tech) != source]
+    log.info("feeds with report files: %s; to analyse: %s", list(sources), due)
     if not due:
         return
 
     spark, settings = reports.spark, reports.settings
-    parser = ReportParser(reports.only(*due).lines(), settings)
-    distinct_rows = parser.distinct_rows()
-    raw, ragged = run_together(spark, lambda: materialize(distinct_rows), parser.ragged_lines)
-    detail = SectorAnalysis(raw, settings, distinct=True).detail
-    export.write_results(detail, _set_aside(raw, ragged, settings), due)
-    for tech in due:
-        if export.set_aside_location(tech).exists():
+    parser = ReportParser(reports.only(*due))
+    raw, overlong = parser.rows_and_overlong_lines()
+    analysis = SectorAnalysis(raw, settings, distinct=True)
+    if settings.strict:
+        # Reading every value now keeps a fault in one feed from surfacing after another is committed.
+        analysis.rows.select(*map(F.count, MEASURES)).first()
+    detail, set_aside = run_together(
+        spark, lambda: analysis.detail, lambda: export.draft_set_aside(_set_aside(parser, raw, overlong))
+    )
+    unknown = parser.unknown_headers() if settings.keep_unknown_columns else None
+
+    def store(tech: str) -> None:
+        rows = detail.where(F.col("tech") == tech)
+        if unknown is not None:
+            rows = unpack_extras(rows, unknown.get(tech, ()))
+        export.write_result(tech, rows, sources[tech], set_aside.get(tech))
+        if tech in set_aside:
             log.warning("%s has unusable input, see %s", tech, export.set_aside_location(tech).path)
 
+    export.expect_results(due)
+    run_together(spark, *(partial(store, tech) for tech in due))
+
 
 def write_merged_report(export: ExportFolder, run_date: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge all stored results into the report of ``run_date``, and return it as read back."""
@@ -102,9 +134,64 @@ def control_totals(export: ExportFolder, run_date: str, settings: Settings = DEF
     )
 
 
-def _set_aside(raw: DataFrame, ragged: DataFrame, settings: Settings) -> DataFrame:
-    """Overlong lines and rows with a bad week or an unreadable number, each with its ``problem``."""
-    overlong = ragged.where(F.col("outcome") == "rejected").select(
-        "tech", F.lit("overlong_line").alias("problem"), "path", "line_no", "line"
+def header_fault_totals(export: ExportFolder, run_date: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each technology's recorded faulty files, beside the rows that the export folder holds for it.
+
+    This also works after a run that was refused, and so has no worklist.
+    """
+    spark, one = export.spark, F.lit(1)
+    faults, worklist = export.header_faults_location(run_date), export.worklist_location(run_date)
+    tallies = [
+        spark.range(1).select(F.explode(F.lit(settings.techs)).alias("tech")),
+        no_rows(spark, "path string, missing_columns string, worklist_rows int"),
+        export.read_results(settings.techs).select("tech", one.alias("result_rows")),
+    ]
+    if faults.exists():
+        tallies.append(spark.read.parquet(faults.pattern))
+    if worklist.exists():
+        tallies.append(read_export(worklist).select("tech", one.alias("worklist_rows")))
+    missing = F.array_distinct(F.flatten(F.collect_set(F.split("missing_columns", r"\|"))))
+    return (
+        union_reports(tallies)
+        .groupBy("tech")
+        .agg(
+            F.count("path").alias("faulty_files"),
+            join_labels(F.sort_array(missing)).alias("missing_columns"),
+            *(F.count(name).alias(name) for name in ("result_rows", "worklist_rows")),
+        )
+    )
+
+
+def unknown_values(report: DataFrame) -> DataFrame:
+    """A report with one row per ``header`` and ``value`` of its unknown columns, in place of those columns.
+
+    A row without any such value stays, with nulls for both.
+    """
+    headers = unknown_headers(report.columns)
+    entries = F.arrays_zip(
+        constant_array(headers.values()).alias("header"), F.array(*headers).cast("array<string>").alias("value")
+    )
+    pairs = F.filter(entries, lambda entry: entry["value"].isNotNull())
+    return report.select(*report.drop(*headers).columns, F.inline_outer(pairs))
+
+
+def _check_headers(reports: ImportFolder, record: Location, refuse: bool) -> None:
+    faulty = ReportParser(reports).faulty_files()
+    faults = [f"{file.path} lacks {file.missing_columns}" for file in faulty.orderBy("path").take(NAMED_FAULTS)]
+    if faults or record.exists():
+        write_table(faulty, record)
+    for fault in faults:
+        log.warning("%s, see %s", fault, record.path)
+    if faults and refuse:
+        raise MissingColumnsError(f"nothing was published, because {'; '.join(faults)}. See {record.path}")
+
+
+def _set_aside(parser: ReportParser, raw: DataFrame, overlong: DataFrame) -> DataFrame:
+    """Overlong lines, rows with a bad week or an unreadable number, and faulty files, with their ``problem``."""
+    return union_reports(
+        [
+            overlong.select("tech", F.lit("overlong_line").alias("problem"), "path", "line_no", "line"),
+            unusable_rows(raw, parser.settings),
+            parser.faulty_files().withColumn("problem", F.lit("missing_columns")),
+        ]
     )
-    return union_reports([overlong, unusable_rows(raw, settings)]).hint("rebalance", "tech")

@@ -13,7 +13,7 @@ from sectorwatch.operators.joins import attach
 from sectorwatch.operators.ranking import with_position
 from sectorwatch.session import materialize
 from sectorwatch.sinks.publishing import write_table
-from sectorwatch.sources.import_folder import ImportFolder, file_path
+from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser
 
 _REQUIRED_COLUMNS = sorted(set(REPORT_FIELDS) - {"traffic"})
@@ -22,7 +22,7 @@ _DAY_MS = 24 * 60 * 60 * 1000
 
 def quarantine_ragged_lines(folder: ImportFolder, quarantine: Location) -> DataFrame:
     """Store and return the lines that the reader skips or pads, with their file and line number."""
-    ragged = ReportParser(folder.lines(), folder.settings).ragged_lines()
+    ragged = ReportParser(folder).ragged_lines()
     return write_table(ragged, quarantine, partition_by=["outcome"])
 
 
@@ -32,13 +32,8 @@ def check_headers(folder: ImportFolder) -> DataFrame:
     A file has ``passed`` when no column but traffic is missing and none is doubled. ``same_layout``
     counts the feed's files with exactly its header, so that the odd one out is easy to spot.
     """
-    headers = ReportParser(folder.lines(), folder.settings).headers
-    files = (
-        folder.listing()
-        .join(headers.withColumn("path", file_path(F.col("file"))), "path", "left")
-        .withColumn("header", F.coalesce("header", F.array()))
-        .withColumns({"layout": F.col("header.text"), "filled": F.array_compact("header.column")})
-    )
+    headers = ReportParser(folder).headers.withColumn("header", F.coalesce("header", F.array()))
+    files = headers.withColumns({"layout": F.col("header.text"), "filled": F.array_compact("header.column")})
     layouts = files.groupBy("tech", "layout").agg(F.count("*").alias("same_layout"))
     missing = join_labels(F.array_except(constant_array(_REQUIRED_COLUMNS), "filled"))
     unknown = F.filter("header", lambda field: field["column"].isNull() & (field["text"] != ""))
@@ -63,7 +58,7 @@ def file_lineage(folder: ImportFolder) -> DataFrame:
     Each distinct row is credited to the newest file that holds it, or to the first by path among
     equally new ones, so a file without ``rows_credited`` could go without changing any result.
     """
-    listing = folder.listing().withColumn("age", -F.col("modified_ms"))
+    listing = folder.files.select("path", "tech", "modified_ms").withColumn("age", -F.col("modified_ms"))
     ranked = with_position(listing, by=["tech", "age", "path"], ascending=True)
     moments = ranked.groupBy("tech", "age").agg(F.min("position").alias("shared_position"))
     feeds = ranked.groupBy("tech").agg(
@@ -87,9 +82,8 @@ def file_lineage(folder: ImportFolder) -> DataFrame:
 
 def _rows_per_file(folder: ImportFolder, positions: DataFrame) -> DataFrame:
     """The row counts of the file at each ``position``. A row goes to the first file that holds it."""
-    counted = ReportParser(folder.lines(), folder.settings).counted_rows(by=["file"])
-    located = attach(counted.withColumn("path", file_path(F.col("file"))), positions, ["path"])
-    rows = materialize(located.drop("file", "path"))
+    counted = ReportParser(folder).counted_rows(by=["path"])
+    rows = materialize(attach(counted, positions, ["path"]).drop("path"))
     read = rows.groupBy("position").agg(F.sum("copies").alias("rows_read"))
     credited = (
         rows.groupBy(*RAW_ROW)

@@ -18,6 +18,8 @@ from sectorwatch.filesystem import Location
 
 T = TypeVar("T")
 
+MAX_CONCURRENT_ACTIONS = 8
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -98,6 +100,6 @@ def _shipped_archive(context: SparkContext) -> tempfile.TemporaryDirectory | Non
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

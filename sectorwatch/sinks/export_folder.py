@@ -2,30 +2,34 @@
 
 ::
 
-    results/<tech>/                    the technology's current cell rows with their findings
-    results/<tech>/_set_aside/         what could not be used in its report files
-    <run date>__MERGED/                the distinct rows of all results
-    <run date>__MERGED_Consolidated/   the worklist
+    results/<tech>/<version>/              a technology's cell rows with their findings
+    results/<tech>/<version>/_set_aside/   what could not be used in its report files
+    results/<tech>/_commits/               numbered markers, of which the last names the current version
+    header_faults/<run date>/              the report files that lack a needed column
+    <run date>__MERGED/                    the distinct rows of all results
+    <run date>__MERGED_Consolidated/       the worklist
+
+A result is written in its final place and becomes current by one small marker. At every moment a
+technology therefore has either its earlier result or its new one, and no result is ever copied.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+import uuid
+from collections.abc import Iterable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorwatch.columns import DETAIL_ROW, WORKLIST_ROW
+from sectorwatch.columns import DETAIL_ROW, WORKLIST_ROW, unknown_headers
 from sectorwatch.filesystem import Location
-from sectorwatch.operators.shaping import no_rows, order_detail, union_reports
+from sectorwatch.operators.shaping import detail_order, no_rows, order_detail, union_reports
 from sectorwatch.operators.worklist import order_worklist, rank_worklist
-from sectorwatch.session import run_together
-from sectorwatch.sinks.publishing import draft_in, publish
-from sectorwatch.sinks.reports import write_by_tech, write_report, write_report_file
-from sectorwatch.sources.exports import any_part, cast_measures, read_export, read_results, text_schema
+from sectorwatch.sinks.publishing import draft_in
+from sectorwatch.sinks.reports import write_parts, write_report, write_report_file
+from sectorwatch.sources.exports import cast_measures, read_export, read_results, text_schema
 
-_SEAL = "_COMPLETE.json"
 # The underscore hides the table from readers of the result; the inner folder can still be read itself.
 _SET_ASIDE = "_set_aside/rows"
 
@@ -42,8 +46,19 @@ class ExportFolder:
         self.root = Location(spark, path)
 
     def result_location(self, tech: str) -> Location:
-        """The folder of a technology's result."""
-        return self.root / "results" / tech
+        """The folder of a technology's current result.
+
+        Raises:
+            FileNotFoundError: If it has none.
+        """
+        commit = self._last_commit(tech)
+        if commit is None:
+            raise FileNotFoundError(f"{self.root.path} holds no result of {tech}")
+        return self._feed(tech) / commit["version"]
+
+    def header_faults_location(self, run_date: str) -> Location:
+        """The Parquet table of a run's faulty report files. It is missing if there never were any."""
+        return self.root / "header_faults" / check_run_date(run_date)
 
     def set_aside_location(self, tech: str) -> Location:
         """The Parquet table of what was set aside for a result. It is missing if nothing was."""
@@ -59,29 +74,31 @@ class ExportFolder:
 
     def result_source(self, tech: str) -> str | None:
         """What the technology's result was made from, or ``None`` unless all of it is there."""
-        result = self.result_location(tech)
-        if not (result / _SEAL).exists():
-            return None
-        seal = json.loads((result / _SEAL).read_text())
-        return seal["source"] if seal["bytes"] == _data_bytes(result) else None
-
-    def write_results(self, detail: DataFrame, set_aside: DataFrame, sources: Mapping[str, str]) -> None:
-        """Replace the result of each technology in ``sources``, also where it has no rows now.
-
-        Each result is sealed with its source and its size before it is published.
-        """
-        results, rejects = draft_in(self.root), draft_in(self.root)
-        written, _ = run_together(
-            self.spark,
-            lambda: write_by_tech(order_detail(detail), results),
-            lambda: set_aside.write.partitionBy("tech").parquet(rejects.path),
-        )
-        for tech, source in sources.items():
-            draft = written.get(tech, results / tech)
-            if (rejects / f"tech={tech}").exists():
-                (rejects / f"tech={tech}").move_to(draft / _SET_ASIDE)
-            (draft / _SEAL).write_text(json.dumps({"source": source, "bytes": _data_bytes(draft)}))
-            publish(draft, self.result_location(tech))
+        commit = self._last_commit(tech)
+        is_whole = commit is not None and commit["bytes"] == (self._feed(tech) / commit["version"]).size()
+        return commit["source"] if is_whole else None
+
+    def expect_results(self, techs: Iterable[str]) -> None:
+        """Note that ``techs`` are due, so that no report is built without them if the run stops."""
+        for tech in techs:
+            self._feed(tech).make_folder()
+
+    def draft_set_aside(self, rows: DataFrame) -> dict[str, Location]:
+        """Write what is set aside in all feeds, and give the part of each, for ``write_result``."""
+        draft = draft_in(self.root)
+        rows.hint("rebalance", "tech").write.partitionBy("tech").parquet(draft.path)
+        return {entry.name.removeprefix("tech="): draft / entry.name for entry in draft.entries("tech=*")}
+
+    def write_result(self, tech: str, detail: DataFrame, source: str, set_aside: Location | None = None) -> None:
+        """Write and commit one technology's result, also if it has no rows, whatever becomes of the others."""
+        version = self._feed(tech) / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        write_parts(order_detail(detail), version, ".")
+        if set_aside is not None:
+            set_aside.move_to(version / _SET_ASIDE)
+        earlier = self._last_commit(tech)
+        number = earlier["number"] + 1 if earlier else 0
+        commit = {"number": number, "version": version.name, "source": source, "bytes": version.size()}
+        (self._feed(tech) / "_commits" / f"{number:06d}.json").write_text(json.dumps(commit))
 
     def read_results(self, techs: Iterable[str]) -> DataFrame:
         """The stored results of ``techs``, stacked by column name.
@@ -89,21 +106,25 @@ class ExportFolder:
         Raises:
             IncompleteResultError: If one of them is only partly written.
         """
-        present = [tech for tech in techs if self.result_location(tech).exists()]
+        present = [tech for tech in techs if self._feed(tech).exists()]
         torn = [tech for tech in present if self.result_source(tech) is None]
         if torn:
             raise IncompleteResultError(
                 f"the result of {', '.join(torn)} in {self.root.path} is only partly written; "
                 "run again with the report files of that feed"
             )
-        results = read_results(filter(any_part, map(self.result_location, present)))
+        results = read_results(map(self.result_location, present))
         if not results:
             return cast_measures(no_rows(self.spark, text_schema(DETAIL_ROW)))
         return union_reports(results)
 
     def write_merged(self, merged: DataFrame, run_date: str) -> None:
-        """Replace the merged report of ``run_date``. Reports of other dates stay."""
-        write_report(order_detail(merged.select(*DETAIL_ROW)), self.merged_location(run_date))
+        """Replace the merged report of ``run_date``. Reports of other dates stay.
+
+        Each part file is in order. One order over all parts would take a second shuffle of every row.
+        """
+        columns = [*(name for name in DETAIL_ROW if name in merged.columns), *unknown_headers(merged.columns)]
+        write_report(merged.select(columns).sortWithinPartitions(*detail_order()), self.merged_location(run_date))
 
     def read_merged(self, run_date: str) -> DataFrame:
         """The merged report of ``run_date``."""
@@ -123,6 +144,14 @@ class ExportFolder:
         """The worklist of ``run_date``, in order and with each row's ``position``."""
         return rank_worklist(read_export(self.worklist_location(run_date)))
 
+    def _feed(self, tech: str) -> Location:
+        return self.root / "results" / tech
+
+    def _last_commit(self, tech: str) -> dict | None:
+        commits = self._feed(tech) / "_commits"
+        last = max((entry.name for entry in commits.entries("*.json")), default=None)
+        return json.loads((commits / last).read_text()) if last else None
+
 
 def check_run_date(run_date: str) -> str:
     """Return ``run_date`` if it is a real date written like ``20210208``."""
@@ -133,7 +162,3 @@ def check_run_date(run_date: str) -> str:
     if not valid:
         raise ValueError(f"a run date is written like 20210208, not {run_date!r}")
     return run_date
-
-
-def _data_bytes(result: Location) -> int:
-    return result.size() - (result / _SEAL).size() - (result / _SET_ASIDE).size()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import EXPORT_HEADERS, NUMBERS
+from sectorwatch.columns import NUMBERS, export_header
 from sectorwatch.filesystem import Location
 from sectorwatch.functions.numbers import format_number
 from sectorwatch.functions.text import SEPARATOR, quote_if_needed
@@ -22,14 +22,13 @@ def write_report(df: DataFrame, target: Location) -> None:
     Each part has the header. Taken in name order, the parts hold the rows in the order of ``df``.
     """
     with replacing(target) as draft:
-        df.select(*_text_columns(df.columns, ",")).write.options(**CSV_OPTIONS).csv(draft.path)
+        write_parts(df, draft, ",")
 
 
-def write_by_tech(df: DataFrame, folder: Location) -> dict[str, Location]:
-    """Write each technology's rows, with decimal points, to a subfolder of the new ``folder``."""
-    text = df.select(F.col("tech").alias("feed"), *_text_columns(df.columns, "."))
-    text.write.options(**CSV_OPTIONS).partitionBy("feed").csv(folder.path)
-    return {entry.name.removeprefix("feed="): folder / entry.name for entry in folder.entries("feed=*")}
+def write_parts(df: DataFrame, folder: Location, decimal: str) -> None:
+    """Write the new ``folder`` of part files, each with the header, using the given decimal mark."""
+    text = df.select(*(_text(name, decimal).alias(export_header(name)) for name in df.columns))
+    text.write.options(**CSV_OPTIONS).csv(folder.path)
 
 
 def write_report_file(df: DataFrame, target: Location) -> None:
@@ -46,7 +45,7 @@ def write_report_file(df: DataFrame, target: Location) -> None:
 
 def header_line(columns: Sequence[str]) -> str:
     """The header of a report with these columns."""
-    return SEPARATOR.join(EXPORT_HEADERS.get(name, name) for name in columns)
+    return SEPARATOR.join(map(export_header, columns))
 
 
 def record_line(columns: Sequence[str]) -> Column:
@@ -59,10 +58,6 @@ def _partition_number(part_name: str) -> int:
     return int(part_name.split("-")[1])
 
 
-def _text_columns(columns: Sequence[str], decimal: str) -> list[Column]:
-    return [_text(name, decimal).alias(EXPORT_HEADERS.get(name, name)) for name in columns]
-
-
 def _text(name: str, decimal: str = ".") -> Column:
     if name in NUMBERS:
         return format_number(F.col(name), decimal)

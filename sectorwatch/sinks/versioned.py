@@ -1,24 +1,31 @@
-"""Parquet tables that change load by load, without rewriting or deleting any file.
+"""Parquet tables that change load by load, without rewriting any file.
 
 Every load is written to a folder of its own and counts only once it is marked as complete. So a
 job may read the table while it writes the next load, a lost task can always read its input again,
-and a stop leaves either all of a load or none of it.
+and a stop leaves either all of a load or none of it. A compaction is written and marked likewise.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sectorwatch.filesystem import Location
+from sectorwatch.filesystem import Location, OwnFolder
+from sectorwatch.operators.joins import narrow_to_keys
 from sectorwatch.operators.shaping import no_rows
 
 Partition = tuple[str, ...]
+# What one load or compaction wrote for one partition: its folder, and the partition's path in it.
+Piece = tuple[str, str]
+
+TIDY_FROM_PIECES = 32
+_LOADS, _COMPACTIONS = "_complete", "_compacted"
 
 
 class VersionedTable:
@@ -29,83 +36,162 @@ class VersionedTable:
         partition_by: Non-null text columns with few combinations, such as technology and week.
         replace: Whether a load replaces the partitions for which it has rows (the whole table, if
             there are no partition columns) instead of adding to them.
+        fold: For a table of changes, what turns the rows of several loads into the current rows.
     """
 
-    def __init__(self, root: Location, partition_by: Sequence[str] = (), replace: bool = False):
+    def __init__(
+        self,
+        root: Location,
+        partition_by: Sequence[str] = (),
+        replace: bool = False,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self.root = root
         self.partition_by = list(partition_by)
         self.replace = replace
-        self._marks: dict[int, dict] = {}
+        self.fold = fold
+        self._marks: dict[tuple[str, int], dict] = {}
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def loads(self) -> list[int]:
         """The numbers of the complete loads, in rising order."""
-        marks = (self.root / "_complete").entries("*.json")
-        return sorted(int(mark.name.removesuffix(".json")) for mark in marks)
+        return self._numbers(_LOADS)
 
     def last_load(self) -> int:
         """The number of the newest complete load, or -1 for a table without any."""
         return max(self.loads(), default=-1)
 
+    def last_note(self) -> dict | None:
+        """The note that came with the newest load."""
+        return self._mark(_LOADS, self.last_load()).get("note") if self.loads() else None
+
     def partitions(self) -> set[Partition]:
         """The partitions that have rows."""
-        return {_partition(path) for load in self.loads() for path in self._mark(load)["partitions"]}
+        return {_partition(path) for _, path in self._pieces()}
 
-    def write(self, rows: DataFrame, load: int | None = None) -> int:
-        """Store ``rows`` as the given or the next load, and return its number."""
+    def write(self, rows: DataFrame, load: int | None = None, note: dict | None = None) -> int:
+        """Store ``rows`` as the given or the next load, with a small ``note``, and return its number."""
         number = self.last_load() + 1 if load is None else load
-        folder = self.root / f"written={number:06d}-{uuid.uuid4().hex[:12]}"
+        self._store(rows, _LOADS, number, note=note)
+        return number
+
+    def read(self, partitions: Collection[Partition] | None = None, loads: Iterable[int] | None = None) -> DataFrame:
+        """The rows as they are stored; only the files of the given ``partitions`` and ``loads`` are opened.
+
+        Raises:
+            FileNotFoundError: If nothing was ever loaded.
+        """
+        pieces = self._pieces() if loads is None else [piece for _, piece in self._pieces_of(loads)]
+        wanted = [piece for piece in pieces if partitions is None or _partition(piece[1]) in partitions]
+        return self._scan(f"{folder}/{path}" for folder, path in wanted)
+
+    def current(self) -> DataFrame:
+        """The rows after ``fold``, which only the partitions that lie in several pieces go through."""
+        scattered = {_partition(path) for path in self._paths_in_pieces(2)}
+        if not (self.fold and scattered):
+            return self.read()
+        return self.read(self.partitions() - scattered).unionByName(self.fold(self.read(scattered)))
+
+    def read_touched_by(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The stored rows of the partitions into which ``rows`` would fall.
+
+        With ``keys``, those that cannot share them with one of ``rows`` may be left out.
+        """
+        counts = {tuple(row)[:-1]: row[-1] for row in rows.groupBy(self.partition_by).count().collect()}
+        stored = self.read(counts)
+        if not keys:
+            return stored
+        # A load lies mostly in new partitions. Only its other rows can meet a stored one.
+        met = self.partitions() & counts.keys()
+        late = rows.where(F.concat_ws("/", *self.partition_by).isin(["/".join(partition) for partition in met]))
+        return narrow_to_keys(stored, late, keys, sum(counts[partition] for partition in met))
+
+    def read_all_files(self) -> DataFrame:
+        """Every row in the table's folder, superseded or not, with its ``file``."""
+        return self._scan(self._folders()).withColumn("file", F.input_file_name())
+
+    def compact(self, min_pieces: int = 1) -> None:
+        """Rewrite each partition that lies in ``min_pieces`` or more as one piece of current rows."""
+        paths = self._paths_in_pieces(min_pieces)
+        if paths and not self.replace:
+            rows = self.read({_partition(path) for path in paths})
+            number = max(self._numbers(_COMPACTIONS), default=-1) + 1
+            current = self.fold(rows) if self.fold else rows
+            self._store(current, _COMPACTIONS, number, covers=paths, through=self.last_load())
+
+    def free_superseded(self) -> list[Location]:
+        """Remove the folders that this very object wrote and the table no longer needs.
+
+        The superseded folders of other runs stay. They are returned, for the storage's retention rules.
+        """
+        needed = {folder for folder, _ in self._pieces()}
+        for name in self._own_folders.keys() - needed:
+            self._own_folders.pop(name).remove()
+        return [self.root / name for name in self._folders() if name not in needed]
+
+    def tidy(self) -> None:
+        """The upkeep of a running stream: free what earlier calls superseded, and compact what is scattered."""
+        if self._numbers(_COMPACTIONS):
+            self.free_superseded()
+        self.compact(TIDY_FROM_PIECES)
+
+    def _store(self, rows: DataFrame, kind: str, number: int, **facts: object) -> None:
+        folder = self.root.make_own_folder(f"written={number:06d}")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        balanced.write.parquet(folder.path, partitionBy=self.partition_by)
+        balanced.write.mode("append").parquet(folder.path, partitionBy=self.partition_by)
         mark = {
             "folder": folder.name,
             "partitions": _subfolders(folder, len(self.partition_by)),
             "schema": rows.schema.jsonValue(),
         }
-        self._mark_file(number).write_text(json.dumps(mark))
-        return number
+        self._mark_file(kind, number).write_text(json.dumps(mark | facts))
+        self._own_folders[folder.name] = folder
 
-    def read(
-        self, partitions: Collection[Partition] | None = None, loads: Iterable[int] | None = None
-    ) -> DataFrame:
-        """The table's rows; only the files of the given ``partitions`` and ``loads`` are opened.
-
-        Raises:
-            FileNotFoundError: If nothing was ever loaded.
-        """
-        complete = self.loads()
-        if not complete:
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        if not self.loads():
             raise FileNotFoundError(f"no complete load in {self.root.path}")
-        schema = StructType.fromJson(self._mark(complete[-1])["schema"])
-        folders = [
-            (self.root / self._mark(load)["folder"] / path).pattern
-            for load, path in self._live_paths(complete if loads is None else loads)
-            if partitions is None or _partition(path) in partitions
-        ]
+        schema = StructType.fromJson(self._mark(_LOADS, self.last_load())["schema"])
+        folders = [(self.root / path).pattern for path in paths]
         if not folders:
             return no_rows(self.root.spark, schema)
         reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
         return reader.parquet(*folders).select(schema.names)
 
-    def read_touched_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions into which ``rows`` would fall."""
-        return self.read({tuple(row) for row in rows.select(self.partition_by).distinct().collect()})
-
-    def _live_paths(self, loads: Iterable[int]) -> Iterator[tuple[int, str]]:
+    def _pieces(self) -> list[Piece]:
+        """What makes up the table now: each partition's last compaction, and the loads after it."""
+        marks = (self._mark(_COMPACTIONS, number) for number in self._numbers(_COMPACTIONS))
+        compacted = {path: mark for mark in marks for path in mark["covers"]}
+        pieces = [(mark["folder"], path) for path, mark in compacted.items() if path in mark["partitions"]]
+        for load, (folder, path) in self._pieces_of(self.loads()):
+            if path not in compacted or load > compacted[path]["through"]:
+                pieces.append((folder, path))
+        return pieces
+
+    def _pieces_of(self, loads: Iterable[int]) -> Iterator[tuple[int, Piece]]:
         replaced = set()
         for load in sorted(loads, reverse=True):
-            paths = self._mark(load)["partitions"]
-            yield from ((load, path) for path in paths if path not in replaced)
+            mark = self._mark(_LOADS, load)
+            yield from ((load, (mark["folder"], path)) for path in mark["partitions"] if path not in replaced)
             if self.replace:
-                replaced.update(paths)
+                replaced.update(mark["partitions"])
+
+    def _paths_in_pieces(self, least: int) -> list[str]:
+        return [path for path, pieces in Counter(path for _, path in self._pieces()).items() if pieces >= least]
+
+    def _folders(self) -> list[str]:
+        return [entry.name for entry in self.root.entries("written=*")]
+
+    def _numbers(self, kind: str) -> list[int]:
+        return sorted(int(mark.name.removesuffix(".json")) for mark in (self.root / kind).entries("*.json"))
 
-    def _mark(self, load: int) -> dict:
-        if load not in self._marks:
-            self._marks[load] = json.loads(self._mark_file(load).read_text())
-        return self._marks[load]
+    def _mark(self, kind: str, number: int) -> dict:
+        if (kind, number) not in self._marks:
+            self._marks[kind, number] = json.loads(self._mark_file(kind, number).read_text())
+        return self._marks[kind, number]
 
-    def _mark_file(self, load: int) -> Location:
-        return self.root / "_complete" / f"{load:06d}.json"
+    def _mark_file(self, kind: str, number: int) -> Location:
+        return self.root / kind / f"{number:06d}.json"
 
 
 def _subfolders(folder: Location, depth: int) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sectorwatch.columns import EXPORT_HEADERS, NUMBERS
+from sectorwatch.columns import NUMBERS, exported_column
 from sectorwatch.filesystem import Location
 from sectorwatch.functions.numbers import finite
 from sectorwatch.functions.text import SEPARATOR
@@ -23,8 +23,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_COLUMN_NAMES = {header: name for name, header in EXPORT_HEADERS.items()}
-
 
 def read_results(sources: Iterable[Location]) -> list[DataFrame]:
     """Read exported files, or folders of part files, as one table per header found among them.
@@ -68,11 +66,14 @@ def cast_measures(text: DataFrame) -> DataFrame:
 def _read_alike(header_line: str, sources: list[Location]) -> DataFrame:
     headers = next(csv.reader([header_line.removeprefix("\ufeff")], delimiter=SEPARATOR))
     spark = sources[0].spark
+    names = [exported_column(header) for header in headers]
+    # Spark can check the parts' headers against a schema only if they differ in more than case.
+    checkable = len({header.lower() for header in headers}) == len(headers)
     text = (
-        spark.read.schema(text_schema(headers))
-        .options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
+        spark.read.schema(text_schema(headers if checkable else names))
+        .options(**CSV_OPTIONS, enforceSchema=not checkable, mode="FAILFAST")
         # Left to itself, Spark would also end a record at a carriage return inside a value.
         .option("lineSep", "\r\n" if header_line.endswith("\r") else "\n")
         .csv([source.pattern for source in sources])
     )
-    return cast_measures(text.toDF(*(_COLUMN_NAMES.get(header, header) for header in headers)))
+    return cast_measures(text.toDF(*names))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import REPORT_FIELDS
-from sectorwatch.config import DEFAULTS, REPORT_HEADERS, Settings
-from sectorwatch.functions.text import join_labels, null_if_missing
+from sectorwatch.config import DEFAULTS, Settings
+from sectorwatch.functions.constants import constant_array
+from sectorwatch.functions.extras import pack_extras
+from sectorwatch.functions.text import null_if_missing
 from sectorwatch.operators.shaping import default_column, tag_feed, union_reports
 
 
@@ -23,40 +24,33 @@ def stack_feeds(feeds: Mapping[str, Iterable[DataFrame]], settings: Settings = D
     """
     stacked = []
     for tech, reports in feeds.items():
-        feed = union_reports(harmonize_headers(report, settings.headers) for report in reports)
-        stacked.append(tag_feed(_as_raw_rows(default_column(feed, "traffic", "0"), settings), tech))
+        feed = default_column(union_reports(harmonize_headers(report, settings) for report in reports), "traffic", "0")
+        absent = {name: F.lit(None).cast("string") for name in REPORT_FIELDS if name not in feed.columns}
+        stacked.append(tag_feed(feed.withColumns(absent).select(*REPORT_FIELDS, "extras"), tech))
     return union_reports(stacked)
 
 
-def harmonize_headers(report: DataFrame, headers: Mapping[str, str] = REPORT_HEADERS) -> DataFrame:
-    """Give the known headers of a report our column names, and leave the others as they are.
+def harmonize_headers(report: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the known headers of a report our column names, and gather the other columns in ``extras``.
+
+    Columns are taken by their place, so headers count exactly although Spark ignores case in names.
 
     Raises:
         ValueError: If two headers would fill the same column.
     """
-    texts = [
+    known, other_headers, other_values = [], [], []
+    for place, text in enumerate(report.columns, 1):
+        value = F.col(f"field_{place}").cast("string")
         # Spark's CSV reader calls a blank header "_c" and its index.
-        f"column {index + 1}" if re.fullmatch(f"(_c{index})?", text) else text
-        for index, text in enumerate(report.columns)
-    ]
-    names = [headers.get(text, text) for text in texts]
-    doubled = sorted(name for name, count in Counter(names).items() if count > 1)
+        blank = text in ("", f"_c{place - 1}")
+        if name := settings.blank_headers.get(place) if blank else settings.headers.get(text):
+            known.append((name, value))
+        else:
+            other_headers.append(f"column {place}" if blank else text)
+            other_values.append(null_if_missing(value, settings.missing_marks))
+    doubled = sorted(name for name, count in Counter(name for name, _ in known).items() if count > 1)
     if doubled:
         raise ValueError(f"several headers fill the same column: {', '.join(doubled)}")
-    return report.toDF(*names)
-
-
-def _as_raw_rows(feed: DataFrame, settings: Settings) -> DataFrame:
-    def text(name: str) -> Column:
-        quoted = name.replace("`", "``")
-        return (F.col(f"`{quoted}`") if name in feed.columns else F.lit(None)).cast("string")
-
-    extras = [
-        F.concat(F.lit(f"{name}="), null_if_missing(text(name), settings.missing_marks))
-        for name in feed.columns
-        if name not in REPORT_FIELDS
-    ]
-    return feed.select(
-        *(text(name).alias(name) for name in REPORT_FIELDS),
-        join_labels(F.sort_array(F.array(*extras).cast("array<string>"))).alias("extras"),
-    )
+    extras = pack_extras(constant_array(other_headers), F.array(*other_values).cast("array<string>"), settings)
+    by_place = report.toDF(*(f"field_{place}" for place in range(1, len(report.columns) + 1)))
+    return by_place.select(*(value.alias(name) for name, value in known), extras.alias("extras"))

@@ -3,138 +3,139 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from functools import cached_property
+import math
+import time
+from collections.abc import Iterable, Iterator
+from functools import cached_property, partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from sectorwatch.config import DEFAULTS, Settings
-from sectorwatch.filesystem import Entry, Location
-from sectorwatch.operators.shaping import no_rows
-from sectorwatch.session import shared_folder
-from sectorwatch.sources.tables import follow_files
+from sectorwatch.filesystem import Location
+from sectorwatch.session import checkpoint, ship_package
+from sectorwatch.sources.file_access import BLOCKS, FILES, LISTING, ReportStore
 
-_LISTING = pa.schema({"path": pa.string(), "tech": pa.string(), "modified_ms": pa.int64()})
-_COPY_PREFIX = "copy"
+MAX_BLOCK_BYTES = 4 * 1024 * 1024
 
 
 class ImportFolder:
-    """The report files under ``path``, and their text.
+    """The report files under ``path``, and their text. Executors do all listing and reading.
 
     A report file lies directly in a feed's folder and is named ``*.csv``, without a leading dot.
-    Everything else is ignored, and so is a feed whose folder is missing or empty.
-
-    Text comes as one row per line. ``file`` identifies its file (see ``file_path`` and
-    ``file_tech``), and ``block`` is the byte offset of the piece of that file which one task read.
+    Everything else is ignored, and so is a feed whose folder is missing or empty. The folder is
+    listed once, on first use, unless a ``listing`` names the files to read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, settings: Settings = DEFAULTS, listing: DataFrame | None = None
+    ) -> None:
+        ship_package(spark)
         self.spark = spark
         self.root = Location(spark, path)
         self.settings = settings
+        self._store = ReportStore(self.root.uri)
+        self._listing = listing
 
     @cached_property
+    def files(self) -> DataFrame:
+        """One row per report file, even an empty one: ``path``, ``tech``, ``size`` and ``modified_ms``.
+
+        A file with a header also has its ``header_line``, that line's number ``header_no``, and the
+        offset ``data_start`` of the lines after it.
+        """
+        listing = self._list() if self._listing is None else self._listing.select(LISTING.names)
+        find_headers = partial(self._store.find_headers, title_lines=self.settings.title_lines)
+        cores = self.spark.sparkContext.defaultParallelism
+        return checkpoint(listing.repartition(cores).mapInArrow(find_headers, from_arrow_schema(FILES)))
+
+    @property
     def techs(self) -> list[str]:
-        """The feeds that have at least one report file, even an empty one."""
-        return [tech for tech in self.settings.techs if any(self._files(tech))]
+        """The feeds that have at least one report file."""
+        return [tech for tech in self.settings.techs if tech in self._feeds]
 
     def only(self, *techs: str) -> ImportFolder:
-        """The same folder for some of the feeds."""
-        return ImportFolder(self.spark, self.root.path, self.settings.only(*techs))
+        """The same files for some of the feeds."""
+        narrowed = ImportFolder(self.spark, self.root.path, self.settings.only(*techs))
+        narrowed.files = self.files.where(F.col("tech").isin(*techs))
+        narrowed._feeds = {tech: feed for tech, feed in self._feeds.items() if tech in techs}
+        return narrowed
 
     def fingerprints(self) -> dict[str, str]:
         """For each of ``techs``, a digest of its files' names, sizes and times, and of the settings."""
-        if not self.techs:
-            return {}
-        # This source opens no file as long as its content is not asked for.
-        files = self._scan(self.spark.read.format("binaryFile"), self.root, self._feed_folders())
-        hashed = F.bit_xor(F.xxhash64("file", "length", "modificationTime"))
-        hashes = dict(files.groupBy(file_tech(F.col("file"))).agg(hashed).collect())
-
-        def digest(tech: str) -> str:
-            state = (hashes.get(tech), sorted(self._hidden_files(tech)), self.settings.only(tech))
-            return hashlib.sha256(repr(state).encode()).hexdigest()
+        states = {tech: (self._feeds[tech].digest, self.settings.only(tech)) for tech in self.techs}
+        return {tech: hashlib.sha256(repr(state).encode()).hexdigest() for tech, state in states.items()}
 
-        return {tech: digest(tech) for tech in self.techs}
+    def blocks(self) -> DataFrame:
+        """The ``lines`` after each header, without their endings, in one row per block of a few megabytes.
 
-    def listing(self) -> DataFrame:
-        """One row per report file: its ``path`` in the folder, ``tech`` and ``modified_ms``.
-
-        It comes from the file system itself, because Spark's sources leave out empty files.
-        """
-        rows = [
-            {"path": f"{tech}/{entry.name}", "tech": tech, "modified_ms": entry.modified_ms}
-            for tech in self.techs
-            for entry in self._files(tech)
-        ]
-        return self.spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING))
-
-    def lines(self) -> DataFrame:
-        """All lines of all report files. A large file is read by many tasks."""
-        if not self.techs:
-            return no_rows(self.spark, "file string, block bigint, line string")
-        lines = self._scan_lines(self.spark.read, self.root, self._feed_folders())
-        hidden = self.hidden_lines()
-        return lines if hidden is None else lines.unionByName(hidden)
-
-    def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
-        """``lines`` as a stream of whole files, oldest first, but without ``hidden_lines``."""
-        return self._scan_lines(follow_files(self.spark, files_per_batch), self.root, self.root.pattern)
-
-    def hidden_lines(self) -> DataFrame | None:
-        """The lines of the report files whose names start with ``_``, if there are any.
-
-        Spark takes such files for its own bookkeeping and never reads them, so they are read from
-        copies under another name.
+        ``block`` is the block's offset in its file. A large file is read by many tasks, each of which
+        takes ``spark.sql.files.maxPartitionBytes``.
         """
-        hidden = [(tech, entry.name) for tech in self.techs for entry in self._hidden_files(tech)]
-        if not hidden:
-            return None
-        copies = shared_folder(self.spark).make_temporary_folder("hidden-reports")
-        for tech, name in hidden:
-            (copies / tech / f"{_COPY_PREFIX}{name}").write_joined([self.root / tech / name])
-        own_name = F.replace("file", F.lit(f"/{_COPY_PREFIX}"), F.lit("/"))
-        return self._scan_lines(self.spark.read, copies, copies.pattern).withColumn("file", own_name)
-
-    def _files(self, tech: str, names: str = "[!.]*.csv") -> Iterator[Entry]:
-        return (entry for entry in (self.root / tech).entries(names) if entry.is_file)
-
-    def _hidden_files(self, tech: str) -> Iterator[Entry]:
-        return self._files(tech, "_*.csv")
-
-    def _feed_folders(self) -> list[str]:
-        return [(self.root / tech).pattern for tech in self.techs]
-
-    def _scan(
-        self, reader: DataFrameReader | DataStreamReader, root: Location, paths: str | list[str]
-    ) -> DataFrame:
-        # The recursive lookup keeps Spark from taking a subfolder like "year=2021" for a partition.
-        # Files in subfolders are then pruned by their path, before they are opened.
-        found = reader.load(paths, pathGlobFilter="[!_]*.csv", recursiveFileLookup=True)
-        uri = F.col("_metadata.file_path")
-        file = F.substring_index(uri, "/", -2)
-        one_folder_deep = uri.endswith(F.concat(F.lit(f"{root.uri_path}/"), file))
-        in_a_feed = file_tech(file).isin(self.settings.techs)
-        return found.where(one_folder_deep & in_a_feed).withColumn("file", file)
-
-    def _scan_lines(
-        self, reader: DataFrameReader | DataStreamReader, root: Location, paths: str | list[str]
-    ) -> DataFrame:
-        text = F.col("value")
-        line = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r+\z", "")).otherwise(text)
-        return self._scan(reader.format("text").option("lineSep", "\n"), root, paths).select(
-            "file", F.col("_metadata.file_block_start").alias("block"), line.alias("line")
+        task_bytes = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        block_bytes = min(task_bytes, MAX_BLOCK_BYTES)
+        tasks = math.ceil(sum(feed.size for feed in self._feeds.values()) / task_bytes)
+        offsets = F.explode(F.sequence("data_start", F.col("size") - 1, F.lit(block_bytes)))
+        return (
+            self.files.where(F.col("data_start") < F.col("size"))
+            .withColumn("block", offsets)
+            .repartition(max(tasks, self.spark.sparkContext.defaultParallelism))
+            .mapInArrow(partial(self._store.read_blocks, block_bytes=block_bytes), from_arrow_schema(BLOCKS))
         )
 
+    def follow(self) -> DataFrame:
+        """A stream in which every batch is a fresh listing of the folder."""
+        self.spark.dataSource.register(_ListingSource)
+        options = {"uri": self._store.uri, "techs": "/".join(self.settings.techs)}
+        return self.spark.readStream.format(_ListingSource.name()).options(**options).load()
+
+    @cached_property
+    def _feeds(self) -> dict[str, Row]:
+        digest = F.bit_xor(F.xxhash64("path", "size", "modified_ms")).alias("digest")
+        feeds = self.files.groupBy("tech").agg(F.sum("size").alias("size"), digest)
+        return {feed.tech: feed for feed in feeds.collect()}
+
+    def _list(self) -> DataFrame:
+        store, techs = self._store, self.settings.techs
+
+        def list_feeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (store.list_feed(techs[number]) for batch in batches for number in batch["id"].to_pylist())
+
+        feeds = self.spark.range(0, len(techs), numPartitions=max(len(techs), 1))
+        return feeds.mapInArrow(list_feeds, from_arrow_schema(LISTING))
+
+
+class _ListingReader(DataSourceStreamReader):
+    """The offset is the time, so that each trigger looks at the folder, whatever else has happened."""
+
+    def __init__(self, store: ReportStore, techs: list[str]) -> None:
+        self.store = store
+        self.techs = techs
+
+    def initialOffset(self) -> dict:
+        return {"time_ns": 0}
+
+    def latestOffset(self) -> dict:
+        return {"time_ns": time.time_ns()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(tech) for tech in self.techs]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        yield self.store.list_feed(partition.value)
+
 
-def file_tech(file: Column) -> Column:
-    """The feed of a line's ``file``, which is the name of its folder."""
-    return F.substring_index(file, "/", 1)
+class _ListingSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "report_listing"
 
+    def schema(self) -> StructType:
+        return from_arrow_schema(LISTING)
 
-def file_path(file: Column) -> Column:
-    """The path of a line's ``file`` within the import folder. ``file`` itself is percent-encoded."""
-    return F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
+    def streamReader(self, schema: StructType) -> _ListingReader:
+        return _ListingReader(ReportStore(self.options["uri"]), self.options["techs"].split("/"))

@@ -1,35 +1,39 @@
 """Parsing report files: title lines, then a header, then ``;``-separated data lines.
 
 Spark's CSV reader cannot skip title lines, and it aligns files by position, so reports with
-reordered columns would get their values swapped. Here the files are read as splittable text
-instead. A first pass finds each file's header, and a second joins every line to its file's layout.
-The plan is the same for one layout as for thousands.
+reordered columns would get their values swapped. Here every block of lines comes with its file's
+header instead. Its layout is worked out once per block, without a join, and the plan is the same for
+one layout as for thousands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorwatch.columns import RAW_ROW, REPORT_FIELDS
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.functions.constants import constant_array, lookup
+from sectorwatch.functions.extras import pack_extras
 from sectorwatch.functions.text import count_fields, join_labels, null_if_missing, split_fields
 from sectorwatch.functions.windows import per
-from sectorwatch.operators.joins import attach, broadcast_if_small
-from sectorwatch.session import checkpoint
-from sectorwatch.sources.import_folder import ImportFolder, file_path, file_tech
+from sectorwatch.operators.joins import attach
+from sectorwatch.session import materialize
+from sectorwatch.sources.import_folder import ImportFolder
 
-# A generous estimate of what one header field adds to a file's layout, besides its own text.
-_LAYOUT_BYTES_PER_FIELD = 48
+# Without one of these, a file's rows would silently distort the totals or the worklist.
+NEEDED_COLUMNS = ("area_code", "availability", "band", "cell", "node", "volume", "week_label")
+
+# What it takes to tell a line's number later. A block's last line stands for the block.
+_LINE_NOTE = ("path", "tech", "header_no", "block", "block_lines", "index", "line", "line_fields", "header_fields")
 
 
 def read_feeds(spark: SparkSession, import_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The distinct raw rows of all report files in an import folder."""
-    return ReportParser(ImportFolder(spark, import_dir, settings).lines(), settings).distinct_rows()
+    return ReportParser(ImportFolder(spark, import_dir, settings)).distinct_rows()
 
 
 def read_reports(spark: SparkSession, import_dir: str, tech: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,40 +42,29 @@ def read_reports(spark: SparkSession, import_dir: str, tech: str, settings: Sett
 
 
 class ReportParser:
-    """Turns the lines of whole report files, as ``ImportFolder`` gives them, into rows."""
+    """Turns the report files of an import folder into rows."""
 
-    def __init__(self, lines: DataFrame, settings: Settings = DEFAULTS) -> None:
-        self.lines = lines
-        self.settings = settings
+    def __init__(self, folder: ImportFolder) -> None:
+        self.folder = folder
+        self.settings = folder.settings
 
     @cached_property
     def headers(self) -> DataFrame:
-        """One row per ``file`` that has a header: the first non-empty line after the titles.
+        """The folder's files with their ``header``, which is null for a file without one.
 
-        ``head_lines`` holds the title lines and the header as text. ``header`` has one struct per
-        field, with its ``place`` from 0, its ``text`` and the ``column`` it fills, if any.
+        It has one struct per field, with its ``place`` from 0, its ``text`` and the ``column`` it fills, if any.
         """
-        titles = self.settings.title_lines
-        # The head is among the first few empty and the first few non-empty lines. Spark cuts every
-        # partition down to those before it shuffles.
-        from_top = per("file", "empty").orderBy("block", "order")
-        tops = (
-            self._ordered_lines()
-            .withColumn("empty", F.col("line") == "")
-            .withColumn("nth", F.row_number().over(from_top))
-            .where(F.col("nth") <= titles + 1)
-            .groupBy("file")
-            .agg(F.sort_array(F.collect_list(F.struct("block", "order", "line"))).alias("top"))
-        )
-        top = F.col("top.line")
-        header = F.get(F.array_remove(F.slice(top, titles + 1, F.size(top)), ""), 0)
-        return checkpoint(
-            tops.where(header.isNotNull()).select(
-                "file",
-                F.concat(F.slice(top, 1, titles), F.array(header)).alias("head_lines"),
-                _describe_header(header, self.settings.headers).alias("header"),
-            )
-        )
+        return self.folder.files.withColumn("header", self._header)
+
+    def faulty_files(self) -> DataFrame:
+        """The ``path`` and ``tech`` of each file whose header lacks needed columns, with its ``missing_columns``."""
+        missing = join_labels(F.array_except(constant_array(NEEDED_COLUMNS), "header.column"))
+        return self.headers.select("path", "tech", missing.alias("missing_columns")).dropna()
+
+    def unknown_headers(self) -> dict[str, list[str]]:
+        """For each feed, the sorted names of the columns that go to ``extras``."""
+        others = self._with_layout(self.folder.files).select("tech", F.explode("others.name").alias("name"))
+        return dict(others.groupBy("tech").agg(F.sort_array(F.collect_set("name"))).collect())
 
     def distinct_rows(self, default_traffic: bool = True) -> DataFrame:
         """The distinct data rows of all files, in the columns ``columns.RAW_ROW``.
@@ -83,121 +76,96 @@ class ReportParser:
         return self.counted_rows(default_traffic=default_traffic).drop("copies")
 
     def counted_rows(self, by: Sequence[str] = (), default_traffic: bool = True) -> DataFrame:
-        """``distinct_rows`` with their number of ``copies``; per file if ``by`` is ``["file"]``."""
-        # A line does not know its number in the file. So all lines are parsed alike, and each head
-        # line is cancelled by a copy that counts -1. A data line with the same text survives that.
-        cancelled = self.headers.select(
-            "file", F.explode("head_lines").alias("line"), F.lit(-1).alias("copies")
-        )
-        lines = self.lines.select("file", "line", F.lit(1).alias("copies")).unionByName(cancelled)
-        with_layout = attach(lines.where(F.col("line") != ""), self._layouts, ["file"], "inner")
-        parsed = with_layout.withColumn("values", split_fields(F.col("line")))
-        aligned = reject_overlong_rows(parsed).withColumns(self._aligned_columns(default_traffic))
-        counted = aligned.groupBy(*by, *RAW_ROW).agg(F.sum("copies").alias("copies"))
+        """``distinct_rows`` with their number of ``copies``; per file if ``by`` is ``["path"]``."""
+        counted = self._parsed_lines(default_traffic).groupBy(*by, *RAW_ROW).agg(F.sum("copies").alias("copies"))
         return counted.where(F.col("copies") > 0)
 
+    def rows_and_overlong_lines(self) -> tuple[DataFrame, DataFrame]:
+        """``distinct_rows``, stored by feed, and the rejected ``ragged_lines``, from one pass over the text."""
+        lines = self._parsed_lines(default_traffic=True).withColumn("line_fields", F.size("values"))
+        is_noted = _ends_block() | (F.col("line_fields") > F.col("header_fields"))
+        entries = lines.withColumn("note", F.when(is_noted, F.struct(*_LINE_NOTE)))
+        counted = entries.groupBy(*RAW_ROW, "note").agg(F.sum("copies").alias("copies"))
+        stored = materialize(counted, partition_by=["tech"])
+        notes = stored.where(F.isnotnull("note.path")).select("note.*")
+        return stored.where(F.col("copies") > 0).select(*RAW_ROW), _number_lines(notes)
+
     def ragged_lines(self) -> DataFrame:
         """Every data line whose number of fields differs from its header's, with its line number.
 
         ``outcome`` is ``rejected`` for a line with too many fields and ``padded`` for too few.
         """
-        line_fields = count_fields(F.col("line"))
-        is_ragged = (F.col("line") != "") & (line_fields != F.col("header_fields"))
-        # A block's regular lines shrink to one count, which is enough to number the ragged ones.
-        groups = checkpoint(
-            attach(self._ordered_lines(), self._layouts, ["file"], "inner")
-            .withColumn("ragged", F.when(is_ragged, F.struct("order", "line", "header_fields")))
-            .groupBy("file", "block", "ragged")
-            .agg(F.count("*").alias("lines"), F.min("order").alias("first_order"))
-        )
-        lines_so_far = F.sum("lines").over(per("file").orderBy("block"))
-        blocks = (
-            groups.groupBy("file", "block")
-            .agg(F.sum("lines").alias("lines"), F.min("first_order").alias("first_order"))
-            .withColumn("first_line_no", lines_so_far - F.col("lines") + 1)
-        )
-        ragged = groups.where(F.isnotnull("ragged")).select("file", "block", "ragged.*")
-        line_no = F.col("first_line_no") + F.col("order") - F.col("first_order")
-        outcome = F.when(line_fields > F.col("header_fields"), "rejected").otherwise("padded")
-        return (
-            attach(ragged, blocks, ["file", "block"])
-            .where(line_no > self.settings.title_lines)
-            .select(
-                file_path(F.col("file")).alias("path"),
-                line_no.alias("line_no"),
-                file_tech(F.col("file")).alias("tech"),
-                "line",
-                line_fields.alias("line_fields"),
-                "header_fields",
-                outcome.alias("outcome"),
-            )
-        )
+        lines = self._lines().withColumn("line_fields", count_fields(F.col("line")))
+        is_ragged = (F.col("line") != "") & (F.col("line_fields") != F.col("header_fields"))
+        return _number_lines(materialize(lines.where(_ends_block() | is_ragged).select(*_LINE_NOTE)))
 
-    def _ordered_lines(self) -> DataFrame:
-        """The lines with ``order``, which rises by 1 from line to line within a block.
+    @cached_property
+    def _header(self) -> Column:
+        def describe(text: Column, place: Column) -> Column:
+            by_place = lookup(place + 1, self.settings.blank_headers)
+            column = F.when(text == "", by_place).otherwise(lookup(text, self.settings.headers))
+            return F.struct(place.alias("place"), text.alias("text"), column.alias("column"))
 
-        It means nothing outside the job that made it: Spark may cut the files anew for every job.
-        """
-        return self.lines.withColumn("order", F.monotonically_increasing_id())
+        return F.transform(split_fields(F.col("header_line")), describe)
 
-    @cached_property
-    def _feeds(self) -> list[Row]:
-        """For each feed, whether any file has a traffic column, and the size of its layouts."""
-        text_bytes = F.octet_length(F.concat_ws("", "file", "header.text"))
+    def _with_layout(self, files: DataFrame) -> DataFrame:
+        """Add where a file keeps its columns: the ``places`` of ours, or -1, and its ``others``."""
+
+        def named(field: Column) -> Column:
+            name = F.when(field["text"] == "", F.format_string("column %d", field["place"] + 1))
+            return F.struct(field["place"].alias("place"), name.otherwise(field["text"]).alias("name"))
+
+        places = F.transform(constant_array(REPORT_FIELDS), lambda name: F.array_position("header.column", name) - 1)
+        others = F.transform(F.filter("header", lambda field: ~F.array_contains("places", field["place"])), named)
         return (
-            self.headers.groupBy(file_tech(F.col("file")).alias("tech"))
-            .agg(
-                F.count_if(F.array_contains("header.column", "traffic")).alias("traffic_files"),
-                F.sum(text_bytes + F.size("header") * _LAYOUT_BYTES_PER_FIELD).alias("layout_bytes"),
-            )
-            .collect()
+            files.withColumn("header", self._header)
+            .withColumn("places", places.cast("array<int>"))
+            .withColumns({"header_fields": F.size("header"), "others": others})
         )
 
-    @cached_property
-    def _layouts(self) -> DataFrame:
-        """Where each file keeps its columns: the ``places`` of ours, or -1, and its ``others``."""
-        places = F.transform(
-            constant_array(REPORT_FIELDS), lambda name: F.array_position("header.column", name) - 1
-        )
-        others = F.filter("header", lambda field: ~F.array_contains("places", field["place"]))
-        layouts = self.headers.withColumn("places", places.cast("array<int>")).select(
-            "file", F.size("header").alias("header_fields"), "places", others.alias("others")
-        )
-        return broadcast_if_small(layouts, sum(feed.layout_bytes for feed in self._feeds))
+    def _lines(self) -> DataFrame:
+        """Each line with its layout and its ``index`` in its block. One more, empty line ends every block."""
+        blocks = self._with_layout(self.folder.blocks()).withColumn("block_lines", F.size("lines"))
+        return blocks.select("*", F.posexplode(F.array_append("lines", "")).alias("index", "line"))
 
-    def _aligned_columns(self, default_traffic: bool) -> dict[str, Column]:
+    def _parsed_lines(self, default_traffic: bool) -> DataFrame:
         def value_at(place: Column) -> Column:
             return null_if_missing(F.get("values", place), self.settings.missing_marks)
 
-        def extra(field: Column) -> Column:
-            name = _header_name(field["text"], field["place"])
-            return F.concat(name, F.lit("="), value_at(field["place"]))
-
         columns = {name: value_at(F.get("places", index)) for index, name in enumerate(REPORT_FIELDS)}
-        columns["tech"] = file_tech(F.col("file"))
-        columns["extras"] = join_labels(F.sort_array(F.transform("others", extra)))
+        columns["extras"] = pack_extras(F.col("others.name"), F.transform("others.place", value_at), self.settings)
         if default_traffic:
-            lacking = columns["tech"].isin([feed.tech for feed in self._feeds if not feed.traffic_files])
-            columns["traffic"] = F.when(lacking, "0").otherwise(columns["traffic"])
-        return columns
+            voiced = self.headers.where(F.array_contains("header.column", "traffic")).select("tech").distinct()
+            has_traffic = F.col("tech").isin([feed.tech for feed in voiced.collect()])
+            columns["traffic"] = F.when(has_traffic, columns["traffic"]).otherwise("0")
+        split = self._lines().withColumn("values", split_fields(F.col("line")))
+        return reject_overlong_rows(split).withColumns(columns)
 
 
 def reject_overlong_rows(parsed: DataFrame) -> DataFrame:
-    """Let a line with more ``values`` than ``header_fields`` count for no ``copies`` at all.
+    """Add ``copies``: 1, but 0 for an empty ``line`` and for one with more ``values`` than ``header_fields``.
 
     A filter would do the same, but Spark would then split every line twice.
     """
-    fits = F.size("values") <= F.col("header_fields")
-    return parsed.withColumn("copies", F.when(fits, F.col("copies")).otherwise(0))
-
-
-def _describe_header(line: Column, known: Mapping[str, str]) -> Column:
-    def describe(text: Column, place: Column) -> Column:
-        column = lookup(_header_name(text, place), known)
-        return F.struct(place.alias("place"), text.alias("text"), column.alias("column"))
-
-    return F.transform(split_fields(line), describe)
-
-
-def _header_name(text: Column, place: Column) -> Column:
-    return F.when(text == "", F.format_string("column %d", place + 1)).otherwise(text)
+    fits = (F.col("line") != "") & (F.size("values") <= F.col("header_fields"))
+    return parsed.withColumn("copies", fits.cast("int"))
+
+
+def _ends_block() -> Column:
+    return F.col("index") == F.col("block_lines")
+
+
+def _number_lines(notes: DataFrame) -> DataFrame:
+    """Give the noted lines their number in the file, from the lengths of the blocks before theirs."""
+    lines_before = F.sum("block_lines").over(per("path").orderBy("block")) - F.col("block_lines")
+    blocks = notes.where(_ends_block()).select("path", "block", lines_before.alias("lines_before"))
+    outcome = F.when(F.col("line_fields") > F.col("header_fields"), "rejected").otherwise("padded")
+    return attach(notes.where(~_ends_block()), blocks, ["path", "block"]).select(
+        "path",
+        (F.col("header_no") + F.col("lines_before") + F.col("index") + 1).alias("line_no"),
+        "tech",
+        "line",
+        "line_fields",
+        "header_fields",
+        outcome.alias("outcome"),
+    )

@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sectorwatch.columns import CELL_ROW, RAW_ROW
 from sectorwatch.incremental.ledger import NO_WEEK, RowLedger
@@ -23,35 +22,41 @@ class ReportFileStream(StreamingJob):
 
     Files must appear whole, by a rename. Each is read by its own header. Since a later file may
     bring a column that no earlier one had, traffic is null wherever a row's own file lacks it.
+
+    Every trigger lists the folder and sets that against a table of the files that are done. So no file
+    is missed for its name or its age, and one that is replaced is read again.
     """
 
+    _files_per_load: int | None = None
+
     @cached_property
     def _ledger(self) -> RowLedger:
         return RowLedger(self.state / "landed")
 
-    def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        # A stream never sees the files whose names start with "_", so they are landed on each start.
-        hidden = self._folder().hidden_lines()
-        if hidden is not None:
-            self._land(hidden)
-        return super().start(interval, files_per_batch)
+    @cached_property
+    def _done(self) -> VersionedTable:
+        return VersionedTable(self.state / "files")
 
     def stream(self, files_per_batch: int | None) -> DataFrame:
-        return self._folder().stream_lines(files_per_batch)
+        self._files_per_load = files_per_batch
+        return ImportFolder(self.spark, self.source.path, self.settings).follow()
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._land(batch)
+        listing = checkpoint(batch)
+        while not (files := self._next_files(listing)).isEmpty():
+            parser = ReportParser(ImportFolder(self.spark, self.source.path, self.settings, files))
+            # The ledger looks at a load more than once, and parsing is too dear to repeat.
+            self._ledger.append(checkpoint(parser.distinct_rows(default_traffic=False)))
+            self._done.write(files)
+            self._ledger.table.tidy()
+            self._done.tidy()
 
     def read(self) -> DataFrame:
         return self._ledger.read().select(*RAW_ROW)
 
-    def _folder(self) -> ImportFolder:
-        return ImportFolder(self.spark, self.source.path, self.settings)
-
-    def _land(self, lines: DataFrame) -> None:
-        rows = ReportParser(lines, self.settings).distinct_rows(default_traffic=False)
-        # The ledger looks at a load twice, and parsing is too dear to repeat.
-        self._ledger.append(checkpoint(rows))
+    def _next_files(self, listing: DataFrame) -> DataFrame:
+        waiting = listing.subtract(self._done.read()) if self._done.loads() else listing
+        return waiting.orderBy("modified_ms", "path").limit(self._files_per_load) if self._files_per_load else waiting
 
 
 class CellWeekStream(StreamingJob):
@@ -76,6 +81,7 @@ class CellWeekStream(StreamingJob):
         self._ledger.forward(
             self._cells, lambda new: type_rows(new.where(has_week), self.settings).select(*CELL_ROW)
         )
+        self._ledger.table.tidy()
 
     def read(self) -> DataFrame:
         return self._cells.read()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -143,12 +144,12 @@ def spark_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def stop_before_marking(table_name: str) -> Iterator[None]:
+def stop_before_marking(table_name: str, marks: str = "_complete") -> Iterator[None]:
     """Stop whatever job has written a load of the named table, just before it marks it complete."""
     write_text = Location.write_text
 
     def write_unless_marking(location: Location, text: str) -> None:
-        if f"/{table_name}/_complete/" in location.path:
+        if f"/{table_name}/{marks}/" in location.path:
             raise InterruptedError
         write_text(location, text)
 
@@ -156,6 +157,20 @@ def stop_before_marking(table_name: str) -> Iterator[None]:
         yield
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB that knows the tables in ``data_dir`` by their names."""
     connection = duckdb.connect()

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import io
 from dataclasses import replace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sectorwatch import DEFAULTS
 from sectorwatch.columns import RAW_ROW
 from sectorwatch.filesystem import Location
 from sectorwatch.operators import joins
 from sectorwatch.quality.files import check_headers, file_lineage, quarantine_ragged_lines
+from sectorwatch.sources.file_access import ReportStore
 from sectorwatch.sources.frames import harmonize_headers, stack_feeds
 from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser, read_feeds, read_reports
@@ -87,7 +90,7 @@ def test_data_lines_that_look_like_the_head_are_data(spark, tmp_path):
 
 def test_only_csv_files_directly_in_a_feed_folder_are_reports(spark, tmp_path):
     root = tmp_path / "import [1] {x} 100%"
-    reports = ["4G/a b (1) [2].csv", "4G/50%+ação.csv", "4G/_first.csv", "4G/_a=b.csv", "3G/x=1.csv"]
+    reports = ["4G/a b (1) [2].csv", "4G/50%+ação.csv", "4G/_first.csv", "4G/_a=b.csv", "3G/x=1.csv", "3G/10:30.csv"]
     others = [
         "4G/.a.csv",
         "4G/a.CSV",
@@ -102,7 +105,7 @@ def test_only_csv_files_directly_in_a_feed_folder_are_reports(spark, tmp_path):
     write_file(root / "5G" / "empty.csv", [])
     write_file(root / "5G" / "titles only.csv", [*TITLES, ""])
     (root / "2G").mkdir()
-    parser = ReportParser(ImportFolder(spark, str(root)).lines())
+    parser = ReportParser(ImportFolder(spark, str(root)))
     assert sorted(row.cell for row in parser.distinct_rows().collect()) == sorted(reports)
     assert sorted(row.path for row in parser.ragged_lines().collect()) == sorted(reports)
 
@@ -148,7 +151,7 @@ def test_a_file_read_by_many_tasks_keeps_its_rows_and_line_numbers(
     )
     folder = ImportFolder(spark, str(tmp_path / "in"))
     with spark_conf(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert folder.lines().select("block").distinct().count() > 10
+        assert folder.blocks().select("block").distinct().count() > 10
         cells = {row.cell for row in read_feeds(spark, folder.root.path).collect()}
         ragged = quarantine_ragged_lines(folder, Location(spark, str(tmp_path / "quarantine")))
     assert cells == {f"C{number}" for number in range(5, 299) if number not in (50, 117)} | {None}
@@ -228,3 +231,36 @@ def test_reports_that_are_already_tables_follow_the_rules_for_files(spark):
     )
     with pytest.raises(ValueError, match="same column: traffic"):
         harmonize_headers(report({TRAFFIC: "1", "TRAFEGO_VOZ_OP 3G": "2"}))
+
+
+def test_unknown_headers_never_fill_our_columns_in_files_or_tables(spark, tmp_path):
+    unknown = {"Volume": "7", "volume": "8", "Cell": "X", "column 4": "9"}
+    reports = [{"Célula": "A", VOLUME: "1"}, unknown | {"Célula": "B", VOLUME: "2"}]
+    expected = [("A", "1", None, None), ("B", "2", None, "Cell=X|Volume=7|column 4=9|volume=8")]
+    shown = ("cell", "volume", "municipality_code", "extras")
+    for number, report in enumerate(reports):
+        write_file(tmp_path / "4G" / f"{number}.csv", [*TITLES, ";".join(report), ";".join(report.values())])
+    assert_same_rows(rows_of(read_feeds(spark, str(tmp_path)), *shown), expected)
+    tables = [spark.range(1).select(*map(F.lit, report.values())).toDF(*report) for report in reports]
+    for ordered in (tables, tables[::-1]):
+        assert_same_rows(rows_of(stack_feeds({"4G": ordered}), *shown), expected)
+
+
+def test_a_header_is_found_after_any_empty_lines_and_no_byte_is_read_twice(tmp_path, monkeypatch):
+    class CountedFile(io.FileIO):
+        def readinto(self, buffer):
+            sizes.append(super().readinto(buffer))
+            return sizes[-1]
+
+    sizes, lines = [], [data_line(cell=f"C{number}") for number in range(50_000)]
+    write_file(tmp_path / "4G" / "a.csv", [*TITLES, *[""] * 20_000, HEADERS["4G"], *lines])
+    monkeypatch.setattr(ReportStore, "_open", lambda _, path: io.BufferedReader(CountedFile(tmp_path / path), 4096))
+    store = ReportStore(tmp_path.as_uri())
+    (file,) = next(store.find_headers([store.list_feed("4G")], title_lines=2)).to_pylist()
+    assert (file["header_line"], file["header_no"]) == (HEADERS["4G"], 20_003)
+    assert sum(sizes) < 25_000
+
+    blocks = [file | {"block": start} for start in range(file["data_start"], file["size"], 500_000)]
+    read = store.read_blocks([pa.RecordBatch.from_pylist(blocks)], 500_000)
+    assert [text for block in read for text in block["lines"][0].as_py()] == lines
+    assert sum(sizes) < 1.03 * file["size"]

@@ -2,20 +2,35 @@ from __future__ import annotations
 
 import csv
 import shutil
+from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorwatch import DEFAULTS, run_weekly
+from sectorwatch.filesystem import Location
 from sectorwatch.operators.worklist import compare_worklists
-from sectorwatch.plans.weekly import NoReportsError, control_totals, write_merged_report
+from sectorwatch.plans.weekly import (
+    MissingColumnsError,
+    NoReportsError,
+    control_totals,
+    header_fault_totals,
+    store_results,
+    unknown_values,
+    write_merged_report,
+)
 from sectorwatch.sinks import export_folder
 from sectorwatch.sinks.export_folder import ExportFolder, IncompleteResultError
+from sectorwatch.sinks.reports import write_parts
+from sectorwatch.sources.import_folder import ImportFolder
 from tests import scenario
-from tests.support import assert_same_rows, line, rows_of, spark_conf, write_reports
+from tests.support import HEADERS, assert_same_rows, data_line, line, rows_of, spark_conf, write_file, write_reports
 
 RUN_DATE = "20240129"
 NEXT_RUN_DATE = "20240205"
+SEVERAL_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 # Deliberately faulty lines. Only the last two have a week, and so reach the results.
 FAULTY_LINES = [
@@ -39,7 +54,7 @@ def finished_run(spark, tmp_path_factory) -> Path:
     write_reports(folder / "import", scenario.LINES)
     write_reports(folder / "import", scenario.LINES[::-2], "overlap.csv")
     write_reports(folder / "import", FAULTY_LINES, "faulty.csv")
-    with spark_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with spark_conf(spark, SEVERAL_PARTS):
         run_weekly(spark, str(folder / "import"), str(folder / "export"), RUN_DATE)
     return folder
 
@@ -114,23 +129,82 @@ def test_one_feed_is_refreshed_while_the_others_and_the_old_reports_stay(spark,
 
 
 def test_a_restart_keeps_the_finished_results_and_redoes_the_rest(spark, finished_run, tmp_path, monkeypatch):
-    def publish_until_4g(draft, target):
-        if target.name == "4G":
-            raise KeyboardInterrupt
-        publish(draft, target)
-
-    publish, export = export_folder.publish, ExportFolder(spark, str(tmp_path))
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(export_folder, "publish", publish_until_4g)
+    def fail_while_writing_4g(rows, folder, decimal):
+        stop = F.when(F.col("year_week") == "2024W04", F.raise_error("stopped on purpose"))
+        broken = rows.withColumn("band", F.coalesce(stop, "band"))
+        write_parts(broken if folder.parent.name == "4G" else rows, folder, decimal)
+
+    export = ExportFolder(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(export_folder, "write_parts", fail_while_writing_4g)
         run_weekly(spark, str(finished_run / "import"), str(tmp_path), RUN_DATE)
-    stored_3g = parts(export.result_location("3G").path)
-    assert stored_3g and not export.merged_location(RUN_DATE).exists()
+    stored = [parts(export.result_location(tech).path) for tech in ("2G", "3G")]
+    assert all(stored) and not export.merged_location(RUN_DATE).exists()
+    with pytest.raises(IncompleteResultError, match="4G"):
+        write_merged_report(export, RUN_DATE)
 
-    run_weekly(spark, str(finished_run / "import"), str(tmp_path), RUN_DATE)
-    assert parts(export.result_location("3G").path) == stored_3g
+    with mock.patch.object(ImportFolder, "blocks", autospec=True, side_effect=ImportFolder.blocks) as passes:
+        run_weekly(spark, str(finished_run / "import"), str(tmp_path), RUN_DATE)
+    assert [call.args[0].techs for call in passes.call_args_list] == [["4G"]]
+    assert [parts(export.result_location(tech).path) for tech in ("2G", "3G")] == stored
     assert_same_rows(rows_of(control_totals(export, RUN_DATE)), CONTROL_TOTALS)
 
 
+def test_a_stop_at_any_rename_of_a_result_drops_no_technology(spark, finished_run, export, tmp_path, monkeypatch):
+    def look_then_move(source, target):
+        # A copy of the export folder is what a stop at this very moment would leave.
+        snapshots.append(shutil.copytree(export.root.path, tmp_path / f"stop-{len(snapshots)}"))
+        move_to(source, target)
+
+    snapshots, move_to, reports = [], Location.move_to, ImportFolder(spark, str(finished_run / "import"))
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "move_to", look_then_move)
+        store_results(reports.only("4G"), export, NEXT_RUN_DATE)
+    assert snapshots
+    for snapshot in snapshots:
+        stopped = ExportFolder(spark, str(snapshot))
+        store_results(reports.only("3G"), stopped, NEXT_RUN_DATE)
+        merged = write_merged_report(stopped, NEXT_RUN_DATE)
+        assert dict(rows_of(merged.groupBy("tech").count())) == {row[0]: row[3] for row in CONTROL_TOTALS}
+
+
+def test_a_missing_column_is_recorded_and_stops_a_guarded_or_strict_run(spark, export, tmp_path, caplog):
+    header = HEADERS["4G"].replace("Gbyte", "GB").replace("Banda", "Band")
+    write_file(tmp_path / "in" / "4G" / "respelt.csv", ["", "", header, data_line()])
+    write_file(tmp_path / "in" / "4G" / "no header.csv", [])
+    arguments, earlier = (spark, str(tmp_path / "in"), export.root.path, NEXT_RUN_DATE), export.result_source("4G")
+    for options in ({"guarded": True}, {"settings": replace(DEFAULTS, strict=True)}):
+        with pytest.raises(MissingColumnsError, match=r"4G/respelt.csv lacks band\|volume"):
+            run_weekly(*arguments, **options)
+    assert export.result_source("4G") == earlier and not export.merged_location(NEXT_RUN_DATE).exists()
+    assert ("4G", 1, "band|volume", 35, 0) in rows_of(header_fault_totals(export, NEXT_RUN_DATE))
+
+    caplog.clear()
+    run_weekly(*arguments)
+    assert "4G/respelt.csv lacks band|volume" in caplog.text
+    assert rows_of(export.read_results(["4G"]), "cell", "volume") == [("N1A", None)]
+    set_aside = spark.read.parquet(export.set_aside_location("4G").path)
+    assert rows_of(set_aside, "problem", "path") == [("missing_columns", "4G/respelt.csv")]
+
+
+def test_unknown_columns_can_be_exported_under_their_own_headers(spark, tmp_path):
+    lines = [f"{data_line()};{values}" for values in ("a|nota=b;;7;x", "a;b;7;x")]
+    write_file(tmp_path / "in" / "4G" / "a.csv", ["", "", HEADERS["4G"] + ";Nota;nota;VOLUME;alert", *lines])
+    write_file(tmp_path / "in" / "3G" / "a.csv", ["", "", HEADERS["3G"] + ';"a;b.c";Nota', data_line() + ";NA;c"])
+    settings = replace(DEFAULTS, keep_unknown_columns=True)
+    export = run_weekly(spark, str(tmp_path / "in"), str(tmp_path / "out"), RUN_DATE, settings)
+
+    assert list(records(export.result_location("3G").path)[0])[-3:] == ["VERIFICAR", "Nota", "a;b.c"]
+    headers = ("TEC", "VOLUME", "VOLUME(sum)", "Nota", "nota", "VOLUME (extra)", "alert", "a;b.c")
+    assert sorted(tuple(map(record.get, headers)) for record in records(export.merged_location(RUN_DATE).path)) == [
+        ("3G", "0,1", "0,1", "c", "", "", "", ""),
+        ("4G", "100,0", "200,0", "a", "b", "7", "x", ""),
+        ("4G", "100,0", "200,0", "a|nota=b", "", "7", "x", ""),
+    ]
+    values = set(rows_of(unknown_values(export.read_merged(RUN_DATE)), "header", "value", "alert"))
+    assert values >= {("VOLUME", "7", None), ("alert", "x", None)}
+
+
 def test_a_torn_result_is_never_merged_and_a_second_run_repairs_it(spark, finished_run, export):
     before = records(export.merged_location(RUN_DATE).path)
     part = parts(export.result_location("4G").path)[0]
@@ -138,7 +212,8 @@ def test_a_torn_result_is_never_merged_and_a_second_run_repairs_it(spark, finish
     with pytest.raises(IncompleteResultError, match="4G"):
         write_merged_report(export, RUN_DATE)
 
-    run_weekly(spark, str(finished_run / "import"), export.root.path, RUN_DATE)
+    with spark_conf(spark, SEVERAL_PARTS):
+        run_weekly(spark, str(finished_run / "import"), export.root.path, RUN_DATE)
     assert records(export.merged_location(RUN_DATE).path) == before
 
 
