@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorwatch.columns import DELTAS, SECTOR, SECTOR_WEEK
 from sectorwatch.filesystem import Location
+from sectorwatch.functions.weeks import week_end
 from sectorwatch.functions.windows import per
 from sectorwatch.operators.alerts import has_alert
 from sectorwatch.sinks.versioned import VersionedTable
@@ -50,13 +51,8 @@ class CaseRegister:
 
 def find_cases(weeks: DataFrame) -> DataFrame:
     """One case per unbroken run of a sector's reported weeks that have an alert."""
-    # The weeks of one run are those that share the next quiet week.
-    latest_first = per(*SECTOR).orderBy(F.desc("year_week"))
-    next_quiet_week = F.min(F.when(~has_alert(), F.col("year_week"))).over(latest_first)
-    case_no = F.row_number().over(per(*SECTOR).orderBy("opened_week"))
     return (
-        weeks.withColumn("closed_week", next_quiet_week)
-        .where(has_alert())
+        _with_closing_week(weeks)
         .groupBy(*SECTOR, "closed_week")
         .agg(
             F.min("year_week").alias("opened_week"),
@@ -65,7 +61,7 @@ def find_cases(weeks: DataFrame) -> DataFrame:
             F.min_by("alert", "year_week").alias("first_alert"),
             *(F.min(delta).alias(f"worst_{delta}") for delta in DELTAS),
         )
-        .withColumn("case_no", case_no.cast("bigint"))
+        .withColumn("case_no", _case_no())
         .select(*SECTOR, *_CASE)
     )
 
@@ -106,5 +102,51 @@ def advance_cases(cases: DataFrame, week: DataFrame) -> DataFrame:
     return joined.select(*SECTOR, F.inline(F.array_compact(F.array(known_case, new_case))))
 
 
+def follow_cases(weeks: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Each case in ``weeks`` with the field visits to its alerted weeks.
+
+    ``days_to_visit`` counts from the end of the opening week to the first visit. ``fault_found`` is the
+    newest verdict, where a visit without a time is the oldest. An open case without a visit is ``waiting``.
+    """
+    examined = ["tech", "node", "sector", "year_week"]
+    verdict = F.when(F.isnotnull("fault_found"), F.struct("visited_at", "inspection_id", "fault_found"))
+    visits = inspections.groupBy(examined).agg(
+        F.count("*").alias("visits"), F.min("visited_at").alias("first_visit"), F.max(verdict).alias("verdict")
+    )
+    cases = (
+        _with_closing_week(weeks)
+        .join(visits, examined, "left")
+        .groupBy(*SECTOR, "closed_week")
+        .agg(
+            F.min("year_week").alias("opened_week"),
+            F.coalesce(F.sum("visits"), F.lit(0)).alias("visits"),
+            F.to_date(F.min("first_visit")).alias("first_visit_day"),
+            F.max("verdict")["fault_found"].alias("fault_found"),
+        )
+    )
+    return cases.select(
+        *SECTOR,
+        _case_no().alias("case_no"),
+        "opened_week",
+        "closed_week",
+        "visits",
+        "first_visit_day",
+        F.datediff("first_visit_day", week_end(F.col("opened_week"))).cast("bigint").alias("days_to_visit"),
+        "fault_found",
+        (F.isnull("closed_week") & (F.col("visits") == 0)).alias("waiting"),
+    )
+
+
+def _with_closing_week(weeks: DataFrame) -> DataFrame:
+    """The alerted weeks. Those of one case share their ``closed_week``, the sector's next quiet week."""
+    latest_first = per(*SECTOR).orderBy(F.desc("year_week"))
+    next_quiet_week = F.min(F.when(~has_alert(), F.col("year_week"))).over(latest_first)
+    return weeks.withColumn("closed_week", next_quiet_week).where(has_alert())
+
+
+def _case_no() -> Column:
+    return F.row_number().over(per(*SECTOR).orderBy("opened_week")).cast("bigint")
+
+
 def _case(fields: dict[str, Column]) -> Column:
     return F.struct(*(fields[name].alias(name) for name in _CASE))

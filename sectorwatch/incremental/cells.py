@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import ARRIVAL, CELL_ROW, LINE
+from sectorwatch.columns import ARRIVAL, CELL_ROW, CELL_WEEK, FEED_WEEK, LINE
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
 from sectorwatch.functions.windows import per
@@ -20,12 +20,13 @@ class CellWeekTable:
     """A stored table with one typed row per cell and week: the one that arrived last.
 
     Rows keep their time of arrival, so an older version never replaces a newer one. Loads may come
-    in any order and may be repeated. A merge rewrites only the weeks for which it has rows.
+    in any order and may be repeated. A merge appends only the rows that are new or newer. The
+    versions they supersede are skipped when the table is read, until ``compact`` drops them.
     """
 
     def __init__(self, root: Location, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self.table = VersionedTable(root, partition_by=["year_week"], replace=True)
+        self.table = VersionedTable(root, FEED_WEEK, fold=newest_versions)
 
     def merge(self, landed: DataFrame) -> None:
         """Insert the new cell-weeks of a load of landed lines, and replace the restated ones."""
@@ -33,24 +34,45 @@ class CellWeekTable:
 
     def backfill(self, landed: DataFrame) -> None:
         """Merge a long history in one load per calendar month of arrival."""
-        month = F.trunc(F.to_date("received_at"), "month")
         # Sorting the history into months first spares every load a scan of all of it.
-        typed = materialize(self._typed(landed).withColumn("month", month), partition_by=["month"])
+        typed = materialize(self._typed(landed).withColumn("month", arrival_month()), partition_by=["month"])
         months = sorted(row.month for row in typed.select("month").distinct().collect())
         for load in [typed.where(F.col("month") == start) for start in months] or [typed]:
             self._merge_typed(load.drop("month"))
 
     def read(self) -> DataFrame:
         """The current rows, each with the delivery and line that it came from."""
-        return self.table.read().select(*CELL_ROW, *LINE)
+        return self.table.current().select(*CELL_ROW, *LINE)
+
+    def compact(self) -> list[Location]:
+        """Rewrite the table as its current rows in few files, and only then free what that supersedes.
+
+        The result are the superseded folders that other runs wrote, which are left in place.
+        """
+        self.table.compact()
+        return self.table.free_superseded()
+
+    def storage(self) -> DataFrame:
+        """For each technology and week, the ``stored_rows``, current or not, and the ``files`` that hold them now."""
+        files = self.table.read_all_files().groupBy(*FEED_WEEK, "file").count()
+        counts = (F.sum("count").alias("stored_rows"), F.count("*").alias("files"))
+        return materialize(files.groupBy(*FEED_WEEK).agg(*counts))
 
     def _typed(self, landed: DataFrame) -> DataFrame:
         return type_rows(clean_text(landed, self.settings), self.settings).select(*CELL_ROW, *ARRIVAL)
 
     def _merge_typed(self, rows: DataFrame) -> None:
+        rows = rows.withColumn("stored", F.lit(False))
         if self.table.loads():
-            rows = rows.unionByName(self.table.read_touched_by(rows))
-        self.table.write(newest_versions(rows))
+            rivals = self.table.read_touched_by(rows, CELL_WEEK).select(*CELL_WEEK, *ARRIVAL)
+            rows = rows.unionByName(rivals.withColumn("stored", F.lit(True)), allowMissingColumns=True)
+        winners = newest_versions(rows, by=(*ARRIVAL, "stored"))
+        self.table.write(winners.where(~F.col("stored")).drop("stored"))
+
+
+def arrival_month() -> Column:
+    """The first day of the month in which a landed line was received."""
+    return F.trunc(F.to_date("received_at"), "month")
 
 
 def cell_history(rows: DataFrame) -> DataFrame:

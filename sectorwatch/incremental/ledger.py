@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import RAW_ROW
+from sectorwatch.columns import FEED_WEEK, RAW_ROW
 from sectorwatch.filesystem import Location
 from sectorwatch.functions.weeks import parse_week
 from sectorwatch.operators.shaping import no_rows
@@ -21,19 +21,20 @@ class RowLedger:
     """Lets each distinct report text through once, however long after the first it comes again.
 
     A resent line may be months late, so no watermark could ever let a streaming state store forget
-    a row. The ledger is a table instead, split by week. A row can only repeat one of its own week,
-    so a load is compared with just the weeks that it touches, and old weeks cost nothing.
+    a row. The ledger is a table instead, split by feed and week. A row can only repeat one of its own
+    week, so other weeks cost nothing. The weeks that a load touches are scanned, but only the rows
+    with one of the load's digests are shuffled and compared in full.
     """
 
     def __init__(self, root: Location) -> None:
-        self.table = VersionedTable(root, partition_by=["year_week"])
+        self.table = VersionedTable(root, partition_by=FEED_WEEK)
 
     def append(self, texts: DataFrame) -> None:
         """Store those of the cleaned raw rows ``texts`` that are new, as one load."""
         year_week = F.coalesce(parse_week(F.col("week_label")), F.lit(NO_WEEK)).alias("year_week")
         rows = texts.select(*RAW_ROW, year_week, F.lit(False).alias("known"))
         if self.table.loads():
-            rows = rows.unionByName(self.table.read_touched_by(rows).withColumn("known", F.lit(True)))
+            rows = rows.unionByName(self.table.read_touched_by(rows, RAW_ROW).withColumn("known", F.lit(True)))
         # One aggregation removes both the load's own repeats and the rows that are known.
         distinct = rows.groupBy(*RAW_ROW, "year_week").agg(F.bool_or("known").alias("known"))
         self.table.write(distinct.where(~F.col("known")).drop("known"))

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorwatch.columns import FEED_WEEK
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.incremental import cells
-from sectorwatch.incremental.cases import JUDGED_WEEK, CaseRegister
+from sectorwatch.incremental.cases import JUDGED_WEEK, CaseRegister, follow_cases
+from sectorwatch.incremental.deliveries import DeliveredTotals, withdrawal_effect
 from sectorwatch.incremental.sector_totals import SectorTotalsTable
 from sectorwatch.operators.baselines import in_latest_week
+from sectorwatch.operators.shaping import suffix_columns
+from sectorwatch.operators.totals import total_by
 from sectorwatch.plans.analysis import SectorAnalysis
+from sectorwatch.quality.values import judge_deliveries
 from sectorwatch.session import materialize, output_folder
 from sectorwatch.sinks.publishing import write_table
-from sectorwatch.sources.tables import read_cell_reports
+from sectorwatch.sources.tables import read_cell_reports, read_inspections
 
 
 def cell_week_upsert(
@@ -25,6 +30,28 @@ def cell_week_upsert(
     return table.read()
 
 
+def compact_stored_history(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+) -> DataFrame:
+    """Compact the table of ``cell_week_upsert``, with control totals of its rows and files.
+
+    The earliest load is merged once more at the end, to show that no superseded version can return.
+    """
+    landed = read_cell_reports(spark, data_dir)
+    table = cells.CellWeekTable(output_folder(spark, work_dir) / "cell_weeks", settings)
+    table.backfill(landed)
+    before = suffix_columns(table.storage(), "before", keep=FEED_WEEK)
+    table.compact()
+    after = suffix_columns(table.storage(), "after", keep=FEED_WEEK)
+    first_month = landed.select(F.min(cells.arrival_month())).first()[0]
+    table.merge(landed.where(cells.arrival_month() == first_month))
+
+    totals = total_by(table.read(), FEED_WEEK)
+    counts = [f"{count}_{moment}" for count in ("stored_rows", "files") for moment in ("before", "after")]
+    storage = before.join(after, list(FEED_WEEK), "left")
+    return totals.join(storage, list(FEED_WEEK), "left").select(*totals.columns, *counts)
+
+
 def cell_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
 ) -> DataFrame:
@@ -49,6 +76,18 @@ def sector_totals_incremental(
     return totals.read()
 
 
+def withdraw_deliveries(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+) -> DataFrame:
+    """Store the totals of all deliveries, then take those with an unreadable line out again."""
+    landed = read_cell_reports(spark, data_dir)
+    totals = DeliveredTotals(output_folder(spark, work_dir) / "delivered_totals", settings)
+    totals.merge(landed)
+    before = totals.read()
+    totals.withdraw(materialize(judge_deliveries(landed, settings).where(~F.col("accepted")).select("delivery_id")))
+    return withdrawal_effect(before, totals.read())
+
+
 def alert_cases(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
 ) -> DataFrame:
@@ -59,3 +98,8 @@ def alert_cases(
     register.rebuild(weeks.where(~in_latest_week()))
     register.merge_week(weeks.where(in_latest_week()))
     return register.read()
+
+
+def case_follow_up(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether a crew came for each case, how soon, what it found, and which open cases still wait."""
+    return follow_cases(SectorAnalysis.load(spark, data_dir, settings).backtest, read_inspections(spark, data_dir))

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import TOTALS_ROW
+from sectorwatch.columns import FEED_WEEK, TOTALS_ROW
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
 from sectorwatch.incremental.ledger import NO_WEEK, RowLedger
@@ -17,43 +17,58 @@ from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.sinks.versioned import VersionedTable
 
 
+def totals_table(root: Location) -> VersionedTable:
+    """A table to which each load appends its own partial sums, as ``as_change`` gives them."""
+    return VersionedTable(root, FEED_WEEK, fold=fold_changes)
+
+
+def as_change(partials: DataFrame, load: int) -> DataFrame:
+    """The partial totals of one load's sector-weeks, marked as that load's doing."""
+    return partials.withColumns({"added_rows": F.col("cell_rows"), "load": F.lit(load)})
+
+
+def fold_changes(changes: DataFrame) -> DataFrame:
+    """Add up each sector-week's changes, remembering the last. One with no rows left is dropped."""
+    last_change = (F.max_by("added_rows", "load").alias("added_rows"), F.max("load").alias("load"))
+    return combine_partials(changes, SECTOR_WEEK_PARTS, *last_change).where(F.col("cell_rows") > 0)
+
+
+def rounded(partials: DataFrame) -> DataFrame:
+    """Stored partial sums as totals with a ``sector_key``."""
+    return with_sector_key(finish_totals(partials))
+
+
 class SectorTotalsTable:
     """Stored totals that always equal those of one run over all rows merged so far.
 
-    What is stored are exact partial sums, which are rounded only when they are read. A merge
-    rewrites only those weeks of a technology that got new rows.
+    What is stored are exact partial sums, which are added up and rounded when they are read. A merge
+    appends one row for each sector-week that it changes, and rewrites nothing.
     """
 
     def __init__(self, root: Location, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
         self.ledger = RowLedger(root / "ledger")
-        self.table = VersionedTable(root / "totals", ["tech", "year_week"], replace=True)
+        self.table = totals_table(root / "totals")
 
     def merge(self, raw: DataFrame) -> None:
         """Add a load of raw report rows. Rows that were merged before change nothing."""
         self.ledger.append(clean_text(raw, self.settings))
-        self.ledger.forward(self.table, self._add)
+        self.ledger.forward(self.table, self._change)
 
     def read(self) -> DataFrame:
         """The totals, with a ``merge_action`` that tells what the last merge did to each."""
         added = F.when(F.col("load") == self.table.last_load(), F.col("added_rows")).otherwise(0)
-        action = (
-            F.when(added == 0, "unchanged")
-            .when(added == F.col("cell_rows"), "inserted")
-            .otherwise("updated")
-        )
-        totals = with_sector_key(finish_totals(self.table.read()))
-        return totals.select(*TOTALS_ROW, action.alias("merge_action"))
-
-    def _add(self, new_rows: DataFrame) -> DataFrame:
-        dated = new_rows.where(F.col("year_week") != NO_WEEK)
-        added_rows = F.count("*").alias("added_rows")
-        partials = partial_totals(type_rows(dated, self.settings), SECTOR_WEEK_PARTS, added_rows)
-        if self.table.loads():
-            stored = self.table.read_touched_by(dated).drop("load")
-            both = partials.unionByName(stored.withColumn("added_rows", F.lit(0)))
-            partials = combine_partials(both, SECTOR_WEEK_PARTS, F.sum("added_rows").alias("added_rows"))
-        return partials.withColumn("load", F.lit(self.table.last_load() + 1))
+        action = F.when(added == 0, "unchanged").when(added == F.col("cell_rows"), "inserted").otherwise("updated")
+        return rounded(self.table.current()).select(*TOTALS_ROW, action.alias("merge_action"))
+
+    def tidy(self) -> None:
+        """Compact the weeks that many small merges have scattered."""
+        self.ledger.table.tidy()
+        self.table.tidy()
+
+    def _change(self, new_rows: DataFrame) -> DataFrame:
+        cells = type_rows(new_rows.where(F.col("year_week") != NO_WEEK), self.settings)
+        return as_change(partial_totals(cells, SECTOR_WEEK_PARTS), self.table.last_load() + 1)
 
 
 class StoredAnalysis(SectorAnalysis):
@@ -66,10 +81,13 @@ class StoredAnalysis(SectorAnalysis):
     def __init__(self, stored: SectorTotalsTable) -> None:
         super().__init__(stored.ledger.read(), stored.settings, distinct=True)
         self.calendar = sorted(stored.table.partitions())
-        self.totals = stored.read().select(*TOTALS_ROW)
+        self._stored = stored
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        return self._stored.read().select(*TOTALS_ROW)
 
     @cached_property
     def latest_rows(self) -> DataFrame:
         # The ledger's own week column is its partitioning, so this filter spares the other files.
-        latest_texts = self.texts.where(F.col("year_week").isin(list(self.latest_weeks.values())))
-        return self.latest(type_rows(latest_texts, self.settings))
+        return type_rows(self.latest(self.texts), self.settings)

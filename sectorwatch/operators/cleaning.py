@@ -68,13 +68,13 @@ def drop_helpers(rows: DataFrame) -> DataFrame:
     return rows.drop("week_label", "radio", "metric")
 
 
-def newest_versions(rows: DataFrame, keys: tuple[str, ...] = CELL_WEEK) -> DataFrame:
-    """Of the landed rows that share ``keys``, keep the one that arrived last.
+def newest_versions(rows: DataFrame, keys: tuple[str, ...] = CELL_WEEK, by: tuple[str, ...] = ARRIVAL) -> DataFrame:
+    """Of the landed rows that share ``keys``, keep the one that is last ``by`` its arrival.
 
     Spark applies the filter on the row number in every input partition before it shuffles, so a
     key with very many versions sends only one row per partition.
     """
-    by_arrival = per(*keys).orderBy(*map(F.desc, ARRIVAL))
+    by_arrival = per(*keys).orderBy(*map(F.desc, by))
     numbered = rows.withColumn("_version", F.row_number().over(by_arrival))
     return numbered.where(F.col("_version") == 1).drop("_version")
 

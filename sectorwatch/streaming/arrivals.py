@@ -26,7 +26,8 @@ class ArrivalMonitor(StreamingJob):
 
     A line that a retried load lands twice must count once. Instead of a state row per line, the
     stream keeps bitmaps of line numbers for each stretch of 32,768 lines of a delivery. That is
-    exact, takes three bits per line, and shrinks a batch before its shuffle.
+    exact and shrinks a batch before its shuffle. A stretch keeps 12 KB of state for good, however
+    few lines it has, since a retry may come at any time.
     """
 
     output_mode = "update"

@@ -5,10 +5,20 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-
-from sectorwatch.columns import TOTALS_ROW
-from sectorwatch.incremental.sector_totals import SectorTotalsTable, StoredAnalysis
-from sectorwatch.operators.worklist import compare_worklists, order_worklist
+from pyspark.sql import functions as F
+
+from sectorwatch.columns import SECTOR, TOTALS_ROW, WORKLIST_ROW
+from sectorwatch.incremental.sector_totals import SectorTotalsTable, StoredAnalysis, fold_changes, rounded
+from sectorwatch.operators.cleaning import with_sector_key
+from sectorwatch.operators.joins import narrow_to_keys
+from sectorwatch.operators.worklist import (
+    collapse_to_sectors,
+    compare_worklists,
+    filter_actionable,
+    order_worklist,
+    rank_worklist,
+)
+from sectorwatch.session import checkpoint
 from sectorwatch.sinks.versioned import VersionedTable
 from sectorwatch.streaming.base import StreamingJob
 
@@ -23,6 +33,7 @@ class SectorTotalsStream(StreamingJob):
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.merge(batch)
+        self.totals.tidy()
 
     def read(self) -> DataFrame:
         return self.totals.read().select(*TOTALS_ROW)
@@ -31,9 +42,9 @@ class SectorTotalsStream(StreamingJob):
 class WorklistStream(SectorTotalsStream):
     """Publishes, after each batch, the worklist over all rows seen so far.
 
-    One late row can move a baseline, and the first row of a new week overturns all alerts of its
-    technology. So the list is judged anew each time, which withdraws whatever no longer holds. That
-    takes the stored totals and the latest weeks' cell rows, never the whole history of cells.
+    A batch has only its own sectors judged again, from their stored totals and latest cell rows. The
+    exception is the first row of a new week, which overturns all alerts of its technology. But since
+    only a sector with a row in that week can alert, those are among the batch's sectors too.
     """
 
     @cached_property
@@ -41,9 +52,21 @@ class WorklistStream(SectorTotalsStream):
         return VersionedTable(self.state / "worklist", replace=True)
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self._worklists.last_load():
-            super().take_batch(batch, batch_id)
-            self._worklists.write(StoredAnalysis(self.totals).worklist(), batch_id)
+        if batch_id <= self._worklists.last_load():
+            return
+        self.totals.merge(batch)
+        earlier = self._worklists.last_note() or {"totals_load": -1, "latest_weeks": {}}
+        touched = self._sectors_changed_after(earlier["totals_load"])
+        analysis = self._analysis_of(touched)
+        sectors = collapse_to_sectors(filter_actionable(analysis.latest_detail, self.settings))
+        if self._worklists.loads():
+            unmoved = [tech for tech, _ in analysis.latest_weeks.items() & earlier["latest_weeks"].items()]
+            listed = self._worklists.read().where(F.col("tech").isin(unmoved))
+            standing = listed.join(touched, list(SECTOR), "left_anti")
+            sectors = sectors.unionByName(standing.select(*WORKLIST_ROW)).distinct()
+        note = {"totals_load": self.totals.table.last_load(), "latest_weeks": analysis.latest_weeks}
+        self._worklists.write(rank_worklist(sectors), batch_id, note)
+        self.totals.tidy()
 
     def read(self) -> DataFrame:
         return order_worklist(self._worklists.read())
@@ -52,3 +75,15 @@ class WorklistStream(SectorTotalsStream):
         """The sectors that the last batch put on the list, left there or withdrew."""
         before = self._worklists.read(loads=self._worklists.loads()[:-1])
         return compare_worklists(before, self._worklists.read())
+
+    def _sectors_changed_after(self, load: int) -> DataFrame:
+        changes = self.totals.table.read(loads=[later for later in self.totals.table.loads() if later > load])
+        return checkpoint(with_sector_key(changes).select(*SECTOR).distinct())
+
+    def _analysis_of(self, sectors: DataFrame) -> StoredAnalysis:
+        """The stored analysis, cut down to ``sectors`` and perhaps some others before anything is shuffled."""
+        analysis, count = StoredAnalysis(self.totals), sectors.count()
+        changes = narrow_to_keys(with_sector_key(self.totals.table.read()), sectors, SECTOR, count)
+        analysis.totals = rounded(fold_changes(changes)).select(*TOTALS_ROW)
+        analysis.latest_rows = narrow_to_keys(analysis.latest_rows, sectors, SECTOR, count)
+        return analysis

@@ -4,15 +4,17 @@ from datetime import datetime
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sectorwatch import SectorAnalysis
 from sectorwatch.filesystem import Location
 from sectorwatch.incremental.cases import JUDGED_WEEK, CaseRegister
 from sectorwatch.incremental.cells import CellWeekTable
+from sectorwatch.incremental.deliveries import DeliveredTotals
 from sectorwatch.incremental.sector_totals import SectorTotalsTable, StoredAnalysis
 from sectorwatch.sinks.versioned import VersionedTable
 from tests import scenario
-from tests.support import assert_same_rows, landed, line, rows_of, stop_before_marking
+from tests.support import assert_same_rows, landed, line, rows_of, shuffled_rows, stop_before_marking
 
 
 @pytest.fixture
@@ -120,3 +122,71 @@ def test_a_week_opens_extends_and_closes_cases_only_once(spark, root):
                 ("open", 1, "2021W03", "2021W03", None, 1, -0.3),
             ],
         )
+
+
+def test_totals_are_exact_in_any_order_in_one_run_and_over_two_loads(spark, root):
+    cases = {
+        "CANCELS": (["1E+15", "0,01", "-1E+15"], 0.01, 0.01),
+        "FINE": (["0,005000000000004"], 0.01, 0.01),
+        "WIDE": (["10000000000000,004", "0,004"], 1e13, 10000000000000.01),
+        "VAST": (["1E+30", "0,01", "-1E+30", "9E+23", "-9E+23"], 0.01, 0.01),
+        "BEYOND": (["1E+30", "1"], 1e30, 1e30),
+    }
+    lines = [
+        line(node=node, cell=f"{number}A", volume=text, traffic=text)
+        for node, (texts, *_) in cases.items()
+        for number, text in enumerate(texts)
+    ]
+    stored = SectorTotalsTable(root)
+    stored.merge(landed(spark, lines[::2]))
+    stored.merge(landed(spark, lines[1::2]))
+    direct = (SectorAnalysis(landed(spark, rows).coalesce(1), distinct=True).totals for rows in (lines, lines[::-1]))
+    for totals in (stored.read(), *direct):
+        found = set(rows_of(totals, "node", "volume_sum", "traffic_sum"))
+        assert found == {(node, volume, traffic) for node, (_, volume, traffic) in cases.items()}
+
+
+@pytest.mark.parametrize("kind", [CellWeekTable, SectorTotalsTable, DeliveredTotals])
+def test_a_few_late_rows_cost_little_however_large_their_week_is(spark, root, kind):
+    nodes = F.explode(F.sequence(F.lit(1), F.lit(30_000)).cast("array<string>"))
+    stored = kind(root)
+    stored.merge(landed(spark, [line()]).withColumn("node", nodes))
+    late = [line(node="7"), line(node="8", volume="5", delivery_id=2), line(node="new", delivery_id=2)]
+    assert 0 < shuffled_rows(spark, lambda: stored.merge(landed(spark, late))) < 50
+    assert sorted(row.node for row in stored.table.read(loads=[1]).collect()) == ["8", "new"]
+    assert stored.read().count() == 30_001
+
+
+def test_compaction_keeps_the_rows_through_a_stop_and_frees_only_its_own_folders(spark, root):
+    def version(number, cells):
+        return landed(spark, [line(cell=cell, delivery_id=number) for cell in cells])
+
+    CellWeekTable(root).merge(version(1, "AB"))
+    table = CellWeekTable(root)
+    table.merge(version(2, "BC"))
+    expected = [("A", 1), ("B", 2), ("C", 2)]
+    with stop_before_marking(root.name, "_compacted"), pytest.raises(InterruptedError):
+        table.compact()
+    assert_same_rows(rows_of(table.read(), "cell", "delivery_id"), expected)
+
+    left = table.compact()
+    assert len(left) == 2 and all(folder.exists() for folder in left)
+    assert len(list(root.entries("written=*"))) == 3
+    table.merge(version(1, "ABD"))
+    assert_same_rows(rows_of(CellWeekTable(root).table.read(), "cell", "delivery_id"), [*expected, ("D", 1)])
+
+
+def test_a_withdrawn_line_counts_while_another_delivery_holds_it(spark, root):
+    def withdraw(delivery_id):
+        totals.withdraw(spark.range(delivery_id, delivery_id + 1).toDF("delivery_id"))
+        return sorted(rows_of(totals.read(), "node", "cell_rows", "volume_sum"))
+
+    first = [line(), line(volume="100,0"), line(node="N2")]
+    totals = DeliveredTotals(root)
+    totals.merge(landed(spark, [*first, line(delivery_id=2), line(delivery_id=3, node="N3", week_label="W02/2021")]))
+    with stop_before_marking("totals"), pytest.raises(InterruptedError):
+        withdraw(1)
+    assert withdraw(1) == [("N1", 1, 100.0), ("N3", 1, 100.0)]
+    assert totals.table.loads() == [0, 1]
+    assert set(rows_of(totals.table.read(loads=[1]), "year_week")) == {("2021W01",)}
+    assert withdraw(2) == [("N3", 1, 100.0)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from sectorwatch.sinks import versioned
 from sectorwatch.statements import statement
 from sectorwatch.streaming.arrivals import ArrivalMonitor
 from sectorwatch.streaming.landing import CellWeekStream, ReportFileStream
@@ -18,10 +21,12 @@ from sectorwatch.streaming.sectors import SectorTotalsStream, WorklistStream
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    landed,
     landed_table,
     line,
     rows_of,
     series,
+    shuffled_rows,
     stop_before_marking,
     write_file,
     write_reports,
@@ -101,3 +106,31 @@ def test_report_files_are_landed_once_each_by_its_own_header(spark, tmp_path):
         rows_of(ReportFileStream(spark, *folders).read(), "cell", "traffic", "extras"),
         [("A", "10", None), ("B", None, None), ("C", "10", None), ("D", None, "Nota=x"), ("E", "10", None)],
     )
+
+
+def test_a_running_stream_lands_a_file_of_any_name(spark, tmp_path):
+    job = ReportFileStream(spark, str(tmp_path / "import"), str(tmp_path / "state"))
+    query, deadline = job.start("1 second", files_per_batch=1), time.monotonic() + 180
+    try:
+        write_reports(tmp_path / "outside", [line(cell="A")], "_late.csv")
+        write_reports(tmp_path / "outside", [line(cell="B")], "10:30.csv")
+        (tmp_path / "outside").rename(tmp_path / "import")
+        while len(list(tmp_path.glob("state/files/_complete/*.json"))) < 2:
+            assert query.isActive and time.monotonic() < deadline
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert sorted(rows_of(job.read(), "cell")) == [("A",), ("B",)]
+
+
+def test_the_live_worklist_rejudges_only_what_changed_and_compacts_its_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "TIDY_FROM_PIECES", 3)
+    job = WorklistStream(spark, str(tmp_path / "inbox"), str(tmp_path / "state"))
+    nodes = F.explode(F.sequence(F.lit(1), F.lit(10_000)).cast("array<string>"))
+    healthy = landed(spark, series("X", [100, 100])).withColumn("node", nodes)
+    job.take_batch(healthy.union(landed(spark, series("A", [100, 1]))), 0)
+    assert shuffled_rows(spark, lambda: job.take_batch(landed(spark, series("7", [900], cell="E")), 1)) < 100
+    for batch_id, cell in enumerate("IM", 2):
+        job.take_batch(landed(spark, series("8", [100], cell=cell)), batch_id)
+    assert rows_of(job.read(), "position", "node", "volume_baseline") == [(1, "7", 1000), (2, "8", 300), (3, "A", 100)]
+    assert len(job.totals.table.read({("4G", "2020W50")}).inputFiles()) == 2
