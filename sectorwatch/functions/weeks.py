@@ -31,6 +31,11 @@ def week_key(label: Column) -> Column:
     return F.concat_ws("", F.substring(label, -4, 4), F.substring(label, 1, 3))
 
 
+def names_week(label: Column, week: str) -> Column:
+    """Whether a label's ``week_key`` is ``week``, in a form that Spark pushes down to a Parquet scan."""
+    return label.startswith(week[4:]) & label.endswith(week[:4])
+
+
 def is_iso_week(week: Column) -> Column:
     """Whether ``week`` is in the ISO calendar, in which only some years have a week 53."""
     return week.rlike(_ISO_WEEK)

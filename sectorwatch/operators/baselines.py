@@ -29,7 +29,7 @@ def reported_weeks(texts: DataFrame) -> DataFrame:
 
 
 def with_latest_week(rows: DataFrame, latest_weeks: Mapping[str, str]) -> DataFrame:
-    """Add ``latest_week`` as a constant per technology, so that filters on it reach the scan."""
+    """Add ``latest_week`` as a constant per technology, which needs no join."""
     return rows.withColumn("latest_week", lookup(F.col("tech"), latest_weeks))
 
 

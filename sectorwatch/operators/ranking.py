@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.functions.constants import constant_array
 from sectorwatch.functions.windows import per
-from sectorwatch.session import checkpoint
+from sectorwatch.session import checkpoint, materialize
 
 SLICE_ROWS = 500_000
 
@@ -45,6 +46,21 @@ def with_position(
     return ranked.select(position.alias("position"), *df.columns)
 
 
+def key_positions(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each distinct value of the columns ``by``, with the ``position`` of its rows in ascending order.
+
+    This suits a large or wide table: only its keys and their counts are sorted, to be joined back.
+    """
+    order = [F.asc_nulls_last(name) for name in by]
+    counted = df.groupBy(*by).count().repartitionByRange(*order)
+    # The cut comes from a sample, so it has to be fixed before the slices are counted.
+    sliced = materialize(counted.withColumn("_slice", F.spark_partition_id()))
+    sizes = dict(sorted(sliced.groupBy("_slice").sum("count").collect()))
+    rows_ahead = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    ahead_in_slice = F.sum("count").over(per("_slice").orderBy(*order)) - F.col("count")
+    return sliced.select(*by, (_by_slice(rows_ahead) + ahead_in_slice + 1).alias("position"))
+
+
 def _place_slices(ranked: DataFrame, key: Column) -> tuple[dict[int, int], dict[int, int]]:
     """For each slice, the rows ahead of it and the position of its leading rows.
 

@@ -12,7 +12,7 @@ from sectorwatch.operators.alerts import has_alert
 from sectorwatch.operators.ranking import with_position
 
 # The busiest sector comes first, not the steepest fall: it is where a repair wins most back.
-_PRIORITY = ("volume_baseline", "traffic_baseline")
+PRIORITY = ("volume_baseline", "traffic_baseline")
 
 
 def in_inspected_feed(settings: Settings = DEFAULTS) -> Column:
@@ -42,12 +42,12 @@ def collapse_to_sectors(detail: DataFrame) -> DataFrame:
 
 def order_worklist(sectors: DataFrame) -> DataFrame:
     """Sort by priority. Ties follow the sector and its place, so every run gives the same order."""
-    return sectors.orderBy(*map(F.desc_nulls_last, _PRIORITY), *SECTOR, "station_id", *PLACE)
+    return sectors.orderBy(*map(F.desc_nulls_last, PRIORITY), *SECTOR, "station_id", *PLACE)
 
 
 def rank_worklist(sectors: DataFrame) -> DataFrame:
     """Sort by priority and add ``position``, which ties share."""
-    return order_worklist(with_position(sectors, _PRIORITY))
+    return order_worklist(with_position(sectors, PRIORITY))
 
 
 def alert_worklist(detail: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

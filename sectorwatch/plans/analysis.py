@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectorwatch.columns import DETAIL_ROW, PLACE, SECTOR, SECTOR_WEEK
 from sectorwatch.config import DEFAULTS, Settings
+from sectorwatch.functions.weeks import names_week
 from sectorwatch.operators.alerts import attach_sector_totals, judge_every_week, judge_latest_week
 from sectorwatch.operators.baselines import in_history, in_latest_week, reported_weeks, with_latest_week
 from sectorwatch.operators.cleaning import clean_text, dedupe_rows, newest_versions, type_rows
@@ -109,8 +111,11 @@ class SectorAnalysis:
 
     @cached_property
     def latest_rows(self) -> DataFrame:
-        """The latest week of ``rows``."""
-        return self.latest(self.rows)
+        """The latest week of ``rows``. The scan skips what it can of the other weeks."""
+        wanted = F.lit(False)
+        for week in sorted(set(self.latest_weeks.values())):
+            wanted |= names_week(F.col("week_label"), week)
+        return self.latest(SectorAnalysis(self.raw.where(wanted), self.settings, self._distinct).rows)
 
     @cached_property
     def latest_places(self) -> DataFrame:

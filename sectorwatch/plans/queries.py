@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import BASELINES, CELL, CELL_ROW, DELTAS, TOTALS_ROW, WORKLIST_ROW
+from sectorwatch.columns import BASELINES, CELL, CELL_ROW, DELTAS, DETAIL_ROW, TOTALS_ROW, WORKLIST_ROW
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.functions.sectors import is_partner_site
 from sectorwatch.functions.weeks import week_index
@@ -15,14 +15,16 @@ from sectorwatch.operators import worklist
 from sectorwatch.operators.alerts import attach_sector_totals
 from sectorwatch.operators.baselines import reported_weeks, sector_baseline
 from sectorwatch.operators.exclusions import mark_excluded_by_table
-from sectorwatch.operators.ranking import with_position
-from sectorwatch.operators.shaping import DETAIL_ORDER, merge_results
+from sectorwatch.operators.joins import attach
+from sectorwatch.operators.ranking import key_positions
+from sectorwatch.operators.shaping import DETAIL_ORDER
 from sectorwatch.plans.analysis import SectorAnalysis
-from sectorwatch.session import output_folder
+from sectorwatch.plans.backfill import PastRuns
+from sectorwatch.session import materialize, output_folder
 from sectorwatch.sinks.export_folder import ExportFolder
 from sectorwatch.sinks.publishing import write_table
 from sectorwatch.sinks.reports import header_line, record_line
-from sectorwatch.sources.tables import read_exclusion_rules
+from sectorwatch.sources.tables import read_cell_reports, read_exclusion_rules
 
 
 def cell_weeks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,8 +85,11 @@ def sector_detail(
 
 def ordered_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that a merged report of the landed history has, each with its place in that report."""
-    merged = merge_results([SectorAnalysis.load(spark, data_dir, settings).detail])
-    return with_position(merged, DETAIL_ORDER, ascending=True)
+    analysis = SectorAnalysis.load(spark, data_dir, settings)
+    # Findings follow from a row's sector and week, so they can wait until the rows have their places.
+    cells = materialize(analysis.rows.select(*CELL_ROW, "sector_key").distinct())
+    placed = attach(cells, key_positions(cells, DETAIL_ORDER), DETAIL_ORDER)
+    return attach_sector_totals(placed, analysis.deltas).select("position", *DETAIL_ROW)
 
 
 def alert_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,6 +104,14 @@ def worklist_with_rule_table(spark: SparkSession, data_dir: str, settings: Setti
     return worklist.alert_worklist(attach_sector_totals(places, analysis.latest_deltas), settings)
 
 
+def worklist_backfill(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+) -> DataFrame:
+    """Write the dated worklist of every past weekly run, each from the rows that had arrived by then."""
+    export = ExportFolder(spark, output_folder(spark, work_dir).path)
+    return PastRuns(read_cell_reports(spark, data_dir), settings).write_worklists(export)
+
+
 def worklist_report_lines(
     spark: SparkSession,
     data_dir: str,

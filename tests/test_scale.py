@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from sectorwatch import SectorAnalysis
 from sectorwatch.columns import RAW_ROW
 from sectorwatch.operators.joins import attach
+from sectorwatch.operators.shaping import merge_results
 from sectorwatch.operators.worklist import collapse_to_sectors
 from sectorwatch.plans import queries
 from sectorwatch.quality.queries import frozen_counters
 from sectorwatch.reporting.queries import top_losses_per_area
 from sectorwatch.session import materialize, shared_folder
-from tests.support import line, spark_conf
+from sectorwatch.sinks.export_folder import ExportFolder
+from tests.support import line, shuffled_rows, spark_conf
 
 # Makes Spark treat a test's rows as it would a table that is far too large to broadcast.
 AS_IF_HUGE = {
@@ -70,6 +72,25 @@ def test_a_job_that_is_blind_to_repeats_reads_only_its_own_columns(spark, messy_
     assert re.findall(r"(\w+)#", scanned) == ["tech", "week_label", "node", "cell"]
 
 
+def test_the_latest_week_is_filtered_in_the_scan(spark, messy_dir):
+    with spark_conf(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(SectorAnalysis.load(spark, messy_dir).latest_places)
+    pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan)[1]
+    assert "StringStartsWith(week_label,W" in pushed and "StringEndsWith(week_label," in pushed
+
+
+def test_the_merged_report_shuffles_each_row_once(spark, messy_dir, tmp_path):
+    detail = materialize(SectorAnalysis.load(spark, messy_dir).detail)
+    export = ExportFolder(spark, str(tmp_path))
+    assert shuffled_rows(spark, lambda: export.write_merged(merge_results([detail]), "20210208")) <= detail.count()
+
+
+def test_the_ordered_detail_gets_its_findings_after_the_last_shuffle(spark, messy_dir):
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(queries.ordered_detail(spark, messy_dir))
+    assert re.search(r"Exchange|Join.*", plan)[0].count("sector_key") > 0
+
+
 def test_a_hot_sector_is_split_over_many_tasks(spark, skewed_reports):
     with spark_conf(spark, AS_IF_HUGE):
         assert largest_task_share(SectorAnalysis(skewed_reports).detail) < 0.06
