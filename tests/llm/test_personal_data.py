@@ -51,7 +51,8 @@ def untrained(spark):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, tmp_path):
     draw = random.Random(1)
-    pieces = [*"ab@..  --_+(1209\n😀é", CARD, "4111 1111-", "x@y.z", "10.0.0.", "255", "256", "+49 30 ", "000000000001"]
+    pieces = [*"ab@..  --_+(1209\n😀é", CARD, "4111 1111-", "x@y.z"]
+    pieces += ["10.0.0.", "255", "256", "+49 30 ", "000000000001"]
     texts = [None, "", "a@b.c_d@e.f", f"{CARD}1", "1.2.3.4.5.6.7.8", "+1 (555) 555-0100", "+1.20.30.400"]
     texts += ["".join(draw.choices(pieces, k=draw.randint(1, 60))) for _ in range(400)]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

@@ -33,7 +33,8 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, sample_dir,
     is_held_out = F.col("doc_id").isin([doc_id for doc_id, row in scores.items() if row.held_out])
     flipped = labels.withColumn("quality", F.when(is_held_out, 1 - F.col("quality")).otherwise(F.col("quality")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    read_table(spark, sample_dir, "documents").select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    texts = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
     again = by_id(quality_scores(spark, str(tmp_path)))
     assert [again[doc_id].score for doc_id in scores] == pytest.approx([row.score for row in scores.values()], abs=1e-6)
 

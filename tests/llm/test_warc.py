@@ -109,7 +109,8 @@ def test_odd_rows_small_payloads_and_missing_originals(spark):
 
 
 def test_a_foreign_archive_is_read_and_a_broken_one_refused(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nContent-Type: text/plain;\r\n a=b\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n"
+    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nContent-Type: text/plain;\r\n a=b\r\n"
+    record += b"Content-Length: 4\r\n\r\ninfo\r\n\r\n"
     (tmp_path / "plain.warc").write_bytes(record * 2)
     rows = read_archives(spark, str(tmp_path)).select("record_type", "content_type", "payload").collect()
     assert list(map(tuple, rows)) == [("warcinfo", "text/plain; a=b", b"info")] * 2
