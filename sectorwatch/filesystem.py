@@ -98,10 +98,14 @@ class Location:
             return lines.next() if lines.hasNext() else ""
 
     def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file, which appears with its whole content or not at all."""
+        """Create a small UTF-8 file; see ``write_bytes``."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which appears with its whole content or not at all."""
         draft = self.parent / f".draft-{uuid.uuid4().hex}"
         with closing(self._fs.create(draft._hadoop_path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.move_to(self)
 
     def write_joined(self, parts: Iterable[Location], prefix: str = "") -> None:

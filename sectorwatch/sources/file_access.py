@@ -9,14 +9,21 @@ from __future__ import annotations
 
 import codecs
 import io
+import sys
+import time
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+# Sends this module's classes along with the task, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING = pa.schema({"path": pa.string(), "tech": pa.string(), "size": pa.int64(), "modified_ms": pa.int64()})
 _HEAD = {"header_line": pa.string(), "header_no": pa.int64()}
@@ -28,15 +35,16 @@ BLOCKS = pa.schema(
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-@dataclass(frozen=True)
 class ReportStore:
     """The import folder at the absolute, percent-encoded ``uri``."""
 
-    uri: str
+    def __init__(self, uri: str) -> None:
+        self.uri = uri
+        self._connection: tuple[fs.FileSystem, str] | None = None
 
     def list_feed(self, tech: str) -> pa.RecordBatch:
         """The ``LISTING`` of a feed's report files."""
-        filesystem, root = self._root
+        filesystem, root = self._connect()
         is_folder = filesystem.get_file_info(f"{root}/{tech}").type == fs.FileType.Directory
         entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{tech}")) if is_folder else []
         rows = [
@@ -60,15 +68,18 @@ class ReportStore:
                 known = [[row[name]] for name in BLOCKS.names[:-1]]
                 yield pa.record_batch([*known, pa.ListArray.from_arrays([0, len(lines)], lines)], schema=BLOCKS)
 
-    @cached_property
-    def _root(self) -> tuple[fs.FileSystem, str]:
+    def _connect(self) -> tuple[fs.FileSystem, str]:
+        """The file system, and the folder's path in it."""
         scheme, authority, path, *_ = urlsplit(self.uri)
         if scheme == "file":
             return fs.LocalFileSystem(), unquote(path)
-        return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path, '/%')}")
+        if self._connection is None:
+            address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path, '/%')}"
+            self._connection = fs.FileSystem.from_uri(address)
+        return self._connection
 
     def _open(self, path: str) -> io.BufferedReader:
-        filesystem, root = self._root
+        filesystem, root = self._connect()
         return io.BufferedReader(filesystem.open_input_file(f"{root}/{path}"))
 
     def _head(self, path: str, title_lines: int) -> dict:
@@ -93,3 +104,37 @@ class ReportStore:
         lines = pc.split_pattern(pa.array([text.removesuffix(b"\n")]), b"\n").values
         # A view does not check the bytes, so a line that is not UTF-8 fails no job.
         return pc.ascii_rtrim(lines.view(pa.string()), "\r")
+
+
+class _ListingReader(DataSourceStreamReader):
+    """The offset is the time, so that each trigger looks at the folder, whatever else has happened."""
+
+    def __init__(self, store: ReportStore, techs: list[str]) -> None:
+        self.store = store
+        self.techs = techs
+
+    def initialOffset(self) -> dict:
+        return {"time_ns": 0}
+
+    def latestOffset(self) -> dict:
+        return {"time_ns": time.time_ns()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(tech) for tech in self.techs]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        yield self.store.list_feed(partition.value)
+
+
+class ListingSource(DataSource):
+    """A stream of listings of the import folder at the option ``uri``, for the ``techs`` joined by ``/``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "report_listing"
+
+    def schema(self) -> StructType:
+        return from_arrow_schema(LISTING)
+
+    def streamReader(self, schema: StructType) -> _ListingReader:
+        return _ListingReader(ReportStore(self.options["uri"]), self.options["techs"].split("/"))

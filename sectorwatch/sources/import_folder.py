@@ -4,21 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import math
-import time
 from collections.abc import Iterable, Iterator
 from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
-from sectorwatch.session import checkpoint, ship_package
-from sectorwatch.sources.file_access import BLOCKS, FILES, LISTING, ReportStore
+from sectorwatch.session import checkpoint
+from sectorwatch.sources.file_access import BLOCKS, FILES, LISTING, ListingSource, ReportStore
 
 MAX_BLOCK_BYTES = 4 * 1024 * 1024
 
@@ -34,7 +31,6 @@ class ImportFolder:
     def __init__(
         self, spark: SparkSession, path: str, settings: Settings = DEFAULTS, listing: DataFrame | None = None
     ) -> None:
-        ship_package(spark)
         self.spark = spark
         self.root = Location(spark, path)
         self.settings = settings
@@ -89,9 +85,9 @@ class ImportFolder:
 
     def follow(self) -> DataFrame:
         """A stream in which every batch is a fresh listing of the folder."""
-        self.spark.dataSource.register(_ListingSource)
+        self.spark.dataSource.register(ListingSource)
         options = {"uri": self._store.uri, "techs": "/".join(self.settings.techs)}
-        return self.spark.readStream.format(_ListingSource.name()).options(**options).load()
+        return self.spark.readStream.format(ListingSource.name()).options(**options).load()
 
     @cached_property
     def _feeds(self) -> dict[str, Row]:
@@ -107,35 +103,3 @@ class ImportFolder:
 
         feeds = self.spark.range(0, len(techs), numPartitions=max(len(techs), 1))
         return feeds.mapInArrow(list_feeds, from_arrow_schema(LISTING))
-
-
-class _ListingReader(DataSourceStreamReader):
-    """The offset is the time, so that each trigger looks at the folder, whatever else has happened."""
-
-    def __init__(self, store: ReportStore, techs: list[str]) -> None:
-        self.store = store
-        self.techs = techs
-
-    def initialOffset(self) -> dict:
-        return {"time_ns": 0}
-
-    def latestOffset(self) -> dict:
-        return {"time_ns": time.time_ns()}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(tech) for tech in self.techs]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        yield self.store.list_feed(partition.value)
-
-
-class _ListingSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "report_listing"
-
-    def schema(self) -> StructType:
-        return from_arrow_schema(LISTING)
-
-    def streamReader(self, schema: StructType) -> _ListingReader:
-        return _ListingReader(ReportStore(self.options["uri"]), self.options["techs"].split("/"))
