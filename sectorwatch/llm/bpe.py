@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from sectorwatch.llm.expressions import or_empty
 from sectorwatch.llm.frames import with_fields
-from sectorwatch.session import ship_package
+from sectorwatch.llm.shipping import ship_package
 
 Ranks = Mapping[bytes, int]
 

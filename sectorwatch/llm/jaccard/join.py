@@ -12,9 +12,10 @@ from sectorwatch.llm.frames import lookup_table
 from sectorwatch.llm.jaccard.chosen_path import SIGNATURE_TOKENS, JoinSettings, candidate_links
 from sectorwatch.llm.jaccard.shingles import shingle_sets, signature
 from sectorwatch.llm.jaccard.verification import exact_links
+from sectorwatch.llm.shipping import ship_package
 from sectorwatch.operators.components import connected_components
 from sectorwatch.operators.joins import attach
-from sectorwatch.session import materialize, ship_package
+from sectorwatch.session import materialize
 
 
 def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

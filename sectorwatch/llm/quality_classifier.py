@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.llm.expressions import or_empty
+from sectorwatch.llm.shipping import ship_package
 from sectorwatch.operators.joins import attach
-from sectorwatch.session import materialize, ship_package
+from sectorwatch.session import materialize
 
 CHARACTER_CLASSES = ("lower_case", "upper_case", "digits", "spaces", "sentence_marks", "symbols")
 STATISTICS = (

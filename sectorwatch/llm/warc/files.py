@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sectorwatch.filesystem import Location
 from sectorwatch.llm.expressions import let, or_empty
-from sectorwatch.session import ship_package
+from sectorwatch.llm.shipping import ship_package
 
 FIELDS = {
     "record_type": "WARC-Type",
