@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorwatch.session import materialize, ship_package
+from sectorwatch.llm.shipping import ship_package
+from sectorwatch.session import materialize
 
 HASH_BITS = 64
 # The bits that are left free when a prefix of 0, 1, ... 64 bits is fixed.
@@ -67,15 +68,15 @@ class PrefixForest:
         A search descends to the longest prefix that any tree matches. From there all trees ascend
         together, so no tree adds a poor match while another still has a better one.
         """
-        depth = self._longest_match(strings)
-        first, last = self._below(strings, depth)
-        while len(short := np.flatnonzero(((last - first).sum(axis=0) < effort) & (depth > 0))):
-            depth[short] -= 1
-            first[:, short], last[:, short] = self._below(strings[:, short], depth[short])
-        for starts, ends in zip(first.T.tolist(), last.T.tolist()):
-            seen = np.zeros(self._rows.shape[1], bool)
-            for rows, start, end in zip(self._rows, starts, ends):
-                seen[rows[start:end]] = True
+        trees, size = self._rows.shape
+        first, last = self._below(strings, np.full(strings.shape[1], HASH_BITS))
+        while len(short := np.flatnonzero((last - first).sum(axis=0) < min(effort, trees * size))):
+            depth = self._longest_match_outside(strings[:, short], first[:, short], last[:, short])
+            first[:, short], last[:, short] = self._below(strings[:, short], depth)
+        for starts, counts in zip(first.T + size * np.arange(trees), (last - first).T):
+            entries = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            seen = np.zeros(size, bool)
+            seen[self._rows.take(entries)] = True
             yield np.flatnonzero(seen)
 
     def effort_to_reach(self, strings: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -90,10 +91,12 @@ class PrefixForest:
         bits = np.concatenate([np.packbits(chunk @ self._planes > 0, axis=1) for chunk in chunks])
         return np.ascontiguousarray(bits.view(">u8").T, np.uint64)
 
-    def _longest_match(self, strings: np.ndarray) -> np.ndarray:
-        places = np.array([np.searchsorted(tree, own) for tree, own in zip(self._strings, strings)])
-        beside = (np.clip(places + step, 0, self._strings.shape[1] - 1) for step in (-1, 0))
-        matched = [_common_prefix(strings, np.take_along_axis(self._strings, at, axis=1)) for at in beside]
+    def _longest_match_outside(self, strings: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The depth at which any tree next has a new entry for each query. It lies just beside those seen."""
+        matched = []
+        for beside in (first - 1, last):
+            inside = np.clip(beside, 0, self._strings.shape[1] - 1)
+            matched.append(_common_prefix(strings, np.take_along_axis(self._strings, inside, 1)) * (inside == beside))
         return np.max(matched, axis=(0, 1))
 
     def _below(self, strings: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,8 +131,8 @@ def search_neighbours(
     sample = queries.orderBy(F.xxhash64("vec_id", F.lit(settings.seed)), "vec_id").limit(settings.sample_queries)
     needed = [row.effort for row in search.exactly(materialize(sample)).select("effort").collect()]
     measured = np.quantile(needed or [0], settings.recall, method="higher")
-    # Among this many entries there are k distinct vectors besides the query's own.
-    effort = max(int(measured), (k + 1) * settings.trees)
+    # With this many entries from each shard, there are k distinct vectors besides the query's own.
+    effort = max(int(measured), math.ceil((k + 1) / search.shards) * settings.trees)
     return search.by_forest(queries, effort).select("query_id", "rank", "vec_id", "score")
 
 
@@ -140,6 +143,10 @@ class _ShardedSearch:
     k: int
     settings: ForestSettings
 
+    @property
+    def shards(self) -> int:
+        return max(math.ceil(self.rows / self.settings.shard_rows), 1)
+
     def exactly(self, queries: DataFrame) -> DataFrame:
         """The true neighbours, each with the effort that the forest needs to find it."""
         return self._run(queries, lambda forest, strings, size: [np.arange(size)] * strings.shape[1])
@@ -155,10 +162,10 @@ class _ShardedSearch:
             if not shard.num_rows or not block.num_rows:
                 return _answer_table([], [], [], [])
             (ids, vectors), (query_ids, query_vectors) = _arrays(shard), _arrays(block)
-            forest = PrefixForest(vectors, settings)
+            forest, scorer = PrefixForest(vectors, settings), _Scorer(vectors, k)
             strings = forest.hash_queries(query_vectors)
             best = [
-                _best(vectors, rows[ids[rows] != query_id], query, k)
+                scorer.best(rows[ids[rows] != query_id], query)
                 for query_id, query, rows in zip(query_ids, query_vectors, candidates_of(forest, strings, len(ids)))
             ]
             asking = np.repeat(np.arange(len(best)), [len(rows) for rows, _ in best])
@@ -166,10 +173,16 @@ class _ShardedSearch:
             efforts = np.full(len(rows), effort) if effort else forest.effort_to_reach(strings[:, asking], rows)
             return _answer_table(query_ids[asking], ids[rows], scores, efforts)
 
-        shards = max(math.ceil(self.rows / settings.shard_rows), 1)
         blocks = max(math.ceil(queries.count() / settings.block_rows), 1)
-        indexed = _deal(self.vectors, "shard", shards, "block", blocks).groupBy("shard", "block")
-        asked = _deal(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
+        # A cell is little data but much work, so a fixed number of tasks keeps Spark from merging cells.
+        tasks = min(4 * self.shards * blocks, 16 * queries.sparkSession.sparkContext.defaultParallelism)
+        indexed, asked = (
+            side.repartition(tasks, "shard", "block").groupBy("shard", "block")
+            for side in (
+                _deal(self.vectors, "shard", self.shards, "block", blocks),
+                _deal(queries, "block", blocks, "shard", self.shards),
+            )
+        )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         answers = indexed.cogroup(asked).applyInArrow(answer, _ANSWERS)
         return answers.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -198,15 +211,25 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), values.reshape(rows.num_rows, -1)
 
 
-def _best(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best of the ascending ``rows``, and their scores."""
-    # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
-    scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
-    if len(rows) > k:
-        contending = scores >= np.partition(scores, -k)[-k]
-        rows, scores = rows[contending], scores[contending]
-    order = np.argsort(-scores, kind="stable")[:k]
-    return rows[order], scores[order]
+class _Scorer:
+    """Ranks candidates exactly. Single precision first rules out those that rounding cannot save."""
+
+    def __init__(self, vectors: np.ndarray, k: int) -> None:
+        self.vectors, self.k = vectors, k
+        self.rough = (vectors / np.abs(vectors).max()).astype(np.float32)
+        self.gathered = np.empty_like(self.rough)
+        self.rounding = (vectors.shape[1] + 2) * np.finfo(np.float32).eps
+
+    def best(self, rows: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best of the ascending ``rows``, and their scores."""
+        if len(rows) > self.k:
+            direction = (query / np.abs(query).max()).astype(np.float32)
+            rough = self.rough.take(rows, axis=0, out=self.gathered[: len(rows)], mode="clip") @ direction
+            rows = rows[rough >= np.partition(rough, -self.k)[-self.k] - 2 * self.rounding * np.abs(direction).sum()]
+        # Unlike a matrix product, this adds up every row from left to right, so equal vectors tie exactly.
+        scores = np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
+        order = np.argsort(-scores, kind="stable")[: self.k]
+        return rows[order], scores[order]
 
 
 def _answer_table(*columns: np.ndarray | list) -> pa.Table:
