@@ -18,7 +18,7 @@ from sectorwatch.operators.shaping import merge_results, no_rows, union_reports
 from sectorwatch.operators.validation import unusable_rows
 from sectorwatch.operators.worklist import collapse_to_sectors, filter_actionable
 from sectorwatch.plans.analysis import SectorAnalysis
-from sectorwatch.session import run_together
+from sectorwatch.session import meanwhile, run_together
 from sectorwatch.sinks.export_folder import ExportFolder, check_run_date
 from sectorwatch.sinks.publishing import write_table
 from sectorwatch.sources.exports import read_export
@@ -91,21 +91,20 @@ def store_results(reports: ImportFolder, export: ExportFolder, run_date: str) ->
     if settings.strict:
         # Reading every value now keeps a fault in one feed from surfacing after another is committed.
         analysis.rows.select(*map(F.count, MEASURES)).first()
-    detail, set_aside = run_together(
-        spark, lambda: analysis.detail, lambda: export.draft_set_aside(_set_aside(parser, raw, overlong))
-    )
     unknown = parser.unknown_headers() if settings.keep_unknown_columns else None
 
     def store(tech: str) -> None:
         rows = detail.where(F.col("tech") == tech)
-        if unknown is not None:
-            rows = unpack_extras(rows, unknown.get(tech, ()))
-        export.write_result(tech, rows, sources[tech], set_aside.get(tech))
-        if tech in set_aside:
+        version = export.write_version(tech, rows if unknown is None else unpack_extras(rows, unknown.get(tech, ())))
+        unusable = set_aside.result().get(tech)
+        export.commit_result(tech, version, sources[tech], unusable)
+        if unusable is not None:
             log.warning("%s has unusable input, see %s", tech, export.set_aside_location(tech).path)
 
     export.expect_results(due)
-    run_together(spark, *(partial(store, tech) for tech in due))
+    with meanwhile(spark, lambda: export.draft_set_aside(_set_aside(parser, raw, overlong))) as set_aside:
+        detail = analysis.detail
+        run_together(spark, *(partial(store, tech) for tech in due))
 
 
 def write_merged_report(export: ExportFolder, run_date: str, settings: Settings = DEFAULTS) -> DataFrame:

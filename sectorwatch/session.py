@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from pathlib import Path
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorwatch.filesystem import Location
@@ -82,24 +80,15 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(df.schema).parquet(table.pattern)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors' Python import this package, also where it is not installed."""
-    _shipped_archive(spark.sparkContext)
-
-
-@cache
-def _shipped_archive(context: SparkContext) -> tempfile.TemporaryDirectory | None:
-    """The folder from which Spark serves the package. One that came as an archive is shipped already."""
-    package = Path(__file__).resolve().parent
-    if not package.is_dir():
-        return None
-    folder = tempfile.TemporaryDirectory(prefix="sectorwatch-")
-    context.addPyFile(shutil.make_archive(f"{folder.name}/{package.name}", "zip", package.parent, package.name))
-    return folder
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T]]:
+    """Run a Spark action beside a block, which waits for its result only where it needs it."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))

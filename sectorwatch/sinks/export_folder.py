@@ -84,15 +84,19 @@ class ExportFolder:
             self._feed(tech).make_folder()
 
     def draft_set_aside(self, rows: DataFrame) -> dict[str, Location]:
-        """Write what is set aside in all feeds, and give the part of each, for ``write_result``."""
+        """Write what is set aside in all feeds, and give the part of each, for ``commit_result``."""
         draft = draft_in(self.root)
         rows.hint("rebalance", "tech").write.partitionBy("tech").parquet(draft.path)
         return {entry.name.removeprefix("tech="): draft / entry.name for entry in draft.entries("tech=*")}
 
-    def write_result(self, tech: str, detail: DataFrame, source: str, set_aside: Location | None = None) -> None:
-        """Write and commit one technology's result, also if it has no rows, whatever becomes of the others."""
+    def write_version(self, tech: str, detail: DataFrame) -> Location:
+        """Write a new result of one technology, also if it has no rows. It counts once it is committed."""
         version = self._feed(tech) / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         write_parts(order_detail(detail), version, ".")
+        return version
+
+    def commit_result(self, tech: str, version: Location, source: str, set_aside: Location | None = None) -> None:
+        """Make a written ``version`` the technology's result, whatever becomes of the other technologies."""
         if set_aside is not None:
             set_aside.move_to(version / _SET_ASIDE)
         earlier = self._last_commit(tech)
