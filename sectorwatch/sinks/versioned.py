@@ -83,7 +83,10 @@ class VersionedTable:
         """
         pieces = self._pieces() if loads is None else [piece for _, piece in self._pieces_of(loads)]
         wanted = [piece for piece in pieces if partitions is None or _partition(piece[1]) in partitions]
-        return self._scan(f"{folder}/{path}" for folder, path in wanted)
+        # A folder that is wanted whole goes by one path, which Spark lists far faster than many.
+        held = {mark["folder"]: len(mark["partitions"]) for mark in self._marks.values()}
+        whole = {folder for folder, count in Counter(folder for folder, _ in wanted).items() if count == held[folder]}
+        return self._scan(sorted({folder if folder in whole else f"{folder}/{path}" for folder, path in wanted}))
 
     def current(self) -> DataFrame:
         """The rows after ``fold``, which only the partitions that lie in several pieces go through."""
@@ -187,7 +190,10 @@ class VersionedTable:
 
     def _mark(self, kind: str, number: int) -> dict:
         if (kind, number) not in self._marks:
-            self._marks[kind, number] = json.loads(self._mark_file(kind, number).read_text())
+            mark = json.loads(self._mark_file(kind, number).read_text())
+            if any(len(_partition(path)) != len(self.partition_by) for path in mark["partitions"]):
+                raise ValueError(f"{self.root.path} is not partitioned by {self.partition_by}; build it anew")
+            self._marks[kind, number] = mark
         return self._marks[kind, number]
 
     def _mark_file(self, kind: str, number: int) -> Location:

@@ -30,6 +30,8 @@ def test_a_load_adds_to_its_partitions_or_replaces_them(spark, root, replace, va
     reopened = VersionedTable(root, ["week"], replace)
     assert sorted(row.value for row in reopened.read().collect()) == values
     assert rows_of(reopened.read({("a/b c",)})) == [("a/b c", 2)]
+    with pytest.raises(ValueError, match="not partitioned by"):
+        VersionedTable(root, ["tech", "week"], replace).read()
 
 
 def test_a_load_that_stops_before_its_mark_is_invisible(spark, root):
