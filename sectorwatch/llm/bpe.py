@@ -62,11 +62,13 @@ def encode_documents(
     pattern: str = SPLIT_PATTERN,
     shards: int | None = None,
     block_chars: int = BLOCK_CHARS,
+    round_trip: bool = False,
 ) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of every row's ``text``, without special tokens.
 
     A task holds one block of about ``block_chars``, or the distinct words of one of the ``shards``,
-    which default to the number of shuffle partitions. Only ``ranks`` is broadcast.
+    which default to the number of shuffle partitions. Only ``ranks`` is broadcast. With ``round_trip``,
+    the ids are also ``decoded`` as by ``decode_documents``, but without a second Python worker per task.
 
     A null or empty text has no ids, and a text longer than a block is encoded whole. Rows with a
     null or repeated ``doc_id`` each get their own result. Other columns are dropped, and an empty
@@ -90,7 +92,15 @@ def encode_documents(
     words = routed.where("NOT layout").drop("layout").sortWithinPartitions("route")
     answers = words.mapInArrow(lambda batches: _encode_shards(batches, vocabulary.value), _PACKS)
     joined = layouts.groupBy("route").cogroup(answers.groupBy("block"))
-    return joined.applyInArrow(_reassemble, "doc_id bigint, ids array<int>")
+    if not round_trip:
+        return joined.applyInArrow(_reassemble, "doc_id bigint, ids array<int>")
+    table = spark.sparkContext.broadcast(_token_bytes(ranks))
+
+    def reassemble_and_decode(layout: pa.Table, own_answers: pa.Table) -> pa.Table:
+        tokens = _reassemble(layout, own_answers)
+        return tokens.append_column("decoded", _join_bytes(tokens["ids"].combine_chunks(), table.value))
+
+    return joined.applyInArrow(reassemble_and_decode, "doc_id bigint, ids array<int>, decoded binary")
 
 
 def decode_documents(tokens: DataFrame, ranks: Ranks) -> DataFrame:
@@ -101,21 +111,11 @@ def decode_documents(tokens: DataFrame, ranks: Ranks) -> DataFrame:
     ``ids``, or a null or unknown id among them, give null.
     """
     ship_package(tokens.sparkSession)
-    by_id = {rank: token for token, rank in ranks.items()}
-    token_bytes = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-    table = tokens.sparkSession.sparkContext.broadcast(token_bytes)
-
-    def join_bytes(rows: pa.ListArray) -> pa.Array:
-        ids = rows.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table.value)))
-        pieces = table.value.take(pc.if_else(known, ids, None))
-        offsets = _offsets(rows.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=rows.is_null()), b"")
+    table = tokens.sparkSession.sparkContext.broadcast(_token_bytes(ranks))
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        starts = range(0, max(len(ids), 1), DECODE_ROWS)
-        return pa.concat_arrays([join_bytes(ids.slice(start, DECODE_ROWS)) for start in starts])
+        return _join_bytes(ids, table.value)
 
     return tokens.withColumn("decoded", decode("ids"))
 
@@ -191,6 +191,23 @@ def _reassemble(layout: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table([doc_ids, by_text], _TOKENS)
 
 
+def _token_bytes(ranks: Ranks) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+
+def _join_bytes(id_lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    decoded = []
+    for start in range(0, max(len(id_lists), 1), DECODE_ROWS):
+        rows = id_lists.slice(start, DECODE_ROWS)
+        ids = rows.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
+        pieces = token_bytes.take(pc.if_else(known, ids, None))
+        offsets = _offsets(rows.value_lengths().fill_null(0).to_numpy())
+        decoded.append(pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=rows.is_null()), b""))
+    return pa.concat_arrays(decoded)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for row in zip(*batch.columns):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorwatch.filesystem import Location
-from sectorwatch.llm.bpe import decode_documents, encode_documents, read_ranks
+from sectorwatch.llm.bpe import encode_documents, read_ranks
 from sectorwatch.llm.frames import spread
 from sectorwatch.llm.jaccard.join import jaccard_classes
 from sectorwatch.llm.licenses.scan import scan_licenses
@@ -88,9 +88,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
-    ranks = production_ranks(tokenizer_dir)
-    tokens = encode_documents(read_table(spark, data_dir, "documents"), ranks)
-    return decode_documents(tokens, ranks).select("doc_id", *token_digests())
+    docs = read_table(spark, data_dir, "documents")
+    return encode_documents(docs, production_ranks(tokenizer_dir), round_trip=True).select("doc_id", *token_digests())
 
 
 def token_digests() -> list[Column]:
