@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorwatch.llm.bpe import decode_documents, encode_documents
+from sectorwatch.llm.bpe import encode_documents
 from sectorwatch.llm.frames import spread
 from sectorwatch.llm.jaccard.join import drop_near_duplicates
 from sectorwatch.llm.mixing import plan_mixture
@@ -49,8 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row. ``decoded_sha256`` is the digest of what its ``ids`` decode to again."""
-    ranks = production_ranks()
-    tokens = decode_documents(encode_documents(_documents(docs), ranks), ranks)
+    tokens = encode_documents(_documents(docs), production_ranks(), round_trip=True)
     return tokens.select("doc_id", *token_digests(), "ids")
 
 
