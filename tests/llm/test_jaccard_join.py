@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sectorwatch.llm.jaccard import verification
 from sectorwatch.llm.jaccard.chosen_path import JoinSettings
 from sectorwatch.llm.jaccard.join import drop_near_duplicates, jaccard_classes
+from sectorwatch.operators import joins
 from tests.llm.corpus import by_id, documents, prose, words_of
 
 
@@ -73,7 +74,9 @@ def test_deeper_runs_count_for_less_recall():
     assert settings.recall_of([16] * 8) < settings.recall_of([4] * 8) < settings.recall < settings.recall_of([4] * 12)
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1])
+def test_one_row_of_each_class_stays_with_all_its_columns(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     rows = [(5, prose(1, 200)), (5, prose(1, 200)), (5, edited(prose(1, 200), 1, 1)), (9, prose(1, 200))]
     rows += [(None, prose(2)), (8, prose(2)), (None, prose(3)), (None, prose(3)), (8, prose(4)), (1, None), (2, None)]
     docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
