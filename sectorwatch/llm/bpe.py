@@ -24,7 +24,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -33,13 +32,11 @@ from pyspark.sql import functions as F
 
 from sectorwatch.llm.expressions import or_empty
 from sectorwatch.llm.frames import with_fields
+from sectorwatch.llm.pretokens import SPLIT_PATTERN, Splitter
 from sectorwatch.llm.shipping import ship_package
 
 Ranks = Mapping[bytes, int]
 
-# The pre-tokenizer that the public byte-level vocabularies of 50,000 tokens were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 BLOCK_CHARS = 8_000_000
 # What a row counts for in a block besides its text, so that blocks of empty texts are bounded too.
 ROW_CHARS = 100
@@ -83,7 +80,7 @@ def encode_documents(
 
     # Sorted rows make a task that runs again cut the same blocks as the attempt that was lost.
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    explode = partial(_explode, pattern=pattern, shards=shards or partitions, block_chars=block_chars)
+    explode = partial(_explode, split=Splitter(pattern), shards=shards or partitions, block_chars=block_chars)
     packs = texts.sortWithinPartitions("doc_id", "text").mapInArrow(explode, _PACKS)
 
     # Layouts and words part only after their common shuffle, which Spark then runs once for both.
@@ -144,16 +141,13 @@ def encode_word(word: bytes, ranks: Ranks) -> tuple[int, ...]:
 
 
 def _explode(
-    batches: Iterable[pa.RecordBatch], pattern: str, shards: int, block_chars: int
+    batches: Iterable[pa.RecordBatch], split: Splitter, shards: int, block_chars: int
 ) -> Iterator[pa.RecordBatch]:
     """For each block of texts, its layout and a pack of distinct words for each shard."""
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("the split pattern must not have capturing groups")
     first_block = TaskContext.get().partitionId() << 32
     for block, rows in enumerate(_blocks(_rows(batches), block_chars), first_block):
         slot_of = defaultdict(itertools.count().__next__)
-        slots = [np.fromiter(map(slot_of.__getitem__, splitter.findall(text)), np.int32) for _, text in rows]
+        slots = [np.fromiter(map(slot_of.__getitem__, split(text)), np.int32) for _, text in rows]
         words = np.array([word.encode() for word in slot_of], object)
         shard_of = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64) % shards
         numbers = ([len(own) for own in slots], np.concatenate(slots), shard_of)

@@ -8,7 +8,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from sectorwatch.llm.bpe import SPLIT_PATTERN, decode_documents, encode_documents, encode_word
+from sectorwatch.llm.bpe import decode_documents, encode_documents, encode_word
+from sectorwatch.llm.pretokens import SPLIT_PATTERN, Splitter
 from sectorwatch.llm.queries import production_ranks, read_table, token_round_trip
 from tests.llm.corpus import by_id, documents, plan_of, prose
 
@@ -35,6 +36,21 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks, encodi
         assert rows[number].decoded == (text or "").encode()
 
 
+def test_characters_of_every_plane_split_as_in_tiktoken(spark, ranks, encoding):
+    """An apostrophe joins the character before it unless that is a letter, a digit or white space."""
+    codes = [code for code in range(0, 0x110000, 7) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"{chr(code)}'s" for code in codes[at : at + 500]) for at in range(0, len(codes), 500)]
+    rows = by_id(encode_documents(documents(spark, texts), ranks))
+    assert [number for number, text in enumerate(texts) if rows[number].ids != encoding.encode_ordinary(text)] == []
+
+
+def test_other_split_patterns():
+    assert Splitter(r"\[|\p{N}{1,3}|[^\]\p{N}]++|\]")("[12345é😀]") == ["[", "123", "45", "é😀", "]"]
+    assert Splitter(r"\p{Gothic}+|a")("ab") == ["a"]
+    with pytest.raises(ValueError, match="capturing"):
+        Splitter(r"(\p{L})+")
+
+
 def test_equal_ranks_merge_from_the_left():
     assert encode_word(b"aaaaa", {b"a": 0, b"aa": 1, b"aaaa": 2}) == (2, 0)
 
