@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorwatch.llm.expressions import WORD, let, matches_of, or_empty, total
+from sectorwatch.llm.expressions import WORD, let, matches_of, or_empty, running, total
 from sectorwatch.llm.frames import with_fields
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
@@ -43,6 +43,7 @@ class QualityRules:
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     min_chars_around_phrase: int = 160
     max_noise_share: float = 0.08
+    wrapped_line_chars: tuple[int, int] = (40, 120)
     max_lost_share: float = 0.4
     min_words: int = 20
     window_words: int = 8
@@ -55,7 +56,8 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     * ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` describe the
       text as it came. ``base_failed`` says that it is too short or too repetitive to be worth keeping.
     * ``clean_text`` lacks the lines that fail a rule, which ``n_<rule>_lines`` count by the first rule
-      they fail. ``lost_share`` is their share of the characters in lines with a word.
+      they fail. ``lost_share`` is their share of the characters in lines with a word. In text that is
+      wrapped at a fixed width, a line stays if its sentence ends in a later line.
     * ``kept`` is false if ``base_failed`` is true or too much was lost.
 
     A null text counts as empty: it is rejected and its ``clean_text`` stays null. Blank lines stay.
@@ -72,7 +74,7 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
             F.when(worded, failed_rule(line, rules)).alias("failed"),
         )
 
-    lines = F.transform(F.split(text, "\n"), judge)
+    lines = let(F.transform(F.split(text, "\n"), judge), lambda judged: _spare_wrapped(judged, rules))
     counts = let(matches_of(text, WORD), lambda words: _word_counts(words, rules.window_words))
     return with_fields(docs, let(lines, lambda judged: let(counts, lambda n: _verdict(judged, n, rules))))
 
@@ -90,14 +92,35 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     is_label = short & F.btrim(lowered, F.lit(" \t\r.…!>»")).isin(*rules.menu_labels)
     phrases = F.lit(list(rules.boilerplate_phrases)).cast("array<string>")
     has_phrase = short & let(lowered, lambda text: F.exists(phrases, lambda phrase: text.contains(phrase)))
-    noisy = F.regexp_count(line, F.lit(NOISE)) / chars > rules.max_noise_share
     return (
         F.when(is_menu | is_label, "navigation")
         .when(has_phrase, "boilerplate")
-        .when(~line.rlike(SENTENCE_END) | noisy, "punctuation")
+        .when(~line.rlike(SENTENCE_END) | _is_noisy(line, rules), "punctuation")
     )
 
 
+def _is_noisy(line: Column, rules: QualityRules) -> Column:
+    return F.try_divide(F.regexp_count(line, F.lit(NOISE)), F.length(line)) > rules.max_noise_share
+
+
+def _spare_wrapped(lines: Column, rules: QualityRules) -> Column:
+    """Clear each run of full lines that lack only a sentence end, if a good line of their width ends it."""
+    narrowest, widest = rules.wrapped_line_chars
+
+    def runs_on(line: Column) -> Column:
+        unfinished = line["failed"].eqNullSafe("punctuation") & line["chars"].between(narrowest, widest)
+        return unfinished & ~_is_noisy(line["text"], rules)
+
+    def finishes(line: Column) -> Column:
+        return F.when(~runs_on(line), line["failed"].isNull() & line["chars"].between(1, widest))
+
+    def spare(line: Column, finished: Column) -> Column:
+        return F.when(finished, line.withField("failed", F.lit(None).cast("string"))).otherwise(line)
+
+    backwards = running(F.reverse(F.transform(lines, finishes)), lambda later, own: F.coalesce(own, later))
+    return F.when(F.exists(lines, runs_on), F.zip_with(lines, F.reverse(backwards), spare)).otherwise(lines)
+
+
 def _verdict(lines: Column, counts: Column, rules: QualityRules) -> Column:
     worded = F.filter(lines, lambda line: line["chars"] > 0)["text"]
     passed = F.filter(lines, lambda line: line["failed"].isNull())["text"]

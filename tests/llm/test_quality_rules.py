@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from collections import Counter
 
 import pytest
@@ -69,6 +70,24 @@ def test_lines_go_first_and_then_documents_that_lost_too_much(spark):
     assert (rows[4].clean_text, rows[5].clean_text, rows[4].lost_share) == (None, "", 0)
 
 
+def test_wrapped_sentences_stay_whole_if_they_come_to_an_end(spark):
+    lines = textwrap.wrap(prose(1, 200).replace(".", ","), 72)
+    endless = "\n".join(lines[:-1])
+    wrapped = f"{endless}\nand here it ends."
+    noise = "one### two$$$ three&&& four*** five%%% six###"
+    expected = {
+        wrapped: wrapped,
+        wrapped.replace("\n", "\r\n"): wrapped.replace("\n", "\r\n"),
+        f"A heading\n{noise}\n{wrapped}\n{lines[0]}": wrapped,
+        endless: "",
+        f"{endless}\n\nA new paragraph.": "\nA new paragraph.",
+        f"{endless}\nAll rights reserved.": "",
+    }
+    rows = by_id(clean_documents(documents(spark, expected)), "text")
+    assert {text: row.clean_text for text, row in rows.items()} == expected
+    assert [rows[text].kept for text in expected] == [True] * 3 + [False] * 3
+
+
 def test_odd_rows_and_clashing_columns(spark):
     row = {"doc_id": None, "text": prose(1), "source": None}
     docs = documents(spark, [row, row]).withColumns({"KEPT": F.lit("old"), "a.`b": F.lit(1), "line": F.lit(2)})
