@@ -10,6 +10,7 @@ from __future__ import annotations
 import gzip
 import io
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from sectorwatch.filesystem import Location
 from sectorwatch.llm.expressions import let, or_empty
 from sectorwatch.llm.shipping import ship_package
+from sectorwatch.session import run_together
 
 FIELDS = {
     "record_type": "WARC-Type",
@@ -33,7 +35,9 @@ FIELDS = {
     "refers_to_date": "WARC-Refers-To-Date",
     "content_type": "Content-Type",
 }
-RECORDS_PER_FILE = 20_000
+FILE_BYTES = 32 * 1024 * 1024
+# Spark cuts files by rows, so records are bundled into rows of a known share of a file.
+_BUNDLES_PER_FILE = 32
 _BATCH_BYTES = 8 * 1024 * 1024
 _BLANK_LINE = b"\r\n\r\n"
 _PARSED = pa.schema(dict.fromkeys(FIELDS, pa.string()) | {"http_head": pa.binary(), "payload": pa.binary()})
@@ -84,27 +88,28 @@ def response_records(pages: DataFrame, date: str) -> DataFrame:
     return pages.select(*header, head.cast("binary").alias("http_head"), payload.alias("payload"))
 
 
-def write_archives(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+def write_archives(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Write ``records`` to the new ``folder`` as ``*.warc.gz`` files, each record a gzip member of its own.
 
-    Headers are made afresh from the columns, with the length of the block as it is written.
+    Headers are made afresh from the columns, with the length of the block as it is written. A file
+    has at most ``file_bytes``, which bounds what a reading task holds. Records are never cut, so those
+    that alone outgrow a bundle (1 MiB compressed, by default) can take their file beyond that.
     """
     ship_package(records.sparkSession)
     block = F.concat(*(F.coalesce(part, F.lit(b"")) for part in ("http_head", "payload")))
     fields = [F.concat(F.lit(f"{header}: "), F.col(name).cast("string")) for name, header in FIELDS.items()]
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *fields, F.format_string("Content-Length: %s", F.length(block)))
     record = F.concat(header.cast("binary"), F.lit(_BLANK_LINE), block, F.lit(_BLANK_LINE))
-
-    @F.arrow_udf("binary")
-    def compress(serialized: pa.Array) -> pa.Array:
-        return pa.array([_member_up_to_last_zero(own.as_buffer()) for own in serialized], pa.binary())
+    compress = partial(_compress, bundle_bytes=file_bytes // _BUNDLES_PER_FILE)
+    bundles = records.select(record.alias("record")).mapInArrow(compress, "bundle binary")
 
     # Spark's text writer passes bytes on as they are, and ends each row with the zero that it lacks.
-    members = records.select(compress(record).cast("string"))
-    members.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
+    writer = bundles.select(F.col("bundle").cast("string")).write.option("maxRecordsPerFile", _BUNDLES_PER_FILE)
+    writer.text(folder, compression="none", lineSep="\0")
     written = Location(records.sparkSession, folder)
-    for part in written.entries("part-*.txt"):
-        (written / part.name).move_to(written / f"{part.name.removesuffix('.txt')}.warc.gz")
+    stems = [part.name.removesuffix(".txt") for part in written.entries("part-*.txt")]
+    renames = (partial((written / f"{stem}.txt").move_to, written / f"{stem}.warc.gz") for stem in stems)
+    run_together(records.sparkSession, *renames)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,10 +130,24 @@ def _header_safe(url: Column) -> Column:
     return F.when(url.rlike(r"[\x00-\x20]"), F.concat_ws("", F.transform(F.split(url, ""), escape))).otherwise(url)
 
 
-def _member_up_to_last_zero(record: pa.Buffer) -> bytes:
+def _compress(batches: Iterable[pa.RecordBatch], bundle_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Make a gzip member of each record, and a row of as many members as fit into ``bundle_bytes``."""
+    members = bytearray()
+    for batch in batches:
+        for record in batch["record"]:
+            member = gzip.compress(record.as_buffer(), compresslevel=3, mtime=0)
+            if members and len(members) + len(member) > bundle_bytes:
+                yield _up_to_last_zero(members)
+                members.clear()
+            members += member
+    if members:
+        yield _up_to_last_zero(members)
+
+
+def _up_to_last_zero(members: bytearray) -> pa.RecordBatch:
     """A gzip member ends with the top byte of its length. From 16 MiB on, an empty member supplies the zero."""
-    member = gzip.compress(record, compresslevel=3, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    closed = members + gzip.compress(b"", mtime=0) if members[-1] else members
+    return pa.record_batch({"bundle": [bytes(closed[:-1])]})
 
 
 def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -86,6 +87,16 @@ def test_payloads_come_back_whole(spark, archived):
     assert found == {page_id: hashlib.md5((html or "").encode()).hexdigest() for page_id, _, html in PAGES}
 
 
+def test_files_are_cut_by_their_bytes_however_large_the_pages_are(spark, tmp_path):
+    draw, folder, limit = random.Random(1), tmp_path / "archives", 200_000
+    pages = [(number, "u", draw.randbytes(draw.choice((10, 5000))).hex()) for number in range(400)]
+    write_archives(response_records(spark.createDataFrame(table(pages)).coalesce(1), DATE), str(folder), limit)
+    sizes = [file.stat().st_size for file in folder.glob("*.warc.gz")]
+    assert len(sizes) > 1 and limit / 2 < max(sizes) <= limit
+    found = read_archives(spark, str(folder)).select("page_id", "url", F.col("payload").cast("string"))
+    assert sorted(map(tuple, found.collect())) == pages
+
+
 def test_old_revisits_follow_a_newer_original(spark, archived):
     newer = response_records(spark.createDataFrame(table([(99, "http://b.org/", "<p>common</p>")])), DATE)
     merged = deduplicate(read_archives(spark, str(archived[0] / "archives")).unionByName(newer))
