@@ -29,7 +29,7 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     and rows with a null id take part like any other. Other columns are dropped, and an empty table
     gives an empty one.
     """
-    rows = attach(docs.select("doc_id", _text_key()), _linked_texts(docs, settings), ["text_key"])
+    rows = attach(docs.select("doc_id", _text_key()), _linked_texts(docs, settings, count_links=True), ["text_key"])
     n_links = F.coalesce("n_links", F.lit(0))
     return rows.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), n_links.alias("n_links"))
 
@@ -40,7 +40,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     It is the row with the least ``doc_id``, nulls last, or one of them if the id repeats.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_key())
-    rows = attach(rows, _linked_texts(docs, settings), ["text_key"])
+    rows = attach(rows, _linked_texts(docs, settings, count_links=False), ["text_key"])
     leaders = rows.where(F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id")))
     alone = rows.where(F.col("leads").isNull())
     return alone.unionByName(leaders.dropDuplicates(["text_key"])).select("row.*")
@@ -50,12 +50,12 @@ def _text_key() -> Column:
     return F.unhex(F.left(F.sha2("text", 256), F.lit(32))).alias("text_key")
 
 
-def _linked_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _linked_texts(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     """Each distinct text that has links, with its class and whether it ``leads`` that class."""
     ship_package(docs.sparkSession)
     sets = _distinct_sets(docs, settings)
     groups = connected_components(candidate_links(sets.select("set_id", "signature"), settings))
-    links = exact_links(_candidate_texts(docs, sets, groups), settings)
+    links = exact_links(_candidate_texts(docs, sets, groups), settings, count_links)
     classes = connected_components(links.select(F.col("set_id").alias("a"), F.col("linked_to").alias("b")))
 
     to_others = links.groupBy("set_id").agg(F.sum("n_links").alias("to_others"))

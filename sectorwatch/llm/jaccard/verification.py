@@ -4,6 +4,9 @@ A group is cut into blocks of bounded size, and a task compares two blocks: a *t
 one block. In a larger one, the texts within half the allowed distance of the group's centre form its
 *core*. Jaccard distance is a metric, so they are all linked to each other and need no comparing. A
 huge group of close copies thus takes linear work, and only its fringe goes through tiles.
+
+Where only classes are wanted, the core need not be linked throughout, just connected. It then holds
+all texts that are linked to the one nearest the centre, so loose copies of an original are linear too.
 """
 
 from __future__ import annotations
@@ -29,13 +32,14 @@ CENTRE_MEMBERS = 16
 _LINKS = "set_id bigint, linked_to bigint, n_links bigint"
 
 
-def exact_links(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+def exact_links(candidates: DataFrame, settings: JoinSettings, count_links: bool = True) -> DataFrame:
     """Compare the ``candidates`` (``group``, ``set_id``, ``copies``, ``text``) within each group.
 
     A linked set gets one or more rows. Their ``n_links`` add up to the copies of all sets that it is
-    linked to, and the edges to ``linked_to`` connect exactly the sets that links connect.
+    linked to, and the edges to ``linked_to`` connect exactly the sets that links connect. Without
+    ``count_links``, that sum only tells whether the set has any link.
     """
-    core = _core_members(candidates, settings)
+    core = _core_members(candidates, settings, count_links)
     in_core = core.select("set_id", F.lit(True).alias("core"))
     marked = candidates.join(lookup_table(in_core), "set_id", "left").fillna({"core": False})
     tiles = _tiles(marked, settings).groupBy("group", "low", "high")
@@ -52,7 +56,7 @@ def _blocks_for(counted: Column, settings: JoinSettings) -> Column:
     return F.ceil(F.sum(F.when(counted, load).otherwise(0)) / settings.block_bytes)
 
 
-def _core_members(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+def _core_members(candidates: DataFrame, settings: JoinSettings, all_linked: bool) -> DataFrame:
     sets_of = partial(shingle_sets, width=settings.shingle_words)
 
     def find_centre(sample: pa.Table) -> pa.Table:
@@ -61,24 +65,31 @@ def _core_members(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
         return pa.table({"group": sample["group"][:1], "centre": [centre.tobytes()]})
 
     @F.arrow_udf("double")
-    def distance(texts: pa.Array, centres: pa.Array) -> pa.Array:
-        distances = []
+    def similarity(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        shares = []
         for own, packed in zip(sets_of(texts), centres):
             centre = np.frombuffer(packed.as_py(), np.uint64)
             common = len(np.intersect1d(own, centre, assume_unique=True))
-            distances.append(1 - common / (len(own) + len(centre) - common))
-        return pa.array(distances, pa.float64())
+            shares.append(common / (len(own) + len(centre) - common))
+        return pa.array(shares, pa.float64())
+
+    def measure_against(sample: DataFrame) -> DataFrame:
+        centres = sample.groupBy("group").applyInArrow(find_centre, "group bigint, centre binary")
+        paired = attach(large, lookup_table(centres), ["group"], "inner")
+        return materialize(paired.select("group", "set_id", "copies", similarity("text", "centre").alias("similarity")))
 
     sizes = candidates.groupBy("group").agg(
         F.count("*").alias("members"), _blocks_for(F.lit(True), settings).alias("blocks")
     )
     large = attach(candidates, lookup_table(sizes.where(F.col("blocks") > 1)), ["group"], "inner")
-    sample = large.where(F.pmod(F.xxhash64("set_id"), "members") < CENTRE_MEMBERS)
-    centres = sample.groupBy("group").applyInArrow(find_centre, "group bigint, centre binary")
-    measured = attach(large, lookup_table(centres), ["group"], "inner")
+    measured = measure_against(large.where(F.pmod(F.xxhash64("set_id"), "members") < CENTRE_MEMBERS))
     # The margin keeps rounding from ever letting in a text that lies just outside.
-    inside = distance("text", "centre") < (1 - settings.threshold) / 2 - 1e-9
-    return materialize(measured.where(inside).select("group", "set_id", "copies"))
+    close = F.col("similarity") > (1 + settings.threshold) / 2 + 1e-9
+    if all_linked or measured.where(~close).isEmpty():
+        return measured.where(close)
+    nearest = measured.groupBy("group").agg(F.max(F.struct("similarity", "set_id"))["set_id"].alias("set_id"))
+    originals = candidates.join(lookup_table(nearest.select("set_id")), "set_id")
+    return measure_against(originals).where(F.col("similarity") >= settings.threshold)
 
 
 def _tiles(marked: DataFrame, settings: JoinSettings) -> DataFrame:

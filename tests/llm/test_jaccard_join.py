@@ -55,7 +55,10 @@ def test_classes_and_links_equal_those_of_all_pairs(spark):
     texts += [numbered(f"below{pair}-", 0, words) for pair in range(10) for words in (44, 55)]
     settings = JoinSettings(bucket_sets=40, block_bytes=25 * verification.LEAST_TEXT_BYTES)
     rows = by_id(jaccard_classes(documents(spark, texts), settings))
-    assert {doc_id: (row.class_id, row.n_links) for doc_id, row in rows.items()} == brute_force(texts)
+    expected = brute_force(texts)
+    assert {doc_id: (row.class_id, row.n_links) for doc_id, row in rows.items()} == expected
+    kept = by_id(drop_near_duplicates(documents(spark, texts), settings))
+    assert set(kept) == {class_id for class_id, _ in expected.values()}
 
 
 def test_a_large_group_of_close_copies_needs_no_tiles(spark, monkeypatch):
@@ -68,6 +71,16 @@ def test_a_large_group_of_close_copies_needs_no_tiles(spark, monkeypatch):
     assert tiles[0].isEmpty()
 
 
+def test_loose_copies_of_an_original_need_no_tiles_unless_links_are_counted(spark, monkeypatch):
+    rows = [(0, seed, 1, edited(prose(1, 400), 0 if seed == 77 else 8, seed)) for seed in range(200)]
+    candidates = spark.createDataFrame(rows, "group long, set_id long, copies long, text string")
+    tiles, cut = [], verification._tiles
+    monkeypatch.setattr(verification, "_tiles", lambda *arguments: tiles.append(cut(*arguments)) or tiles[0])
+    links = verification.exact_links(candidates, JoinSettings(block_bytes=100_000), count_links=False)
+    assert {(row.set_id, row.linked_to) for row in links.collect()} == {(seed, 0) for seed in range(200)}
+    assert tiles[0].isEmpty()
+
+
 def test_deeper_runs_count_for_less_recall():
     settings = JoinSettings()
     assert settings.recall_of([]) == pytest.approx(0, abs=1e-9)
