@@ -135,8 +135,8 @@ class Location:
         folder.make_folder()
         return folder
 
-    def make_temporary_folder(self, label: str) -> Location:
-        """Create a new subfolder that is removed again when the application ends."""
+    def make_temporary_folder(self, label: str) -> OwnFolder:
+        """Create a new subfolder that is removed again, at the latest when the application ends."""
         folder = self.make_own_folder(label)
         self._fs.deleteOnExit(folder._hadoop_path)
         return folder
@@ -148,3 +148,4 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Remove the folder with all that it holds."""
         self._fs.delete(self._hadoop_path, True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path)

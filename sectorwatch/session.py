@@ -7,12 +7,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorwatch.filesystem import Location
+from sectorwatch.filesystem import Location, OwnFolder
 
 T = TypeVar("T")
 
@@ -34,6 +35,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_tables: ContextVar[list[OwnFolder]] = ContextVar("scratch_tables")
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session that suits the jobs; ``conf`` overrides the defaults."""
@@ -73,13 +76,39 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that later reads prune columns and know their size."""
+    """Like ``checkpoint``, but as Parquet, so that later reads prune columns and know their size.
+
+    The table lasts to the end of the ``scratch_space`` around the call, or else of the application.
+    """
     spark = df.sparkSession
     table = shared_folder(spark).make_temporary_folder("intermediate")
+    _scratch_tables.get([]).append(table)
     df.write.mode("append").parquet(table.path, partitionBy=list(partition_by))
     return spark.read.schema(df.schema).parquet(table.pattern)
 
 
+@contextmanager
+def scratch_space() -> Iterator[list[OwnFolder]]:
+    """List the tables that this thread materializes within a block, and remove them when it ends."""
+    tables: list[OwnFolder] = []
+    outer = _scratch_tables.set(tables)
+    try:
+        yield tables
+    finally:
+        _scratch_tables.reset(outer)
+        for table in tables:
+            table.remove()
+
+
+def materialize_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``job``, and then free the tables that it materialized on its way."""
+    outer_tables = _scratch_tables.get([])
+    with scratch_space() as tables:
+        result = materialize(job())
+        outer_tables.append(tables.pop())
+    return result
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
+from sectorwatch.session import scratch_space
 from sectorwatch.sources.tables import CELL_REPORTS_SCHEMA, follow_files
 
 
@@ -37,7 +38,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream(files_per_batch)
-            .writeStream.foreachBatch(self.take_batch)
+            .writeStream.foreachBatch(self._take_and_clear_up)
             .outputMode(self.output_mode)
             .option("checkpointLocation", (self.state / "_checkpoint").path)
             .trigger(**trigger)
@@ -60,3 +61,7 @@ class StreamingJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as of its last finished batch."""
+
+    def _take_and_clear_up(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_space():
+            self.take_batch(batch, batch_id)
