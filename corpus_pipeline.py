@@ -20,7 +20,7 @@ from sectorwatch.llm.mixing import plan_mixture
 from sectorwatch.llm.pii.spans import redact_personal_data
 from sectorwatch.llm.quality_rules import clean_documents
 from sectorwatch.llm.queries import SOURCE_WEIGHTS, production_ranks, read_table, token_digests
-from sectorwatch.session import materialize
+from sectorwatch.session import materialize_result
 
 DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,11 +63,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the ``documents`` in ``sf_dir``, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the ``STAGES`` to the ``documents`` in ``sf_dir``, storing each result as Parquet for the next.
+
+    Once a stage's result is stored, its working tables and the result before it are freed.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return materialize_result(lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _documents(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sectorwatch.session import materialize
+from sectorwatch.session import materialize, shared_folder
 from tests.llm.corpus import documents, prose
 
 
@@ -46,6 +46,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert all(row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest() for row in tokens)
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
+    def tables() -> set[str]:
+        return {entry.name for entry in shared_folder(spark).entries("intermediate-*")}
+
+    documents(spark, [prose(1), prose(1), prose(2), None]).write.parquet(str(tmp_path / "documents.parquet"))
+    earlier = tables()
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(tables() - earlier) == 1
+    assert sorted(row.doc_id for row in tokens.collect()) == [0, 2]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
