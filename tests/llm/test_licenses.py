@@ -47,6 +47,19 @@ def test_wording_differences_confirm_or_refute_a_winner(spark):
     assert others == [[]] * 8
 
 
+def test_only_a_negation_in_its_own_clause_denies_a_statement(spark):
+    expected = {
+        "Do not copy. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "# DO NOT EDIT!\n# Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Slipknot, released under the MIT License.": ["MIT"],
+        "It isn't licensed under the MIT License.": [],
+        "It is no longer released under the MIT License.": [],
+        "It is\n * NOT\n * licensed under the MIT License.": [],
+    }
+    licenses = [[found.license for found in findings] for findings in scanned(spark, list(expected))]
+    assert dict(zip(expected, licenses)) == expected
+
+
 def test_a_long_text_gives_all_its_statements_in_order(spark):
     text = f"{prose(1, 50_000)} " + "Released under the MIT License. All rights reserved. " * 200
     (findings,) = scanned(spark, [text])
