@@ -6,8 +6,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sectorwatch.session import materialize, shared_folder
+from sectorwatch.session import materialize
 from tests.llm.corpus import documents, prose
+from tests.support import spark_conf
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
@@ -47,13 +48,13 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
 
 def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
-    def tables() -> set[str]:
-        return {entry.name for entry in shared_folder(spark).entries("intermediate-*")}
-
     documents(spark, [prose(1), prose(1), prose(2), None]).write.parquet(str(tmp_path / "documents.parquet"))
-    earlier = tables()
-    tokens = corpus_pipeline.run(spark, str(tmp_path))
-    assert len(tables() - earlier) == 1
+    # Other applications may be writing to the session's own shared folder.
+    shared = tmp_path / "shared"
+    with spark_conf(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with spark_conf(spark, {"spark.checkpoint.dir": str(shared)}):
+            tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(list(shared.glob("intermediate-*"))) == 1
     assert sorted(row.doc_id for row in tokens.collect()) == [0, 2]
 
 
