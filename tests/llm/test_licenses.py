@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import textwrap
 
 import pytest
@@ -60,6 +61,21 @@ def test_only_a_negation_in_its_own_clause_denies_a_statement(spark):
     assert dict(zip(expected, licenses)) == expected
 
 
+def test_the_text_around_a_statement_cannot_hide_it(spark):
+    statements = {
+        "Released under the MIT License.": "MIT",
+        "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Released under the free GNU General Public License, version 3": "GPL-3.0",
+    }
+    # Prose and junk made up for the test, amid which a fast compressor overlooks a short repeat.
+    around = [(prose(seed, 120), prose(-seed - 1, 120)) for seed in (2617, 2689)]
+    around += [(random.Random(seed).randbytes(4000).hex(), "") for seed in range(20)]
+    texts = [f"{before}\n{line}\n{after}" for line in statements for before, after in around]
+    licenses = [[found.license for found in findings] for findings in scanned(spark, texts)]
+    assert licenses == [[name] for name in statements.values() for _ in around]
+
+
 def test_a_long_text_gives_all_its_statements_in_order(spark):
     text = f"{prose(1, 50_000)} " + "Released under the MIT License. All rights reserved. " * 200
     (findings,) = scanned(spark, [text])
