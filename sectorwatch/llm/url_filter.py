@@ -1,6 +1,6 @@
 """Judging URLs by hand-written rules and, where none fits, by a learnt tree of path templates.
 
-Each host has a tree that is grown level by level. Variable segments become wildcards, and sibling
+Each host has a tree that is grown fork by fork, to any depth. Variable segments become wildcards, and sibling
 branches whose labels cannot be told apart are merged, so that their subtrees share their evidence. A
 template is rejected when its smoothed share of bad pages, its *purity*, is high.
 
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from sectorwatch.functions.constants import lookup
 from sectorwatch.llm.expressions import let, or_empty
-from sectorwatch.llm.frames import lookup_table
+from sectorwatch.llm.frames import lookup_table, stack
 from sectorwatch.operators.joins import attach
+from sectorwatch.operators.shaping import no_rows
 from sectorwatch.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -48,8 +49,7 @@ class TemplateSettings:
     A segment with fewer than ``min_pages`` pages is a variable. Siblings are merged unless their
     share of bad pages differs from the family's by ``min_z`` standard errors. Those that do differ are
     merged with each other within bands of ``band_width``. A share is smoothed by ``prior_pages`` imagined
-    pages like those around the branch, and rejected from ``max_purity`` on. The rest of a path with
-    more than ``max_depth`` segments counts as one segment.
+    pages like those around the branch, and rejected from ``max_purity`` on.
     """
 
     min_pages: int = 5
@@ -57,7 +57,6 @@ class TemplateSettings:
     band_width: float = 0.15
     prior_pages: float = 5.0
     max_purity: float = 0.7
-    max_depth: int = 6
 
 
 def judge_urls(
@@ -88,18 +87,19 @@ def judge_urls(
 def grow_templates(shapes: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """The ``template`` and ``purity`` of each ``host`` and ``shape``, from their counts of pages."""
     # An empty last segment gives the pages that end at a node a leaf of their own.
-    segments = F.array_append(F.array_remove(F.split("shape", "/", settings.max_depth), ""), "")
+    segments = F.array_append(F.array_remove(F.split("shape", "/"), ""), "")
     shapes = materialize(shapes.withColumn("segments", segments))
-    depth, labelled, bad = shapes.agg(F.max(F.size("segments")), F.sum("labelled"), F.sum("bad")).first()
+    labelled, bad = shapes.agg(F.sum("labelled"), F.sum("bad")).first()
     # Even if most labels are bad, that alone is no reason to reject a host.
     overall = min(bad / labelled, 0.5) if labelled else 0.0
-    placed = shapes.withColumns({"template": F.col("host"), "prior": F.lit(overall)})
-    for level in range(depth or 0):
-        placed = placed.withColumn("segment", F.get("segments", level))
-        branches = _branches(placed.where(F.col("segment").isNotNull()), settings)
-        moved = {"template": F.coalesce("branch", "template"), "prior": F.coalesce("branch_prior", "prior")}
-        placed = attach(placed, branches, ["template", "segment"]).withColumns(moved)
-        placed = materialize(placed.drop("segment", "branch", "branch_prior"))
+    growing = shapes.withColumns({"template": F.col("host"), "prior": F.lit(overall)})
+    at_leaf = F.size("segments") == 0
+    finished = [no_rows(growing.sparkSession, growing.schema)]
+    while not growing.isEmpty():
+        moved = materialize(_pass_next_fork(growing, settings))
+        finished.append(moved.where(at_leaf))
+        growing = moved.where(~at_leaf)
+    placed = stack(finished)
     purity = _smoothed(F.col("bad"), F.col("labelled"), settings).alias("purity")
     leaves = _tally(placed, "template").select("template", purity)
     return attach(placed.select("host", "shape", "template"), leaves, ["template"])
@@ -111,14 +111,37 @@ def _shape(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(tidy, _IDENTIFIER, "<id>"), "[0-9]+", "<n>")
 
 
-def _branches(placed: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The ``branch`` to which each ``segment`` leads from its ``template``, and that branch's prior.
+def _pass_next_fork(growing: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Move each shape past the first level at which those of its template part or end, using up ``segments``.
 
-    The prior comes from the labels beside the branch, so none counts twice on the way down.
+    Up to there they all take the same branches and keep their prior, so a stem of any length is one step.
+    """
+    # A digest stands for the template, which would otherwise be copied for every segment of a long path.
+    nodes = growing.withColumn("node", F.unhex(F.sha2("template", 256)))
+    ahead = nodes.select("node", "prior", *_COUNTS, F.posexplode("segments").alias("level", "segment"))
+    members, branches = _branches(ahead, settings)
+    shared = F.sort_array(F.collect_list(F.when(~F.col("forks"), F.struct("level", "label"))))
+    fork = F.min(F.when(F.col("forks"), F.col("level")))
+    stems = branches.groupBy("node").agg(fork.alias("level"), F.slice(shared["label"], 1, fork).alias("stem"))
+    turns = attach(members, branches, ["node", "level", "name"])
+    at_fork = attach(nodes, stems, ["node"]).withColumn("segment", F.get("segments", "level"))
+    moved = {
+        "template": F.concat_ws("/", "template", "stem", "label"),
+        "prior": F.coalesce("branch_prior", "prior"),
+        "segments": F.slice("segments", F.col("level") + 2, F.size("segments")),
+    }
+    return attach(at_fork, turns, ["node", "level", "segment"]).withColumns(moved).select(growing.columns)
+
+
+def _branches(ahead: DataFrame, settings: TemplateSettings) -> tuple[DataFrame, DataFrame]:
+    """The ``name`` of each ``segment``'s branch at each ``level`` below a ``node``, and those branches.
+
+    A branch has a ``label`` and a prior, and ``forks`` if it has siblings or ends the path. The prior
+    comes from the labels beside the branch, so none counts twice on the way down.
     """
     segment = F.col("segment")
-    children = materialize(_tally(placed, "template", "segment"))
-    families = children.groupBy("template").agg(*(F.sum(name).alias(f"family_{name}") for name in _COUNTS))
+    children = materialize(_tally(ahead, "node", "level", "segment"))
+    families = children.groupBy("node", "level").agg(*(F.sum(name).alias(f"family_{name}") for name in _COUNTS))
     labelled, bad = F.col("labelled"), F.col("bad")
     other_labelled, other_bad = F.col("family_labelled") - labelled, F.col("family_bad") - bad
 
@@ -131,8 +154,8 @@ def _branches(placed: DataFrame, settings: TemplateSettings) -> DataFrame:
         .when(stands_out, F.format_string("band %d", F.floor(F.try_divide(bad, labelled) / settings.band_width)))
         .otherwise("like the family")
     )
-    named = attach(children, families, ["template"]).withColumn("name", name)
-    merged = named.groupBy("template", "name", "family_labelled", "family_bad").agg(
+    named = attach(children, families, ["node", "level"]).withColumn("name", name)
+    merged = named.groupBy("node", "level", "name", "family_pages", "family_labelled", "family_bad").agg(
         *_sums(), F.min("segment").alias("first_segment"), F.count("*").alias("segments")
     )
     label = (
@@ -141,12 +164,14 @@ def _branches(placed: DataFrame, settings: TemplateSettings) -> DataFrame:
         .otherwise(F.format_string("<%s|...>", "first_segment"))
     )
     branches = merged.select(
-        "template",
+        "node",
+        "level",
         "name",
-        F.concat_ws("/", "template", label).alias("branch"),
+        label.alias("label"),
+        ((F.col("pages") < F.col("family_pages")) | (F.col("name") == "")).alias("forks"),
         _smoothed(other_bad, other_labelled, settings).alias("branch_prior"),
     )
-    return attach(named.select("template", "segment", "name"), branches, ["template", "name"]).drop("name")
+    return named.select("node", "level", "segment", "name"), branches
 
 
 def _sums() -> list[Column]:

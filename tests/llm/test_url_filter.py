@@ -52,6 +52,22 @@ def test_templates_generalise_merge_and_reject(spark):
         assert [(row.template, row.verdict) for row in rows if row.page_id == number] == [outcome] * 2
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    slugs = [prose(seed, 3).replace(" ", "-") for seed in range(20)]
+    stems = {"a.org/en/news/2021/03/15": "a.org/en/news/<n>/<n>/<n>", "b.org" + "/x" * 2000: "b.org" + "/x" * 2000}
+    expected = {
+        f"http://{stem}/{topic}/{slug}": (f"{template}/{topic}/<any>/", verdict)
+        for stem, template in stems.items()
+        for topic, verdict in (("ads", "block"), ("sport", "allow"))
+        for slug in slugs
+    }
+    expected |= {"http://c.org" + f"/{slug}" * 500: ("c.org" + "/<any>" * 500 + "/", "allow") for slug in slugs}
+    pages = spark.createDataFrame([(number, url, "/ads/" in url) for number, url in enumerate(expected)], PAGES)
+    rows = by_id(judge_urls(pages), "page_id")
+    for number, (template, verdict) in enumerate(expected.values()):
+        assert (rows[number].verdict, rows[number].template) == (verdict, template)
+
+
 def test_the_job_judges_every_page(spark, sample_dir):
     rows = by_id(url_verdicts(spark, sample_dir), "page_id")
     assert len(rows) == read_table(spark, sample_dir, "pages").count()
