@@ -48,6 +48,16 @@ def test_wording_differences_confirm_or_refute_a_winner(spark):
     assert others == [[]] * 8
 
 
+def test_the_template_that_saves_most_wins_unless_its_wording_is_refuted(spark):
+    # Licences made up for the test: one has more words, the other saves more bytes.
+    many_words = Template("Many", "If it is up to us we do so by permission")
+    many_bytes = Template("Long", "Permission covers worldwide photographic reproduction, distribution and exhibition")
+    text = "If it is up to us we do so by permission covers worldwide photographic reproduction, distribution"
+    docs = documents(spark, [f"{text} and exhibition", f"{text} and never exhibition"])
+    rows = by_id(scan_licenses(docs, [many_words, many_bytes]))
+    assert [[found.license for found in rows[number].findings] for number in (0, 1)] == [["Long"], ["Many"]]
+
+
 def test_only_a_negation_in_its_own_clause_denies_a_statement(spark):
     expected = {
         "Do not copy. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
