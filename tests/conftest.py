@@ -17,6 +17,9 @@ def spark() -> SparkSession:
         # The tests run many short jobs, for which the JVM's optimizing compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        # Some tests read the figures of their stages, of which Spark would forget some after the first thousand.
+        "spark.ui.retainedJobs": "100000",
+        "spark.ui.retainedStages": "100000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)

@@ -159,6 +159,16 @@ def stop_before_marking(table_name: str, marks: str = "_complete") -> Iterator[N
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows all jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes all jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage of ``action``."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -168,7 +178,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
