@@ -9,10 +9,14 @@ from sectorwatch.columns import FEED_WEEK, RAW_ROW, SECTOR_WEEK, TOTALS, TOTALS_
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
 from sectorwatch.functions.weeks import week_key
+from sectorwatch.functions.windows import per
+from sectorwatch.incremental.loads import with_stored_rows
 from sectorwatch.incremental.sector_totals import as_change, rounded, totals_table
 from sectorwatch.operators.cleaning import clean_text, has_valid_week, type_rows
+from sectorwatch.operators.joins import fits_broadcast
+from sectorwatch.operators.locality import TASK
 from sectorwatch.operators.totals import SECTOR_WEEK_PARTS, negate_partials, partial_totals
-from sectorwatch.session import checkpoint
+from sectorwatch.session import materialize
 from sectorwatch.sinks.versioned import VersionedTable
 
 _SUPPLY = ("delivery_id", *RAW_ROW, "year_week")
@@ -22,30 +26,30 @@ class DeliveredTotals:
     """Stored totals over the deliveries that were merged and not withdrawn.
 
     A journal records which delivery supplies which report text, with a ``sign`` of 1, and of -1 once it
-    is withdrawn. A text counts while any delivery supplies it. The totals get only the partial sums of
-    the texts that start or cease to count, so all other sector-weeks stay untouched.
+    is withdrawn. A text counts while any delivery supplies it, and the entry by which it starts or ceases to
+    count is marked as ``decisive``. The totals get only the partial sums of those entries, so all other
+    sector-weeks stay untouched.
     """
 
     def __init__(self, root: Location, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self.journal = VersionedTable(root / "journal", FEED_WEEK)
+        self.journal = VersionedTable(root / "journal", FEED_WEEK, arranged=True)
         self.table = totals_table(root / "totals")
 
     def merge(self, landed: DataFrame) -> None:
         """Add a load of landed lines. Lines that were merged before change nothing, even withdrawn ones."""
         texts = clean_text(landed, self.settings).where(has_valid_week())
         supplies = texts.withColumn("year_week", week_key(F.col("week_label"))).select(*_SUPPLY)
-        if self.journal.loads():
-            supplies = supplies.subtract(self.journal.read_touched_by(supplies, _SUPPLY).select(*_SUPPLY))
-        self._record(supplies.distinct(), 1)
+        self._record(supplies, 1)
         self._update_totals()
 
     def withdraw(self, deliveries: DataFrame) -> None:
         """Take out the deliveries with these values of ``delivery_id``. Doing so again stores nothing."""
-        own = self.journal.read().join(deliveries, "delivery_id", "left_semi")
-        standing = checkpoint(own.groupBy(*_SUPPLY).agg(F.sum("sign").alias("sign")).where(F.col("sign") > 0))
-        if not standing.isEmpty():
-            self._record(standing, -1)
+        ids = deliveries.select("delivery_id")
+        wanted = F.broadcast(ids) if fits_broadcast(ids.count()) else ids
+        own = materialize(self.journal.read().join(wanted, "delivery_id", "left_semi").select(*_SUPPLY, "sign"))
+        if own.select(F.sum("sign")).first()[0]:
+            self._record(own.select(*_SUPPLY), -1)
         self._update_totals()
 
     def read(self) -> DataFrame:
@@ -53,20 +57,24 @@ class DeliveredTotals:
         return rounded(self.table.current()).select(*TOTALS_ROW)
 
     def _record(self, supplies: DataFrame, sign: int) -> None:
-        self.journal.write(supplies.withColumns({"sign": F.lit(sign), "load": F.lit(self.journal.last_load() + 1)}))
+        """Enter the ``supplies`` that are new or, with a ``sign`` of -1, those that still stand."""
+        rows = with_stored_rows(supplies, self.journal, RAW_ROW, (*_SUPPLY, "sign"))
+        balance = F.sum("sign") if "sign" in rows.columns else F.lit(None).cast("bigint")
+        entries = rows.groupBy(TASK, *_SUPPLY).agg(F.bool_or(~F.col("stored")).alias("given"), balance.alias("balance"))
+        stands = F.coalesce(F.col("balance") > 0, F.lit(False))
+        due = F.col("given") & (F.isnull("balance") if sign > 0 else stands)
+        text = per("cell", *(name for name in RAW_ROW if name != "cell"), TASK)
+        leads = F.col("delivery_id").eqNullSafe(F.min(F.when(due, F.col("delivery_id"))).over(text))
+        marked = entries.withColumn("decisive", leads & ~F.bool_or(stands & ~due).over(text))
+        stamp = {"sign": F.lit(sign), "load": F.lit(self.journal.last_load() + 1)}
+        self.journal.write(marked.where(due).select(*_SUPPLY, "decisive").withColumns(stamp))
 
     def _update_totals(self) -> None:
         """Pass on each journal entry that the totals lack, also one that a stop left behind."""
         for load in range(self.table.last_load() + 1, self.journal.last_load() + 1):
-            related = self.journal.read_touched_by(self.journal.read(loads=[load]), RAW_ROW)
-            counted = {
-                name: F.sum(F.when(F.col("load") <= last, F.col("sign")).otherwise(0)) > 0
-                for name, last in (("counted", load - 1), ("counts", load))
-            }
-            texts = related.groupBy(*RAW_ROW).agg(*(flag.alias(name) for name, flag in counted.items()))
-            cells = type_rows(texts.where(F.col("counted") != F.col("counts")), self.settings)
-            partials = partial_totals(cells, (*SECTOR_WEEK_PARTS, "counted"))
-            self.table.write(as_change(negate_partials(partials, F.col("counted")).drop("counted"), load), load)
+            cells = type_rows(self.journal.read(loads=[load]).where("decisive"), self.settings)
+            partials = partial_totals(cells, (*SECTOR_WEEK_PARTS, "sign"))
+            self.table.write(as_change(negate_partials(partials, F.col("sign") < 0).drop("sign"), load), load)
 
 
 def withdrawal_effect(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ def attach(
     keys: Sequence[str],
     how: str = "left",
     never_null: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row the columns of the one ``summary`` row with its keys; nulls match each other.
 
@@ -26,12 +27,18 @@ def attach(
     splits a hot key over many tasks, but only in a join that shares its shuffle with no aggregation
     before or after it. A null-safe key sees to that, so at least one must remain. Keys named in
     ``never_null`` are compared plainly, which lets a filter on them reach both sides.
+
+    ``within`` are further keys, never null and with few values for each value of ``keys``. They are compared
+    after the shuffle, so rows that differ only in them stay together.
     """
-    aliases = {key: f"_summary_{key}" for key in selective_first(*keys)}
+    aliases = {key: f"_summary_{key}" for key in selective_first(*keys, *within)}
     same_keys = [
         F.col(key) == F.col(alias) if key in never_null else F.col(key).eqNullSafe(F.col(alias))
         for key, alias in aliases.items()
+        if key not in within
     ]
+    # Spark would shuffle by any key that is compared for equality.
+    same_keys += [F.col(key).between(F.col(aliases[key]), F.col(aliases[key])) for key in within]
     return rows.join(summary.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
@@ -40,13 +47,18 @@ def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(df) if measured_bytes <= BROADCAST_LIMIT_BYTES else df.hint("merge")
 
 
+def fits_broadcast(digests: int) -> bool:
+    """Whether so many digests or ids can go to every executor."""
+    return digests * _BYTES_PER_DIGEST <= BROADCAST_LIMIT_BYTES
+
+
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
     """Without a shuffle, drop ``rows`` whose keys are not among the counted ``wanted_rows`` of ``wanted``.
 
     This only thins out the input of an exact step: rows are compared by a digest, and all stay if
     the digests are too many to broadcast.
     """
-    if wanted_rows * _BYTES_PER_DIGEST > BROADCAST_LIMIT_BYTES:
+    if not fits_broadcast(wanted_rows):
         return rows
     digests = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_digest")))
     return rows.join(digests, F.xxhash64(*keys) == F.col("_digest"), "left_semi")

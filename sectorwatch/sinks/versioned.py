@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,8 @@ class VersionedTable:
         replace: Whether a load replaces the partitions for which it has rows (the whole table, if
             there are no partition columns) instead of adding to them.
         fold: For a table of changes, what turns the rows of several loads into the current rows.
+        arranged: Whether loads and the result of ``fold`` already hold each partition in few tasks, so
+            that they are written without a shuffle.
     """
 
     def __init__(
@@ -45,11 +47,13 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         replace: bool = False,
         fold: Callable[[DataFrame], DataFrame] | None = None,
+        arranged: bool = False,
     ) -> None:
         self.root = root
         self.partition_by = list(partition_by)
         self.replace = replace
         self.fold = fold
+        self.arranged = arranged
         self._marks: dict[tuple[str, int], dict] = {}
         self._own_folders: dict[str, OwnFolder] = {}
 
@@ -72,7 +76,7 @@ class VersionedTable:
     def write(self, rows: DataFrame, load: int | None = None, note: dict | None = None) -> int:
         """Store ``rows`` as the given or the next load, with a small ``note``, and return its number."""
         number = self.last_load() + 1 if load is None else load
-        self._store(rows, _LOADS, number, note=note)
+        self._store(rows, _LOADS, number, self.arranged, note=note)
         return number
 
     def read(self, partitions: Collection[Partition] | None = None, loads: Iterable[int] | None = None) -> DataFrame:
@@ -95,12 +99,16 @@ class VersionedTable:
             return self.read()
         return self.read(self.partitions() - scattered).unionByName(self.fold(self.read(scattered)))
 
-    def read_touched_by(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    def read_touched_by(
+        self, rows: DataFrame, keys: Sequence[str] = (), counts: Mapping[Partition, int] | None = None
+    ) -> DataFrame:
         """The stored rows of the partitions into which ``rows`` would fall.
 
-        With ``keys``, those that cannot share them with one of ``rows`` may be left out.
+        With ``keys``, those that cannot share them with one of ``rows`` may be left out. ``counts`` are
+        the sizes of the partitions of ``rows``, if the caller has them already.
         """
-        counts = {tuple(row)[:-1]: row[-1] for row in rows.groupBy(self.partition_by).count().collect()}
+        if counts is None:
+            counts = {tuple(row)[:-1]: row[-1] for row in rows.groupBy(self.partition_by).count().collect()}
         stored = self.read(counts)
         if not keys:
             return stored
@@ -120,7 +128,8 @@ class VersionedTable:
             rows = self.read({_partition(path) for path in paths})
             number = max(self._numbers(_COMPACTIONS), default=-1) + 1
             current = self.fold(rows) if self.fold else rows
-            self._store(current, _COMPACTIONS, number, covers=paths, through=self.last_load())
+            arranged = self.arranged and self.fold is not None
+            self._store(current, _COMPACTIONS, number, arranged, covers=paths, through=self.last_load())
 
     def free_superseded(self) -> list[Location]:
         """Remove the folders that this very object wrote and the table no longer needs.
@@ -138,10 +147,10 @@ class VersionedTable:
             self.free_superseded()
         self.compact(TIDY_FROM_PIECES)
 
-    def _store(self, rows: DataFrame, kind: str, number: int, **facts: object) -> None:
+    def _store(self, rows: DataFrame, kind: str, number: int, arranged: bool, **facts: object) -> None:
         folder = self.root.make_own_folder(f"written={number:06d}")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by and not arranged else rows
         balanced.write.mode("append").parquet(folder.path, partitionBy=self.partition_by)
         mark = {
             "folder": folder.name,

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.filesystem import Location
+from sectorwatch.incremental.deliveries import DeliveredTotals
 from sectorwatch.operators import locality
 from sectorwatch.plans.backfill import PastRuns
 from sectorwatch.session import materialize
 from tests import support
-from tests.support import landed, stages_of
+from tests.support import landed, shuffled_rows, stages_of
 
 # A network made up for the tests: 60 nodes of 12 cells in 3 sectors, with one delivery in each of 10 weeks.
 LINES = [
@@ -49,3 +50,19 @@ def test_the_backfill_sizes_its_tasks_by_the_rows_of_all_runs(spark, reports, mo
     stages = stages_of(spark, PastRuns(reports.where(F.col("cell").rlike("0.$"))).worklists)
     # The 1,800 sector-weeks count 9,900 times in all runs together.
     assert max(stage.numTasks() for stage in stages) >= 20
+
+
+def test_deliveries_are_merged_and_withdrawn_in_one_shuffle_of_their_lines(spark, reports, root):
+    totals = DeliveredTotals(root)
+    assert shuffled_rows(spark, lambda: totals.merge(reports)) < 1.6 * len(LINES)
+    totals.merge(reports.where("delivery_id = 0").withColumn("delivery_id", F.lit(10).cast("bigint")))
+    totals.withdraw(spark.range(0, 11, 10).toDF("delivery_id"))
+    assert totals.table.read().select(F.sum("cell_rows")).first()[0] == len(LINES) - 720
+
+
+def test_a_large_week_is_split_and_small_weeks_stay_whole(reports, monkeypatch):
+    monkeypatch.setattr(locality, "ROWS_PER_TASK", 1500)
+    rows = reports.withColumn("year_week", F.least("delivery_id", F.lit(2)).cast("string"))
+    placed = locality.by_week(rows, ["node", "cell"], locality.week_sizes(rows))
+    tasks = placed.select("year_week", F.spark_partition_id()).distinct().groupBy("year_week").count()
+    assert dict(tasks.collect()) == {"0": 1, "1": 1, "2": 4}
