@@ -16,6 +16,7 @@ from sectorwatch.functions.text import null_if_missing
 from sectorwatch.functions.weeks import is_iso_week, week_key
 from sectorwatch.functions.windows import per
 from sectorwatch.operators.exclusions import mark_excluded
+from sectorwatch.operators.locality import SITE, by_site
 
 
 def clean_text(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,9 +32,9 @@ def dedupe_rows(texts: DataFrame) -> DataFrame:
 
     This comes before parsing, so a line that is sent again counts once, while a cell-week that is
     restated or merely respelt (``30`` and ``30,0``) counts once per version.
+    The names in ``texts`` are scanned at once, to size the tasks.
     """
-    # As one struct a row is hashed and copied in one piece, not field by field.
-    return texts.select(F.struct(*RAW_ROW).alias("row")).distinct().select("row.*")
+    return by_site(texts.select(*RAW_ROW), RAW_ROW).distinct().drop(SITE)
 
 
 def has_valid_week() -> Column:

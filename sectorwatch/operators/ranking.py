@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from sectorwatch.functions.constants import constant_array
 from sectorwatch.functions.windows import per
+from sectorwatch.operators.joins import attach
+from sectorwatch.operators.locality import survey, task_count
 from sectorwatch.session import checkpoint, materialize
 
 SLICE_ROWS = 500_000
@@ -46,6 +48,29 @@ def with_position(
     return ranked.select(position.alias("position"), *df.columns)
 
 
+def distinct_with_position(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The distinct rows of a large table, with their ``position`` in ascending order, nulls last. Ties share it.
+
+    One shuffle into consecutive slices serves to remove the repeats and to number the rows. A tie that would
+    crowd a task is spread over several slices, and only its rows are joined to their common position.
+    """
+    row_count, crowded = survey(df, F.hash(*by))
+    # A key that is constant would make Spark overlook that the rows already lie together.
+    keys = (*by, "_spread") if crowded else by
+    order = [F.asc_nulls_last(name) for name in keys]
+    marked = df.withColumn("_spread", F.when(F.hash(*by).isin(crowded), F.xxhash64(*df.columns)))
+    ordered = marked.repartitionByRange(task_count(df, row_count), *order).distinct().sortWithinPartitions(*order)
+    # The lower 33 bits of the id number the rows of a task.
+    numbered = ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % 2**33})
+    # The cut comes from a sample, so it has to be fixed before the slices are counted.
+    sliced = materialize(numbered.withColumn("_row", F.min("_row").over(per(*keys))).sortWithinPartitions("_row"))
+    starts = dict(key_positions(sliced.select(F.col("_slice").alias("number")), ["number"]).collect())
+    placed = sliced.withColumn("position", _by_slice(starts) + F.col("_row"))
+    split = placed.where(F.isnotnull("_spread"))
+    rejoined = attach(split.drop("position"), split.groupBy(*by).agg(F.min("position").alias("position")), by)
+    return placed.where(F.isnull("_spread")).unionByName(rejoined).select("position", *df.columns)
+
+
 def key_positions(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each distinct value of the columns ``by``, with the ``position`` of its rows in ascending order.
 

@@ -69,7 +69,7 @@ class SectorAnalysis:
     def calendar(self) -> list[tuple[str, str]]:
         """The reported pairs of technology and week, in order.
 
-        This is the one eager step. It scans two columns, and its result grows with the calendar and
+        This step is eager. It scans two columns, and its result grows with the calendar and
         not with the network.
         """
         return sorted((row.tech, row.year_week) for row in reported_weeks(self.texts).collect())

@@ -15,12 +15,11 @@ from sectorwatch.operators import worklist
 from sectorwatch.operators.alerts import attach_sector_totals
 from sectorwatch.operators.baselines import reported_weeks, sector_baseline
 from sectorwatch.operators.exclusions import mark_excluded_by_table
-from sectorwatch.operators.joins import attach
-from sectorwatch.operators.ranking import key_positions
+from sectorwatch.operators.ranking import distinct_with_position
 from sectorwatch.operators.shaping import DETAIL_ORDER
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.plans.backfill import PastRuns
-from sectorwatch.session import materialize, output_folder
+from sectorwatch.session import output_folder
 from sectorwatch.sinks.export_folder import ExportFolder
 from sectorwatch.sinks.publishing import write_table
 from sectorwatch.sinks.reports import header_line, record_line
@@ -87,8 +86,7 @@ def ordered_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """The rows that a merged report of the landed history has, each with its place in that report."""
     analysis = SectorAnalysis.load(spark, data_dir, settings)
     # Findings follow from a row's sector and week, so they can wait until the rows have their places.
-    cells = materialize(analysis.rows.select(*CELL_ROW, "sector_key").distinct())
-    placed = attach(cells, key_positions(cells, DETAIL_ORDER), DETAIL_ORDER)
+    placed = distinct_with_position(analysis.rows.select(*CELL_ROW, "sector_key"), DETAIL_ORDER)
     return attach_sector_totals(placed, analysis.deltas).select("position", *DETAIL_ROW)
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from sectorwatch.filesystem import Location
 from sectorwatch.incremental.deliveries import DeliveredTotals
 from sectorwatch.operators import locality
+from sectorwatch.operators.ranking import distinct_with_position, with_position
 from sectorwatch.plans.backfill import PastRuns
 from sectorwatch.session import materialize
 from tests import support
-from tests.support import landed, shuffled_rows, stages_of
+from tests.support import assert_same_rows, landed, rows_of, shuffled_rows, stages_of
 
 # A network made up for the tests: 60 nodes of 12 cells in 3 sectors, with one delivery in each of 10 weeks.
 LINES = [
@@ -66,3 +67,13 @@ def test_a_large_week_is_split_and_small_weeks_stay_whole(reports, monkeypatch):
     placed = locality.by_week(rows, ["node", "cell"], locality.week_sizes(rows))
     tasks = placed.select("year_week", F.spark_partition_id()).distinct().groupBy("year_week").count()
     assert dict(tasks.collect()) == {"0": 1, "1": 1, "2": 4}
+
+
+@pytest.mark.parametrize("tied_rows", [0, 2000])
+def test_distinct_rows_are_numbered_in_one_shuffle_and_a_large_tie_is_split(spark, monkeypatch, tied_rows):
+    monkeypatch.setattr(locality, "ROWS_PER_TASK", 1000)
+    once = spark.range(4000).withColumn("key", F.when(F.col("id") >= tied_rows, F.col("id") % 1500))
+    placed = []
+    moved = shuffled_rows(spark, lambda: placed.append(distinct_with_position(once.union(once), ["key"])))
+    assert moved < 8500
+    assert_same_rows(rows_of(placed[0]), rows_of(with_position(once, ["key"], ascending=True)))
