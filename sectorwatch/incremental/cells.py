@@ -9,11 +9,14 @@ from sectorwatch.columns import ARRIVAL, CELL_ROW, CELL_WEEK, FEED_WEEK, LINE
 from sectorwatch.config import DEFAULTS, Settings
 from sectorwatch.filesystem import Location
 from sectorwatch.functions.windows import per
+from sectorwatch.incremental.loads import with_stored_rows
 from sectorwatch.operators.cleaning import clean_text, newest_versions, type_rows
+from sectorwatch.operators.locality import TASK, by_week, week_sizes
 from sectorwatch.session import materialize
 from sectorwatch.sinks.versioned import VersionedTable
 
 _IDENTITY = ("node", "station_id", "band", "municipality_code")
+_PRECEDENCE = (*ARRIVAL, "stored")
 
 
 class CellWeekTable:
@@ -26,7 +29,7 @@ class CellWeekTable:
 
     def __init__(self, root: Location, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self.table = VersionedTable(root, FEED_WEEK, fold=newest_versions)
+        self.table = VersionedTable(root, FEED_WEEK, fold=_current_versions, arranged=True)
 
     def merge(self, landed: DataFrame) -> None:
         """Insert the new cell-weeks of a load of landed lines, and replace the restated ones."""
@@ -62,12 +65,19 @@ class CellWeekTable:
         return type_rows(clean_text(landed, self.settings), self.settings).select(*CELL_ROW, *ARRIVAL)
 
     def _merge_typed(self, rows: DataFrame) -> None:
-        rows = rows.withColumn("stored", F.lit(False))
-        if self.table.loads():
-            rivals = self.table.read_touched_by(rows, CELL_WEEK).select(*CELL_WEEK, *ARRIVAL)
-            rows = rows.unionByName(rivals.withColumn("stored", F.lit(True)), allowMissingColumns=True)
-        winners = newest_versions(rows, by=(*ARRIVAL, "stored"))
-        self.table.write(winners.where(~F.col("stored")).drop("stored"))
+        versions = with_stored_rows(rows, self.table, CELL_WEEK, (*CELL_WEEK, *ARRIVAL), _thin_nameless)
+        winners = newest_versions(versions, (*CELL_WEEK, TASK), _PRECEDENCE)
+        self.table.write(winners.where(~F.col("stored")).drop("stored", TASK))
+
+
+def _current_versions(stored: DataFrame) -> DataFrame:
+    return newest_versions(by_week(stored, CELL_WEEK, week_sizes(stored)), (*CELL_WEEK, TASK)).drop(TASK)
+
+
+def _thin_nameless(versions: DataFrame) -> DataFrame:
+    """Any number of rows without a cell name can share one key, so they are cut down before they meet in a task."""
+    nameless = F.isnull("cell")
+    return versions.where(~nameless).unionByName(newest_versions(versions.where(nameless), by=_PRECEDENCE))
 
 
 def arrival_month() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorwatch.filesystem import Location
+from sectorwatch.incremental.cells import CellWeekTable
 from sectorwatch.incremental.deliveries import DeliveredTotals
 from sectorwatch.operators import locality
 from sectorwatch.operators.ranking import distinct_with_position, with_position
@@ -77,3 +78,10 @@ def test_distinct_rows_are_numbered_in_one_shuffle_and_a_large_tie_is_split(spar
     moved = shuffled_rows(spark, lambda: placed.append(distinct_with_position(once.union(once), ["key"])))
     assert moved < 8500
     assert_same_rows(rows_of(placed[0]), rows_of(with_position(once, ["key"], ascending=True)))
+
+
+def test_compaction_shuffles_each_row_once_into_one_file_per_week(spark, reports, root):
+    table = CellWeekTable(root)
+    table.merge(reports)
+    assert shuffled_rows(spark, table.compact) < 1.1 * len(LINES)
+    assert len(table.read().inputFiles()) == 10
