@@ -54,6 +54,11 @@ class ImportFolder:
         """The feeds that have at least one report file."""
         return [tech for tech in self.settings.techs if tech in self._feeds]
 
+    @property
+    def size(self) -> int:
+        """The bytes of all report files."""
+        return sum(feed.size for feed in self._feeds.values())
+
     def only(self, *techs: str) -> ImportFolder:
         """The same files for some of the feeds."""
         narrowed = ImportFolder(self.spark, self.root.path, self.settings.only(*techs))
@@ -74,7 +79,7 @@ class ImportFolder:
         """
         task_bytes = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
         block_bytes = min(task_bytes, MAX_BLOCK_BYTES)
-        tasks = math.ceil(sum(feed.size for feed in self._feeds.values()) / task_bytes)
+        tasks = math.ceil(self.size / task_bytes)
         offsets = F.explode(F.sequence("data_start", F.col("size") - 1, F.lit(block_bytes)))
         return (
             self.files.where(F.col("data_start") < F.col("size"))

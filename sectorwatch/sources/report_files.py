@@ -21,12 +21,16 @@ from sectorwatch.functions.extras import pack_extras
 from sectorwatch.functions.text import count_fields, join_labels, null_if_missing, split_fields
 from sectorwatch.functions.windows import per
 from sectorwatch.operators.joins import attach
+from sectorwatch.operators.locality import SITE, by_site
 from sectorwatch.session import materialize
 from sectorwatch.sources.import_folder import ImportFolder
 
 # Without one of these, a file's rows would silently distort the totals or the worklist.
 NEEDED_COLUMNS = ("area_code", "availability", "band", "cell", "node", "volume", "week_label")
 
+# About the length of a data line. It sizes the tasks without a pass over the text.
+_LINE_BYTES = 100
+
 # What it takes to tell a line's number later. A block's last line stands for the block.
 _LINE_NOTE = ("path", "tech", "header_no", "block", "block_lines", "index", "line", "line_fields", "header_fields")
 
@@ -85,7 +89,8 @@ class ReportParser:
         lines = self._parsed_lines(default_traffic=True).withColumn("line_fields", F.size("values"))
         is_noted = _ends_block() | (F.col("line_fields") > F.col("header_fields"))
         entries = lines.withColumn("note", F.when(is_noted, F.struct(*_LINE_NOTE)))
-        counted = entries.groupBy(*RAW_ROW, "note").agg(F.sum("copies").alias("copies"))
+        gathered = by_site(entries.select(*RAW_ROW, "note", "copies"), RAW_ROW, self.folder.size // _LINE_BYTES)
+        counted = gathered.groupBy(SITE, *RAW_ROW, "note").agg(F.sum("copies").alias("copies")).drop(SITE)
         stored = materialize(counted, partition_by=["tech"])
         notes = stored.where(F.isnotnull("note.path")).select("note.*")
         return stored.where(F.col("copies") > 0).select(*RAW_ROW), _number_lines(notes)

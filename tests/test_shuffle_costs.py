@@ -15,6 +15,8 @@ from sectorwatch.operators import locality
 from sectorwatch.operators.ranking import distinct_with_position, with_position
 from sectorwatch.plans.backfill import PastRuns
 from sectorwatch.session import materialize
+from sectorwatch.sources.import_folder import ImportFolder
+from sectorwatch.sources.report_files import ReportParser
 from tests import support
 from tests.support import assert_same_rows, landed, rows_of, shuffled_rows, stages_of
 
@@ -85,3 +87,12 @@ def test_compaction_shuffles_each_row_once_into_one_file_per_week(spark, reports
     table.merge(reports)
     assert shuffled_rows(spark, table.compact) < 1.1 * len(LINES)
     assert len(table.read().inputFiles()) == 10
+
+
+def test_the_parsed_rows_of_a_site_are_stored_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(locality, "ROWS_PER_TASK", 1000)
+    support.write_reports(tmp_path, LINES)
+    with support.spark_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        raw, _ = ReportParser(ImportFolder(spark, str(tmp_path))).rows_and_overlong_lines()
+    assert len(raw.inputFiles()) > 1
+    assert len(set(rows_of(raw.select("node", F.input_file_name())))) == 60
