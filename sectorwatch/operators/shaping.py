@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sectorwatch.operators.locality import SITE, by_site
+
 DETAIL_ORDER = ("tech", "year_week", "node", "cell")
 
 
@@ -44,7 +46,10 @@ def merge_results(results: Iterable[DataFrame]) -> DataFrame:
     Rows that differed only in how a number or week was spelt merge here, while their sector's
     totals still count each of them.
     """
-    return union_reports(results).distinct()
+    stacked = union_reports(results)
+    if {"node", "cell"} <= set(stacked.columns):
+        return by_site(stacked, stacked.columns).distinct().drop(SITE)
+    return stacked.distinct()
 
 
 def order_detail(detail: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from sectorwatch.incremental.cells import CellWeekTable
 from sectorwatch.incremental.deliveries import DeliveredTotals
 from sectorwatch.operators import locality
 from sectorwatch.operators.ranking import distinct_with_position, with_position
+from sectorwatch.operators.shaping import merge_results
 from sectorwatch.plans.backfill import PastRuns
 from sectorwatch.session import materialize
 from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser
 from tests import support
-from tests.support import assert_same_rows, landed, rows_of, shuffled_rows, stages_of
+from tests.support import assert_same_rows, landed, rows_of, shuffled_bytes, shuffled_rows, stages_of
 
 # A network made up for the tests: 60 nodes of 12 cells in 3 sectors, with one delivery in each of 10 weeks.
 LINES = [
@@ -96,3 +97,10 @@ def test_the_parsed_rows_of_a_site_are_stored_together(spark, tmp_path, monkeypa
         raw, _ = ReportParser(ImportFolder(spark, str(tmp_path))).rows_and_overlong_lines()
     assert len(raw.inputFiles()) > 1
     assert len(set(rows_of(raw.select("node", F.input_file_name())))) == 60
+
+
+def test_merging_results_moves_fewer_bytes_than_a_shuffle_by_whole_rows(spark, reports, monkeypatch):
+    monkeypatch.setattr(locality, "ROWS_PER_TASK", 500)
+    with support.spark_conf(spark, MANY_TASKS):
+        plain = shuffled_bytes(spark, reports.distinct().collect)
+        assert shuffled_bytes(spark, merge_results([reports]).collect) < 0.75 * plain
