@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sectorwatch.columns import FEED_WEEK, RAW_ROW
 from sectorwatch.filesystem import Location
 from sectorwatch.functions.weeks import parse_week
+from sectorwatch.incremental.loads import with_stored_rows
+from sectorwatch.operators.locality import TASK
 from sectorwatch.operators.shaping import no_rows
 from sectorwatch.sinks.versioned import VersionedTable
 from sectorwatch.sources.tables import RAW_ROW_SCHEMA
@@ -27,17 +29,15 @@ class RowLedger:
     """
 
     def __init__(self, root: Location) -> None:
-        self.table = VersionedTable(root, partition_by=FEED_WEEK)
+        self.table = VersionedTable(root, partition_by=FEED_WEEK, arranged=True)
 
     def append(self, texts: DataFrame) -> None:
         """Store those of the cleaned raw rows ``texts`` that are new, as one load."""
         year_week = F.coalesce(parse_week(F.col("week_label")), F.lit(NO_WEEK)).alias("year_week")
-        rows = texts.select(*RAW_ROW, year_week, F.lit(False).alias("known"))
-        if self.table.loads():
-            rows = rows.unionByName(self.table.read_touched_by(rows, RAW_ROW).withColumn("known", F.lit(True)))
+        rows = with_stored_rows(texts.select(*RAW_ROW, year_week), self.table, RAW_ROW)
         # One aggregation removes both the load's own repeats and the rows that are known.
-        distinct = rows.groupBy(*RAW_ROW, "year_week").agg(F.bool_or("known").alias("known"))
-        self.table.write(distinct.where(~F.col("known")).drop("known"))
+        distinct = rows.groupBy(TASK, *RAW_ROW, "year_week").agg(F.bool_or("stored").alias("known"))
+        self.table.write(distinct.where(~F.col("known")).drop(TASK, "known"))
 
     def read(self) -> DataFrame:
         """All distinct rows so far, each with its ``year_week`` or else ``NO_WEEK``."""

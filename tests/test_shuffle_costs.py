@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sectorwatch.filesystem import Location
 from sectorwatch.incremental.cells import CellWeekTable
 from sectorwatch.incremental.deliveries import DeliveredTotals
+from sectorwatch.incremental.ledger import RowLedger
 from sectorwatch.operators import locality
 from sectorwatch.operators.ranking import distinct_with_position, with_position
 from sectorwatch.operators.shaping import merge_results
@@ -104,3 +105,11 @@ def test_merging_results_moves_fewer_bytes_than_a_shuffle_by_whole_rows(spark, r
     with support.spark_conf(spark, MANY_TASKS):
         plain = shuffled_bytes(spark, reports.distinct().collect)
         assert shuffled_bytes(spark, merge_results([reports]).collect) < 0.75 * plain
+
+
+def test_the_ledger_shuffles_a_load_once_and_finds_repeats_in_a_split_week(spark, reports, root, monkeypatch):
+    monkeypatch.setattr(locality, "ROWS_PER_TASK", 500)
+    ledger = RowLedger(root)
+    assert shuffled_rows(spark, lambda: ledger.append(reports)) < 1.1 * len(LINES)
+    ledger.append(reports)
+    assert ledger.read().count() == len(LINES)
