@@ -113,3 +113,10 @@ def test_the_ledger_shuffles_a_load_once_and_finds_repeats_in_a_split_week(spark
     assert shuffled_rows(spark, lambda: ledger.append(reports)) < 1.1 * len(LINES)
     ledger.append(reports)
     assert ledger.read().count() == len(LINES)
+
+
+def test_an_upsert_shuffles_a_row_once_and_thins_out_nameless_ones_first(spark, reports, root):
+    table = CellWeekTable(root)
+    nameless = reports.withColumns(dict.fromkeys(("node", "cell"), F.lit(None).cast("string")))
+    assert shuffled_rows(spark, lambda: table.merge(reports.union(nameless))) < 1.1 * len(LINES)
+    assert table.read().count() == len(LINES) + 10
