@@ -133,3 +133,8 @@ def test_findings_are_attached_with_fewer_bytes_than_in_a_join_by_sector(spark,
         by_node, by_sector = attach_sector_totals(cells, judged), attach(cells, judged, SECTOR_WEEK)
         assert shuffled_bytes(spark, by_node.collect) < 0.9 * shuffled_bytes(spark, by_sector.collect)
     assert_same_rows(rows_of(by_node), rows_of(by_sector))
+
+
+def test_the_detail_adds_up_each_sector_week_in_a_single_task(spark, reports):
+    with support.spark_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert shuffled_rows(spark, SectorAnalysis(reports).totals.collect) == len(LINES) + len(LINES) // 4
