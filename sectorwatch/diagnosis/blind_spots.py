@@ -14,6 +14,7 @@ from sectorwatch.functions.windows import per
 from sectorwatch.operators.alerts import alert_label, has_alert, has_dropped, is_available, lost_volume
 from sectorwatch.operators.baselines import in_latest_week, last_reported
 from sectorwatch.operators.joins import attach
+from sectorwatch.operators.locality import SITE, by_site
 from sectorwatch.operators.ranking import with_position
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import materialize
@@ -76,7 +77,9 @@ def sleeping_cells(analysis: SectorAnalysis) -> DataFrame:
     """Single cells that would alert on their own, while the rest of their sector hides the fall."""
     keys = (*CELL, "sector_key")
     cells = materialize(analysis.cells.select(*keys, "year_week", *MEASURES))
-    alerted = analysis.judge_cells(cells.where(F.isnotnull("cell")), keys).where(has_alert())
+    # One shuffle serves both a cell's weekly totals and its baseline.
+    named = by_site(cells.where(F.isnotnull("cell")), keys)
+    alerted = analysis.judge_cells(named, (*keys, SITE)).where(has_alert())
     quiet_sectors = (
         analysis.judge_cells(cells)
         .where(~has_alert())
