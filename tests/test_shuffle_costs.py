@@ -24,6 +24,7 @@ from sectorwatch.plans.backfill import PastRuns
 from sectorwatch.session import materialize
 from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser
+from sectorwatch.streaming.sectors import SectorTotalsStream
 from tests import support
 from tests.support import assert_same_rows, landed, rows_of, shuffled_bytes, shuffled_rows, stages_of
 
@@ -143,3 +144,8 @@ def test_the_detail_adds_up_each_sector_week_in_a_single_task(spark, reports):
 
 def test_sleeping_cells_are_added_up_and_judged_in_one_shuffle(spark, reports):
     assert shuffled_rows(spark, lambda: sleeping_cells(SectorAnalysis(reports)).collect()) < 2.6 * len(LINES)
+
+
+def test_the_stream_of_totals_shuffles_a_batch_once(spark, reports, root):
+    job = SectorTotalsStream(spark, (root / "inbox").path, (root / "state").path)
+    assert shuffled_rows(spark, lambda: job.take_batch(reports, 0)) < 1.6 * len(LINES)
