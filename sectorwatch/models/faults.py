@@ -7,11 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorwatch.columns import CELL, CELL_WEEK, DELTAS, SECTOR_WEEK
+from sectorwatch.columns import CELL, CELL_WEEK, DELTAS, MEASURES, SECTOR_WEEK
 from sectorwatch.functions.numbers import clip
 from sectorwatch.functions.windows import per
 from sectorwatch.operators.alerts import is_available, judge_every_week
 from sectorwatch.operators.cleaning import with_sector_key
+from sectorwatch.operators.locality import SITE, by_site
 from sectorwatch.operators.totals import SECTOR_WEEK_PARTS, combine_partials, finish_totals, partial_totals
 from sectorwatch.plans.analysis import SectorAnalysis
 from sectorwatch.session import checkpoint, materialize
@@ -46,17 +47,25 @@ def fault_likelihood(analysis: SectorAnalysis, inspections: DataFrame, scored_we
 
 def _weeks_with_evidence(analysis: SectorAnalysis) -> DataFrame:
     """The replayed rule, with the change of each sector's weakest cell and its node's best sector."""
-    earlier = per(*CELL).orderBy("year_week").rowsBetween(Window.unboundedPreceding, -1)
-    volume = F.col("volume_exact").cast("double")
-    cell_weeks = partial_totals(analysis.cells, (*CELL_WEEK, "sector")).withColumn(
-        "cell_delta", F.try_divide(volume, F.avg(volume).over(earlier)) - 1
-    )
+    cells, nameless = analysis.cells.select(*CELL_WEEK, "sector", *MEASURES), F.isnull("cell")
+    # One shuffle serves a named cell's totals and its history. Nameless rows are added up first, being unbounded.
+    named = _cell_changes(by_site(cells.where(~nameless), CELL, analysis.texts.count()), SITE).drop(SITE)
+    cell_weeks = named.unionByName(_cell_changes(cells.where(nameless)))
     weakest = F.min("cell_delta").alias("weakest_cell_delta")
     totals = with_sector_key(finish_totals(combine_partials(cell_weeks, SECTOR_WEEK_PARTS, weakest)))
     best = F.max("volume_delta").over(per("tech", "node", "year_week"))
     return judge_every_week(totals, analysis.rule).withColumn("best_sector_delta", best)
 
 
+def _cell_changes(cells: DataFrame, *more_keys: str) -> DataFrame:
+    """Each cell-week's partial totals, with the change of its volume against the cell's earlier weeks."""
+    earlier = per(*CELL, *more_keys).orderBy("year_week").rowsBetween(Window.unboundedPreceding, -1)
+    volume = F.col("volume_exact").cast("double")
+    return partial_totals(cells, (*CELL_WEEK, "sector", *more_keys)).withColumn(
+        "cell_delta", F.try_divide(volume, F.avg(volume).over(earlier)) - 1
+    )
+
+
 def _signs(analysis: SectorAnalysis) -> dict[str, Column]:
     """The model's inputs. None is ever null."""
     change = F.least(*DELTAS)

@@ -15,15 +15,17 @@ from sectorwatch.filesystem import Location
 from sectorwatch.incremental.cells import CellWeekTable
 from sectorwatch.incremental.deliveries import DeliveredTotals
 from sectorwatch.incremental.ledger import RowLedger
+from sectorwatch.models.faults import fault_likelihood
 from sectorwatch.operators import locality
 from sectorwatch.operators.alerts import attach_sector_totals
 from sectorwatch.operators.joins import attach
 from sectorwatch.operators.ranking import distinct_with_position, with_position
-from sectorwatch.operators.shaping import merge_results
+from sectorwatch.operators.shaping import merge_results, no_rows
 from sectorwatch.plans.backfill import PastRuns
 from sectorwatch.session import materialize
 from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser
+from sectorwatch.sources.tables import INSPECTIONS_SCHEMA
 from sectorwatch.streaming.sectors import SectorTotalsStream
 from tests import support
 from tests.support import assert_same_rows, landed, rows_of, shuffled_bytes, shuffled_rows, stages_of
@@ -149,3 +151,8 @@ def test_sleeping_cells_are_added_up_and_judged_in_one_shuffle(spark, reports):
 def test_the_stream_of_totals_shuffles_a_batch_once(spark, reports, root):
     job = SectorTotalsStream(spark, (root / "inbox").path, (root / "state").path)
     assert shuffled_rows(spark, lambda: job.take_batch(reports, 0)) < 1.6 * len(LINES)
+
+
+def test_the_signs_of_a_fault_take_one_shuffle_of_the_distinct_cells(spark, reports):
+    analysis, inspections = SectorAnalysis(reports), no_rows(spark, INSPECTIONS_SCHEMA)
+    assert shuffled_rows(spark, lambda: fault_likelihood(analysis, inspections)) < 2.9 * len(LINES)
