@@ -15,6 +15,7 @@ from sectorwatch.filesystem import Location
 from sectorwatch.incremental.cells import CellWeekTable
 from sectorwatch.incremental.deliveries import DeliveredTotals
 from sectorwatch.incremental.ledger import RowLedger
+from sectorwatch.incremental.sector_totals import SectorTotalsTable
 from sectorwatch.models.faults import fault_likelihood
 from sectorwatch.operators import locality
 from sectorwatch.operators.alerts import attach_sector_totals
@@ -156,3 +157,9 @@ def test_the_stream_of_totals_shuffles_a_batch_once(spark, reports, root):
 def test_the_signs_of_a_fault_take_one_shuffle_of_the_distinct_cells(spark, reports):
     analysis, inspections = SectorAnalysis(reports), no_rows(spark, INSPECTIONS_SCHEMA)
     assert shuffled_rows(spark, lambda: fault_likelihood(analysis, inspections)) < 2.9 * len(LINES)
+
+
+def test_stored_totals_shuffle_a_later_load_once(spark, reports, root):
+    totals = SectorTotalsTable(root)
+    totals.merge(reports.where("delivery_id = 0"))
+    assert shuffled_rows(spark, lambda: totals.merge(reports)) < 1.6 * len(LINES)
