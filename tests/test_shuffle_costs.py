@@ -27,6 +27,7 @@ from sectorwatch.session import materialize
 from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser
 from sectorwatch.sources.tables import INSPECTIONS_SCHEMA
+from sectorwatch.streaming.landing import CellWeekStream
 from sectorwatch.streaming.sectors import SectorTotalsStream
 from tests import support
 from tests.support import assert_same_rows, landed, rows_of, shuffled_bytes, shuffled_rows, stages_of
@@ -163,3 +164,8 @@ def test_stored_totals_shuffle_a_later_load_once(spark, reports, root):
     totals = SectorTotalsTable(root)
     totals.merge(reports.where("delivery_id = 0"))
     assert shuffled_rows(spark, lambda: totals.merge(reports)) < 1.6 * len(LINES)
+
+
+def test_the_stream_of_cells_shuffles_a_batch_once(spark, reports, root):
+    job = CellWeekStream(spark, (root / "inbox").path, (root / "state").path)
+    assert shuffled_rows(spark, lambda: job.take_batch(reports, 0)) < 1.1 * len(LINES)
