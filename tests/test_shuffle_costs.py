@@ -23,6 +23,7 @@ from sectorwatch.operators.joins import attach
 from sectorwatch.operators.ranking import distinct_with_position, with_position
 from sectorwatch.operators.shaping import merge_results, no_rows
 from sectorwatch.plans.backfill import PastRuns
+from sectorwatch.reporting import load
 from sectorwatch.session import materialize
 from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser
@@ -169,3 +170,12 @@ def test_stored_totals_shuffle_a_later_load_once(spark, reports, root):
 def test_the_stream_of_cells_shuffles_a_batch_once(spark, reports, root):
     job = CellWeekStream(spark, (root / "inbox").path, (root / "state").path)
     assert shuffled_rows(spark, lambda: job.take_batch(reports, 0)) < 1.1 * len(LINES)
+
+
+def memory_of_scans(df: DataFrame) -> int:
+    """The most memory that a stage which reads files takes for aggregating or sorting."""
+    return max(stage.peakExecutionMemory() for stage in stages_of(df.sparkSession, df.collect) if stage.inputRecords())
+
+
+def test_active_cells_are_counted_without_holding_an_input_split(reports):
+    assert memory_of_scans(load.approx_active_cells(SectorAnalysis(reports).cells)) == 0
