@@ -179,3 +179,7 @@ def memory_of_scans(df: DataFrame) -> int:
 
 def test_active_cells_are_counted_without_holding_an_input_split(reports):
     assert memory_of_scans(load.approx_active_cells(SectorAnalysis(reports).cells)) == 0
+
+
+def test_quantiles_are_taken_without_holding_an_input_split(reports):
+    assert memory_of_scans(load.approx_cell_load_quantiles(SectorAnalysis(reports).cells)) == 0
