@@ -183,3 +183,12 @@ def test_active_cells_are_counted_without_holding_an_input_split(reports):
 
 def test_quantiles_are_taken_without_holding_an_input_split(reports):
     assert memory_of_scans(load.approx_cell_load_quantiles(SectorAnalysis(reports).cells)) == 0
+
+
+@pytest.mark.parametrize("cell", [None, "UNKNOWN"])
+def test_repeats_are_removed_in_bounded_tasks_even_if_all_rows_have_one_name(reports, monkeypatch, cell):
+    monkeypatch.setattr(locality, "ROWS_PER_TASK", 1000)
+    names = dict.fromkeys(("node", "station_id", "cell"), F.lit(cell).cast("string"))
+    cells = SectorAnalysis(reports.withColumns(names | {"volume": F.col("line_no").cast("string")})).cells
+    sizes = dict(cells.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == len(LINES) and max(sizes) < 1200
