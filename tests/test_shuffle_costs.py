@@ -192,3 +192,7 @@ def test_repeats_are_removed_in_bounded_tasks_even_if_all_rows_have_one_name(rep
     cells = SectorAnalysis(reports.withColumns(names | {"volume": F.col("line_no").cast("string")})).cells
     sizes = dict(cells.groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(sizes) == len(LINES) and max(sizes) < 1200
+
+
+def test_the_trend_is_taken_without_holding_an_input_split(reports):
+    assert memory_of_scans(load.network_weekly_trend(SectorAnalysis(reports).cells)) == 0
