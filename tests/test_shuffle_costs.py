@@ -196,3 +196,7 @@ def test_repeats_are_removed_in_bounded_tasks_even_if_all_rows_have_one_name(rep
 
 def test_the_trend_is_taken_without_holding_an_input_split(reports):
     assert memory_of_scans(load.network_weekly_trend(SectorAnalysis(reports).cells)) == 0
+
+
+def test_results_are_merged_without_holding_an_input_split(reports):
+    assert memory_of_scans(merge_results([reports])) == 0
