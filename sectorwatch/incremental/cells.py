@@ -29,7 +29,7 @@ class CellWeekTable:
 
     def __init__(self, root: Location, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self.table = VersionedTable(root, FEED_WEEK, fold=_current_versions, arranged=True)
+        self.table = VersionedTable(root, FEED_WEEK, fold=_current_versions, arranged=True, fold_keys=CELL_WEEK)
 
     def merge(self, landed: DataFrame) -> None:
         """Insert the new cell-weeks of a load of landed lines, and replace the restated ones."""

@@ -11,6 +11,7 @@ from sectorwatch.functions.windows import selective_first
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_DIGEST = 32
+_KEYS_PER_WORD = 4
 
 
 def attach(
@@ -62,3 +63,20 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], want
         return rows
     digests = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_digest")))
     return rows.join(digests, F.xxhash64(*keys) == F.col("_digest"), "left_semi")
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may share ``keys`` with the counted ``wanted_rows`` of ``wanted``, and those that cannot.
+
+    ``rows`` are not shuffled. Each wanted key sets four bits of one word in a Bloom filter, which is broadcast.
+    The filter has a bounded size: beyond it, more keys only put more strangers into the first part.
+    """
+    words = max(1, min(wanted_rows // _KEYS_PER_WORD, BROADCAST_LIMIT_BYTES // _BYTES_PER_DIGEST))
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_digest, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    digest, word, mask = F.xxhash64(*keys), F.pmod("_digest", F.lit(words)), F.expr(bits)
+    bloom = wanted.select(digest.alias("_digest")).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.withColumn("_digest", digest).join(F.broadcast(bloom), word == F.col("_word"), "left")
+    found = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(found).select(*rows.columns), probed.where(~found).select(*rows.columns)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sectorwatch.filesystem import Location, OwnFolder
-from sectorwatch.operators.joins import narrow_to_keys
+from sectorwatch.operators.joins import narrow_to_keys, split_by_keys
 from sectorwatch.operators.shaping import no_rows
 
 Partition = tuple[str, ...]
@@ -39,6 +39,7 @@ class VersionedTable:
         fold: For a table of changes, what turns the rows of several loads into the current rows.
         arranged: Whether loads and the result of ``fold`` already hold each partition in few tasks, so
             that they are written without a shuffle.
+        fold_keys: The columns by which ``fold`` groups rows, if it leaves a key's only row as it is.
     """
 
     def __init__(
@@ -48,12 +49,14 @@ class VersionedTable:
         replace: bool = False,
         fold: Callable[[DataFrame], DataFrame] | None = None,
         arranged: bool = False,
+        fold_keys: Sequence[str] = (),
     ) -> None:
         self.root = root
         self.partition_by = list(partition_by)
         self.replace = replace
         self.fold = fold
         self.arranged = arranged
+        self.fold_keys = fold_keys
         self._marks: dict[tuple[str, int], dict] = {}
         self._own_folders: dict[str, OwnFolder] = {}
 
@@ -87,17 +90,24 @@ class VersionedTable:
         """
         pieces = self._pieces() if loads is None else [piece for _, piece in self._pieces_of(loads)]
         wanted = [piece for piece in pieces if partitions is None or _partition(piece[1]) in partitions]
-        # A folder that is wanted whole goes by one path, which Spark lists far faster than many.
-        held = {mark["folder"]: len(mark["partitions"]) for mark in self._marks.values()}
-        whole = {folder for folder, count in Counter(folder for folder, _ in wanted).items() if count == held[folder]}
-        return self._scan(sorted({folder if folder in whole else f"{folder}/{path}" for folder, path in wanted}))
+        return self._scan_pieces(wanted)
 
     def current(self) -> DataFrame:
-        """The rows after ``fold``, which only the partitions that lie in several pieces go through."""
+        """The rows after ``fold``, which only the partitions that lie in several pieces go through.
+
+        With ``fold_keys``, a row of a partition's oldest piece is also spared unless a later piece may have its key.
+        """
         scattered = {_partition(path) for path in self._paths_in_pieces(2)}
         if not (self.fold and scattered):
             return self.read()
-        return self.read(self.partitions() - scattered).unionByName(self.fold(self.read(scattered)))
+        settled = self.read(self.partitions() - scattered)
+        if not self.fold_keys:
+            return settled.unionByName(self.fold(self.read(scattered)))
+        pieces = [piece for piece in self._pieces() if _partition(piece[1]) in scattered]
+        oldest = set({piece[1]: piece for piece in pieces}.values())
+        later = self._scan_pieces(set(pieces) - oldest)
+        changed, unchanged = split_by_keys(self._scan_pieces(oldest), later, self.fold_keys, later.count())
+        return settled.unionByName(unchanged).unionByName(self.fold(changed.unionByName(later)))
 
     def read_touched_by(
         self, rows: DataFrame, keys: Sequence[str] = (), counts: Mapping[Partition, int] | None = None
@@ -160,6 +170,12 @@ class VersionedTable:
         self._mark_file(kind, number).write_text(json.dumps(mark | facts))
         self._own_folders[folder.name] = folder
 
+    def _scan_pieces(self, wanted: Collection[Piece]) -> DataFrame:
+        # A folder that is wanted whole goes by one path, which Spark lists far faster than many.
+        held = {mark["folder"]: len(mark["partitions"]) for mark in self._marks.values()}
+        whole = {folder for folder, count in Counter(folder for folder, _ in wanted).items() if count == held[folder]}
+        return self._scan(sorted({folder if folder in whole else f"{folder}/{path}" for folder, path in wanted}))
+
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         if not self.loads():
             raise FileNotFoundError(f"no complete load in {self.root.path}")
@@ -171,14 +187,14 @@ class VersionedTable:
         return reader.parquet(*folders).select(schema.names)
 
     def _pieces(self) -> list[Piece]:
-        """What makes up the table now: each partition's last compaction, and the loads after it."""
+        """What makes up the table now: each partition's last compaction and the loads after it, newest first."""
         marks = (self._mark(_COMPACTIONS, number) for number in self._numbers(_COMPACTIONS))
         compacted = {path: mark for mark in marks for path in mark["covers"]}
-        pieces = [(mark["folder"], path) for path, mark in compacted.items() if path in mark["partitions"]]
+        pieces = []
         for load, (folder, path) in self._pieces_of(self.loads()):
             if path not in compacted or load > compacted[path]["through"]:
                 pieces.append((folder, path))
-        return pieces
+        return pieces + [(mark["folder"], path) for path, mark in compacted.items() if path in mark["partitions"]]
 
     def _pieces_of(self, loads: Iterable[int]) -> Iterator[tuple[int, Piece]]:
         replaced = set()

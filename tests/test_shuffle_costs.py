@@ -17,7 +17,7 @@ from sectorwatch.incremental.deliveries import DeliveredTotals
 from sectorwatch.incremental.ledger import RowLedger
 from sectorwatch.incremental.sector_totals import SectorTotalsTable
 from sectorwatch.models.faults import fault_likelihood
-from sectorwatch.operators import locality
+from sectorwatch.operators import joins, locality
 from sectorwatch.operators.alerts import attach_sector_totals
 from sectorwatch.operators.joins import attach
 from sectorwatch.operators.ranking import distinct_with_position, with_position
@@ -200,3 +200,18 @@ def test_the_trend_is_taken_without_holding_an_input_split(reports):
 
 def test_results_are_merged_without_holding_an_input_split(reports):
     assert memory_of_scans(merge_results([reports])) == 0
+
+
+def restated(reports: DataFrame) -> DataFrame:
+    """A later version of one node's lines in every week."""
+    return reports.where("node = 'N7'").withColumns({"delivery_id": F.col("delivery_id") + 10, "volume": F.lit("1")})
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 640])
+def test_reading_upserted_cells_shuffles_only_the_restated_ones(spark, reports, root, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    table, volumes = CellWeekTable(root), []
+    table.merge(reports)
+    table.merge(restated(reports))
+    assert shuffled_rows(spark, lambda: volumes.extend(rows_of(table.read(), "volume"))) < 0.15 * len(LINES)
+    assert sorted(volumes) == [(1.0,)] * 120 + [(100.0,)] * (len(LINES) - 120)
