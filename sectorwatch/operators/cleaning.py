@@ -16,7 +16,7 @@ from sectorwatch.functions.text import null_if_missing
 from sectorwatch.functions.weeks import is_iso_week, week_key
 from sectorwatch.functions.windows import per
 from sectorwatch.operators.exclusions import mark_excluded
-from sectorwatch.operators.locality import SITE, by_site
+from sectorwatch.operators.locality import SITE, by_site, placement
 
 
 def clean_text(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,14 +27,16 @@ def clean_text(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return raw.where(known_feed).withColumns(_cleaned_columns(settings, raw.sparkSession.sparkContext))
 
 
-def dedupe_rows(texts: DataFrame) -> DataFrame:
+def dedupe_rows(texts: DataFrame, min_tasks: int = 1) -> DataFrame:
     """One row per distinct report text.
 
     This comes before parsing, so a line that is sent again counts once, while a cell-week that is
     restated or merely respelt (``30`` and ``30,0``) counts once per version.
-    The names in ``texts`` are scanned at once, to size the tasks.
+    The names in ``texts`` are scanned at once, to size the tasks, unless the rows are placed already.
     """
-    return by_site(texts.select(*RAW_ROW), RAW_ROW).distinct().drop(SITE)
+    if placed := placement(texts):
+        return texts.select(*placed, *RAW_ROW).distinct()
+    return by_site(texts.select(*RAW_ROW), RAW_ROW, min_tasks=min_tasks).distinct().drop(SITE)
 
 
 def has_valid_week() -> Column:

@@ -22,9 +22,11 @@ SITE = "_site"
 TASK = "_task"
 ROWS_PER_TASK = 300_000
 _SAMPLES_PER_TASK = 100
+_CROWDED_SHARE = 0.05
+_NODE_TASKS = 24
 
 
-def by_site(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
+def by_site(rows: DataFrame, keys: Sequence[str], row_count: int | None = None, min_tasks: int = 1) -> DataFrame:
     """Shuffle ``rows`` by an added ``SITE``, which is equal wherever ``keys`` are. These include node and cell.
 
     Without an estimated ``row_count`` the rows are surveyed, and a site that would crowd its task is spread out.
@@ -34,7 +36,27 @@ def by_site(rows: DataFrame, keys: Sequence[str], row_count: int | None = None)
         row_count, crowded = survey(rows, site)
         if crowded:
             site = F.when(site.isin(crowded), F.hash(*keys)).otherwise(site)
-    return spread(rows.withColumn(SITE, site), [SITE], row_count)
+    return spread(rows.withColumn(SITE, site), [SITE], row_count, min_tasks)
+
+
+def by_node(rows: DataFrame, sector_key: Column) -> tuple[DataFrame, DataFrame | None]:
+    """Shuffle ``rows`` by an added ``SITE``, which is equal for all weeks of a node's sectors.
+
+    The rows of nodes that would crowd a task, if there are any, come second and are not shuffled.
+    """
+    node = F.hash(F.left(sector_key, F.length(sector_key) - 1))
+    row_count, crowded = survey(rows, node, _CROWDED_SHARE)
+    ordinary = rows.where(~node.isin(crowded)) if crowded else rows
+    # These tasks do several steps at once, so even a small table is worth more than one wave of them.
+    tasks = task_count(rows, row_count)
+    tasks = max(tasks, min(4 * tasks, _NODE_TASKS))
+    placed = ordinary.withColumn(SITE, node).repartition(tasks, SITE)
+    return placed, rows.where(node.isin(crowded)) if crowded else None
+
+
+def placement(rows: DataFrame) -> tuple[str, ...]:
+    """The key to add to a grouping, window or join of ``rows`` so that it leaves them where they were put."""
+    return (SITE,) if SITE in rows.columns else ()
 
 
 def by_week(rows: DataFrame, keys: Sequence[str], sizes: Mapping[tuple[str, ...], int]) -> DataFrame:
@@ -62,9 +84,9 @@ def week_sizes(rows: DataFrame) -> Counter[tuple[str, ...]]:
     return Counter({(tech, week): count for tech, week, count in rows.groupBy(*FEED_WEEK).count().collect()})
 
 
-def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
-    """Shuffle ``rows`` by ``keys`` into as many tasks as ``row_count`` rows need."""
-    return rows.repartition(task_count(rows, row_count), *keys)
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int, min_tasks: int = 1) -> DataFrame:
+    """Shuffle ``rows`` by ``keys`` into as many tasks as ``row_count`` rows need, ``min_tasks`` at least."""
+    return rows.repartition(max(task_count(rows, row_count), min_tasks), *keys)
 
 
 def task_count(rows: DataFrame, row_count: int) -> int:
@@ -73,11 +95,12 @@ def task_count(rows: DataFrame, row_count: int) -> int:
     return max(2, min(math.ceil(full_tasks * 30), math.ceil(full_tasks / cores) * cores))
 
 
-def survey(rows: DataFrame, digest: Column) -> tuple[int, list[int]]:
-    """About how many ``rows`` there are, and the values of ``digest`` that are common enough to crowd a task."""
+def survey(rows: DataFrame, digest: Column, share: float = 1.0) -> tuple[int, list[int]]:
+    """About how many ``rows`` there are, and the values of ``digest`` that crowd a task or exceed a ``share``."""
     step = max(ROWS_PER_TASK // _SAMPLES_PER_TASK, 1)
     seen = Counter(row[0] for row in rows.sample(1 / step, seed=0).select(digest).collect())
-    return seen.total() * step, [value for value, count in seen.items() if count * step > ROWS_PER_TASK / 10]
+    most = min(ROWS_PER_TASK / 10, max(share * seen.total(), 2) * step)
+    return seen.total() * step, [value for value, count in seen.items() if count * step > most]
 
 
 def _site(keys: Sequence[str]) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sectorwatch.columns import MEASURES, TOTALS_ROW
 from sectorwatch.functions.numbers import hundredths, round2
 from sectorwatch.operators.cleaning import with_sector_key
+from sectorwatch.operators.locality import placement
 
 SECTOR_WEEK_PARTS = ("tech", "node", "sector", "year_week")
 
@@ -87,4 +88,5 @@ def total_by(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def sector_week_totals(cells: DataFrame) -> DataFrame:
     """Add cells up into physical sectors, week by week. Weeks without rows are not filled in."""
-    return with_sector_key(total_by(cells, SECTOR_WEEK_PARTS)).select(*TOTALS_ROW)
+    placed = placement(cells)
+    return with_sector_key(total_by(cells, (*placed, *SECTOR_WEEK_PARTS))).select(*placed, *TOTALS_ROW)

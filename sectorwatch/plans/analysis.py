@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from sectorwatch.columns import DETAIL_ROW, PLACE, SECTOR, SECTOR_WEEK
 from sectorwatch.config import DEFAULTS, Settings
+from sectorwatch.functions.sectors import sector_key, sector_of
 from sectorwatch.functions.weeks import names_week
 from sectorwatch.operators.alerts import attach_sector_totals, judge_every_week, judge_latest_week
 from sectorwatch.operators.baselines import in_history, in_latest_week, reported_weeks, with_latest_week
 from sectorwatch.operators.cleaning import clean_text, dedupe_rows, newest_versions, type_rows
+from sectorwatch.operators.locality import by_node, placement
 from sectorwatch.operators.totals import sector_week_totals, total_by
 from sectorwatch.operators.worklist import alert_worklist
 from sectorwatch.session import materialize
@@ -35,6 +37,7 @@ class SectorAnalysis:
         self.settings = settings
         self.rule = settings.rule
         self._distinct = distinct
+        self._materialized = False
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> SectorAnalysis:
@@ -107,7 +110,19 @@ class SectorAnalysis:
     @cached_property
     def detail(self) -> DataFrame:
         """``cells`` with the totals, baselines, deltas and alert of their sector and week."""
-        return attach_sector_totals(self.cells, self.deltas).select(*DETAIL_ROW)
+        if self._distinct or self._materialized:
+            return attach_sector_totals(self.cells, self.deltas).select(*DETAIL_ROW)
+        return self.detail_by_node()
+
+    def detail_by_node(self) -> DataFrame:
+        """``detail`` straight from ``texts``, with one shuffle for all steps.
+
+        Only the rows of pooled nodes, which are too many for a task, are shuffled anew for each step.
+        """
+        key = sector_key(F.col("node"), sector_of(F.col("cell"), self.settings.sector_endings))
+        placed, pooled = by_node(self.texts, key)
+        detail = self._detail_of(placed)
+        return detail if pooled is None else detail.unionByName(self._detail_of(pooled))
 
     @cached_property
     def latest_rows(self) -> DataFrame:
@@ -142,6 +157,7 @@ class SectorAnalysis:
         """
         self.cells = materialize(self.cells)
         self.totals = materialize(self.totals)
+        self._materialized = True
         return self
 
     def dated(self, rows: DataFrame) -> DataFrame:
@@ -162,3 +178,11 @@ class SectorAnalysis:
     def judge_cells(self, cells: DataFrame, keys: Sequence[str] = SECTOR) -> DataFrame:
         """Add ``cells`` up into the units that ``keys`` name, then do as ``judge_totals``."""
         return self.judge_totals(total_by(cells, (*keys, "year_week")), keys)
+
+    def _detail_of(self, texts: DataFrame) -> DataFrame:
+        # The join can split a hot sector into no more parts than there are tasks before it.
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        cells = type_rows(dedupe_rows(texts, min_tasks=cores), self.settings)
+        totals = self.dated(sector_week_totals(cells))
+        deltas = judge_latest_week(totals, self.rule, (*placement(totals), *SECTOR))
+        return attach_sector_totals(cells, deltas).select(*DETAIL_ROW)

@@ -215,3 +215,20 @@ def test_reading_upserted_cells_shuffles_only_the_restated_ones(spark, reports,
     table.merge(restated(reports))
     assert shuffled_rows(spark, lambda: volumes.extend(rows_of(table.read(), "volume"))) < 0.15 * len(LINES)
     assert sorted(volumes) == [(1.0,)] * 120 + [(100.0,)] * (len(LINES) - 120)
+
+
+def test_the_detail_shuffles_each_line_once(spark, reports):
+    with support.spark_conf(spark, MANY_TASKS):
+        assert shuffled_rows(spark, lambda: SectorAnalysis(reports).detail.collect()) < 1.1 * len(LINES)
+
+
+def test_the_detail_of_pooled_and_ordinary_nodes_equals_that_of_the_single_steps(reports, monkeypatch):
+    monkeypatch.setattr(locality, "ROWS_PER_TASK", 5000)
+    names = {
+        "node": F.when(~F.col("node").startswith("N1"), F.col("node")),
+        "cell": F.when(F.col("line_no") % 50 > 0, F.col("cell")),
+        "volume": F.col("line_no").cast("string"),
+    }
+    lines = materialize(reports.union(reports.where("delivery_id = 3")).withColumns(names))
+    assert locality.by_node(lines, F.concat("node", F.lit("1")))[1].select("node").distinct().collect() == [(None,)]
+    assert_same_rows(rows_of(SectorAnalysis(lines).detail), rows_of(SectorAnalysis(lines).materialize().detail))
