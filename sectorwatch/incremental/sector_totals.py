@@ -19,7 +19,7 @@ from sectorwatch.sinks.versioned import VersionedTable
 
 def totals_table(root: Location) -> VersionedTable:
     """A table to which each load appends its own partial sums, as ``as_change`` gives them."""
-    return VersionedTable(root, FEED_WEEK, fold=fold_changes)
+    return VersionedTable(root, FEED_WEEK, fold=fold_changes, fold_keys=SECTOR_WEEK_PARTS)
 
 
 def as_change(partials: DataFrame, load: int) -> DataFrame:

@@ -232,3 +232,12 @@ def test_the_detail_of_pooled_and_ordinary_nodes_equals_that_of_the_single_steps
     lines = materialize(reports.union(reports.where("delivery_id = 3")).withColumns(names))
     assert locality.by_node(lines, F.concat("node", F.lit("1")))[1].select("node").distinct().collect() == [(None,)]
     assert_same_rows(rows_of(SectorAnalysis(lines).detail), rows_of(SectorAnalysis(lines).materialize().detail))
+
+
+def test_reading_streamed_totals_shuffles_only_the_sectors_with_late_rows(spark, reports, root):
+    job, totals = SectorTotalsStream(spark, (root / "inbox").path, (root / "state").path), []
+    job.take_batch(reports, 0)
+    job.take_batch(restated(reports), 1)
+    moved = shuffled_rows(spark, lambda: totals.extend(rows_of(job.read(), "cell_rows", "volume_sum")))
+    assert sorted(totals) == [(4, 400.0)] * 1770 + [(8, 404.0)] * 30
+    assert moved < 0.15 * len(totals)
