@@ -56,11 +56,11 @@ def fits_broadcast(digests: int) -> bool:
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
     """Without a shuffle, drop ``rows`` whose keys are not among the counted ``wanted_rows`` of ``wanted``.
 
-    This only thins out the input of an exact step: rows are compared by a digest, and all stay if
-    the digests are too many to broadcast.
+    This only thins out the input of an exact step: rows are compared by a digest, and some more stay if
+    the digests are too many to broadcast whole.
     """
     if not fits_broadcast(wanted_rows):
-        return rows
+        return split_by_keys(rows, wanted, keys, wanted_rows)[0]
     digests = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_digest")))
     return rows.join(digests, F.xxhash64(*keys) == F.col("_digest"), "left_semi")
 

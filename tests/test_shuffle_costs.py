@@ -241,3 +241,12 @@ def test_reading_streamed_totals_shuffles_only_the_sectors_with_late_rows(spark,
     moved = shuffled_rows(spark, lambda: totals.extend(rows_of(job.read(), "cell_rows", "volume_sum")))
     assert sorted(totals) == [(4, 400.0)] * 1770 + [(8, 404.0)] * 30
     assert moved < 0.15 * len(totals)
+
+
+def test_stored_lines_stay_in_place_when_the_late_ones_are_too_many_to_broadcast(spark, reports, root, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1280)
+    totals = SectorTotalsTable(root)
+    totals.merge(reports)
+    late = restated(reports).union(reports.where("node = 'N8'"))
+    assert shuffled_rows(spark, lambda: totals.merge(late)) < 0.2 * len(LINES)
+    assert dict(totals.read().groupBy("merge_action").count().collect()) == {"unchanged": 1770, "updated": 30}
