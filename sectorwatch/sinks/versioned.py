@@ -161,7 +161,7 @@ class VersionedTable:
         folder = self.root.make_own_folder(f"written={number:06d}")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by and not arranged else rows
-        balanced.write.mode("append").parquet(folder.path, partitionBy=self.partition_by)
+        balanced.write.mode("append").parquet(folder.path, partitionBy=self.partition_by, compression="zstd")
         mark = {
             "folder": folder.name,
             "partitions": _subfolders(folder, len(self.partition_by)),

@@ -250,3 +250,12 @@ def test_stored_lines_stay_in_place_when_the_late_ones_are_too_many_to_broadcast
     late = restated(reports).union(reports.where("node = 'N8'"))
     assert shuffled_rows(spark, lambda: totals.merge(late)) < 0.2 * len(LINES)
     assert dict(totals.read().groupBy("merge_action").count().collect()) == {"unchanged": 1770, "updated": 30}
+
+
+def test_the_stream_of_cells_stores_its_lines_in_fewer_bytes_than_plain_parquet(spark, reports, root):
+    volume = F.format_string("%d,%02d", F.abs(F.hash("line_no")), F.col("line_no") % 100)
+    batch = reports.withColumns({"week_label": F.lit("W01/2021"), "volume": volume})
+    CellWeekStream(spark, (root / "inbox").path, (root / "state").path).take_batch(batch, 0)
+    ledger = root / "state" / "ledger"
+    RowLedger(ledger).read().write.parquet((root / "plain").path)
+    assert ledger.size() < 0.85 * (root / "plain").size()
