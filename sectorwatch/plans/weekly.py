@@ -88,14 +88,13 @@ def store_results(reports: ImportFolder, export: ExportFolder, run_date: str) ->
     spark, settings = reports.spark, reports.settings
     parser = ReportParser(reports.only(*due))
     raw, overlong = parser.rows_and_overlong_lines()
-    analysis = SectorAnalysis(raw, settings, distinct=True)
     if settings.strict:
         # Reading every value now keeps a fault in one feed from surfacing after another is committed.
-        analysis.rows.select(*map(F.count, MEASURES)).first()
+        SectorAnalysis(raw, settings, distinct=True).rows.select(*map(F.count, MEASURES)).first()
     unknown = parser.unknown_headers() if settings.keep_unknown_columns else None
 
     def store(tech: str) -> None:
-        rows = detail.where(F.col("tech") == tech)
+        rows = SectorAnalysis(raw.where(F.col("tech") == tech), settings, distinct=True).detail_by_node()
         version = export.write_version(tech, rows if unknown is None else unpack_extras(rows, unknown.get(tech, ())))
         unusable = set_aside.result().get(tech)
         export.commit_result(tech, version, sources[tech], unusable)
@@ -104,7 +103,6 @@ def store_results(reports: ImportFolder, export: ExportFolder, run_date: str) ->
 
     export.expect_results(due)
     with meanwhile(spark, lambda: export.draft_set_aside(_set_aside(parser, raw, overlong))) as set_aside:
-        detail = analysis.detail
         run_together(spark, *(partial(store, tech) for tech in due))
 
 

@@ -23,8 +23,10 @@ from sectorwatch.operators.joins import attach
 from sectorwatch.operators.ranking import distinct_with_position, with_position
 from sectorwatch.operators.shaping import merge_results, no_rows
 from sectorwatch.plans.backfill import PastRuns
+from sectorwatch.plans.weekly import store_results
 from sectorwatch.reporting import load
 from sectorwatch.session import materialize
+from sectorwatch.sinks.export_folder import ExportFolder
 from sectorwatch.sources.import_folder import ImportFolder
 from sectorwatch.sources.report_files import ReportParser
 from sectorwatch.sources.tables import INSPECTIONS_SCHEMA
@@ -259,3 +261,11 @@ def test_the_stream_of_cells_stores_its_lines_in_fewer_bytes_than_plain_parquet(
     ledger = root / "state" / "ledger"
     RowLedger(ledger).read().write.parquet((root / "plain").path)
     assert ledger.size() < 0.85 * (root / "plain").size()
+
+
+def test_stored_results_take_one_shuffle_each_to_parse_to_analyse_and_to_sort(spark, root, tmp_path):
+    support.write_reports(tmp_path / "import", LINES)
+    folder, export = ImportFolder(spark, (root / "import").path), ExportFolder(spark, (root / "export").path)
+    with support.spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: store_results(folder, export, "20210208")) < 3.1 * len(LINES)
+    assert export.read_results(["4G"]).count() == len(LINES)
